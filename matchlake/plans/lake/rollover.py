@@ -25,7 +25,7 @@ STARTING_PATCH = "14.3.1"
 def patch_state(lake: Table) -> tuple[str, date]:
     """The lake's current patch and the run date since which it has been current."""
     notes = lake.notes()
-    return notes.get("patch", STARTING_PATCH), date.fromisoformat(notes.get("patch_since", date.min.isoformat()))
+    return notes.get("patch", STARTING_PATCH), date.fromisoformat(notes.get("patch_since", "1970-01-01"))
 
 
 def roll_over(lake: Table, warehouse: Warehouse, run_date: date, patch: str) -> bool:

@@ -1,6 +1,6 @@
 """The dashboard marts: placement results per champion, augment, trait and item."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import game
@@ -54,14 +54,15 @@ def _mart(plays: DataFrame, name: str, *details: str) -> DataFrame:
     return counted.select(name, *details, *measures(DIGITS).values(), F.col("plays").alias("times_played"))
 
 
-def dashboard_order(mart: str) -> list[Column]:
-    """How the dashboard lists a mart. Stored tables have no order, so sort when presenting."""
-    return {
+def in_dashboard_order(rows: DataFrame, mart: str) -> DataFrame:
+    """A mart as the dashboard lists it; other results stay as they are. Stored tables have no order."""
+    orders = {
         "champ_stats": [F.asc("avg_placement"), F.asc("champion"), F.asc("cost")],
         "augment_stats": [F.desc("times_played"), F.asc("augment")],
         "trait_stats": [F.asc("trait"), F.array_position(F.lit(list(game.STYLE_LABELS.values())), F.col("style"))],
         "item_stats": [F.desc("times_played"), F.asc("item")],
-    }[mart]
+    }
+    return rows.orderBy(*orders[mart]) if mart in orders else rows
 
 
 def champ_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
+import itertools
 import os
+from functools import partial
+from unittest import mock
 
 import pytest
 
 from matchlake.session import build_session
+from matchlake.sources.tables import Table
 from tests import made_up
 
 
@@ -49,3 +53,28 @@ def out_dir(tmp_path):
 def given(tmp_path_factory):
     """Write a data folder with the given rows; tables that aren't given are empty."""
     return lambda **tables: made_up.write_tables(tmp_path_factory.mktemp("given"), **tables)
+
+
+def _run_until_stopped(job, table: str, nth: int = 1, *, committed: bool) -> None:
+    """Run a job that dies at its nth commit to the named table, with that commit made or not."""
+    commit, commits = Table._commit, itertools.count(1)
+
+    def failing(self, *args):
+        fatal = self.path.endswith(f"/{table}") and next(commits) == nth
+        if committed or not fatal:
+            commit(self, *args)
+        if fatal:
+            raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(Table, "_commit", failing), pytest.raises(Exception, match="stopped on purpose"):
+        job()
+
+
+@pytest.fixture
+def stop_before_commit():
+    return partial(_run_until_stopped, committed=False)
+
+
+@pytest.fixture
+def stop_after_commit():
+    return partial(_run_until_stopped, committed=True)
