@@ -1,4 +1,4 @@
-"""Graph searches as repeated joins. Each step is checkpointed, and each runs until nothing changes."""
+"""Graph searches as repeated joins. Each step is stored, and each search runs until nothing changes."""
 
 from functools import reduce
 from itertools import count
@@ -6,7 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import checkpoint, checkpoint_measuring
+from matchlake.operators.skew import join_per_key
+from matchlake.sources.workspace import checkpoint, checkpoint_measuring, stage_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,12 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, seen = checkpoint_measuring(links.distinct(), moved=F.count("*"))
     while seen["moved"]:
         parents = links.groupBy("node").agg(F.min("root").alias("parent")).toDF("root", "parent")
-        lifted = links.join(parents, "root", "left").select(
+        lifted = join_per_key(links, parents, "root", "left").select(
             "node", F.coalesce("parent", "root").alias("root"), F.col("parent").isNotNull().alias("moved")
         )
         smallest = lifted.groupBy("node").agg(F.min("root").alias("smallest"))
         is_smallest = F.col("root") == F.col("smallest")
-        gathered = lifted.join(smallest, "node").select(
+        gathered = join_per_key(lifted, smallest, "node").select(
             F.when(is_smallest, F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("smallest").alias("root"),
             (F.col("moved") | ~is_smallest).alias("moved"),
@@ -47,12 +48,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     frontier = sources.select("node", F.col("node").alias("source")).distinct()
     layers = []
     for hops in count():
-        frontier, seen = checkpoint_measuring(frontier, nodes=F.count("*"))
+        frontier, seen = stage_measuring(frontier, "frontier", nodes=F.count("*"))
         layers.append(frontier.withColumn("hops", F.lit(hops)))
         if not seen["nodes"]:
             return reduce(DataFrame.unionByName, layers)
         reached = memberships.join(frontier, "node").groupBy("group").agg(F.min("source").alias("source"))
-        others = checkpoint(memberships.join(frontier, "node", "anti").join(reached, "group", "left"))
+        others = checkpoint(join_per_key(memberships.join(frontier, "node", "anti"), reached, "group", "left"))
         found = others.where(F.col("source").isNotNull())
         frontier = found.groupBy("node").agg(F.min("source").alias("source"))
         memberships = others.where(F.col("source").isNull()).drop("source")

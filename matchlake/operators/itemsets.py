@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.placement import summed
-from matchlake.sources.workspace import checkpoint, checkpoint_measuring
+from matchlake.sources.workspace import checkpoint, stage_measuring
 
 
 def frequent_sets(sets: DataFrame, members: str, weights: Sequence[str], min_weight: int) -> DataFrame:
@@ -25,12 +25,13 @@ def frequent_sets(sets: DataFrame, members: str, weights: Sequence[str], min_wei
     while True:
         steps = growing.select("prefix", F.explode("rest").alias("member"), *weights)
         frequent = steps.groupBy("prefix", "member").agg(*summed(weights)).where(F.col(weights[0]) >= min_weight)
-        frequent, seen = checkpoint_measuring(frequent, sets=F.count("*"))
-        levels.append(frequent.select(extended.alias(members), *weights))
+        by_prefix = frequent.groupBy("prefix").agg(F.collect_list(F.struct("member", *weights)).alias("found"))
+        by_prefix, seen = stage_measuring(by_prefix, "frequent_sets", sets=F.zeroifnull(F.sum(F.size("found"))))
+        levels.append(by_prefix.select("prefix", F.inline("found")).select(extended.alias(members), *weights))
         if seen["sets"] <= len(levels):
             return reduce(DataFrame.unionByName, levels)
 
-        extensions = frequent.groupBy("prefix").agg(F.collect_list("member").alias("extensions"))
+        extensions = by_prefix.select("prefix", F.col("found.member").alias("extensions"))
         viable = growing.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "extensions"))
         grown = viable.select("*", F.posexplode("rest").alias("position", "member")).select(
             extended.alias("prefix"), F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"), *weights

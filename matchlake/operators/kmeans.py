@@ -1,55 +1,77 @@
 """Weighted k-means over champion sets, started from the most played compositions.
 
-MLlib's k-means can't be given its starting points together with weights. Here the means stay a table with
-one row per champion that is joined to the sets, and only 2k numbers per step are read back.
+MLlib's k-means can't be given its starting points together with weights, so Lloyd's steps are spelt out
+here. As in MLlib, the model of k numbers per champion travels to the tasks and only sums come back. A step
+is one pass over the compositions and shuffles none of them.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import checkpoint, checkpoint_measuring
+from matchlake.sources.workspace import checkpoint
+
+# The champions, and for each of them the share of every cluster's plays that field it.
+Means = tuple[pa.Array, np.ndarray]
 
 
 def k_means(compositions: DataFrame, k: int, unsettled_share: float = 0.01) -> DataFrame:
     """Add `cluster_id` and the squared `distance` to that cluster's mean to distinct compositions.
 
-    Lloyd's steps go on until at most `unsettled_share` of the plays are nearer to another cluster's mean.
-    No step raises the summed distance, so the result is at least as tight as the starting points.
+    The steps go on until at most `unsettled_share` of the plays are nearer to another cluster's mean. No
+    step raises the summed distance, so the result is at least as tight as the starting points.
     """
-    columns = compositions.columns
     compositions = checkpoint(compositions)
-    popularity = [F.desc("plays"), F.asc("composition")]
-    seeds = compositions.orderBy(*popularity).limit(k)
-    members = seeds.withColumn("cluster_id", F.row_number().over(Window.orderBy(*popularity)) - 1)
-    members, sizes = checkpoint_measuring(members, **_plays_by_cluster("cluster_id", k))
-    assigned = compositions.withColumn("cluster_id", F.lit(None).cast("int"))
+    seeds = compositions.orderBy(F.desc("plays"), "composition").select("champions").take(k)
+    before = means = _means(((i, name, 1) for i, (names,) in enumerate(seeds) for name in (*names, None)), k)
     while True:
-        measured = _measure(assigned, members, sizes, k)
-        unsettled = F.when(~F.col("nearest").eqNullSafe(F.col("cluster_id")), F.col("plays"))
-        measured, sizes = checkpoint_measuring(
-            measured, unsettled=F.sum(unsettled) / F.sum("plays"), **_plays_by_cluster("nearest", k)
+        placed = compositions.withColumn("fit", _fit("champions", before, means))
+        fielded = placed.select("fit.*", "plays", F.explode(F.array_append("champions", F.lit(None))).alias("champion"))
+        sums = fielded.groupBy("nearest", "champion").agg(
+            F.sum("plays").alias("plays"), F.sum(F.col("plays") * F.col("unsettled").cast("int")).alias("unsettled")
         )
-        if (sizes["unsettled"] or 0) <= unsettled_share:
-            return measured.drop("nearest")
-        members = assigned = measured.select(*columns, F.col("nearest").alias("cluster_id"))
-
-
-def _plays_by_cluster(cluster: str, k: int) -> dict:
-    return {f"c{i}": F.sum(F.when(F.col(cluster) == i, F.col("plays")).otherwise(0)) for i in range(k)}
-
-
-def _measure(assigned: DataFrame, members: DataFrame, sizes: dict, k: int) -> DataFrame:
-    """Each composition's `distance` to its own cluster's mean, and its `nearest` cluster."""
-    plays = _plays_by_cluster("cluster_id", k)
-    shares = [F.try_divide(total, F.lit(sizes[name] or 0)).alias(name) for name, total in plays.items()]
-    means = members.withColumn("champion", F.explode("champions")).groupBy("champion").agg(*shares)
-    means, norms = checkpoint_measuring(means, **{name: F.sum(F.col(name) * F.col(name)) for name in plays})
-
-    overlaps = assigned.withColumn("champion", F.explode("champions")).join(means, "champion")
-    overlaps = overlaps.groupBy(*assigned.columns).agg(*(F.sum(name).alias(name) for name in plays))
-    squared = F.array(*(F.abs(F.size("champions") - 2 * F.col(name) + F.lit(norms[name])) for name in plays))
-    own, least = F.get("squared", F.col("cluster_id")), F.array_min("squared")
-    nearest = F.when(own <= least + 1e-9, F.col("cluster_id")).otherwise(F.array_position("squared", least) - 1)
-    return overlaps.withColumn("squared", squared).select(
-        *assigned.columns, own.alias("distance"), nearest.cast("int").alias("nearest")
-    )
+        sums = sums.collect()
+        unsettled = sum(row.unsettled - unsettled_share * row.plays for row in sums if row.champion is None)
+        if before is not means and unsettled <= 0:
+            return checkpoint(placed.select(*compositions.columns, "fit.cluster_id", "fit.distance"))
+        before, means = means, _means((row[:3] for row in sums), k)
+
+
+def _means(sums: Iterable[tuple[int, str | None, int]], k: int) -> Means:
+    """From (cluster, champion, plays), where the null champion has all of a cluster's plays.
+
+    The null champion becomes the last row, all zeros, which stands for any champion that no cluster has.
+    An empty cluster's column is NaN.
+    """
+    sums = list(sums)
+    names = sorted({name for _, name, _ in sums if name is not None})
+    row_of = {name: row for row, name in enumerate([*names, None])}
+    plays = np.zeros((len(row_of), k))
+    for cluster, name, count in sums:
+        plays[row_of[name], cluster] = count
+    sizes = np.where(plays[-1] > 0, plays[-1], np.nan)
+    plays[-1] = 0
+    return pa.array(names, pa.string()), plays / sizes
+
+
+def _fit(champions: str, before: Means, means: Means) -> Column:
+    """A set's cluster under the means before, its distance to that cluster's new mean, and its nearest now."""
+
+    def squared_distances(sets: pa.ListArray, names: pa.Array, shares: np.ndarray) -> np.ndarray:
+        rows = pc.index_in(sets.flatten(), names).fill_null(len(names)).to_numpy()
+        sizes = sets.value_lengths().to_numpy()
+        overlaps = np.add.reduceat(shares[rows], np.cumsum(sizes) - sizes)
+        return np.nan_to_num(np.abs(sizes[:, None] - 2 * overlaps + (shares**2).sum(axis=0)), nan=np.inf)
+
+    @F.arrow_udf("cluster_id int, distance double, nearest int, unsettled boolean")
+    def fit(sets: pa.Array) -> pa.Array:
+        cluster, squared = squared_distances(sets, *before).argmin(axis=1), squared_distances(sets, *means)
+        own, nearest = squared[np.arange(len(sets)), cluster], squared.argmin(axis=1)
+        columns = [cluster.astype("int32"), own, nearest.astype("int32"), own > squared.min(axis=1) + 1e-9]
+        return pa.StructArray.from_arrays(columns, ["cluster_id", "distance", "nearest", "unsettled"])
+
+    return fit(champions)

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from matchlake.functions.arrays import pooled
 from matchlake.operators import flatten
+from matchlake.operators.skew import join_per_key
 
 # The fields of a participant that hold ids, and the catalog endpoint that names each.
 ID_FIELDS = {
@@ -58,7 +59,7 @@ def with_display_names(matches: DataFrame, names: DataFrame, inline_limit: int =
     def name(endpoint: str, asset_id: Column) -> Column:
         return F.try_element_at("_names", F.array(F.lit(endpoint), asset_id))
 
-    joined = matches.join(own_names, "match_id", "left")
+    joined = join_per_key(matches, own_names, "match_id", "left")
     return joined.withColumn("participants", _named(F.col("participants"), kind, name)).select(*matches.columns)
 
 

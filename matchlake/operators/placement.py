@@ -29,13 +29,6 @@ def totals() -> list[Column]:
     ]
 
 
-def single_play() -> dict[str, Column]:
-    """The totals of one row with a non-null `placement`, as columns of that row."""
-    placement = F.col("placement")
-    values = (F.lit(1), F.lit(1), placement, is_top_4(placement).cast("int"), (placement < 2).cast("int"))
-    return dict(zip(TOTALS, values))
-
-
 def summed(names: Sequence[str] = TOTALS) -> list[Column]:
     """Aggregates that add up columns and keep their names."""
     return [F.sum(name).alias(name) for name in names]

@@ -1,9 +1,11 @@
-"""Augments by pick order, with confidence limits, and together with traits and champions."""
+"""Augments by pick order, with confidence limits, and together with one another, traits and champions."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake import game
+from matchlake.functions.arrays import distinct_values
+from matchlake.operators.affinity import pair_results
 from matchlake.operators.placement import measures, percent, placement_stats, totals
 from matchlake.operators.ranking import top_rows
 from matchlake.plans.marts.intermediate import pair_traits
@@ -43,6 +45,13 @@ def top_4_confidence(augments: DataFrame) -> DataFrame:
     return limits.withColumn("verdict", verdict)
 
 
+def augment_pairs(augments: DataFrame) -> DataFrame:
+    """Results of every two augments on one board beyond a small sample, with their lift among boards with any."""
+    placed = augments.dropna(subset=["placement"]).withColumn("picks", F.sort_array(distinct_values("augments")))
+    pairs = pair_results(placed.where(F.size("picks") > 0), "picks", "augment_a", "augment_b", "boards")
+    return pairs.where(F.col("boards") > game.SMALL_SAMPLE)
+
+
 def totals_with_augments(features: DataFrame, feature: str, augments: DataFrame) -> DataFrame:
     """Board totals per value of `feature` and `augment`; the row with a null augment covers all its boards.
 
@@ -87,6 +96,11 @@ def augment_rate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_4_confidence(read_input(spark, data_dir, "augments_played_all"))
 
 
+def augment_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which augments are picked together more than chance would have it, and how each pair places."""
+    return augment_pairs(read_input(spark, data_dir, "augments_played_all"))
+
+
 def augment_trait_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which augments work with which active traits."""
     augments = read_input(spark, data_dir, "augments_played_all")

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import length
 from matchlake.functions.labels import board_value
 from matchlake.functions.versions import patch_of
 from matchlake.operators.flatten import placed_boards
+from matchlake.operators.percentiles import exact_percentiles
 from matchlake.operators.placement import placement_stats
 from matchlake.sources.inputs import read_match_files
 
@@ -17,26 +18,10 @@ ARCHETYPE_FIELDS = ("placement", "traits", "units.character_id", "units.item_nam
 
 
 def value_by_placement(files: DataFrame) -> DataFrame:
-    """Mean, median and 90th percentile of board value per patch and placement.
-
-    The percentiles are exact, yet boards are never sorted: they are read off a histogram of gold values.
-    """
+    """Mean, exact median and exact 90th percentile of board value per patch and placement."""
     boards = placed_boards(files, patch_of().alias("patch"))
-    histogram = boards.groupBy("patch", "placement", board_value("units").alias("value")).count()
-    group = Window.partitionBy("patch", "placement")
-    ranked = histogram.withColumns(
-        {"covered": F.sum("count").over(group.orderBy("value")), "total": F.sum("count").over(group)}
-    )
-
-    def percentile(pct: int) -> Column:
-        return F.min(F.when(F.col("covered") * 100 >= F.col("total") * pct, F.col("value")))
-
-    return ranked.groupBy("patch", "placement").agg(
-        F.sum("count").alias("boards"),
-        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("avg_value"),
-        percentile(50).alias("median_value"),
-        percentile(90).alias("p90_value"),
-    )
+    values = exact_percentiles(boards, ["patch", "placement"], board_value("units"), median_value=50, p90_value=90)
+    return values.withColumnsRenamed({"count": "boards", "mean": "avg_value"})
 
 
 def main_trait() -> Column:

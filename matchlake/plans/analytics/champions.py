@@ -3,30 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlake.operators.affinity import pair_results
 from matchlake.operators.compositions import read_lineups
 from matchlake.operators.matrices import pair_totals
-from matchlake.operators.placement import TOTALS, measures, percent, placement_stats, single_play, summed
-from matchlake.sources.workspace import checkpoint
-
-
-def pair_synergy(lineups: DataFrame) -> DataFrame:
-    """Results of every two champions that share a board, and their `lift` over independent picks.
-
-    The co-occurrence matrix has each champion's own boards on its diagonal.
-    """
-    lineups = checkpoint(lineups.select("champions", "placement"))
-    together = checkpoint(pair_totals(lineups.withColumns(single_play()), "champions", "champions", TOTALS))
-    alone = together.where(F.col("left") == F.col("right")).select("left", "plays")
-    pairs = together.where(F.col("left") < F.col("right"))
-    pairs = pairs.join(alone.toDF("left", "left_plays"), "left").join(alone.toDF("right", "right_plays"), "right")
-    all_boards = lineups.select(F.count("*")).scalar()
-    return pairs.select(
-        F.col("left").alias("champ_a"),
-        F.col("right").alias("champ_b"),
-        F.col("plays").alias("boards"),
-        (F.col("plays") / F.col("left_plays") * all_boards / F.col("right_plays")).alias("lift"),
-        *measures().values(),
-    )
+from matchlake.operators.placement import percent, placement_stats, summed
 
 
 def head_to_head(lineups: DataFrame) -> DataFrame:
@@ -45,15 +25,18 @@ def head_to_head(lineups: DataFrame) -> DataFrame:
 
 
 def results_by_rivals(lineups: DataFrame) -> DataFrame:
-    """Results per champion and number of other boards in the lobby that field it too."""
-    fielded = lineups.select("match_id", "placement", F.explode("champions").alias("unit_name"))
+    """Results per champion and number of other boards in the lobby that field it too.
+
+    A lobby's boards are brought together before they are exploded, so the window needs no shuffle of its own.
+    """
+    fielded = lineups.repartition("match_id").select("match_id", "placement", F.explode("champions").alias("unit_name"))
     rivals = F.count("*").over(Window.partitionBy("match_id", "unit_name")) - 1
     return placement_stats(fielded.withColumn("rivals", rivals.cast("int")), ["unit_name", "rivals"], "boards")
 
 
 def champ_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which champions are played together more than chance would have it, and how each pair places."""
-    return pair_synergy(read_lineups(spark, data_dir))
+    return pair_results(read_lineups(spark, data_dir), "champions", "champ_a", "champ_b", "boards")
 
 
 def champ_matchups(spark: SparkSession, data_dir: str) -> DataFrame:

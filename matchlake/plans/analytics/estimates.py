@@ -17,13 +17,15 @@ from matchlake.sources.workspace import checkpoint
 SKETCH_BITS = 14
 
 LENGTH_PERCENTILES = (10, 25, 50, 75, 90, 99)
-RANK_ACCURACY = 10_000
+# A percentile is off by at most one rank in this many.
+RANK_ACCURACY = 1_000
 
 # With this many counters a count is off by less than 0.04% of the boards. Reporting from an estimated
 # 0.45% therefore finds everything above 0.5% and nothing below 0.4%, of which there are at most 250.
 TRACKED_COMPOSITIONS = 10_000
 DOMINANT_SHARE = 0.0045
 MOST_DOMINANT = 250
+SKETCH_MERGERS = 256
 
 SAMPLE_ONE_IN = 10
 RESAMPLES = 400
@@ -36,7 +38,8 @@ def merge_player_sketches(sketches: Table, files: DataFrame) -> None:
     """
     boards = flatten.boards(files.select(F.coalesce(patch_of(), F.lit("unknown")).alias("patch"), "participants"))
     fielded = boards.select("patch", "puuid", F.explode("units.character_id").alias("character_id")).dropna()
-    fresh = fielded.groupBy("character_id", "patch").agg(F.hll_sketch_agg(F.xxhash64("puuid"), SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("puuid"), SKETCH_BITS)
+    fresh = fielded.groupBy("character_id", "patch").agg(sketch.alias("sketch"))
     both = sketches.read_like(fresh).unionByName(fresh).groupBy("character_id", "patch")
     sketches.overwrite(both.agg(F.hll_union_agg("sketch").alias("sketch")))
 
@@ -59,10 +62,20 @@ def length_quantiles(files: DataFrame) -> DataFrame:
 def dominant_compositions(lineups: DataFrame) -> DataFrame:
     """The compositions on about half a percent of the boards or more, from a frequent-items sketch.
 
-    Each task sends one sketch of fixed size, so the long tail of rare compositions is never shuffled.
+    Each task sends one sketch of fixed size, so the long tail of rare compositions is never shuffled. The
+    sketches are merged in two steps, so no task has to read those of all others.
     """
-    leaders = F.call_function("approx_top_k", composition_name(), F.lit(MOST_DOMINANT), F.lit(TRACKED_COMPOSITIONS))
-    summary = lineups.select(leaders.alias("leaders"), F.count("*").alias("total_boards"))
+    counters = F.lit(TRACKED_COMPOSITIONS)
+    merged = lineups.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
+        F.call_function("approx_top_k_accumulate", composition_name(), counters).alias("sketch"),
+        F.count("*").alias("boards"),
+    )
+    overall = merged.select(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        F.sum("boards").alias("total_boards"),
+    )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(MOST_DOMINANT))
+    summary = overall.select(F.when(F.col("total_boards") > 0, leaders).alias("leaders"), "total_boards")
     counted = summary.select(F.inline("leaders").alias("composition", "boards"), "total_boards")
     return counted.where(F.col("boards") >= F.col("total_boards") * DOMINANT_SHARE)
 
@@ -111,7 +124,8 @@ def sampled_augment_preview(spark: SparkSession, data_dir: str, out_dir: str | N
     sample = checkpoint(sample_matches(read_input(spark, data_dir, "augments_played_all")))
     publish(sample.select("match_id").distinct(), "sampled_matches", out_dir)
     plays = stage_augments(sample).dropna().groupBy("augment")
-    return plays.agg((F.count("*") * SAMPLE_ONE_IN).alias("est_times_played"), F.avg("placement").alias("avg_placement"))
+    scaled_up = F.count("*") * SAMPLE_ONE_IN
+    return plays.agg(scaled_up.alias("est_times_played"), F.avg("placement").alias("avg_placement"))
 
 
 def bootstrap_placement_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.labels import is_equipment, item_type
+from matchlake.operators.affinity import pair_results
 from matchlake.operators.dedup import latest_files
 from matchlake.operators.naming import asset_uses
 from matchlake.operators.placement import measures, placement_stats, summed, totals
@@ -15,6 +16,11 @@ from matchlake.sources.inputs import read_input, read_match_files
 FULL_BUILD = 3
 
 
+def held_items() -> Column:
+    """The distinct real items of a unit."""
+    return F.array_except(F.coalesce("unit_items", F.array()), F.lit([None, *game.PSEUDO_ITEMS]))
+
+
 def results_by_item_type(files: DataFrame, names: DataFrame) -> DataFrame:
     """Equips and results per item class. Items are classified after being counted by id."""
     equips = asset_uses(latest_files(files, "participants"), "placement")
@@ -40,9 +46,8 @@ def item_effects(units: DataFrame) -> DataFrame:
     Every unit is also counted under a null item, which gives the whole group in the same pass; the units
     without an item are the whole minus its holders.
     """
-    held = F.array_except(F.coalesce("unit_items", F.array()), F.lit([None, *game.PSEUDO_ITEMS]))
     complete = units.dropna(subset=["unit_name", "unit_tier", "placement"])
-    counted = complete.withColumn("item", F.explode(F.array_append(held, F.lit(None))))
+    counted = complete.withColumn("item", F.explode(F.array_append(held_items(), F.lit(None))))
     counted = counted.groupBy("unit_name", "unit_tier", "item").agg(*totals())
 
     def others(total: str) -> Column:
@@ -60,6 +65,13 @@ def item_effects(units: DataFrame) -> DataFrame:
     return sampled.withColumn("placement_delta", F.col("avg_with") - F.col("avg_without"))
 
 
+def item_pairs(units: DataFrame) -> DataFrame:
+    """Results of every two items on one unit beyond a small sample, with their lift among equipped units."""
+    placed = units.where(F.col("placement").isNotNull()).withColumn("items", F.sort_array(held_items()))
+    pairs = pair_results(placed.where(F.size("items") > 0), "items", "item_a", "item_b", "units")
+    return pairs.where(F.col("units") > game.SMALL_SAMPLE)
+
+
 def item_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item classes compared by use and placement."""
     files = read_match_files(spark, data_dir, "placement", "units.item_names")
@@ -74,3 +86,8 @@ def champ_item_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 def champ_item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better or worse a champion of a given tier places with an item than without it."""
     return item_effects(read_input(spark, data_dir, "units_played_all"))
+
+
+def item_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items are put on the same unit more than chance would have it, and how each pair places."""
+    return item_pairs(read_input(spark, data_dir, "units_played_all"))

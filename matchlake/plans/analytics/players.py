@@ -1,19 +1,27 @@
 """Results by player and by league."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import distinct_values
 from matchlake.functions.dates import utc_date
+from matchlake.operators.asof import with_next_event
 from matchlake.operators.flatten import placed_boards
-from matchlake.operators.placement import TOTALS, measures, totals
+from matchlake.operators.placement import TOTALS, is_top_4, measures, percent, totals
 from matchlake.operators.popularity import champion_totals, pick_rates
+from matchlake.operators.skew import join_per_key
 from matchlake.plans.collection.ladder import with_puuid
 from matchlake.sources.inputs import read_input, read_match_files
+from matchlake.sources.workspace import checkpoint
 
 # A ladder entry tells a player's league on its own day and for this many days after it.
 ENTRY_VALID_DAYS = 7
 
+# A player has come back after a game if their next one starts within this time of its start.
+RETURN_WITHIN = timedelta(hours=24)
+
 
 def results_by_player(files: DataFrame) -> DataFrame:
     """Each player's results, last game and most fielded champion.
@@ -21,7 +29,8 @@ def results_by_player(files: DataFrame) -> DataFrame:
     Every board is also counted under a null champion, so one pass gives a player's totals and favourites.
     """
     boards = placed_boards(files, "game_datetime").where(F.col("puuid").isNotNull())
-    fielded = boards.withColumn("champion", F.explode(F.array_append(distinct_values("units.character_id"), F.lit(None))))
+    champions = F.array_append(distinct_values("units.character_id"), F.lit(None))
+    fielded = boards.withColumn("champion", F.explode(champions))
     counted = fielded.groupBy("puuid", "champion").agg(*totals(), F.max("game_datetime").alias("last_played"))
 
     overall = F.col("champion").isNull()
@@ -39,6 +48,23 @@ def results_by_player(files: DataFrame) -> DataFrame:
     )
 
 
+def results_after_placement(files: DataFrame) -> DataFrame:
+    """Per placement, how often the player comes back soon and how that next game ends."""
+    games = placed_boards(files, "game_datetime").select("puuid", "game_datetime", "match_id", "placement")
+    games = checkpoint(games.dropna())
+    probes = games.select("puuid", "placement", (F.col("game_datetime") + timedelta(microseconds=1)).alias("after"))
+    followed = with_next_event(probes, games, "puuid", "after", "game_datetime", "match_id", "placement")
+    next_placement = F.when(F.col("event.game_datetime") < F.col("after") + RETURN_WITHIN, F.col("event.placement"))
+    returns = F.count(next_placement)
+    return followed.groupBy("placement").agg(
+        F.count("*").alias("games"),
+        returns.alias("next_games"),
+        percent(returns, F.count("*")).alias("return_pct"),
+        F.avg(next_placement).alias("next_avg_placement"),
+        percent(F.count_if(is_top_4(next_placement)), returns).alias("next_top_4_pct"),
+    )
+
+
 def leagues_by_day(ladder: DataFrame, summoners: DataFrame) -> DataFrame:
     """(puuid, game_date, league) from the latest entry that is still valid, the best league on a tie.
 
@@ -52,8 +78,8 @@ def leagues_by_day(ladder: DataFrame, summoners: DataFrame) -> DataFrame:
 def results_by_league(files: DataFrame, ladder: DataFrame, summoners: DataFrame) -> DataFrame:
     """Champion results per league that the player was in on the day of the game."""
     boards = placed_boards(files, utc_date("game_datetime").alias("game_date"))
-    placed = boards.join(leagues_by_day(ladder, summoners), ["puuid", "game_date"], "left").fillna({"league": "untracked"})
-    return pick_rates(champion_totals(placed, "league"), "league")
+    placed = join_per_key(boards, leagues_by_day(ladder, summoners), ["puuid", "game_date"], "left")
+    return pick_rates(champion_totals(placed.fillna({"league": "untracked"}), "league"), "league")
 
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +87,13 @@ def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_by_player(read_match_files(spark, data_dir, "puuid", "placement", "units.character_id"))
 
 
+def next_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a bad finish drives players away, or makes them play their next game worse."""
+    return results_after_placement(read_match_files(spark, data_dir, "puuid", "placement"))
+
+
 def league_champ_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion popularity and placement compared between leagues."""
     files = read_match_files(spark, data_dir, "puuid", "placement", "units.character_id")
-    return results_by_league(files, read_input(spark, data_dir, "ladder_entries"), read_input(spark, data_dir, "summoners"))
+    ladder, summoners = read_input(spark, data_dir, "ladder_entries"), read_input(spark, data_dir, "summoners")
+    return results_by_league(files, ladder, summoners)

@@ -33,8 +33,8 @@ def patch_shift(files: DataFrame) -> DataFrame:
     """Each champion's results per patch, and their change since the patch before."""
     boards = placed_boards(files, patch_of().alias("patch")).where(F.col("patch").isNotNull())
     counted = checkpoint(champion_totals(boards, "patch"))
-    patches = counted.where(F.col("character_id").isNull())
-    patches = patches.select("patch", F.lag("patch").over(Window.orderBy(version_order("patch"))).alias("previous_patch"))
+    previous = F.lag("patch").over(Window.orderBy(version_order("patch")))
+    patches = counted.where(F.col("character_id").isNull()).select("patch", previous.alias("previous_patch"))
 
     rates = pick_rates(counted, "patch")
     earlier = rates.drop("boards").toDF("previous_patch", "character_id", "earlier_pct", "earlier_placement")

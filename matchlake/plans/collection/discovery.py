@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.dates import on_dates, previous_day_seconds, utc_date
 from matchlake.operators.days import days_in
 from matchlake.operators.ranking import top_rows
+from matchlake.operators.skew import join_per_key
 from matchlake.plans.collection.ladder import currently_tracked, tracked_players
 from matchlake.sources.answers import OK
 from matchlake.sources.inputs import read_input
@@ -38,10 +39,12 @@ def discover_matches(
 
 def recent_matches(players: DataFrame, listings: DataFrame, per_player: int = FIRST_PULL_MATCHES) -> DataFrame:
     """Every match that is among some given player's latest, with the number of such players."""
-    theirs = listings.where(F.col("started_at").isNotNull()).join(players, "puuid", "semi")
+    theirs = join_per_key(listings.where(F.col("started_at").isNotNull()), players, "puuid", "semi")
     history = theirs.groupBy("puuid", "match_id").agg(F.max("started_at").alias("started_at"))
     recent = top_rows(history, ["puuid"], [F.desc("started_at"), F.desc("match_id")], per_player)
-    return recent.groupBy("match_id").agg(F.max("started_at").alias("started_at"), F.count("*").alias("tracked_players"))
+    return recent.groupBy("match_id").agg(
+        F.max("started_at").alias("started_at"), F.count("*").alias("tracked_players")
+    )
 
 
 def coverage(listings: DataFrame, files: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField, StructType
+from pyspark.sql.types import MapType
 
 from matchlake import game
 from matchlake.functions.arrays import length
@@ -11,8 +11,8 @@ from matchlake.operators import flatten
 from matchlake.operators.placement import percent
 from matchlake.sources.answers import FORBIDDEN, OK, RETRYABLE, parse_answers
 from matchlake.sources.inputs import read_input
-from matchlake.sources.json_objects import MARK, marked_json_type, marking_strings, with_json_object
-from matchlake.sources.schemas import TEXT
+from matchlake.sources.json_objects import marked_json_type, marking_strings, with_json_object
+from matchlake.sources.schemas import TEXT, record
 from matchlake.sources.tables import publish
 
 
@@ -65,20 +65,19 @@ def field_drift(fetches: DataFrame) -> DataFrame:
     Each document also yields one row without a field, so that the same pass counts a patch's documents.
     """
     marked = fetches.where(F.col("http_status") == OK).select(marking_strings("body").alias("text"))
-    schema = StructType([StructField(f"{MARK}info", MapType(TEXT, TEXT))])
-    info = F.col("document")[f"{MARK}info"]
-    documents = with_json_object(marked, "text", schema, "document").where(info.isNotNull())
-    documents = documents.select(F.map_keys(info).alias("keys"), F.map_values(info).alias("values"))
+    documents = with_json_object(marked, "text", record(info=MapType(TEXT, TEXT)), "document")
+    documents = documents.where(F.col("document.info").isNotNull()).select(
+        F.map_keys("document.info").alias("keys"), F.map_values("document.info").alias("values")
+    )
 
     def last_value(key: Column) -> Column:
         return F.get(F.reverse("values"), F.array_position(F.reverse("keys"), key).cast("int") - 1)
 
     def typed(key: Column) -> Column:
-        name = F.substr(key, F.lit(len(MARK) + 1))
-        return F.struct(name.alias("field_name"), marked_json_type(last_value(key)).alias("json_type"))
+        return F.struct(key.alias("field_name"), marked_json_type(last_value(key)).alias("json_type"))
 
     members = F.array_append(F.transform(F.array_distinct("keys"), typed), F.lit(None))
-    dated = documents.select(patch_of(last_value(F.lit(f"{MARK}game_version"))).alias("patch"), members.alias("members"))
+    dated = documents.select(patch_of(last_value(F.lit("game_version"))).alias("patch"), members.alias("members"))
     counted = dated.select("patch", F.inline("members")).groupBy("patch", "field_name", "json_type")
     counted = counted.agg(F.count("*").alias("documents"))
 

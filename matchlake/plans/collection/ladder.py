@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.operators.graphs import nearest_sources
+from matchlake.operators.percentiles import exact_percentiles
 from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.workspace import checkpoint
 
@@ -51,6 +52,22 @@ def roster_changes(ladder: DataFrame) -> DataFrame:
     return leagues.where(~old.eqNullSafe(new)).withColumn("change_type", change)
 
 
+def league_cutoffs(ladder: DataFrame) -> DataFrame:
+    """Per snapshot, region and league, the spread of league points and the move of the lowest since last time.
+
+    A player who is listed twice counts once, in the better league and with the higher points.
+    """
+    league = ["snapshot_date", "region_code", "league"]
+    entries = ladder.dropna(subset=["league_points"]).withColumn("lowness", -F.col("league_points").cast("bigint"))
+    best = F.min(F.struct("league", "lowness", "league_points")).alias("best")
+    players = entries.groupBy("snapshot_date", *ACCOUNT).agg(best).select("snapshot_date", "region_code", "best.*")
+    points = F.col("league_points").cast("bigint")
+    spread = exact_percentiles(players, league, points, cutoff_points=0, median_points=50, top_points=100)
+    before = F.lag("cutoff_points").over(Window.partitionBy("region_code", "league").orderBy("snapshot_date"))
+    named = spread.withColumnsRenamed({"count": "players", "mean": "avg_points"})
+    return named.withColumn("cutoff_change", F.col("cutoff_points") - before)
+
+
 def crawl_depth(files: DataFrame, starting_players: DataFrame) -> DataFrame:
     """Every player in the files with the number of shared lobbies that lead to a starting player."""
     seated = files.select(F.col("match_id").alias("group"), F.explode("participants.puuid").alias("node"))
@@ -65,6 +82,11 @@ def ladder_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_changes(read_input(spark, data_dir, "ladder_entries"))
 
 
+def ladder_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points it takes to be in each league, day by day, which tells how strong the collected games are."""
+    return league_cutoffs(read_input(spark, data_dir, "ladder_entries"))
+
+
 def match_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lobbies away from a tracked player everyone is; null for those out of reach."""
     tracked = currently_tracked(read_input(spark, data_dir, "ladder_entries"), read_input(spark, data_dir, "summoners"))

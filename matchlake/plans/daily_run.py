@@ -31,7 +31,8 @@ class Folders(NamedTuple):
 
     @classmethod
     def under(cls, root: str) -> Self:
-        return cls(root, f"{root}/lookups", f"{root}/warehouse", f"{root}/marts")
+        """The lake and the warehouse side by side, so that `root` can be the data folder of any report."""
+        return cls(root, f"{root}/lookups", root, f"{root}/marts")
 
 
 def run_daily(spark: SparkSession, data_dir: str, run_dates: Sequence[date], folders: Folders) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from matchlake.plans.lake.layout import lake_rows, lake_table
 from matchlake.sources.answers import parse_answers
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import job_folder, run_together, stage
+from matchlake.sources.workspace import job_folder, run_together, staged
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
@@ -57,15 +57,14 @@ def ingest_matches(
     failed, kept = F.col("failure").isNotNull(), F.col("outcome") == "kept"
 
     judged = with_outcome(parse_answers(fetches.where(on_dates("fetched_at", run_dates))), version_lists)
-    answers = stage(judged.where(failed | kept).withColumn("body", F.when(failed, F.col("body"))), "answers")
-    files = latest_rows(as_match_files(answers.where(kept), named_by), ["file_name"], ["uploaded_at", "fetch_id"])
-
     these_runs = F.col("ingest_date").isin(*run_dates)
-    run_together(
-        spark,
-        lambda: lake.replace_where(these_runs, lake_rows(files)),
-        lambda: quarantine.replace_where(these_runs, as_quarantined(answers).hint("rebalance")),
-    )
+    with staged(judged.where(failed | kept).withColumn("body", F.when(failed, F.col("body"))), "answers") as answers:
+        files = latest_rows(as_match_files(answers.where(kept), named_by), ["file_name"], ["uploaded_at", "fetch_id"])
+        run_together(
+            spark,
+            lambda: lake.replace_where(these_runs, lake_rows(files)),
+            lambda: quarantine.replace_where(these_runs, as_quarantined(answers).hint("rebalance")),
+        )
     return lake
 
 

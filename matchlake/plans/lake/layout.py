@@ -16,8 +16,8 @@ LAKE_SCHEMA = StructType(
 
 
 def lake_table(spark: SparkSession, folder: str | None) -> Table:
-    """The lake in a job's folder."""
-    return output_table(spark, "lake", folder, LAYOUT)
+    """The lake in a job's folder, where other jobs find it as their match files."""
+    return output_table(spark, "match_files", folder, LAYOUT)
 
 
 def with_layout(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ files out as bytes, and each task decodes its files and casts them to the declar
 """
 
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from matchlake.functions.dates import day_code
+from matchlake.functions.identifiers import is_of_run
 from matchlake.sources import schemas
 from matchlake.sources.tables import Table
 
@@ -30,8 +33,8 @@ LEGACY_FILE = schemas.record(
 ROWS_PER_BATCH = 4_096
 
 
-def read_legacy_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """All Parquet files of a folder as match files.
+def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
+    """The Parquet files of a folder as match files: all of them, or those named for one run.
 
     Missing fields are null. The upload time is the file's modification time, and a file without a
     `file_name` column lends its own name.
@@ -51,7 +54,8 @@ def read_legacy_lake(spark: SparkSession, folder: str) -> DataFrame:
                     origin = {"name": pa.repeat(name, len(rows)), "modified": pa.repeat(modified, len(rows))}
                     yield pa.record_batch(columns | origin)
 
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    names = f"*-{day_code(run_date)}.parquet" if run_date else "*.parquet"
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
     contents = stored.select(F.substring_index("path", "/", -1), F.unix_micros("modificationTime"), "content")
     decoded = contents.toDF("name", "modified", "content").mapInArrow(
         decode, schemas.record(**{f.name: f.dataType for f in LEGACY_FILE}, name=schemas.TEXT, modified=schemas.LONG)
@@ -73,8 +77,15 @@ def _with_one_item_field(board: Column) -> Column:
     return board.withField("units", F.transform(board["units"], respelt))
 
 
-def migrate_lake(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Store the old lake in `data_dir` as one table with plain column names, and return that table."""
-    migrated = Table(spark, f"{out_dir}/migrated_files")
-    migrated.overwrite(read_legacy_lake(spark, data_dir).hint("rebalance"))
+def migrate_lake(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None = None) -> DataFrame:
+    """Store the old lake in `data_dir` as the match files of `out_dir`, and return that table.
+
+    With a run date only that run's files are read and replaced, so an old collector can keep running.
+    """
+    migrated = Table(spark, f"{out_dir}/match_files")
+    files = read_legacy_lake(spark, data_dir, run_date).hint("rebalance")
+    if run_date:
+        migrated.replace_where(is_of_run(run_date), files)
+    else:
+        migrated.overwrite(files)
     return migrated.read()

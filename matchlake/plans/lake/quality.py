@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import game
-from matchlake.functions.arrays import has_repeats, length
+from matchlake.functions.arrays import has_repeats, length, nested_length
 from matchlake.functions.identifiers import named_match_id
 from matchlake.functions.versions import patch_of
 from matchlake.operators.dedup import FILE_ORDER
+from matchlake.operators.skew import join_per_key
 from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.tables import output_table, publish
+from matchlake.sources.workspace import stage
 
 
 def distinct_matches(files: DataFrame) -> DataFrame:
@@ -22,19 +24,40 @@ def distinct_matches(files: DataFrame) -> DataFrame:
     return matches.select("kept.*", "copies", "first_uploaded_at")
 
 
+def disagreeing_copies(files: DataFrame) -> DataFrame:
+    """The matches whose files differ in content, with the latest file and the one that has the most units.
+
+    Only the files of repeated matches are digested, and only their digests are shuffled.
+    """
+    repeated = stage(files.groupBy("match_id").count().where(F.col("count") > 1), "repeated_matches")
+    content = F.struct(F.unix_micros("game_datetime"), "game_length", "game_version", "queue_id", "participants")
+    copies = files.join(repeated, "match_id", "semi").withColumns(
+        {"digest": F.sha2(F.to_json(content), 256), "units": nested_length("participants.units")}
+    )
+    matches = copies.groupBy("match_id").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("digest").alias("contents"),
+        F.max(F.struct(*FILE_ORDER, "units")).alias("latest"),
+        F.max(F.struct("units", *FILE_ORDER)).alias("fullest"),
+    )
+    return matches.where(F.col("contents") > 1).select(
+        *("match_id", "copies", "contents"),
+        *(F.col("latest.file_name").alias("latest_file"), F.col("latest.units").alias("latest_units")),
+        *(F.col("fullest.file_name").alias("fullest_file"), F.col("fullest.units").alias("fullest_units")),
+    )
+
+
 def misfiled(files: DataFrame) -> DataFrame:
     """The files that hold another match than their name says, and whether the named one is missing."""
     wrong = files.select("file_name", named_match_id().alias("named_match_id"), "match_id")
     wrong = wrong.where(F.col("named_match_id") != F.col("match_id"))
     held = files.groupBy("match_id").count()
-    return (
-        wrong.join(held.toDF("match_id", "copies"), "match_id", "left")
-        .join(held.toDF("named_match_id", "named_copies"), "named_match_id", "left")
-        .select(
-            *wrong.columns,
-            (F.col("copies") - 1).alias("other_copies"),
-            F.col("named_copies").isNull().alias("needs_refetch"),
-        )
+    counted = join_per_key(wrong, held.toDF("match_id", "copies"), "match_id", "left")
+    counted = join_per_key(counted, held.toDF("named_match_id", "named_copies"), "named_match_id", "left")
+    return counted.select(
+        *wrong.columns,
+        (F.col("copies") - 1).alias("other_copies"),
+        F.col("named_copies").isNull().alias("needs_refetch"),
     )
 
 
@@ -81,6 +104,11 @@ def dedup_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose copies disagree, to show where trusting the latest file loses units."""
+    return disagreeing_copies(read_input(spark, data_dir, "match_files"))
+
+
 def misfiled_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the misfiled files; the matches they displaced go to a work list."""
     report = publish(misfiled(read_match_files(spark, data_dir)), "misfiled_files", out_dir)

@@ -42,7 +42,9 @@ def roll_over(lake: Table, warehouse: Warehouse, run_date: date, patch: str) ->
     return True
 
 
-def check_patches(version_lists: DataFrame, lake: Table, warehouse: Warehouse, run_dates: Sequence[date] | None) -> None:
+def check_patches(
+    version_lists: DataFrame, lake: Table, warehouse: Warehouse, run_dates: Sequence[date] | None = None
+) -> None:
     """Make the patch check of each run in date order; without dates, of every run that has a list."""
     runs = current_patches(version_lists)
     if run_dates is not None:
@@ -57,7 +59,8 @@ def rollover_report(version_lists: DataFrame, files: DataFrame) -> DataFrame:
     The windows run over a calendar with one row per day; files only meet it in an equi-join on their day.
     """
     by_day = Window.orderBy("run_date")
-    runs = current_patches(version_lists).withColumn("previous_patch", F.lag("current_patch", 1, STARTING_PATCH).over(by_day))
+    previous = F.lag("current_patch", 1, STARTING_PATCH).over(by_day)
+    runs = current_patches(version_lists).withColumn("previous_patch", previous)
     runs = runs.withColumn("rolled_over", F.col("current_patch") != F.col("previous_patch"))
 
     uploads = files.groupBy(utc_date("uploaded_at").alias("run_date"), "match_id").agg(F.count("*").alias("files"))
@@ -85,13 +88,13 @@ def rollover_report(version_lists: DataFrame, files: DataFrame) -> DataFrame:
 def patch_rollover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay every run's patch check on the job's own lake and warehouse, and report each run.
 
-    On first use both are filled from the match files; the input itself is never changed.
+    The two lie in `out_dir` as the daily run leaves them. A lake that doesn't exist yet starts as a copy of
+    the match files; the input itself is never changed.
     """
     folder = out_dir or job_folder(spark, "rollover")
     files, version_lists = read_input(spark, data_dir, "match_files"), read_input(spark, data_dir, "version_lists")
     lake, warehouse = lake_table(spark, folder), Warehouse(spark, folder)
     if not lake.exists():
-        warehouse.merge_files(files)
         lake.overwrite(lake_rows(files))
-    check_patches(version_lists, lake, warehouse, run_dates=None)
+    check_patches(version_lists, lake, warehouse)
     return rollover_report(version_lists, files)

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.arrays import length
-from matchlake.functions.dates import day_code, utc_date
+from matchlake.functions.dates import utc_date
+from matchlake.functions.identifiers import is_of_run
 from matchlake.functions.versions import newest_version, patch_of
 from matchlake.plans.collection.fetches import current_patches
 from matchlake.sources.inputs import read_input, read_match_files
 
 
-def files_of_run(files: DataFrame, run_date: date) -> DataFrame:
-    """The finished files that carry a run's date code. The date is given, never taken from the clock."""
-    return files.where(F.col("file_name").endswith(f"-{day_code(run_date)}.parquet"))
-
-
 def ranked_files(files: DataFrame) -> DataFrame:
     """The files of ranked games whose version tells a `patch`, with that patch."""
     ranked = files.where(F.col("queue_id") == game.RANKED_QUEUE).withColumn("patch", patch_of())
@@ -40,7 +36,7 @@ def of_current_release(ranked: DataFrame, version_lists: DataFrame) -> DataFrame
 
 def daily_slice(spark: SparkSession, data_dir: str, run_date: date = date(2024, 4, 1)) -> DataFrame:
     """One run day's match files, chosen by the date code in their names."""
-    return files_of_run(read_match_files(spark, data_dir, "placement"), run_date).select(
+    return read_match_files(spark, data_dir, "placement").where(is_of_run(run_date)).select(
         "file_name",
         F.lit(run_date).alias("ingest_date"),
         "match_id",

@@ -75,9 +75,13 @@ def sweep(lake: Table, sweep_time: datetime, max_age: timedelta = MAX_AGE) -> Da
 
 
 def lake_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the match files as few large files by patch and ingest date; return the lake's inventory."""
+    """Rewrite the match files as few large files by patch and ingest date; return the lake's inventory.
+
+    With the data folder as `out_dir`, the lake that lies there is compacted in place.
+    """
     lake = lake_table(spark, out_dir)
-    compact(read_input(spark, data_dir, "match_files"), lake)
+    in_place = out_dir == data_dir and lake.exists()
+    compact(lake.read() if in_place else read_input(spark, data_dir, "match_files"), lake)
     return inventory(lake)
 
 

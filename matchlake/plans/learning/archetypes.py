@@ -14,7 +14,8 @@ FAMILIES = 12
 
 def cluster_results(clustered: DataFrame, *cluster: str) -> DataFrame:
     """One row per cluster with its number of compositions and boards and their placement results."""
-    grouped = clustered.dropna(subset=list(cluster)).groupBy(*cluster).agg(F.count("*").alias("compositions"), *summed())
+    members = clustered.dropna(subset=list(cluster))
+    grouped = members.groupBy(*cluster).agg(F.count("*").alias("compositions"), *summed())
     return grouped.select(*cluster, "compositions", F.col("plays").alias("boards"), *measures().values())
 
 
@@ -22,7 +23,8 @@ def family_profiles(clustered: DataFrame) -> DataFrame:
     """Each family's results and its `mean_vector`: the share of its boards that field each champion."""
     fielded = clustered.select("cluster_id", "plays", F.explode("champions").alias("champion"))
     counted = fielded.groupBy("cluster_id", "champion").agg(F.sum("plays").alias("plays")).groupBy("cluster_id")
-    vectors = counted.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("champion", "plays")))).alias("plays"))
+    entries = F.sort_array(F.collect_list(F.struct("champion", "plays")))
+    vectors = counted.agg(F.map_from_entries(entries).alias("plays"))
     profiles = cluster_results(clustered, "cluster_id").join(vectors, "cluster_id")
     shares = F.transform_values("plays", lambda _, plays: plays / F.col("boards"))
     return profiles.withColumn("mean_vector", shares).drop("plays")

@@ -46,8 +46,9 @@ def board_features(boards: DataFrame, *carried: str) -> DataFrame:
     }
     out_of_ten = (F.least(10 * value / SATURATION[name], F.lit(10.0)).alias(name) for name, value in strength.items())
     described = boards.select(*carried, asset_tokens().alias("tokens"), *out_of_ten)
-    hashed = HashingTF(inputCol="tokens", outputCol="assets", numFeatures=ASSET_FEATURES, binary=True).transform(described)
-    assembled = VectorAssembler(inputCols=[*SATURATION, "assets"], outputCol="features").transform(hashed)
+    hasher = HashingTF(inputCol="tokens", outputCol="assets", numFeatures=ASSET_FEATURES, binary=True)
+    assembler = VectorAssembler(inputCols=[*SATURATION, "assets"], outputCol="features")
+    assembled = assembler.transform(hasher.transform(described))
     return assembled.select(*carried, F.col("features").alias("features", metadata={}))
 
 
@@ -61,7 +62,8 @@ def predict(model: LogisticRegressionModel | None, examples: DataFrame) -> DataF
     """Add the `probability` of a top-4 finish; without a model it is an even chance."""
     if model is None:
         return examples.withColumn("probability", F.lit(0.5))
-    return model.transform(examples).select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(examples).select(*examples.columns, chance.alias("probability"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def placement_effects(files: DataFrame, penalty: float = PENALTY) -> DataFrame:
 def _fit(boards: DataFrame, regularisation: float) -> dict[str, float]:
     """Effects by token. MLlib solves the normal equations in one pass, or iterates beyond 4096 assets."""
     encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=ALL_TOKENS).fit(boards)
-    ridge = LinearRegression(labelCol="placement", regParam=regularisation, standardization=False, maxIter=1000, tol=1e-10)
+    ridge = LinearRegression(
+        labelCol="placement", regParam=regularisation, standardization=False, maxIter=1000, tol=1e-10
+    )
     model = ridge.fit(encoder.transform(boards))
     return dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist())) | {INTERCEPT: model.intercept}
 

@@ -48,11 +48,12 @@ def named_archetypes(files: DataFrame, names: DataFrame) -> DataFrame:
 
     nth = F.row_number().over(Window.partitionBy("patch", "label").orderBy(F.desc("boards"), "archetype"))
     name = F.concat_ws(" #", F.coalesce("label", F.lit("Unnamed")), F.when(nth > 1, nth.cast("string")))
-    return labelled.withColumns({"name": name, "pick_pct": percent("boards", "patch_boards")}).drop("label", "patch_boards")
+    named = labelled.withColumns({"name": name, "pick_pct": percent("boards", "patch_boards")})
+    return named.drop("label", "patch_boards")
 
 
 def _cores(members: DataFrame) -> DataFrame:
-    fielded = members.select(*ARCHETYPE, "plays", F.explode(F.array_append("champions", F.lit(None))).alias("champion"))
+    fielded = members.withColumn("champion", F.explode(F.array_append("champions", F.lit(None))))
     counted = fielded.groupBy(*ARCHETYPE, "champion").agg(F.sum("plays").alias("plays"))
     shares = counted.withColumn("share", F.col("plays") / F.max("plays").over(Window.partitionBy(*ARCHETYPE)))
     core = F.sort_array(F.collect_list(F.when(F.col("share") >= CORE_SHARE, F.col("champion"))))
@@ -60,12 +61,15 @@ def _cores(members: DataFrame) -> DataFrame:
 
 
 def _labels(boards: DataFrame, members: DataFrame, names: DataFrame) -> DataFrame:
-    parts = boards.select("patch", composition_name().alias("composition"), F.explode("built_around").alias("endpoint", "id"))
+    pillars = F.explode("built_around").alias("endpoint", "id")
+    parts = boards.select("patch", composition_name().alias("composition"), pillars)
     votes = parts.dropna().groupBy(*parts.columns).count().join(members, ["patch", "composition"])
     tally = votes.groupBy(*ARCHETYPE, "endpoint", "id").agg(F.sum("count").alias("votes"))
-    ranked = F.struct((-F.col("votes")).alias("rank"), F.coalesce(F.nullif(F.trim("name"), F.lit("")), "id").alias("word"))
+    word = F.coalesce(F.nullif(F.trim("name"), F.lit("")), "id")
+    ranked = F.struct((-F.col("votes")).alias("rank"), word.alias("word"))
     words = (F.min(F.when(F.col("endpoint") == endpoint, ranked))["word"] for endpoint in ("traits", "champs"))
-    return tally.join(names, ["endpoint", "id"], "left").groupBy(*ARCHETYPE).agg(F.concat_ws(" ", *words).alias("label"))
+    named = tally.join(names, ["endpoint", "id"], "left")
+    return named.groupBy(*ARCHETYPE).agg(F.concat_ws(" ", *words).alias("label"))
 
 
 def trace_lineage(archetypes: DataFrame) -> DataFrame:
@@ -92,9 +96,8 @@ def trace_lineage(archetypes: DataFrame) -> DataFrame:
         .otherwise("continued")
     )
     living = archetypes.join(descent, "node", "left").join(origins, "node", "left").withColumn("event", event)
-    living = living.withColumns(
-        {"lineage": F.concat_ws(" since ", origin["name"], origin["patch"]), "parents": F.coalesce("parents", F.array())}
-    )
+    lineage = F.concat_ws(" since ", origin["name"], origin["patch"])
+    living = living.withColumns({"lineage": lineage, "parents": F.coalesce("parents", F.array())})
 
     childless = living.join(links.select(F.col("parent").alias("node")), "node", "anti").dropna(subset=["next_patch"])
     vanished = childless.select(

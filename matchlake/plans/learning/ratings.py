@@ -37,25 +37,25 @@ def player_ratings(files: DataFrame) -> DataFrame:
     seats = boards.groupBy("match_id", "game_date", "puuid").agg(F.min("placement").alias("placement"))
     seats = stage(seats.hint("rebalance", "game_date"), "seats", partition_by=["game_date"])
 
+    seat = F.struct("puuid", "placement", F.zeroifnull("gain").alias("gain"))
+    lobby, changes = F.collect_list(seat).alias("lobby"), ["puuid", F.lit(1).alias("games"), _gain().alias("gain")]
     standings = seats.select("puuid", F.lit(0).cast("bigint").alias("games"), F.lit(0.0).alias("gain")).limit(0)
     for day in days_in(seats, "game_date"):
         rated = seats.where(F.col("game_date") == day).join(standings, "puuid", "left")
-        changed = standings.unionByName(_match_gains(rated)).groupBy("puuid")
-        standings = checkpoint(changed.agg(*summed(["games", "gain"])))
+        lobbies = rated.groupBy("match_id").agg(lobby).where(F.size("lobby") > 1)
+        changed = standings.unionByName(lobbies.select("lobby", F.inline("lobby")).select(*changes))
+        standings = stage(changed.groupBy("puuid").agg(*summed(["games", "gain"])), "standings")
     return standings.select("puuid", "games", (STARTING_RATING + F.col("gain")).alias("rating"))
 
 
-def _match_gains(seats: DataFrame) -> DataFrame:
-    """What each player wins or loses in each match. A lobby is no larger than one document's player list."""
-    seat = F.struct("puuid", "placement", F.zeroifnull("gain").alias("gain"))
-    lobbies = seats.groupBy("match_id").agg(F.collect_list(seat).alias("lobby")).where(F.size("lobby") > 1)
+def _gain() -> Column:
+    """What a seat wins or loses against its `lobby`, which is no larger than one document's player list."""
 
     def add_surprise(total: Column, opponent: Column) -> Column:
         score = (F.signum(opponent["placement"].cast("double") - F.col("placement")) + 1) / 2
         return total + score - 1 / (1 + F.pow(10, (opponent["gain"] - F.col("gain")) / RATING_SCALE))
 
-    gain = F.aggregate("lobby", F.lit(0.0), add_surprise) * RATING_STEP / (F.size("lobby") - 1)
-    return lobbies.select("lobby", F.inline("lobby")).select("puuid", F.lit(1).alias("games"), gain.alias("gain"))
+    return F.aggregate("lobby", F.lit(0.0), add_surprise) * RATING_STEP / (F.size("lobby") - 1)
 
 
 def champ_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from matchlake.operators import flatten
 from matchlake.operators.dedup import latest_files
 from matchlake.operators.matrices import pair_totals
 from matchlake.operators.ranking import top_rows
+from matchlake.operators.skew import join_per_key
 from matchlake.plans.learning.features import TEST_FROM, is_test
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.tables import publish
@@ -45,15 +46,16 @@ def suggest(model: DataFrame, boards: DataFrame, k: int = SUGGESTIONS) -> DataFr
     """
     sets, seen = checkpoint_measuring(boards.select("shown").distinct(), longest=F.max(F.size("shown")))
     votes = sets.withColumn("companion", F.explode("shown")).join(model, "companion")
+    votes = votes.where(~F.array_contains("shown", F.col("candidate")))
     score = F.max("prior") + F.sum("evidence") - F.max("cost") * F.size("shown")
-    scores = votes.where(~F.array_contains("shown", F.col("candidate"))).groupBy("shown", "candidate").agg(score.alias("score"))
-    best = top_rows(scores, ["shown"], [F.desc("score"), "candidate"], k).groupBy("shown")
-    best = best.agg(F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"].alias("best"))
+    scores = votes.groupBy("shown", "candidate").agg(score.alias("score"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"]
+    best = top_rows(scores, ["shown"], [F.desc("score"), "candidate"], k).groupBy("shown").agg(in_order.alias("best"))
 
-    champions = model.where(F.col("candidate") == F.col("companion")).select(-F.col("boards"), "candidate").toDF("rank", "name")
-    leaders = champions.orderBy("rank", "name").limit(k + (seen["longest"] or 0))
-    popular = leaders.select(F.sort_array(F.collect_list(F.struct("rank", "name")))["name"]).scalar()
-    with_baseline = boards.join(best, "shown", "left").withColumn("baseline", F.slice(F.array_except(popular, "shown"), 1, k))
+    champions = model.where(F.col("candidate") == F.col("companion")).withColumn("rank", -F.col("boards"))
+    popular = champions.orderBy("rank", "candidate").limit(k + (seen["longest"] or 0)).select(in_order).scalar()
+    baseline = F.slice(F.array_except(popular, "shown"), 1, k)
+    with_baseline = join_per_key(boards, best, "shown", "left").withColumn("baseline", baseline)
     suggestions = F.slice(F.array_union(F.coalesce("best", F.array()), "baseline"), 1, k)
     return with_baseline.withColumn("suggestions", suggestions).drop("best")
 

@@ -7,7 +7,7 @@ from matchlake.functions.versions import is_release, version_order
 from matchlake.sources.catalogs import CATALOG_KEY, usable_catalogs
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import job_folder, stage
+from matchlake.sources.workspace import job_folder, staged
 
 SERIES = ["locale", "endpoint"]
 
@@ -28,7 +28,8 @@ def name_spans(versions: DataFrame) -> DataFrame:
     run = F.col("ordinal") - F.row_number().over(Window.partitionBy(*SERIES, "id", "name").orderBy("ordinal"))
     spans = names.withColumn("run", run).groupBy(*SERIES, "id", "name", "run")
     return spans.agg(
-        F.min_by("catalog_version", "ordinal").alias("valid_from"), F.max_by("next_version", "ordinal").alias("valid_to")
+        F.min_by("catalog_version", "ordinal").alias("valid_from"),
+        F.max_by("next_version", "ordinal").alias("valid_to"),
     ).select(*SERIES, "id", "valid_from", "valid_to", "name")
 
 
@@ -41,9 +42,9 @@ def merge_versions(catalogs: DataFrame, folder: str) -> Table:
     """
     spark = catalogs.sparkSession
     merged, history = Table(spark, f"{folder}/merged_catalogs"), Table(spark, f"{folder}/lookup_history")
-    incoming = stage(usable_catalogs(catalogs.where(is_release("catalog_version"))), "incoming_catalogs")
-    merged.merge(incoming, CATALOG_KEY)
-    history.merge(name_spans(merged.read().join(incoming, SERIES, "semi")), SERIES, replacing=incoming)
+    with staged(usable_catalogs(catalogs.where(is_release("catalog_version"))), "incoming_catalogs") as incoming:
+        merged.merge(incoming, CATALOG_KEY)
+        history.merge(name_spans(merged.read().join(incoming, SERIES, "semi")), SERIES, replacing=incoming)
     return history
 
 

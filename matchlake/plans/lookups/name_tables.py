@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.labels import item_type
+from matchlake.operators.naming import ID_FIELDS
+from matchlake.plans.lookups.enrichment import played_ids
 from matchlake.sources.catalogs import catalog_entries, edition
-from matchlake.sources.inputs import read_input
+from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder, run_together
 
@@ -54,12 +56,20 @@ def lookup_tables_load(
     return load_lookups(catalogs, out_dir or job_folder(spark, "lookups"), version, locale)
 
 
+def with_uses(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Add to catalog entries the `uses` of their id on the boards of all files, 0 if it is never played."""
+    played = played_ids(files).withColumnRenamed("asset_id", "id")
+    return entries.join(played, ["endpoint", "id"], "left").select(*entries.columns, F.zeroifnull("uses").alias("uses"))
+
+
 def lookup_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of every well-formed catalog, in all versions and languages."""
-    return catalog_entries(read_input(spark, data_dir, "asset_catalogs"))
+    """Every entry of every well-formed catalog, in all versions and languages, with how often it is played."""
+    entries = catalog_entries(read_input(spark, data_dir, "asset_catalogs"))
+    return with_uses(entries, read_match_files(spark, data_dir, *ID_FIELDS))
 
 
 def item_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item's class in each catalog version of the language that support items are listed in."""
+    """Every item's class and use in each catalog version of the language that support items are listed in."""
     catalogs = read_input(spark, data_dir, "asset_catalogs").where(F.col("locale") == game.CATALOG_LOCALE)
-    return lookup_rows(catalogs, "items").select("catalog_version", "id", "name", "item_type")
+    items = with_uses(lookup_rows(catalogs, "items"), read_match_files(spark, data_dir, "units.item_names"))
+    return items.select("catalog_version", "id", "name", "item_type", "uses")

@@ -11,7 +11,7 @@ from matchlake.operators.dedup import FILE_ORDER, latest_files, newer_files
 from matchlake.operators.placement import TOTALS, add_totals, totals
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import checkpoint, job_folder
+from matchlake.sources.workspace import job_folder, staged
 
 KEYS = ["patch", "augment_id"]
 
@@ -35,13 +35,12 @@ class AugmentTotals:
         """Add a load's matches, taking back what an older copy of any of them contributed."""
         picks = F.arrays_zip("participants.placement", "participants.augments").alias("participants")
         incoming = latest_files(files, *FILE_ORDER, patch_of().alias("patch"), picks)
-        changes = checkpoint(newer_files(incoming, self.ledger.read_like(incoming)))
-
-        entries = changes.drop("stored")
-        withdrawn = _totals(changes.select("stored.*")).withColumns({name: -F.col(name) for name in TOTALS})
-        before = self.read().unionByName(withdrawn) if self.ledger.exists() else withdrawn
-        self.mart.overwrite(add_totals(KEYS, before, _totals(entries)))
-        self.ledger.merge(entries, ["match_id"], mart_version=self.mart.version())
+        with staged(newer_files(incoming, self.ledger.read_like(incoming)), "changed_matches") as changes:
+            entries = changes.drop("stored")
+            withdrawn = _totals(changes.select("stored.*")).withColumns({name: -F.col(name) for name in TOTALS})
+            before = self.read().unionByName(withdrawn) if self.ledger.exists() else withdrawn
+            self.mart.overwrite(add_totals(KEYS, before, _totals(entries)))
+            self.ledger.merge(entries, ["match_id"], mart_version=self.mart.version())
 
 
 def _totals(entries: DataFrame) -> DataFrame:
@@ -49,7 +48,9 @@ def _totals(entries: DataFrame) -> DataFrame:
     return plays.dropna(subset=["placement", "augment_id"]).groupBy(*KEYS).agg(*totals())
 
 
-def incremental_stats_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
+def incremental_stats_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3
+) -> DataFrame:
     """Merge the lake into the stored augment totals in loads of ascending upload time; return the mart."""
     files = read_match_files(spark, data_dir, "placement", "augments")
     mart = AugmentTotals(spark, out_dir or job_folder(spark, "augment_totals"))

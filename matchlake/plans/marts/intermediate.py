@@ -10,6 +10,7 @@ from matchlake.operators.placement import measures, totals
 from matchlake.operators.ranking import most_counted
 from matchlake.plans.marts.staging import champs_played
 from matchlake.sources.inputs import read_input
+from matchlake.sources.workspace import stage
 
 BOARD_CHAMPION = ("match_id", "placement", "champ_name", "champ_tier")
 
@@ -46,19 +47,20 @@ def favourite_items(equips: DataFrame, digits: int | None = 2) -> DataFrame:
     )
 
 
-def pair_traits(traits: DataFrame) -> DataFrame:
+def pair_traits(traits: DataFrame, *extra: str) -> DataFrame:
     """One row per list `position` that has both a `trait` and a `style_code`.
 
     The lists are zipped inside the row. That needs no shuffle, and a board that was loaded twice doesn't
     pair with its own copy.
     """
     paired = F.posexplode(zip_shortest("trait_names", "trait_styles")).alias("position", "pair")
-    return traits.select("match_id", "placement", paired).select(
+    return traits.select("match_id", "placement", *extra, paired).select(
         "match_id",
         "placement",
         "position",
         F.col("pair.trait_names").alias("trait"),
         F.col("pair.trait_styles").alias("style_code"),
+        *extra,
     )
 
 
@@ -77,21 +79,27 @@ def label_traits(traits: DataFrame) -> DataFrame:
 def count_joined_traits(traits: DataFrame) -> DataFrame:
     """Per trait and style code, the pairs that a join on board and position makes, and the true ones.
 
-    A board stored k times would join k * k times. Both sides are counted before the join and the counts
-    multiplied, so those pairs are never built.
+    A board that is stored once joins only with itself, so just the others need the join. There, a board
+    stored k times would join k * k times; both sides are counted first and the counts multiplied, so those
+    pairs are never built.
     """
-    placed = traits.where(F.col("placement").isNotNull())
-    place = ["match_id", "placement", "position"]
+    placed, board = traits.where(F.col("placement").isNotNull()), ["match_id", "placement"]
+    repeated = stage(placed.groupBy(*board).count().where(F.col("count") > 1), "repeated_boards")
+    copies = placed.join(repeated, board, "semi")
 
     def counted(items: str, element: str, count: str) -> DataFrame:
-        elements = placed.select("match_id", "placement", F.posexplode(items).alias("position", element))
-        return elements.groupBy(*place, element).agg(F.count("*").alias(count))
-
-    joined = counted("trait_names", "trait", "names").join(counted("trait_styles", "style_code", "styles"), place)
-    joined = joined.select("trait", "style_code", (F.col("names") * F.col("styles")).alias("joined"))
-    own = pair_traits(placed).select("trait", "style_code", F.lit(True).alias("own"))
-    both = joined.unionByName(own, allowMissingColumns=True).groupBy("trait", "style_code")
-    return both.agg(F.sum("joined").alias("joined_pairs"), F.count("own").alias("own_pairs"))
+        elements = copies.select(*board, F.posexplode(items).alias("position", element))
+        return elements.groupBy(*board, "position", element).agg(F.count("*").alias(count))
+
+    names, styles = counted("trait_names", "trait", "names"), counted("trait_styles", "style_code", "styles")
+    joined = names.join(styles, [*board, "position"]).select(
+        "trait", "style_code", (F.col("names") * F.col("styles")).alias("joined"), F.lit(0).alias("own")
+    )
+    own = pair_traits(placed.join(repeated, board, "left"), "count").select(
+        "trait", "style_code", F.col("count").isNull().cast("bigint").alias("joined"), F.lit(1).alias("own")
+    )
+    both = joined.unionByName(own).groupBy("trait", "style_code")
+    return both.agg(F.sum("joined").alias("joined_pairs"), F.sum("own").alias("own_pairs"))
 
 
 def board_champions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import game
+from matchlake.functions.dates import utc_date
 from matchlake.functions.labels import champion_name
+from matchlake.operators.flatten import placed_boards
 from matchlake.operators.repeats import repeat_rows
-from matchlake.sources.inputs import read_input
+from matchlake.operators.skew import join_per_key
+from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.tables import publish
+from matchlake.sources.workspace import stage
 
 UNIT_COLUMNS = ("match_id", "placement", "unit_name", "unit_tier", "unit_items")
 ROW_COUNTS = ("unit_rows", "trait_rows", "augment_rows")
@@ -45,16 +49,38 @@ def inconsistent_matches(units: DataFrame, traits: DataFrame, augments: DataFram
     return matches.select("match_id", problem.alias("problem"), *ROW_COUNTS).where(F.col("problem").isNotNull())
 
 
+def unloaded_matches(files: DataFrame, units: DataFrame) -> DataFrame:
+    """The lake's matches of which the unit table lacks every board ('absent') or some ('partial').
+
+    Both sides are reduced to one row per match and placement before they meet. Boards without units can't
+    be in the unit table, so they aren't looked for.
+    """
+    board = ["match_id", "placement"]
+    in_lake = placed_boards(files, utc_date("uploaded_at").alias("ingest_date")).where(F.size("units") > 0)
+    loaded = units.select(*board).distinct().withColumn("loaded", F.lit(True))
+    compared = in_lake.select("ingest_date", *board).distinct().join(loaded, board, "left")
+    matches = compared.groupBy("match_id", "ingest_date").agg(
+        F.count("*").alias("lake_boards"), F.count("loaded").alias("loaded_boards")
+    )
+    state = F.when(F.col("loaded_boards") == 0, "absent").otherwise("partial")
+    return matches.where(F.col("loaded_boards") < F.col("lake_boards")).withColumn("state", state)
+
+
 def without_repeated_loads(units: DataFrame) -> DataFrame:
     """The unit table as if each match had been appended once, with the number of `loads` it really had.
 
     Equal rows can be real twins, so they can't simply be made distinct. A match's rarest row tells how
     often it was loaded, and every row's count is divided by that.
+
+    Whole rows are only compared for suspects, the matches in which every row's hash occurs twice or more.
+    A hash collision can make a sound match a suspect but can't hide a reloaded one.
     """
-    copies = _unit_copies(units)
-    reloaded = copies.groupBy("match_id").agg(F.min("copies").alias("loads")).where(F.col("loads") > 1)
-    counted = copies.join(reloaded, "match_id", "left").fillna({"loads": 1})
-    return repeat_rows(counted, F.ceil(F.col("copies") / F.col("loads"))).drop("copies")
+    hashed = units.groupBy("match_id", F.xxhash64(*UNIT_COLUMNS[1:])).count().groupBy("match_id")
+    suspects = stage(hashed.agg(F.min("count").alias("rarest")).where(F.col("rarest") > 1), "suspect_matches")
+    copies = stage(_unit_copies(units.join(suspects, "match_id", "semi")), "suspect_units")
+    counted = join_per_key(copies, copies.groupBy("match_id").agg(F.min("copies").alias("loads")), "match_id")
+    repaired = repeat_rows(counted, F.ceil(F.col("copies") / F.col("loads"))).drop("copies")
+    return units.join(suspects, "match_id", "anti").withColumn("loads", F.lit(1).cast("bigint")).unionByName(repaired)
 
 
 def champions_without_cost(units: DataFrame, rarity: DataFrame) -> DataFrame:
@@ -63,7 +89,9 @@ def champions_without_cost(units: DataFrame, rarity: DataFrame) -> DataFrame:
     lost = played.join(rarity.select(champion_name().alias("champion")), "champion", "anti")
     boards = lost.groupBy("champion", "match_id", "placement").count()
     return boards.groupBy("champion").agg(
-        F.sum("count").alias("unit_rows"), F.count("*").alias("boards"), F.count_distinct("match_id").alias("match_count")
+        F.sum("count").alias("unit_rows"),
+        F.count("*").alias("boards"),
+        F.count_distinct("match_id").alias("match_count"),
     )
 
 
@@ -73,6 +101,12 @@ def warehouse_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return inconsistent_matches(*(read_input(spark, data_dir, table) for table in tables))
 
 
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return the work list of lake matches that the warehouse lacks in whole or in part."""
+    files = read_match_files(spark, data_dir, "placement", "units.tier")
+    return publish(unloaded_matches(files, read_input(spark, data_dir, "units_played_all")), "load_work_list", out_dir)
+
+
 def warehouse_duplicate_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the unit table with repeated appends undone and twin units kept."""
     return publish(without_repeated_loads(read_input(spark, data_dir, "units_played_all")), "repaired_units", out_dir)

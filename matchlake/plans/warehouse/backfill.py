@@ -14,14 +14,16 @@ from matchlake.operators.dedup import FILE_ORDER
 from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
 from matchlake.sources import schemas
 from matchlake.sources.inputs import read_match_files
-from matchlake.sources.workspace import checkpoint, job_folder, run_together, stage
+from matchlake.sources.workspace import job_folder, run_together, staged
 
 DATES_PER_STEP = 31
 COUNTS = ("files_seen", "matches_loaded", "unit_rows", "trait_rows", "augment_rows")
 LOAD_LOG = schemas.record(ingest_date=schemas.DATE, **dict.fromkeys(COUNTS, schemas.LONG))
 
 
-def backfill(files: DataFrame, warehouse: Warehouse, first: date, last: date, dates_per_step: int = DATES_PER_STEP) -> None:
+def backfill(
+    files: DataFrame, warehouse: Warehouse, first: date, last: date, dates_per_step: int = DATES_PER_STEP
+) -> None:
     """Load the upload dates from `first` to `last` that the load log doesn't list yet.
 
     A match is loaded from its earliest file, looking back before `first` too, so the outcome doesn't depend
@@ -35,25 +37,27 @@ def backfill(files: DataFrame, warehouse: Warehouse, first: date, last: date, da
         return
     so_far = files.where(F.col("uploaded_at") < midnight(pending[-1] + timedelta(days=1)))
     earliest = so_far.groupBy("match_id").agg(F.min(F.struct(*FILE_ORDER)).alias("file")).select("file.*")
-    earliest = stage(earliest, "earliest_files")
-    for dates in batched(pending, dates_per_step):
-        in_step = on_dates("uploaded_at", dates)
-        _load_step(files.where(in_step), earliest.where(in_step), warehouse, dates)
+    with staged(earliest, "earliest_files") as earliest:
+        for dates in batched(pending, dates_per_step):
+            in_step = on_dates("uploaded_at", dates)
+            _load_step(files.where(in_step), earliest.where(in_step), warehouse, dates)
 
 
 def _load_step(seen: DataFrame, earliest: DataFrame, warehouse: Warehouse, dates: tuple[date, ...]) -> None:
     loading = seen.join(earliest, "file_name", "semi").select("match_id", "ingest_date", "participants")
-    boards = flatten.boards(checkpoint(loading.hint("rebalance", "ingest_date")))
     these_dates = F.col("ingest_date").isin(*dates)
-    tables = {warehouse.units: flatten.unit_rows, warehouse.traits: flatten.trait_rows, warehouse.augments: flatten.augment_rows}
-    run_together(
-        warehouse.spark,
-        *(partial(table.replace_where, these_dates, rows(boards, "ingest_date")) for table, rows in tables.items()),
-    )
+    with staged(loading.hint("rebalance", "ingest_date"), "loading_matches") as matches:
+        boards = flatten.boards(matches)
+        rows = {
+            warehouse.units: flatten.unit_rows(boards, "ingest_date"),
+            warehouse.traits: flatten.trait_rows(boards, "ingest_date"),
+            warehouse.augments: flatten.augment_rows(boards, "ingest_date"),
+        }
+        run_together(warehouse.spark, *(partial(table.replace_where, these_dates, rows[table]) for table in rows))
 
     loaded = earliest.select(utc_date("uploaded_at").alias("ingest_date"))
-    counted = zip(COUNTS, (seen, loaded, *(table.read().where(these_dates) for table in tables)))
-    tagged = reduce(DataFrame.union, (rows.select("ingest_date", F.lit(name).alias("tag")) for name, rows in counted))
+    counted = zip(COUNTS, (seen, loaded, *(table.read().where(these_dates) for table in rows)))
+    tagged = reduce(DataFrame.union, (part.select("ingest_date", F.lit(name).alias("tag")) for name, part in counted))
     log = tagged.groupBy("ingest_date").agg(*(F.count_if(F.col("tag") == name).alias(name) for name in COUNTS))
     warehouse.load_log.append(log)
 

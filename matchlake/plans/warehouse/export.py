@@ -73,8 +73,6 @@ def cloud_warehouse_export(
         destination = Destination(location.rpartition("/")[2].replace("-", "_"))
         spark.sql(f"CREATE DATABASE {destination.database} LOCATION {{location}}", location=location)
     export_days(spark, data_dir, days, out_dir or job_folder(spark, "export_staging"), destination)
-    counts = (
-        spark.table(f"{destination.database}.{name}").select(F.lit(name).alias("target"), F.count("*").alias("row_count"))
-        for name in TableNames()
-    )
+    tables = {name: spark.table(f"{destination.database}.{name}") for name in TableNames()}
+    counts = (tables[name].select(F.lit(name).alias("target"), F.count("*").alias("row_count")) for name in tables)
     return reduce(DataFrame.union, counts)

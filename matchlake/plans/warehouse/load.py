@@ -36,12 +36,12 @@ def load_days(
         matches = files("placement", *board_fields).select("match_id", "day", "participants")
         return flatten.seats(matches.hint("rebalance", "day") if len(found) > 1 else matches)
 
-    units = flatten.unit_rows(seats("units.character_id", "units.tier", "units.item_names"), "day")
-    writes = [
-        partial(warehouse.units.replace_where, replaced, units),
-        partial(warehouse.traits.replace_where, replaced, flatten.trait_rows(seats("traits.name", "traits.style"), "day")),
-        partial(warehouse.augments.replace_where, replaced, flatten.augment_rows(seats("augments"), "day")),
-    ]
+    rows = {
+        warehouse.units: flatten.unit_rows(seats("units.character_id", "units.tier", "units.item_names"), "day"),
+        warehouse.traits: flatten.trait_rows(seats("traits.name", "traits.style"), "day"),
+        warehouse.augments: flatten.augment_rows(seats("augments"), "day"),
+    }
+    writes = [partial(table.replace_where, replaced, rows[table]) for table in rows]
     if newest >= warehouse.rarity.notes().get("day", ""):
         newest_files = files("units.character_id", "units.rarity").where(F.col("day") == newest)
         writes.append(partial(warehouse.rarity.overwrite, flatten.rarity_rows(flatten.seats(newest_files)), day=newest))

@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
 from matchlake.operators.dedup import FILE_ORDER, latest_files, newer_files
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import run_together, stage
+from matchlake.sources.workspace import run_together, staged
 
 # The fields of a participant that end up in the warehouse.
 STORED_FIELDS = ("placement", "augments", "traits.name", "traits.style", "units")
@@ -53,14 +54,32 @@ class Warehouse:
         """
         incoming = latest_files(files, *FILE_ORDER, "participants")
         ledger = self.ledger.read_like(incoming.drop("participants"))
-        matches = stage(newer_files(incoming, ledger).drop("stored"), "incoming_matches")
-        boards = fan_out(matches)
-        rarities = flatten.rarity_rows(boards)
-        run_together(
-            self.spark,
-            partial(self.units.merge, flatten.unit_rows(boards, "slot", "unit_position"), ["match_id"], matches),
-            partial(self.traits.merge, flatten.trait_rows(boards, "slot"), ["match_id"], matches),
-            partial(self.augments.merge, flatten.augment_rows(boards, "slot"), ["match_id"], matches),
-            partial(self.rarity.overwrite, self.rarity.read_like(rarities).unionByName(rarities).distinct()),
-        )
-        self.ledger.merge(matches.drop("participants"), ["match_id"])
+        with staged(newer_files(incoming, ledger), "incoming_matches") as matches:
+            boards, within = fan_out(matches.drop("stored")), self._superseded_rows(matches)
+            rows = {
+                self.units: flatten.unit_rows(boards, "slot", "unit_position", "uploaded_at"),
+                self.traits: flatten.trait_rows(boards, "slot", "uploaded_at"),
+                self.augments: flatten.augment_rows(boards, "slot", "uploaded_at"),
+            }
+            rarities = flatten.rarity_rows(boards)
+            run_together(
+                self.spark,
+                *(partial(table.merge, rows[table], ["match_id"], matches, within) for table in rows),
+                partial(self.rarity.overwrite, self.rarity.read_like(rarities).unionByName(rarities).distinct()),
+            )
+            entries = matches.select("match_id", *FILE_ORDER)
+            self.ledger.merge(entries, ["match_id"], within=within, versions=self._versions())
+
+    def _superseded_rows(self, matches: DataFrame) -> Column | None:
+        """A condition that all stored rows of these matches meet, so that a load skips older history.
+
+        The ledger tells when each match's stored file was uploaded. It can't be relied on for that after a
+        load that stopped before writing it.
+        """
+        if self.ledger.notes().get("versions") != self._versions():
+            return None
+        (oldest,) = matches.select(F.unix_micros(F.min("stored.uploaded_at"))).first()
+        return F.lit(False) if oldest is None else F.col("uploaded_at") >= F.timestamp_micros(F.lit(oldest))
+
+    def _versions(self) -> list[int]:
+        return [table.version() for table in (self.units, self.traits, self.augments)]

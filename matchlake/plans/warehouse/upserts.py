@@ -10,7 +10,6 @@ from matchlake.operators.naming import with_display_names
 from matchlake.sources.catalogs import read_display_names
 from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.tables import Table, output_table
-from matchlake.sources.workspace import stage
 
 
 def upsert_matches(units: Table, files: DataFrame, names: DataFrame) -> None:
@@ -19,7 +18,7 @@ def upsert_matches(units: Table, files: DataFrame, names: DataFrame) -> None:
     A file without units replaces nothing. The merge is one commit, so no match is ever half replaced.
     """
     matches = with_display_names(latest_files(files, "participants"), names)
-    units.merge(stage(flatten.unit_rows(flatten.boards(matches)), "incoming_units"), ["match_id"])
+    units.merge(flatten.unit_rows(flatten.boards(matches)), ["match_id"])
 
 
 def upsert_rarities(rarity: Table, files: DataFrame, names: DataFrame) -> None:
@@ -29,15 +28,15 @@ def upsert_rarities(rarity: Table, files: DataFrame, names: DataFrame) -> None:
     """
     dated = files.select(utc_date("uploaded_at").alias("last_seen"), "participants")
     sightings = flatten.units(flatten.boards(dated), "last_seen").dropna(subset=["character_id", "rarity"])
-    by_id = sightings.groupBy(F.col("character_id").alias("id"), F.col("rarity").alias("unit_rarity"), "last_seen").count()
-    named = by_id.join(names.where(F.col("endpoint") == "champs"), "id", "left")
+    by_id = sightings.groupBy(F.col("character_id").alias("id"), F.col("rarity").alias("unit_rarity"), "last_seen")
+    named = by_id.count().join(names.where(F.col("endpoint") == "champs"), "id", "left")
     by_name = named.groupBy(F.coalesce("name", "id").alias("unit_name"), "unit_rarity", "last_seen")
     votes = by_name.agg(F.sum("count").alias("sightings")).withColumn("lowness", -F.col("unit_rarity").cast("bigint"))
     winners = latest_rows(votes, ["unit_name"], ["last_seen", "sightings", "lowness"], "unit_rarity", "last_seen")
 
     stored = rarity.read().select(F.col("unit_name").alias("stored_name"), F.col("last_seen").alias("stored_seen"))
     outdated = (F.col("unit_name") == F.col("stored_name")) & (F.col("last_seen") < F.col("stored_seen"))
-    rarity.merge(stage(winners.join(stored, outdated, "anti"), "sighted_rarities"), ["unit_name"])
+    rarity.merge(winners.join(stored, outdated, "anti"), ["unit_name"])
 
 
 def warehouse_match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

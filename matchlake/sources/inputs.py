@@ -1,19 +1,27 @@
-"""The input tables: one `<name>.parquet` file or folder each, side by side in a data folder."""
+"""The input tables, side by side in a data folder.
+
+A table is a plain Parquet file or folder `<name>.parquet`, or a table `<name>` that a job has stored there.
+The stored one comes first, so every report also runs on the lake and the warehouse that the daily run keeps.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
+from matchlake.sources.tables import Table
 
 
 def input_path(data_dir: str, table: str) -> str:
-    """Where an input table lies."""
+    """Where a plain Parquet input lies."""
     return f"{data_dir}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[table]).parquet(input_path(data_dir, table))
+def read_input(spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """Read an input table with its declared schema or a narrower one."""
+    schema, stored = schema or schemas.INPUTS[table], Table(spark, f"{data_dir}/{table}")
+    if stored.exists():
+        return stored.read(schema=schema)
+    return spark.read.schema(schema).parquet(input_path(data_dir, table))
 
 
 def match_file_schema(*board_fields: str) -> StructType:
@@ -28,4 +36,4 @@ def read_match_files(spark: SparkSession, data_dir: str, *board_fields: str) ->
     Catalyst doesn't prune nested fields through an aggregate or a generator, so jobs name the fields
     they use and the rest of each document is neither decoded nor shuffled.
     """
-    return spark.read.schema(match_file_schema(*board_fields)).parquet(input_path(data_dir, "match_files"))
+    return read_input(spark, data_dir, "match_files", match_file_schema(*board_fields))

@@ -13,7 +13,7 @@ from matchlake.sources.schemas import TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# What `marking_strings` puts at the start of every string.
+# What `marking_strings` puts at the start of a string.
 MARK = "~"
 
 
@@ -42,21 +42,24 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, into: str)
 
 
 def marking_strings(text: str) -> Column:
-    """JSON text with a mark put at the start of every string, keys included.
+    """JSON text with a mark put at the start of every string value that could pass for another type.
 
-    Read as text, the string "10" and the number 10 look alike; after marking they don't.
+    Read as text, the string "10" and the number 10 look alike; after marking they don't. Each match of the
+    pattern skips all keys and harmless strings up to the next such value, so most documents are barely touched.
     """
-    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{MARK}$1"')
+    content = r'(?:[^"\\]++|\\.)*+'
+    skipped = rf'[^"]++|"(?![-0-9{{\[]|true"|false")[^"\\]*+"|"{content}"\s*+:'
+    return F.regexp_replace(text, rf'\G((?:{skipped})*+)"({content})"', f'$1"{MARK}$2"')
 
 
 def marked_json_type(value: Column) -> Column:
     """The JSON type of a value that was read as text from the result of `marking_strings`."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(MARK), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
-        .otherwise("decimal")
+        .when(value.rlike(r'\A[-0-9"]'), "decimal")
+        .otherwise("string")
     )

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
-from matchlake.sources.inputs import input_path, read_input
+from matchlake.sources.inputs import input_path
 from matchlake.sources.tables import Table
 
 # A backlog is worked off in at least this many batches, none of them larger than the limit.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+BatchSink = Callable[[DataFrame, int], None]
+
 
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, folder: str, schema: StructType | None = None
@@ -23,19 +25,20 @@ def stream_input(
     A table that is a folder is watched where it lies. A table that is a single file can't grow or be read
     in batches, so it is cut into pieces in the job's folder, once.
     """
-    rows, source = read_input(spark, data_dir, table), input_path(data_dir, table)
+    schema, source = schema or schemas.INPUTS[table], input_path(data_dir, table)
+    rows = spark.read.schema(schema).parquet(source)
     files = rows.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
         pieces = Table(spark, f"{folder}/pieces_of_{table}", maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
         if not pieces.exists():
-            pieces.overwrite(spark.read.schema(schema or rows.schema).parquet(source))
+            pieces.overwrite(rows)
         files = pieces.files()
         source = files[0].rpartition("/")[0]
     per_batch = min(max(len(files) // BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema or schemas.INPUTS[table]).option("maxFilesPerTrigger", per_batch).parquet(source)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)
 
 
-def run_available(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def run_available(stream: DataFrame, folder: str, store: BatchSink, mode: str = "append") -> None:
     """Hand every batch that has arrived to `store`, which must be safe to repeat for the same batch."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
     query = writer.foreachBatch(store).trigger(availableNow=True).start()

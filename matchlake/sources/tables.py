@@ -1,7 +1,7 @@
 """Parquet tables whose writes take effect completely or not at all.
 
-Plain Parquet can't be merged into in place, and a stopped overwrite loses rows. So each write goes to a
-new folder, and a small commit file then names the data files that make up the table:
+Plain Parquet can't be merged into in place, and a stopped overwrite loses rows. So Spark writes each change
+to a new folder, and a small commit file then names the folders and files that make up the table:
 
     <table>/data/write=<id>/<partition folders>/part-*.parquet
     <table>/commits/<version>.json
@@ -15,14 +15,28 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlake.sources.storage import Storage
 from matchlake.sources.workspace import job_folder
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+class Commit(NamedTuple):
+    """One version of a table. Each of its `parts` is a whole write, or a file left from a partly replaced one."""
+
+    version: int
+    schema: dict
+    partition_by: list[str]
+    parts: list[str]
+    notes: dict
+
 
 class Table:
     """A stored table. Keyword arguments of a write become notes that are committed with its rows.
@@ -34,21 +48,19 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), **options):
         self.spark = spark
         self.path = path
-        self.options = options
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._storage = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.partition_by = list(self._state(self.version()).get("partition_by", partition_by))
+        self._new_layout = list(partition_by)
+        self._options = options
+        self._storage = Storage(spark, path)
 
     def version(self) -> int:
         """The number of commits so far, 0 for a table that doesn't exist yet."""
-        commits = self._storage.globStatus(self._hadoop_path(f"{self.path}/commits/*.json"))
-        return int(commits[len(commits) - 1].getPath().getName().removesuffix(".json")) if commits else 0
+        return int((self._storage.last_match(f"{self.path}/commits/*.json") or "0").removesuffix(".json"))
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def notes(self) -> dict:
-        return self._state(self.version())["notes"]
+        return self._state().notes
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch, written with the note `batch`, is already in the table."""
@@ -56,23 +68,24 @@ class Table:
 
     def files(self) -> list[str]:
         """The Parquet files that hold the table now; any Parquet reader can open them."""
-        return self._locate(self._state(self.version())["files"])
+        state = self._state()
+        return self._locate(self._files_in(state.parts, state))
 
     def retired_files(self) -> list[str]:
-        """Files that earlier versions used and the current one doesn't."""
-        latest = self.version()
-        earlier = {name for version in range(1, latest) for name in self._state(version)["files"]}
-        return self._locate(earlier.difference(self._state(latest)["files"]))
+        """The data files that earlier versions used and the current one doesn't."""
+        state = self._state()
+        earlier = {part for version in range(1, state.version) for part in self._state(version).parts}
+        return self._locate(self._files_in(earlier, state) - self._files_in(state.parts, state))
 
-    def read(self, version: int | None = None, with_file: bool = False) -> DataFrame:
+    def read(self, version: int | None = None, schema: StructType | None = None, with_file: bool = False) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes don't change the result.
 
-        `with_file` adds the column `_file` with the data file that each row lies in.
+        `schema` narrows the columns and nested fields. `with_file` adds `_file`, the data file of each row.
         """
-        state = self._state(self.version() if version is None else version)
-        if not state["schema"]:
+        state = self._state(version)
+        if not state.version:
             raise FileNotFoundError(f"No table at {self.path}")
-        return self._scan(state["files"], state["schema"], with_file)
+        return self._scan(state.parts, state._replace(schema=schema.jsonValue()) if schema else state, with_file)
 
     def read_like(self, rows: DataFrame) -> DataFrame:
         """The current rows, or none with the columns of `rows` if the table doesn't exist yet."""
@@ -81,88 +94,97 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make an empty table unless one exists."""
         if not self.exists():
-            self._commit(self._state(0), [], schema.jsonValue(), {})
+            self._commit(self._state()._replace(schema=schema.jsonValue()), [], {})
 
     def append(self, rows: DataFrame, **notes) -> None:
-        state = self._state(self.version())
-        rows = self._conform(rows, state)
-        self._commit(state, state["files"] + self._write(rows), rows.schema.jsonValue(), notes)
+        state, added = self._add(rows)
+        self._commit(state, [*state.parts, added], notes)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a stream's batch exactly once. A repeated batch is still run, as its state depends on that."""
+        """Append a stream's batch exactly once."""
         if self.has_batch(batch_id):
-            rows.write.format("noop").mode("append").save()
+            run_only(rows)
         else:
             self.append(rows, batch=batch_id)
 
     def overwrite(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, **notes) -> None:
         """Replace all rows. `verify` sees the written rows first and can refuse them by raising."""
-        state = self._state(self.version())
-        files, schema = self._write(rows), rows.schema.jsonValue()
+        state = self._state()._replace(schema=rows.schema.jsonValue())
+        parts = [self._write(rows, state)]
         if verify:
-            verify(self._scan(files, schema))
-        self._commit(state, files, schema, notes)
-
-    def clear(self, **notes) -> None:
-        """Remove all rows and all earlier notes."""
-        state = self._state(self.version())
-        if state["schema"]:
-            self._commit(state | {"notes": {}}, [], state["schema"], notes)
-
-    def replace_where(self, condition: Column, rows: DataFrame | None, **notes) -> None:
-        """Remove the stored rows that meet the condition and add the given ones."""
-        self._replace(
-            lambda stored: stored.where(condition),
-            lambda stored: stored.where(~condition | condition.isNull()),
-            rows,
-            notes,
-        )
+            verify(self._scan(parts, state))
+        self._commit(state, parts, notes)
 
-    def delete_where(self, condition: Column, **notes) -> None:
-        self.replace_where(condition, None, **notes)
-
-    def merge(self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None, **notes) -> None:
-        """Add rows in place of all stored rows with the same keys, nulls equal.
+    def clear(self) -> None:
+        """Remove all rows and all notes."""
+        if self.exists():
+            self._commit(self._state()._replace(notes={}), [], {})
 
-        Pass `replacing` to name the keys whose stored rows go, where some of them get no new rows.
+    def delete_where(self, condition: Column, **notes) -> None:
+        """Remove the rows that meet the condition."""
+        state = self._state()
+        self._commit(state, self._without(state, *_meeting(condition)), notes)
+
+    def replace_where(self, condition: Column, rows: DataFrame, **notes) -> None:
+        """Add rows in place of the stored ones that meet the condition."""
+        state, added = self._add(rows)
+        self._commit(state, [*self._without(state, *_meeting(condition)), added], notes)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replacing: DataFrame | None = None,
+        within: Column | None = None,
+        **notes,
+    ) -> None:
+        """Add rows in place of all stored rows with the same keys, nulls equal. `rows` is computed once.
+
+        Pass `replacing` to name the keys whose stored rows go, where some of them get no new rows. If all
+        those rows are known to meet a condition, pass it as `within`, and the rest of the table is skipped.
         """
-        outgoing = (rows if replacing is None else replacing).select(*(F.col(k).alias(f"_{k}") for k in keys))
+        state, added = self._add(rows)
+        outgoing = self._scan([added], state) if replacing is None else replacing
+        outgoing = outgoing.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
         same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
-        self._replace(
-            lambda stored: stored.join(outgoing.distinct(), same_key, "semi"),
-            lambda stored: stored.join(outgoing.distinct(), same_key, "anti"),
-            rows,
-            notes,
+        searched = F.lit(True) if within is None else within
+        kept = self._without(
+            state,
+            leaving=lambda stored: stored.where(searched).join(outgoing, same_key, "semi"),
+            staying=lambda stored: stored.join(outgoing, same_key, "anti"),
         )
-
-    def _replace(self, leaving: Callable, staying: Callable, rows: DataFrame | None, notes: dict) -> None:
-        """Rewrite only the files that hold a leaving row; all others stay as they are."""
-        state = self._state(self.version())
-        parts, touched = [] if rows is None else [self._conform(rows, state)], set()
-        if state["files"]:
-            stored = self._scan(state["files"], state["schema"], with_file=True)
-            touched = {_file_key(uri) for (uri,) in leaving(stored).select("_file").distinct().collect()}
-        if touched:
-            parts.append(staying(self._scan(touched, state["schema"])))
-        files = [name for name in state["files"] if name not in touched]
-        if parts:
-            files += self._write(reduce(DataFrame.unionByName, parts))
-        self._commit(state, files, parts[0].schema.jsonValue() if parts else state["schema"], notes)
-
-    def _conform(self, rows: DataFrame, state: dict) -> DataFrame:
-        """Put new rows in the stored column order, and refuse them if their columns differ."""
-        if not state["files"]:
-            return rows
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(state["schema"])}
+        self._commit(state, [*kept, added], notes)
+
+    def _add(self, rows: DataFrame) -> tuple[Commit, str]:
+        """Write rows that are to join the stored ones, and refuse them if their columns differ."""
+        state = self._state()
+        if not state.parts:
+            state = state._replace(schema=rows.schema.jsonValue())
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(state.schema)}
         if stored != dict(rows.dtypes):
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
-
-    def _locate(self, files: Iterable[str]) -> list[str]:
-        return [f"{self.path}/data/{name}" for name in sorted(files)]
-
-    def _scan(self, files: Iterable[str], schema: dict, with_file: bool = False) -> DataFrame:
-        columns, paths = StructType.fromJson(schema).toNullable(), self._locate(files)
+        return state, self._write(rows, state)
+
+    def _without(self, state: Commit, leaving: RowFilter, staying: RowFilter) -> list[str]:
+        """The table's parts without the leaving rows. Only files that hold such a row are rewritten."""
+        if not state.parts:
+            return []
+        holders = leaving(self._scan(state.parts, state, with_file=True)).select("_file").distinct()
+        touched = {_part_name(uri) for (uri,) in holders.collect()}
+        if not touched:
+            return state.parts
+        opened = {name.partition("/")[0] for name in touched}.intersection(state.parts)
+        untouched = set(state.parts).difference(opened).union(self._files_in(opened, state)) - touched
+        return [*untouched, self._write(staying(self._scan(touched, state)), state)]
+
+    def _locate(self, parts: Iterable[str]) -> list[str]:
+        return [f"{self.path}/data/{name}" for name in sorted(parts)]
+
+    def _files_in(self, parts: Iterable[str], state: Commit) -> set[str]:
+        return {_part_name(uri) for uri in self._scan(parts, state).inputFiles()}
+
+    def _scan(self, parts: Iterable[str], state: Commit, with_file: bool = False) -> DataFrame:
+        columns, paths = StructType.fromJson(state.schema).toNullable(), self._locate(parts)
         if paths:
             rows = self.spark.read.schema(columns).option("basePath", f"{self.path}/data").parquet(*paths)
             file = F.col("_metadata.file_path")
@@ -170,49 +192,43 @@ class Table:
             rows, file = no_rows(self.spark, columns), F.lit("")
         return rows.select(*columns.names, *([file.alias("_file")] if with_file else []))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
-        rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(folder)
-        written = self._storage.globStatus(self._hadoop_path(f"{folder}{'/*=*' * len(self.partition_by)}/part-*"))
-        return [_file_key(status.getPath().toUri().toString()) for status in written]
+    def _write(self, rows: DataFrame, state: Commit) -> str:
+        part = f"write=w{uuid.uuid4().hex}"
+        rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(f"{self.path}/data/{part}")
+        return part
 
-    def _commit_file(self, version: int):
-        return self._hadoop_path(f"{self.path}/commits/{version:012d}.json")
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
 
-    def _state(self, version: int) -> dict:
+    def _state(self, version: int | None = None) -> Commit:
+        version = self.version() if version is None else version
         if not version:
-            return {"version": 0, "schema": None, "files": [], "notes": {}}
-        stream = self._storage.open(self._commit_file(version))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _commit(self, state: dict, files: list[str], schema: dict, notes: dict) -> None:
-        version = state["version"] + 1
-        content = {
-            "version": version,
-            "schema": schema,
-            "partition_by": self.partition_by,
-            "files": files,
-            "notes": state["notes"] | notes,
-        }
-        draft = self._hadoop_path(f"{self.path}/commits/{uuid.uuid4().hex}.draft")
-        stream = self._storage.create(draft, False)
+            return Commit(0, StructType().jsonValue(), self._new_layout, [], {})
+        return Commit(**json.loads(self._storage.read_text(self._commit_file(version))))
+
+    def _commit(self, state: Commit, parts: list[str], notes: dict) -> None:
+        commit = state._replace(version=state.version + 1, parts=sorted(parts), notes=state.notes | notes)
         try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        target = self._commit_file(version)
-        if self._storage.exists(target) or not self._storage.rename(draft, target):
-            raise RuntimeError(f"Another writer changed {self.path}; this write was not committed.")
+            self._storage.create_text(self._commit_file(commit.version), json.dumps(commit._asdict()))
+        except FileExistsError as taken:
+            raise RuntimeError(f"Another writer changed {self.path}; this write was not committed.") from taken
 
 
-def _file_key(uri: str) -> str:
+def _meeting(condition: Column) -> tuple[RowFilter, RowFilter]:
+    """The filters for the rows that meet a condition, and for all others."""
+    return lambda stored: stored.where(condition), lambda stored: stored.where(~condition | condition.isNull())
+
+
+def _part_name(uri: str) -> str:
     """A data file's path below the table's data folder."""
     return "write=" + unquote(uri).rpartition("/data/write=")[2]
 
 
+def run_only(batch: DataFrame) -> None:
+    """Compute a stream's batch whose rows are already stored. The stream's own state still depends on it."""
+    batch.write.format("noop").mode("append").save()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from matchlake.sources.storage import Storage
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session. Only a local session may fall back to a temporary folder."""
@@ -33,20 +36,43 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and take aggregates of them in the same pass, to steer a loop."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return saved, observation.get
+def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once as Parquet. Unlike a checkpoint, readers can prune it and know its size.
 
+    Spark broadcasts a staged side of a join only if that size is below its threshold.
+    """
+    return _written(rows, job_folder(rows.sparkSession, name), partition_by)
 
-def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once as Parquet. Unlike a checkpoint, readers can prune it and know its size."""
+
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like `stage`, for rows that are only needed inside the block. The copy is removed afterwards."""
     folder = job_folder(rows.sparkSession, name)
+    yield _written(rows, folder)
+    Storage(rows.sparkSession, folder).remove(folder)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows and take aggregates of them in the same pass, to steer a loop."""
+    return _measuring(rows, measures, checkpoint)
+
+
+def stage_measuring(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage the rows and take aggregates of them in the same pass."""
+    return _measuring(rows, measures, lambda observed: stage(observed, name))
+
+
+def _measuring(rows: DataFrame, measures: dict, save: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return saved, observation.get
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent writes side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from matchlake.functions.identifiers import region_of
 from matchlake.operators.asof import with_next_event
 from matchlake.operators.placement import percent
+from matchlake.operators.skew import join_per_key
 from matchlake.sources.answers import OK, THROTTLED
 from matchlake.sources.streams import run_available, stream_input
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import job_folder, stage
+from matchlake.sources.workspace import job_folder, staged
 from matchlake.streaming.state import first_sightings
 
 ERROR_WINDOW, ERROR_SLIDE = "10 minutes", "5 minutes"
@@ -43,11 +44,7 @@ def watch_error_rate(fetches: DataFrame, folder: str) -> Table:
     )
     rates = Table(fetches.sparkSession, f"{folder}/fetch_error_rate")
     rates.create(changes.schema)
-
-    def store(batch: DataFrame, _: int) -> None:
-        rates.merge(stage(batch, "changed_windows"), ["window_start", "region_code"])
-
-    run_available(changes, folder, store, "update")
+    run_available(changes, folder, lambda batch, _: rates.merge(batch, ["window_start", "region_code"]), "update")
     return rates
 
 
@@ -63,7 +60,8 @@ def join_answers(listings: DataFrame, fetches: DataFrame, folder: str) -> Table:
     """Keep every distinct listing with its answer, whichever of the two arrives first.
 
     Spark's outer stream join needs a watermark, which would drop late rows, and it pairs all of a match's
-    listings with all its fetches. Instead each batch reconsiders just the matches that it mentions.
+    listings with all its fetches. Instead each batch reconsiders just the matches that it mentions,
+    and reads back no further than the budget before its own oldest row.
     """
     spark = listings.sparkSession
     answers, answered = Table(spark, f"{folder}/answers"), Table(spark, f"{folder}/answered_listings")
@@ -71,13 +69,23 @@ def join_answers(listings: DataFrame, fetches: DataFrame, folder: str) -> Table:
     arrivals = listings.select(*LISTING).unionByName(successes, allowMissingColumns=True)
     answered.create(arrivals.select(*LISTING, "fetch_id", "fetched_at", F.lit(False).alias("on_time")).schema)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch, is_answer = stage(batch, "arrivals"), F.col("fetch_id").isNotNull()
+    def reconsider(batch: DataFrame, batch_id: int) -> None:
+        (oldest,) = batch.select(F.unix_micros(F.min(F.coalesce("listed_at", "fetched_at")))).first()
+        since, is_answer = F.timestamp_micros(F.lit(oldest or 0)) - ANSWER_BUDGET, F.col("fetch_id").isNotNull()
+
+        def mentioned(stored: Table, time: str, rows: DataFrame) -> DataFrame:
+            recent = stored.read().where(F.col(time) >= since)
+            return join_per_key(recent, rows.select("match_id").distinct(), "match_id", "semi")
+
         answers.append_batch(batch.where(is_answer).select(*successes.columns), batch_id)
-        reopened = answered.read().join(batch.where(is_answer).select("match_id").distinct(), "match_id", "semi")
-        open_listings = batch.where(~is_answer).select(*LISTING).unionByName(reopened.select(*LISTING)).distinct()
-        candidates = answers.read().join(batch.select("match_id").distinct(), "match_id", "semi")
-        answered.merge(stage(answer_listings(open_listings, candidates), "answered"), LISTING)
+        reopened = mentioned(answered, "listed_at", batch.where(is_answer)).select(*LISTING)
+        open_listings = batch.where(~is_answer).select(*LISTING).unionByName(reopened).distinct()
+        results = answer_listings(open_listings, mentioned(answers, "fetched_at", batch))
+        answered.merge(results, LISTING, within=F.col("listed_at") >= since)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch, "arrivals") as arrived:
+            reconsider(arrived, batch_id)
 
     run_available(arrivals, folder, store)
     return answered

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from matchlake import game
 from matchlake.functions.arrays import length
 from matchlake.plans.lake.ingest import as_match_files, as_quarantined, quarantine_table
-from matchlake.plans.lake.layout import lake_rows, lake_table
+from matchlake.plans.lake.layout import LAKE_SCHEMA, lake_rows, lake_table
 from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
 from matchlake.sources.answers import parse_answers
 from matchlake.sources.inputs import match_file_schema
 from matchlake.sources.streams import run_available, stream_input
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import job_folder, run_together, stage
+from matchlake.sources.workspace import job_folder, run_together, staged
 
 
 def ingest_answers(fetches: DataFrame, folder: str) -> tuple[Table, Table]:
@@ -21,14 +21,16 @@ def ingest_answers(fetches: DataFrame, folder: str) -> tuple[Table, Table]:
     lake, quarantine = lake_table(spark, folder), quarantine_table(spark, folder)
     failed = F.col("failure").isNotNull()
     wanted = parse_answers(fetches).where(failed | (F.col("queue_id") == game.RANKED_QUEUE))
+    lake.create(LAKE_SCHEMA)
+    quarantine.create(as_quarantined(wanted).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        answers = stage(batch, "answers")
-        run_together(
-            spark,
-            lambda: lake.append_batch(lake_rows(as_match_files(answers.where(~failed))), batch_id),
-            lambda: quarantine.append_batch(as_quarantined(answers), batch_id),
-        )
+        with staged(batch, "answers") as answers:
+            run_together(
+                spark,
+                lambda: lake.append_batch(lake_rows(as_match_files(answers.where(~failed))), batch_id),
+                lambda: quarantine.append_batch(as_quarantined(answers), batch_id),
+            )
 
     run_available(wanted.withColumn("body", F.when(failed, F.col("body"))), folder, store)
     return lake, quarantine

@@ -8,17 +8,19 @@ from matchlake.functions.versions import newest_version
 from matchlake.operators import flatten
 from matchlake.operators.placement import add_totals, is_top_4, measures, totals
 from matchlake.operators.ranking import top_rows
+from matchlake.operators.skew import join_per_key
 from matchlake.plans.lake.selection import ranked_files
 from matchlake.plans.marts.intermediate import equip_totals, favourite_items
 from matchlake.plans.marts.staging import stage_units
 from matchlake.sources.inputs import match_file_schema
 from matchlake.sources.streams import run_available, stream_input
-from matchlake.sources.tables import Table
-from matchlake.sources.workspace import job_folder, stage
+from matchlake.sources.tables import Table, run_only
+from matchlake.sources.workspace import job_folder, staged
 from matchlake.streaming.state import first_sightings
 
 AUGMENT_DAY = ["game_date", "augment_id"]
 TRAIT_STYLE = ["trait_id", "style", "patch"]
+RESULT = ["game_datetime", "match_id", "placement"]
 FORM_GAMES = 20
 
 
@@ -27,11 +29,14 @@ def track_daily_augments(files: DataFrame, folder: str) -> Table:
     boards = flatten.boards(files.select(utc_date("game_datetime").alias("game_date"), "match_id", "participants"))
     plays = boards.select("game_date", "match_id", "placement", F.explode("augments").alias("augment_id")).dropna()
     results = Table(files.sparkSession, f"{folder}/daily_augment_totals")
+    results.create(plays.groupBy(*AUGMENT_DAY).agg(*totals()).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        added = stage(batch.groupBy(*AUGMENT_DAY).agg(*totals()), "added_plays")
-        if not results.has_batch(batch_id):
-            results.overwrite(add_totals(AUGMENT_DAY, results.read_like(added), added), batch=batch_id)
+        if results.has_batch(batch_id):
+            run_only(batch)
+        else:
+            added = batch.groupBy(*AUGMENT_DAY).agg(*totals())
+            results.overwrite(add_totals(AUGMENT_DAY, results.read(), added), batch=batch_id)
 
     run_available(first_sightings(plays, plays.columns), folder, store, "update")
     return results
@@ -39,12 +44,9 @@ def track_daily_augments(files: DataFrame, folder: str) -> Table:
 
 def track_favourite_items(units: DataFrame, folder: str) -> Table:
     """Keep each champion's most equipped items. The state is one counter per champion and item."""
-    favourites = Table(units.sparkSession, f"{folder}/champ_items")
-
-    def store(equips: DataFrame, _: int) -> None:
-        favourites.overwrite(favourite_items(equips, digits=None))
-
-    run_available(equip_totals(stage_units(units)), folder, store, "complete")
+    favourites, equips = Table(units.sparkSession, f"{folder}/champ_items"), equip_totals(stage_units(units))
+    favourites.create(favourite_items(equips, digits=None).schema)
+    run_available(equips, folder, lambda so_far, _: favourites.overwrite(favourite_items(so_far, None)), "complete")
     return favourites
 
 
@@ -55,8 +57,9 @@ def track_current_traits(files: DataFrame, folder: str) -> Table:
     able to drop them all at once. That table is written last and notes the patch, so a batch that is run
     again finds the same new plays.
     """
-    spark = files.sparkSession
+    spark, ranked = files.sparkSession, ranked_files(files)
     results, counted = Table(spark, f"{folder}/trait_totals"), Table(spark, f"{folder}/counted_plays")
+    results.create(_trait_plays(ranked).groupBy(*TRAIT_STYLE).agg(*totals()).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if counted.has_batch(batch_id):
@@ -65,18 +68,19 @@ def track_current_traits(files: DataFrame, folder: str) -> Table:
         patches = batch.select("patch").distinct().union(spark.range(1).select(F.lit(stored_patch).cast("string")))
         (patch,) = patches.select(newest_version("patch")).first()
 
-        fresh = _trait_plays(batch.where(F.col("patch") == patch))
+        current = batch.where(F.col("patch") == patch)
+        plays = _trait_plays(current)
         if patch == stored_patch:
-            fresh = fresh.join(counted.read_like(fresh), fresh.columns, "anti")
-        fresh = stage(fresh, "fresh_plays")
-        added = fresh.groupBy(*TRAIT_STYLE).agg(*totals())
-        if not results.has_batch(batch_id):
-            kept = results.read_like(added).where(F.col("patch") == patch)
-            results.overwrite(add_totals(TRAIT_STYLE, kept, added), batch=batch_id)
-        record = counted.append if patch == stored_patch else counted.overwrite
-        record(fresh, batch=batch_id, patch=patch)
-
-    run_available(ranked_files(files), folder, store)
+            known = join_per_key(counted.read_like(plays), current.select("match_id").distinct(), "match_id", "semi")
+            plays = plays.join(known, plays.columns, "anti")
+        with staged(plays, "fresh_plays") as fresh:
+            if not results.has_batch(batch_id):
+                kept, added = results.read().where(F.col("patch") == patch), fresh.groupBy(*TRAIT_STYLE).agg(*totals())
+                results.overwrite(add_totals(TRAIT_STYLE, kept, added), batch=batch_id)
+            record = counted.append if patch == stored_patch else counted.overwrite
+            record(fresh, batch=batch_id, patch=patch)
+
+    run_available(ranked, folder, store)
     return results
 
 
@@ -93,29 +97,29 @@ def track_player_form(files: DataFrame, folder: str) -> Table:
     copies and repeated batches all come out the same.
     """
     form = Table(files.sparkSession, f"{folder}/player_form")
-    result = ["game_datetime", "match_id", "placement"]
+    results = flatten.boards(files).select("puuid", *RESULT).dropna()
+    form.create(_form(results).schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        known = batch
-        if form.exists():
-            theirs = form.read().join(batch.select("puuid").distinct(), "puuid", "semi")
-            known = batch.unionByName(theirs.select("puuid", F.inline("results")))
-        newest_first = [F.desc("game_datetime"), F.desc("match_id"), F.asc("placement")]
-        recent = top_rows(known.distinct(), ["puuid"], newest_first, FORM_GAMES).groupBy("puuid")
-        in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct(*result).alias("result"))))["result"]
-        form.merge(stage(_with_form(recent.agg(in_order.alias("results"))), "changed_form"), ["puuid"])
-
-    run_available(flatten.boards(files).select("puuid", *result).dropna(), folder, store)
+        theirs = form.read().join(batch.select("puuid").distinct(), "puuid", "semi")
+        form.merge(_form(batch.unionByName(theirs.select("puuid", F.inline("results")))), ["puuid"])
+
+    run_available(results, folder, store)
     return form
 
 
-def _with_form(players: DataFrame) -> DataFrame:
+def _form(results: DataFrame) -> DataFrame:
+    """One row per player with their latest distinct `results`, newest first, and the form that these show."""
+    newest_first = [F.desc("game_datetime"), F.desc("match_id"), F.asc("placement")]
+    recent = top_rows(results.distinct(), ["puuid"], newest_first, FORM_GAMES).groupBy("puuid")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct(*RESULT).alias("result"))))["result"]
     placements = F.col("results.placement")
+    placement_sum = F.aggregate(placements, F.lit(0.0), lambda total, place: total + place)
     top_4s = F.array_append(F.transform(placements, is_top_4), False)
-    return players.withColumns(
+    return recent.agg(in_order.alias("results")).withColumns(
         {
             "placements": placements,
-            "avg_placement": F.aggregate(placements, F.lit(0.0), lambda total, place: total + place) / F.size(placements),
+            "avg_placement": placement_sum / F.size(placements),
             "top_4_streak": (F.array_position(top_4s, False) - 1).cast("int"),
             "last_played": F.get("results.game_datetime", 0),
         }
@@ -123,7 +127,8 @@ def _with_form(players: DataFrame) -> DataFrame:
 
 
 def _report(stored_totals: Table, keys: list[str]) -> DataFrame:
-    return stored_totals.read().select(*keys, F.col("plays").alias("times_played"), *measures().values()).drop("top_1_pct")
+    results = stored_totals.read().select(*keys, F.col("plays").alias("times_played"), *measures().values())
+    return results.drop("top_1_pct")
 
 
 def stream_daily_augment_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,7 +148,8 @@ def stream_current_patch_traits(spark: SparkSession, data_dir: str, out_dir: str
     """Trait results for the newest patch only, starting afresh when a newer one appears in the stream."""
     folder = out_dir or job_folder(spark, "live_traits")
     schema = match_file_schema("placement", "traits.name", "traits.style")
-    return _report(track_current_traits(stream_input(spark, data_dir, "match_files", folder, schema), folder), TRAIT_STYLE)
+    files = stream_input(spark, data_dir, "match_files", folder, schema)
+    return _report(track_current_traits(files, folder), TRAIT_STYLE)
 
 
 def stream_player_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
