@@ -46,6 +46,11 @@ class Warehouse:
         for table in (self.ledger, self.load_log, *self.tables.values()):
             table.clear()
 
+    def create(self, files: DataFrame) -> None:
+        """Make the tables that `merge_files` fills from such files, unless they exist."""
+        for table, rows in self._merged_rows(flatten.boards(files)).items():
+            table.create(rows.schema)
+
     def merge_files(self, files: DataFrame, fan_out: Callable[[DataFrame], DataFrame] = flatten.boards) -> None:
         """Make each match's rows those of its latest file, whatever order the files come in.
 
@@ -56,12 +61,7 @@ class Warehouse:
         ledger = self.ledger.read_like(incoming.drop("participants"))
         with staged(newer_files(incoming, ledger), "incoming_matches") as matches:
             boards, within = fan_out(matches.drop("stored")), self._superseded_rows(matches)
-            rows = {
-                self.units: flatten.unit_rows(boards, "slot", "unit_position", "uploaded_at"),
-                self.traits: flatten.trait_rows(boards, "slot", "uploaded_at"),
-                self.augments: flatten.augment_rows(boards, "slot", "uploaded_at"),
-            }
-            rarities = flatten.rarity_rows(boards)
+            rows, rarities = self._merged_rows(boards), flatten.rarity_rows(boards)
             run_together(
                 self.spark,
                 *(partial(table.merge, rows[table], ["match_id"], matches, within) for table in rows),
@@ -70,6 +70,13 @@ class Warehouse:
             entries = matches.select("match_id", *FILE_ORDER)
             self.ledger.merge(entries, ["match_id"], within=within, versions=self._versions())
 
+    def _merged_rows(self, boards: DataFrame) -> dict[Table, DataFrame]:
+        return {
+            self.units: flatten.unit_rows(boards, "slot", "unit_position", "uploaded_at"),
+            self.traits: flatten.trait_rows(boards, "slot", "uploaded_at"),
+            self.augments: flatten.augment_rows(boards, "slot", "uploaded_at"),
+        }
+
     def _superseded_rows(self, matches: DataFrame) -> Column | None:
         """A condition that all stored rows of these matches meet, so that a load skips older history.
 

@@ -39,6 +39,7 @@ def ingest_answers(fetches: DataFrame, folder: str) -> tuple[Table, Table]:
 def load_warehouse(files: DataFrame, folder: str) -> Warehouse:
     """Merge each batch of files into the warehouse, a newer copy of a match replacing the older."""
     warehouse = Warehouse(files.sparkSession, folder)
+    warehouse.create(files)
     run_available(files, folder, lambda batch, _: warehouse.merge_files(batch))
     return warehouse
 

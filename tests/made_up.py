@@ -103,7 +103,9 @@ class Awkward(random.Random):
         return at(day, self.choice([0, 0, 0.5, 1, 1 + 1 / 3600e3, 1 / 12, 24 - 0.5 / 3600]))
 
     def match_id(self):
-        return "NA1_hot" if self.random() < 0.3 else self.choice(["NA1_", "WE2_", "plain", "a-b_"]) + str(self.randrange(20))
+        if self.random() < 0.3:
+            return "NA1_hot"
+        return self.choice(["NA1_", "WE2_", "plain", "a-b_"]) + str(self.randrange(20))
 
     def puuid(self):
         return f"p{min(self.randrange(150), self.randrange(150))}" if self.random() < 0.7 else "p0"
@@ -133,12 +135,13 @@ class Awkward(random.Random):
         uploaded, match_id = self.instant(), self.match_id()
         named = match_id if self.random() < 0.7 else self.match_id()
         suffix = self.choice([f"-{uploaded:%y%m%d}.parquet"] * 9 + ["-240401.parquet.tmp", "-1240401.parquet", ""])
+        lengths = [0.0, -1.0, 2150.0, 1e18, float("nan"), *(self.uniform(900, 3000) for _ in range(3))]
         return {
             "file_name": named + suffix,
             "uploaded_at": uploaded,
             "match_id": match_id,
             "game_datetime": self.maybe(self.instant()),
-            "game_length": self.pick([0.0, -1.0, 2150.0, 1e18, float("nan"), *(self.uniform(900, 3000) for _ in "abc")]),
+            "game_length": self.pick(lengths),
             "game_version": self.pick(VERSIONS),
             "queue_id": self.pick([1100] * 6 + [1090]),
             "participants": self.some(self.participant, 10),

@@ -1,5 +1,7 @@
 """Every job that has plain SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchlake.jobs import all_jobs, plain_sql
@@ -7,9 +9,28 @@ from tests.comparing import assert_matches_sql
 
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
+# Each set of tables and the session that it runs in.
+SESSIONS = {"sample_dir": "spark", "awkward_dir": "spark_without_broadcasts", "empty_dir": "spark"}
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    folder, job = request.getfixturevalue(tables), STATED[name]
+
+def compare(spark, job, folder):
     assert_matches_sql(job(spark, folder), job, folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, started side by side: on tables this small a job is mostly planning."""
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in cases:
+        name, tables = case["name"], case["tables"]
+        spark, folder = request.getfixturevalue(SESSIONS[tables]), request.getfixturevalue(tables)
+        started[name, tables] = pool.submit(compare, spark, STATED[name], folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", SESSIONS)
+def test_job_matches_its_sql(comparisons, tables, name):
+    comparisons[name, tables].result()

@@ -3,6 +3,9 @@ import pytest
 from matchlake.cli import main
 from matchlake.plans.daily_run import daily_run_end_to_end
 from matchlake.plans.lake.layout import lake_table
+from matchlake.plans.lake.upkeep import lake_compaction
+from matchlake.plans.lake.views import participants
+from matchlake.plans.marts.core import augment_stats
 from matchlake.sources.tables import Table
 from tests.comparing import assert_same_rows
 from tests.made_up import at, board, catalog, fetch_of, match_file, unit
@@ -41,7 +44,9 @@ def test_day_by_day_equals_catching_up_and_an_old_day_does_not_roll_back(spark,
     assert_same_rows(champions, [("K/DA Akali", 4, 1, 4.0, 50.0, 0.0, 2)])
 
 
-@pytest.mark.parametrize("table", ["lake", "quarantine", "champ_id_to_name", "units_played_all", "trait_stats"])
+@pytest.mark.parametrize(
+    "table", ["match_files", "quarantine", "champ_id_to_name", "units_played_all", "trait_stats"]
+)
 def test_a_restart_after_any_stage_gives_the_same_marts(spark, three_days, out_dir, stop_before_commit, table):
     stop_before_commit(lambda: daily_run_end_to_end(spark, three_days, out_dir), table)
     assert_same_rows(daily_run_end_to_end(spark, three_days, out_dir), FINAL_MART)
@@ -52,3 +57,11 @@ def test_the_command_line_runs_a_date_and_lists_a_mart(spark, three_days, out_di
     assert "Wager" in capsys.readouterr().out
     main(["files", f"{out_dir}/marts/augment_stats"])
     assert_same_rows(spark.read.parquet(*capsys.readouterr().out.split()), [("Wager", 8.0, 0.0, 0.0, 1)])
+
+
+def test_other_jobs_run_on_the_lake_and_warehouse_of_the_daily_run(spark, three_days, out_dir):
+    daily_run_end_to_end(spark, three_days, out_dir)
+    lake_compaction(spark, out_dir, out_dir)
+    assert_same_rows(augment_stats(spark, out_dir), FINAL_MART)
+    assert_same_rows(participants(spark, out_dir).select("match_id"), [("again",), ("again",), ("once",)])
+    assert_same_rows(lake_table(spark, out_dir).read().select("fetch_id"), [(1,), (2,), (3,)])

@@ -32,7 +32,8 @@ def test_versions_sort_by_their_numbers_then_as_text(spark):
 
 
 def test_only_three_numbers_are_a_release(check):
-    check("x string", versions.is_release(X), [("14.9.1", True), ("14.9", False), ("14.9.1\n", False), ("v1.2.3", False)])
+    releases = [("14.9.1", True), ("14.9", False), ("14.9.1\n", False), ("v1.2.3", False)]
+    check("x string", versions.is_release(X), releases)
 
 
 def test_rarity_codes_become_costs(check):

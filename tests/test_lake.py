@@ -1,6 +1,5 @@
 """What the collection and lake jobs store, and that they can be stopped and repeated."""
 
-import re
 from datetime import timedelta
 
 import pyarrow as pa
@@ -57,7 +56,7 @@ def test_ingest_stores_documents_whole_and_quarantines_the_rest(spark, given, ou
 
 
 def test_ingest_ends_the_same_after_a_stop_and_reruns(spark, awkward_dir, out_dir, stop_before_commit):
-    stop_before_commit(lambda: match_ingest_to_lake(spark, awkward_dir, out_dir), "lake")
+    stop_before_commit(lambda: match_ingest_to_lake(spark, awkward_dir, out_dir), "match_files")
     match_ingest_to_lake(spark, awkward_dir, out_dir)
     rerun = match_ingest_to_lake(spark, awkward_dir, out_dir, run_dates=[at(2).date()])
     assert_matches_sql(rerun, match_ingest_to_lake, awkward_dir)
@@ -67,13 +66,15 @@ def test_ingest_ends_the_same_after_a_stop_and_reruns(spark, awkward_dir, out_di
 
 def test_every_file_is_either_kept_whole_or_listed_as_dropped(spark, awkward_dir, out_dir):
     dedup_matches(spark, awkward_dir, out_dir)
-    survivors = read_input(spark, awkward_dir, "match_files").join(stored(spark, out_dir, "dropped_files"), "file_name", "anti")
+    dropped = stored(spark, out_dir, "dropped_files")
+    survivors = read_input(spark, awkward_dir, "match_files").join(dropped, "file_name", "anti")
     assert_same_rows(stored(spark, out_dir, "distinct_matches").select(*MATCH_FILE.names), survivors)
 
 
 def test_displaced_matches_are_listed_once(spark, given, out_dir):
     names = ("a-1.parquet", "lost-1.parquet", "lost-2.parquet", "b-9.parquet")
-    misfiled_matches(spark, given(match_files=[match_file("a", file_name=n) for n in names] + [match_file("b")]), out_dir)
+    files = [match_file("a", file_name=name) for name in names] + [match_file("b")]
+    misfiled_matches(spark, given(match_files=files), out_dir)
     assert_same_rows(stored(spark, out_dir, "refetch_work_list"), [("lost",)])
 
 
@@ -107,11 +108,12 @@ def test_a_sweep_cuts_at_the_exact_age_and_a_second_removes_nothing(spark, given
     assert [sum(row.files_expired for row in report.collect()) for report in (first, second)] == [2, 0]
 
 
-@pytest.mark.parametrize(("table", "nth"), [("traits_played_all", 2), ("lake", 3)])
+@pytest.mark.parametrize(("table", "nth"), [("traits_played_all", 2), ("match_files", 3)])
 def test_a_stopped_rollover_is_finished_on_restart(spark, given, out_dir, stop_before_commit, table, nth):
     files = [match_file(f"m{day}", board(1, "c"), day=day, hour=0) for day in range(4)]
     runs = [(at(day).date(), [patch]) for day, patch in enumerate(["14.9.1", "14.9.1", "14.10.1", "14.10.1"])]
     folder = given(match_files=files, version_lists=runs)
+    Warehouse(spark, out_dir).merge_files(read_input(spark, folder, "match_files"))
     stop_before_commit(lambda: patch_rollover(spark, folder, out_dir), table, nth)
     patch_rollover(spark, folder, out_dir)
     lake = lake_table(spark, out_dir)
@@ -139,3 +141,11 @@ def test_old_files_with_inferred_schemas_become_one_table(spark, tmp_path, out_d
     ]
     assert migrated.schema == MATCH_FILE
     assert_same_rows(migrated.select("file_name", "game_length", "game_datetime", "participants"), expected)
+
+
+def test_an_old_lake_can_be_migrated_run_by_run(spark, tmp_path, out_dir):
+    for name, length in (("a-240330", 1), ("b-240331", 2.5), ("c-240401", 3)):
+        pq.write_table(pa.Table.from_pylist([{"info.game_length": length}]), tmp_path / f"{name}.parquet")
+    for day in (0, 1, 0):
+        migrate_lake(spark, str(tmp_path), out_dir, at(day).date())
+    assert_same_rows(read_input(spark, out_dir, "match_files").select("game_length"), [(1.0,), (2.5,)])

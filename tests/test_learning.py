@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from matchlake.functions.dates import midnight
+from matchlake.jobs import all_jobs, plain_sql
 from matchlake.plans.learning.archetypes import composition_density_clusters, composition_families
 from matchlake.plans.learning.classifier import top_four_classifier
 from matchlake.plans.learning.effects import placement_effects_model
@@ -62,7 +63,8 @@ def test_player_ratings_equal_a_replay_of_every_game(spark, data_dir):
             games.update(lobby.keys())
             for own, other in permutations(lobby, 2):
                 score = 0.5 if lobby[own] == lobby[other] else lobby[own] < lobby[other]
-                ratings[own] += 32 / (len(lobby) - 1) * (score - 1 / (1 + 10 ** ((morning[other] - morning[own]) / 400)))
+                expected = 1 / (1 + 10 ** ((morning[other] - morning[own]) / 400))
+                ratings[own] += 32 / (len(lobby) - 1) * (score - expected)
     assert_same_rows(player_skill_ratings(spark, data_dir), [(p, games[p], ratings[p]) for p in games])
 
 
@@ -81,9 +83,13 @@ def test_density_clusters_equal_comparing_all_compositions(spark, data_dir, out_
     pooled = defaultdict(list)
     for champions, cluster in zip(sets, label):
         pooled[cluster] += placements[champions]
-    outcome = {c: (text_of(sets[c]), np.mean(p), 100 * np.mean(np.array(p) < 5)) for c, p in pooled.items() if c != noise}
+    pooled.pop(noise, None)
+    outcome = {c: (text_of(sets[c]), np.mean(p), 100 * np.mean(np.array(p) < 5)) for c, p in pooled.items()}
     kinds = np.where(core, "core", np.where(label < noise, "border", "noise"))
-    expected = [(text_of(s), w, k, *outcome.get(c, [None] * 3)) for s, w, k, c in zip(sets, weights.tolist(), kinds.tolist(), label)]
+    expected = [
+        (text_of(champions), weight, kind, *outcome.get(cluster, [None] * 3))
+        for champions, weight, kind, cluster in zip(sets, weights.tolist(), kinds.tolist(), label)
+    ]
     assert_same_rows(composition_density_clusters(spark, data_dir, out_dir), expected)
     assert Table(spark, f"{out_dir}/archetype_stats").read().count() == len(outcome)
 
@@ -193,7 +199,9 @@ def test_odd_boards_get_valid_suggestions(spark, awkward_dir, out_dir):
     suggestion_hit_rates(spark, awkward_dir, out_dir)
 
 
-@pytest.mark.parametrize(("training", "suggestions"), [([], []), ([board(1, "b", "a"), board(2, "b", "c")], ["b", "a", "c"])])
+@pytest.mark.parametrize(
+    ("training", "suggestions"), [([], []), ([board(1, "b", "a"), board(2, "b", "c")], ["b", "a", "c"])]
+)
 def test_unseen_champions_fall_back_on_popularity(spark, given, training, suggestions):
     files = [match_file("train", *training), match_file("test", board(1, "x", "y"), game_datetime=at(9))]
     assert_same_rows(next_champ_recommender(spark, given(match_files=files)), [("test", 0, "y", suggestions)])
@@ -204,8 +212,12 @@ def test_archetypes_are_followed_as_they_drift_split_merge_and_vanish(spark, giv
         "14.9": {"Stay": "abcd", "Drift": "efgh", "Whole": "ijklmn", "Left": "ABCD", "Right": "CDEF", "Gone": "wxyz"},
         "14.10": {"Stay": "abcd", "Drift": "efgo", "One": "ijkl", "Two": "klmn", "Both": "ABCDEF", "Fresh": "0123"},
     }
+
+    def lobby(trait, team):
+        return [board(1, unit(team[0], ["item"]), *team[1:], traits=[(trait, 2)])] * 5
+
     files = [
-        match_file(f"{version}{trait}", *[board(1, unit(team[0], ["item"]), *team[1:], traits=[(trait, 2)])] * 5, version=version)
+        match_file(f"{version}{trait}", *lobby(trait, team), version=version)
         for version, teams in patches.items()
         for trait, team in teams.items()
     ]
@@ -225,3 +237,8 @@ def test_archetypes_are_followed_as_they_drift_split_merge_and_vanish(spark, giv
 def test_archetype_names_are_unique_within_a_patch(spark, data_dir):
     living = rows_of(archetype_lineage(spark, data_dir).where("event <> 'vanished'").select("patch", "name"))
     assert len(living) == len(set(living)) > 0
+
+
+@pytest.mark.parametrize("name", [n for n, job in all_jobs().items() if not plain_sql(job) and n != "migrate_lake"])
+def test_no_input_gives_no_estimates_or_fitted_results(spark, empty_dir, name):
+    assert all_jobs()[name](spark, empty_dir).isEmpty()

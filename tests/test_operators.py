@@ -92,7 +92,11 @@ def test_the_search_finds_the_smallest_of_the_nearest_sources(spark):
 def test_similar_pairs_are_exact_for_small_and_oversized_sets(spark, rng, threshold):
     universe = [f"c{i:02d}" for i in range(60)]
     seeds = [set(rng.sample(universe, size)) for size in (3, 7, 8, 11, 12, 13, 15, 40)]
-    variants = (seed - set(rng.sample(sorted(seed), i % 3)) | set(rng.sample(universe, i % 4)) for seed in seeds for i in range(24))
+    variants = (
+        seed - set(rng.sample(sorted(seed), i % 3)) | set(rng.sample(universe, i % 4))
+        for seed in seeds
+        for i in range(24)
+    )
     sets = sorted({tuple(sorted(variant)) for variant in variants})
     expected = [
         (i, j, float(similarity))
@@ -104,7 +108,8 @@ def test_similar_pairs_are_exact_for_small_and_oversized_sets(spark, rng, thresh
 
 
 def test_frequent_sets_equal_counting_all_subsets(spark, rng):
-    rows = [(sorted(rng.sample("abcdefgh", rng.randint(1, 7))), rng.randint(1, 3), rng.randint(-9, 9)) for _ in range(60)]
+    member_lists = [sorted(rng.sample("abcdefgh", rng.randint(1, 7))) for _ in range(60)]
+    rows = [(members, rng.randint(1, 3), rng.randint(-9, 9)) for members in member_lists]
     weights, sums = Counter(), Counter()
     for members, weight, value in rows:
         for subset in (s for size in range(1, 8) for s in combinations(members, size)):
@@ -119,7 +124,8 @@ def test_the_next_event_is_found_within_and_across_slices(spark, rng):
     probes = [(rng.choice("abc"), at(0, rng.randrange(400) / 3600)) for _ in range(150)]
     events = [(rng.choice("ab"), at(0, rng.randrange(0, 350, 25) / 3600), i) for i in range(16)]
     expected = [
-        (key, time, min(((t, i) for k, t, i in events if k == key and t >= time), default=None)) for key, time in probes
+        (key, time, min(((t, i) for k, t, i in events if k == key and t >= time), default=None))
+        for key, time in probes
     ]
     joined = with_next_event(
         spark.createDataFrame(probes, "key string, asked timestamp"),

@@ -1,11 +1,14 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
+from matchlake.plans.collection.fetches import json_field_drift
 from matchlake.sources.answers import parse_answers
 from matchlake.sources.catalogs import catalog_entries
 from matchlake.sources.inputs import match_file_schema, read_input
-from matchlake.sources.workspace import shared_root
+from matchlake.sources.workspace import shared_root, staged
 from tests.comparing import assert_same_rows
 from tests.made_up import at
 
@@ -52,12 +55,30 @@ def test_an_impossible_game_time_is_missing(spark, given):
     assert (answer.failure, answer.game_datetime) == (None, None)
 
 
-@pytest.mark.parametrize(("status", "failure"), [(429, "retryable"), (403, "forbidden"), (503, "error"), (None, "error")])
+@pytest.mark.parametrize(
+    ("status", "failure"), [(429, "retryable"), (403, "forbidden"), (503, "error"), (None, "error")]
+)
 def test_the_body_of_a_failed_request_is_not_a_match(spark, given, status, failure):
     (answer,) = parse(spark, given, [SOUND], status)
     assert (answer.failure, answer.match_id) == (failure, None)
 
 
+def test_strings_that_look_like_other_types_are_told_from_them(spark, given):
+    values = {
+        "string": ['"10"', '"-"', '"true"', r'"tru\u0065"', '"{"', '"[1]"', '""', '"~"', r'"a\":"', r'"\\"', '"null"'],
+        "integer": ["10", "-0", "1" * 40],
+        "decimal": ["2150.0", "1e3", "1E999", "-0.5"],
+        "boolean": ["true", "false"],
+        "array": ['["1", {"2": "3"}]'],
+        "object": ['{"10": "10"}'],
+        "null": ["null"],
+    }
+    members = {f"{i} {kind}": (kind, text) for kind, texts in values.items() for i, text in enumerate(texts)}
+    body = '{"info": {' + ",\n".join(f'"{key}" : {text}' for key, (_, text) in members.items()) + "}}"
+    drift = json_field_drift(spark, given(match_fetches=[(1, "M", at(0), 200, body)]))
+    assert_same_rows(drift.select("field_name", "json_type"), [(key, kind) for key, (kind, _) in members.items()])
+
+
 def test_an_odd_catalog_entry_does_not_spoil_the_others(spark, given):
     body = '{"data": {"a": 5, "b": null, "c": [1], "d": {"id": "x", "name": "\\u00c9"}, "e": {"id": "y"}}}'
     catalogs = read_input(spark, given(asset_catalogs=[("1.1.1", "en_US", "items", body)]), "asset_catalogs")
@@ -69,6 +90,14 @@ def test_a_narrow_schema_keeps_only_the_named_leaves():
     assert boards.simpleString() == "array<struct<placement:int,units:array<struct<tier:int>>>>"
 
 
+def test_staged_rows_are_removed_after_their_block(spark):
+    with staged(spark.range(3), "numbers") as numbers:
+        assert_same_rows(numbers, [(0,), (1,), (2,)])
+        folder = Path(urlparse(numbers.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def session_like(master, setting):
     session = Mock()
     session.conf.get.return_value = setting

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from matchlake.jobs import all_jobs
 from matchlake.sources.tables import Table
 from matchlake.streaming import fetching, loading, results
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -31,27 +32,37 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "table", "second_batch"),
     [
-        (fetching.stream_fetch_error_rate, "fetch_error_rate"),
-        (fetching.stream_listing_fetch_join, "answered_listings"),
-        (loading.stream_match_ingest, "quarantine"),
-        (loading.stream_warehouse_load, "traits_played_all"),
-        (results.stream_daily_augment_stats, "daily_augment_totals"),
-        (results.stream_champ_items, "champ_items"),
-        (results.stream_current_patch_traits, "counted_plays"),
-        (results.stream_player_form, "player_form"),
+        (fetching.stream_fetch_error_rate, "fetch_error_rate", 3),
+        (fetching.stream_listing_fetch_join, "answered_listings", 3),
+        (loading.stream_match_ingest, "quarantine", 3),
+        (loading.stream_warehouse_load, "traits_played_all", 3),
+        (results.stream_daily_augment_stats, "daily_augment_totals", 3),
+        (results.stream_champ_items, "champ_items", 3),
+        (results.stream_current_patch_traits, "counted_plays", 2),
+        (results.stream_player_form, "player_form", 3),
     ],
 )
-def test_a_stopped_stream_loses_and_repeats_nothing(spark, deliver, out_dir, stop_before_commit, job, table):
-    stop_before_commit(lambda: job(spark, deliver(0, 1), out_dir), table, nth=2)
+def test_a_stopped_stream_loses_and_repeats_nothing(
+    spark, deliver, out_dir, stop_before_commit, job, table, second_batch
+):
+    stop_before_commit(lambda: job(spark, deliver(0, 1), out_dir), table, nth=second_batch)
     folder = deliver(2, 3)
     assert_matches_sql(job(spark, folder, out_dir), job, folder)
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, name):
+    for table in STREAMED:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert all_jobs()[name](spark, str(tmp_path)).isEmpty()
+
+
 def assert_queue_names_each_match_once(queue, data_dir):
     assert_same_rows(queue.select("match_id"), run_sql(data_dir, "SELECT DISTINCT match_id FROM match_listings"))
-    assert set(rows_of(queue)) <= set(rows_of(run_sql(data_dir, "SELECT match_id, puuid, listed_at FROM match_listings")))
+    listed = run_sql(data_dir, "SELECT match_id, puuid, listed_at FROM match_listings")
+    assert set(rows_of(queue)) <= set(rows_of(listed))
 
 
 def test_the_queue_names_each_match_once(spark, data_dir):
@@ -69,7 +80,7 @@ def test_queued_rows_stay_when_a_stored_batch_is_run_again(spark, deliver, out_d
 
 def test_totals_are_not_added_twice_when_a_stored_batch_is_run_again(spark, deliver, out_dir, stop_after_commit):
     job = results.stream_daily_augment_stats
-    stop_after_commit(lambda: job(spark, deliver(0, 1), out_dir), "daily_augment_totals", nth=2)
+    stop_after_commit(lambda: job(spark, deliver(0, 1), out_dir), "daily_augment_totals", nth=3)
     folder = deliver(2, 3)
     assert_matches_sql(job(spark, folder, out_dir), job, folder)
 

@@ -85,3 +85,20 @@ def test_the_slower_of_two_writers_is_refused(table, rows):
     with pytest.raises(RuntimeError, match="Another writer"):
         table.overwrite(rows(("slow", 1)), verify=lambda _: table.append(rows(("fast", 2))))
     assert_same_rows(table.read(), [("fast", 2)])
+
+
+def test_a_merge_skips_the_rows_outside_its_condition(table, rows):
+    table.append(rows(("a", 1)))
+    table.append(rows(("a", 5), ("b", 6)))
+    table.merge(rows(("a", 9)), ["key"], within=F.col("value") >= 5)
+    assert_same_rows(table.read(), [("a", 1), ("b", 6), ("a", 9)])
+
+
+def test_a_partly_replaced_write_keeps_its_other_files(spark, out_dir, rows):
+    table = Table(spark, out_dir, ["key"])
+    table.append(rows(("a", 1), ("b", 2), ("c", 3)))
+    a, b, c = table.files()
+    table.delete_where(F.col("key") == "a")
+    table.replace_where(F.col("key") == "b", rows(("b", 7)))
+    assert_same_rows(table.read(), [("b", 7), ("c", 3)])
+    assert c in table.files() and table.retired_files() == [a, b]

@@ -40,7 +40,20 @@ def test_a_backfill_resumes_after_its_last_logged_date(spark, awkward_dir, out_d
     assert logged_files and logged_files <= set(warehouse.units.files())
 
 
-@pytest.mark.parametrize(("job", "table"), [(warehouse_match_upsert, "units_played_all"), (unit_rarity_upsert, "unit_rarity")])
+def test_a_newer_file_replaces_rows_that_a_stopped_merge_left_unrecorded(spark, given, out_dir, stop_before_commit):
+    def merge(*files):
+        warehouse.merge_files(read_input(spark, given(match_files=files), "match_files"))
+
+    warehouse = Warehouse(spark, out_dir)
+    merge(match_file("other", board(1, "kept")))
+    stop_before_commit(lambda: merge(match_file("m", board(1, "stale"), day=1)), "loaded_files")
+    merge(match_file("m", board(1, "fresh"), day=2))
+    assert_same_rows(warehouse.units.read().select("unit_name"), [("kept",), ("fresh",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(warehouse_match_upsert, "units_played_all"), (unit_rarity_upsert, "unit_rarity")]
+)
 def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, awkward_dir, out_dir, stop_before_commit, job, table):
     stop_before_commit(lambda: job(spark, awkward_dir, out_dir), table, nth=2)
     start = read_input(spark, awkward_dir, table)
@@ -51,7 +64,8 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, awkward_dir, out
 
 def test_an_older_sighting_does_not_replace_a_newer_rarity(spark, given, out_dir):
     for day, rarity in ((5, 4), (1, 2)):
-        merged = unit_rarity_upsert(spark, given(match_files=[match_file("m", board(1, unit("c", rarity=rarity)), day=day)]), out_dir)
+        sighting = match_file("m", board(1, unit("c", rarity=rarity)), day=day)
+        merged = unit_rarity_upsert(spark, given(match_files=[sighting]), out_dir)
     assert_same_rows(merged, [("c", 4, at(5).date())])
 
 
@@ -81,13 +95,18 @@ def test_the_audit_names_the_first_problem(spark, given):
 
 
 def test_a_lookup_load_replaces_the_earlier_edition(spark, given, out_dir):
-    folder = given(asset_catalogs=[catalog("champs", [("c", "Old")]), catalog("items", [("i", "Neu")], "14.1.1", "de_DE")])
+    editions = [catalog("champs", [("c", "Old")]), catalog("items", [("i", "Neu")], "14.1.1", "de_DE")]
+    folder = given(asset_catalogs=editions)
     lookup_tables_load(spark, folder, out_dir)
     assert_same_rows(lookup_tables_load(spark, folder, out_dir, "14.1.1", "de_DE"), [("items", "i", "Neu", "Other")])
 
 
 def test_history_is_the_same_in_whatever_order_versions_are_merged(spark, given, out_dir):
-    names = {"14.9.1": [("a", "Bell"), ("b", "Cap")], "14.9.2": [("a", "Bell")], "14.10.1": [("a", "Gong"), ("b", "Cap")]}
+    names = {
+        "14.9.1": [("a", "Bell"), ("b", "Cap")],
+        "14.9.2": [("a", "Bell")],
+        "14.10.1": [("a", "Gong"), ("b", "Cap")],
+    }
     for version in ("14.9.1", "14.10.1", "14.9.2", "14.10.1"):
         history = lookup_history(spark, given(asset_catalogs=[catalog("items", names[version], version)]), out_dir)
     expected = [
