@@ -5,16 +5,19 @@ itself and one for each way of leaving a champion out: two different sets are th
 they share a cell, and they share only one, their intersection. Neighbourhoods are sums over cells.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.arrays import without_each
 from matchlake.operators.graphs import connected_components
+from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import checkpoint
 
 MIN_BOARDS = 5
 MIN_SHARE_PCT = 0.5
 
+# A cell is known by a fingerprint of these two 64-bit words.
+WORDS = ("high", "low")
+
 
 def density_clusters(
     compositions: DataFrame, *scope: str, min_boards: int = MIN_BOARDS, min_share_pct: float = MIN_SHARE_PCT
@@ -24,37 +27,50 @@ def density_clusters(
     A core holds, with its neighbours, `min_boards` boards and `min_share_pct` of its scope. Linked cores
     form an archetype named after the smallest of them, a border takes the smallest archetype among its
     core neighbours, and noise has none.
+
+    Each core stands in the graph by its busiest cell, its `hub`. A hub holds a fixed share of all boards,
+    so the graph stays small however many compositions there are. Neither window can outgrow the roster.
     """
-    compositions = checkpoint(compositions.withColumn("node", F.struct(*scope, "composition")))
-    subsets = F.array_append(without_each("champions"), F.col("champions"))
-    cells = compositions.select("node", "plays", *scope, F.explode(subsets).alias("subset"))
-    cells = cells.select("node", "plays", F.struct(*scope, "subset").alias("cell"))
-
-    cell_sizes = cells.groupBy("cell").agg(F.sum("plays").alias("cell_plays"), F.count("*").alias("sets"))
-    shared = checkpoint(cells.join(cell_sizes.where(F.col("sets") > 1), "cell"))
-    around = shared.select("node", (F.col("cell_plays") - F.col("plays")).alias("plays"))
-    density = around.unionByName(compositions.select("node", "plays")).groupBy("node").agg(F.sum("plays").alias("near"))
-    density = _with_scope_total(density.select("*", *(f"node.{key}" for key in scope)), compositions, scope)
-    dense = (F.col("near") >= min_boards) & (F.col("near") * 100 >= F.col("total") * min_share_pct)
-    cores = checkpoint(density.where(dense).select("node"))
-
-    core_cells = shared.join(cores, "node", "semi")
-    anchors = checkpoint(core_cells.groupBy("cell").agg(F.min("node").alias("anchor")))
-    links = core_cells.join(anchors, "cell").select(F.col("node").alias("a"), F.col("anchor").alias("b"))
-    roots = cores.join(connected_components(links), "node", "left")
-    roots = roots.select("node", F.coalesce("root", "node")["composition"].alias("own"))
-
-    beside_core = shared.join(anchors, "cell").join(roots.withColumnRenamed("node", "anchor"), "anchor")
-    nearest = beside_core.groupBy("node").agg(F.min("own").alias("nearest"))
-    point_type = F.when(F.col("own").isNotNull(), "core").when(F.col("nearest").isNotNull(), "border")
-    return checkpoint(
-        compositions.join(roots, "node", "left")
-        .join(nearest, "node", "left")
-        .withColumns({"point_type": point_type.otherwise("noise"), "archetype": F.coalesce("own", "nearest")})
-        .drop("node", "own", "nearest")
-    )
-
-
-def _with_scope_total(rows: DataFrame, compositions: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    compositions, name = checkpoint(compositions), [*scope, "composition"]
+    in_cell, of_set = Window.partitionBy("cell"), Window.partitionBy(*name)
+    cells = _cells(_with_scope_total(compositions, scope), scope).withColumn("cell_plays", F.sum("plays").over(in_cell))
+    cells = cells.where(F.col("is_whole") | (F.col("cell_plays") > F.col("plays")))
+
+    near = F.col("plays") + F.sum(F.col("cell_plays") - F.col("plays")).over(of_set)
+    dense = (near >= min_boards) & (near * 100 >= F.col("total") * min_share_pct)
+    cells = cells.withColumn("hub", F.when(dense, F.max(F.struct("cell_plays", "cell")).over(of_set)["cell"]))
+    beside_cores = cells.select(*name, "hub", F.min("hub").over(in_cell).alias("node")).dropna(subset=["node"])
+
+    members = _members(checkpoint(beside_cores), name)
+    return checkpoint(compositions.join(members, name, "left").fillna({"point_type": "noise"}))
+
+
+def _with_scope_total(compositions: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     totals = compositions.groupBy(*scope).agg(F.sum("plays").alias("total"))
-    return rows.join(totals, list(scope)) if scope else rows.withColumn("total", totals.scalar())
+    return join_per_key(compositions, totals, scope) if scope else compositions.withColumn("total", totals.scalar())
+
+
+def _cells(compositions: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """One row per set and cell. A fingerprint is the XOR of the champions' hashes, so no subset is built."""
+
+    def toggled(word: str, so_far: Column, champion: Column) -> Column:
+        return F.when(champion.isNull(), so_far).otherwise(so_far.bitwiseXOR(F.xxhash64(F.lit(word), champion)))
+
+    def whole(word: str) -> Column:
+        return F.aggregate("champions", F.lit(0).cast("bigint"), lambda so_far, each: toggled(word, so_far, each))
+
+    hashed = compositions.withColumns({word: whole(word) for word in WORDS})
+    rows = hashed.withColumn("left_out", F.explode(F.array_append("champions", F.lit(None))))
+    cell = F.struct(*scope, *(toggled(word, F.col(word), F.col("left_out")).alias(word) for word in WORDS))
+    return rows.withColumns({"cell": cell, "is_whole": F.col("left_out").isNull()})
+
+
+def _members(beside_cores: DataFrame, name: list[str]) -> DataFrame:
+    """Cores and borders with their archetypes, from the graph `node` of each of their cells that has a core."""
+    roots = connected_components(beside_cores.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    placed = beside_cores.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    is_core = F.col("hub").isNotNull()
+    archetypes = placed.where(is_core).groupBy("root").agg(F.min("composition").alias("archetype"))
+    members = join_per_key(placed, archetypes, "root").groupBy(*name)
+    point_type = F.when(F.bool_or(is_core), "core").otherwise("border")
+    return members.agg(point_type.alias("point_type"), F.min("archetype").alias("archetype"))

@@ -1,8 +1,8 @@
 """Weighted k-means over champion sets, started from the most played compositions.
 
 MLlib's k-means can't be given its starting points together with weights, so Lloyd's steps are spelt out
-here. As in MLlib, the model of k numbers per champion travels to the tasks and only sums come back. A step
-is one pass over the compositions and shuffles none of them.
+here. The model is k numbers per champion. While the roster is small it travels to the tasks, as in MLlib,
+and a step is one pass that shuffles no composition. For a larger roster the model is a table and is joined.
 """
 
 from collections.abc import Iterable
@@ -10,24 +10,39 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import checkpoint
+from matchlake.sources.workspace import checkpoint, checkpoint_measuring
+
+# The most champions whose means are sent to every task.
+ROSTER_LIMIT = 20_000
+
+# A set has to be this much nearer to another mean to count as unsettled.
+TOLERANCE = 1e-9
 
 # The champions, and for each of them the share of every cluster's plays that field it.
 Means = tuple[pa.Array, np.ndarray]
 
 
-def k_means(compositions: DataFrame, k: int, unsettled_share: float = 0.01) -> DataFrame:
+def k_means(
+    compositions: DataFrame, k: int, unsettled_share: float = 0.01, roster_limit: int = ROSTER_LIMIT
+) -> DataFrame:
     """Add `cluster_id` and the squared `distance` to that cluster's mean to distinct compositions.
 
     The steps go on until at most `unsettled_share` of the plays are nearer to another cluster's mean. No
     step raises the summed distance, so the result is at least as tight as the starting points.
     """
     compositions = checkpoint(compositions)
-    seeds = compositions.orderBy(F.desc("plays"), "composition").select("champions").take(k)
-    before = means = _means(((i, name, 1) for i, (names,) in enumerate(seeds) for name in (*names, None)), k)
+    seeds = compositions.orderBy(F.desc("plays"), "composition").limit(k)
+    position = F.row_number().over(Window.orderBy(F.desc("plays"), "composition")) - 1
+    seeds = seeds.select(position.alias("cluster_id"), "champions")
+    roster = compositions.select(F.explode("champions")).distinct().count()
+    return (_in_tasks if roster <= roster_limit else _by_joins)(compositions, seeds, k, unsettled_share)
+
+
+def _in_tasks(compositions: DataFrame, seeds: DataFrame, k: int, unsettled_share: float) -> DataFrame:
+    before = means = _means(((i, name, 1) for i, names in seeds.collect() for name in (*names, None)), k)
     while True:
         placed = compositions.withColumn("fit", _fit("champions", before, means))
         fielded = placed.select("fit.*", "plays", F.explode(F.array_append("champions", F.lit(None))).alias("champion"))
@@ -71,7 +86,34 @@ def _fit(champions: str, before: Means, means: Means) -> Column:
     def fit(sets: pa.Array) -> pa.Array:
         cluster, squared = squared_distances(sets, *before).argmin(axis=1), squared_distances(sets, *means)
         own, nearest = squared[np.arange(len(sets)), cluster], squared.argmin(axis=1)
-        columns = [cluster.astype("int32"), own, nearest.astype("int32"), own > squared.min(axis=1) + 1e-9]
+        columns = [cluster.astype("int32"), own, nearest.astype("int32"), own > squared.min(axis=1) + TOLERANCE]
         return pa.StructArray.from_arrays(columns, ["cluster_id", "distance", "nearest", "unsettled"])
 
     return fit(champions)
+
+
+def _by_joins(compositions: DataFrame, seeds: DataFrame, k: int, unsettled_share: float) -> DataFrame:
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    own = F.get("distances", "cluster_id")
+    unsettled = F.col("plays") * ((own > F.array_min("distances") + TOLERANCE).cast("int") - unsettled_share)
+    measured = _with_distances(compositions, seeds.withColumn("plays", F.lit(1)), k)
+    while True:
+        placed = measured.withColumn("cluster_id", nearest).drop("distances")
+        measured, seen = checkpoint_measuring(_with_distances(placed, placed, k), excess=F.sum(unsettled))
+        if seen["excess"] <= 0:
+            return measured.withColumn("distance", own).drop("distances")
+
+
+def _with_distances(compositions: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Add the squared `distances` to the means of the k clusters of `members`, null for an empty cluster."""
+    sizes, clusters = dict(members.groupBy("cluster_id").sum("plays").collect()), [f"cluster_{i}" for i in range(k)]
+
+    def share(i: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("cluster_id") == i, F.col("plays")))) / F.lit(sizes.get(i))
+
+    fielded = members.withColumn("champion", F.explode("champions")).groupBy("champion")
+    means = fielded.agg(*(share(i).alias(name) for i, name in enumerate(clusters)))
+    means, norms = checkpoint_measuring(means, **{name: F.sum(F.col(name) ** 2) for name in clusters})
+    met = compositions.select("composition", F.explode("champions").alias("champion")).join(means, "champion", "left")
+    squared = (F.abs(F.count("*") - 2 * F.zeroifnull(F.sum(name)) + F.lit(norms[name])) for name in clusters)
+    return compositions.join(met.groupBy("composition").agg(F.array(*squared).alias("distances")), "composition")

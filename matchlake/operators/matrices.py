@@ -10,8 +10,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.placement import summed
@@ -71,6 +72,27 @@ def resampled_means(rows: DataFrame, unit: str, names: str, value: str, resample
     return sums.groupBy("name", "resample").agg((F.sum("total") / F.sum("drawn")).alias("mean"))
 
 
+def best_additions(members: str, names: Sequence[str], base: np.ndarray, weights: np.ndarray, k: int) -> Column:
+    """The `k` names with the highest scores that a list lacks, best first and the earlier name on a tie.
+
+    The scores are `base` plus one row of `weights` per element; the last row is for elements that aren't names.
+    """
+    known = pa.array(names, pa.string())
+
+    @F.arrow_udf("array<string>")
+    def best(lists: pa.Array) -> pa.Array:
+        held = np.zeros((len(lists), len(known) + 1))
+        columns = pc.index_in(lists.flatten(), known).fill_null(len(known))
+        np.add.at(held, (pc.list_parent_indices(lists).to_numpy(), columns.to_numpy()), 1)
+        scores = np.where(held[:, :-1], -np.inf, base + held @ weights)
+        leaders = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        lacking = np.take_along_axis(held, leaders, axis=1) == 0
+        offsets = np.append(0, lacking.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, known.take(leaders[lacking]))
+
+    return best(members)
+
+
 def _bounded(batch: pa.RecordBatch, lists: Sequence[str], *widths: int) -> Iterator[pa.RecordBatch]:
     """Split a batch until no product of its rows and distinct elements exceeds `MAX_CELLS`."""
     sides = sorted([batch.num_rows, *widths, *(len(batch[name].flatten().unique()) for name in lists)])

@@ -70,13 +70,13 @@ def dominant_compositions(lineups: DataFrame) -> DataFrame:
         F.call_function("approx_top_k_accumulate", composition_name(), counters).alias("sketch"),
         F.count("*").alias("boards"),
     )
-    overall = merged.select(
+    # Without a grouping key Spark would combine zero sketches in an empty task, which it can't.
+    overall = merged.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("boards").alias("total_boards"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(MOST_DOMINANT))
-    summary = overall.select(F.when(F.col("total_boards") > 0, leaders).alias("leaders"), "total_boards")
-    counted = summary.select(F.inline("leaders").alias("composition", "boards"), "total_boards")
+    counted = overall.select(F.inline(leaders).alias("composition", "boards"), "total_boards")
     return counted.where(F.col("boards") >= F.col("total_boards") * DOMINANT_SHARE)
 
 
@@ -89,17 +89,16 @@ def sample_matches(rows: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = 0)
 def placement_intervals(lineups: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """Each champion's average placement with a 95% bootstrap interval over whole matches."""
     lineups = checkpoint(lineups)
-    fielded = lineups.select("match_id", "placement", F.explode("champions").alias("unit_name")).groupBy("unit_name")
-    exact = fielded.agg(
-        F.count("*").alias("boards"),
-        F.count_distinct("match_id").alias("match_count"),
-        F.avg("placement").alias("avg_placement"),
-    )
+    fielded = lineups.withColumn("unit_name", F.explode("champions")).groupBy("unit_name")
+    exact = fielded.agg(F.count("*").alias("boards"), F.avg("placement").alias("avg_placement"))
+    lobbies = lineups.groupBy("match_id").agg(F.array_distinct(F.flatten(F.collect_list("champions"))).alias("names"))
+    matches = lobbies.select(F.explode("names").alias("name")).groupBy("name").count().toDF("unit_name", "match_count")
     means = resampled_means(lineups, "match_id", "champions", "placement", resamples)
     limits = means.groupBy(F.col("name").alias("unit_name")).agg(
         F.percentile("mean", 0.025).alias("ci_low"), F.percentile("mean", 0.975).alias("ci_high")
     )
-    return exact.join(limits, "unit_name", "left")
+    joined = exact.join(matches, "unit_name").join(limits, "unit_name", "left")
+    return joined.select("unit_name", "boards", "match_count", "avg_placement", "ci_low", "ci_high")
 
 
 def approx_players_per_champ(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

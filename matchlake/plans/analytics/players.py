@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import distinct_values
@@ -68,11 +68,14 @@ def results_after_placement(files: DataFrame) -> DataFrame:
 def leagues_by_day(ladder: DataFrame, summoners: DataFrame) -> DataFrame:
     """(puuid, game_date, league) from the latest entry that is still valid, the best league on a tie.
 
-    Spelling out each entry's few valid days turns the as-of lookup of a board into an equi-join.
+    Spelling out the days until an entry expires or the next one takes over, usually just one, turns the
+    as-of lookup of a board into an equi-join. A player's window has at most a row per day and league.
     """
-    entries = with_puuid(ladder, summoners).withColumn("age", F.explode(F.lit(list(range(ENTRY_VALID_DAYS + 1)))))
-    days = entries.groupBy("puuid", F.date_add("snapshot_date", "age").alias("game_date"))
-    return days.agg(F.min(F.struct("age", "league"))["league"].alias("league"))
+    entries = with_puuid(ladder, summoners).select("puuid", "snapshot_date", "league").distinct()
+    next_date = F.lead("snapshot_date").over(Window.partitionBy("puuid").orderBy("snapshot_date", F.desc("league")))
+    spans = entries.withColumn("days", F.least(F.datediff(next_date, "snapshot_date"), F.lit(ENTRY_VALID_DAYS + 1)))
+    days = spans.select("puuid", "snapshot_date", F.posexplode(F.array_repeat("league", "days")).alias("age", "league"))
+    return days.select("puuid", F.date_add("snapshot_date", "age").alias("game_date"), "league")
 
 
 def results_by_league(files: DataFrame, ladder: DataFrame, summoners: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from matchlake.functions.dates import day_code
 from matchlake.functions.identifiers import is_of_run
 from matchlake.sources import schemas
+from matchlake.sources.storage import Storage
 from matchlake.sources.tables import Table
 
 LEGACY_FILE = schemas.record(
@@ -34,7 +35,7 @@ ROWS_PER_BATCH = 4_096
 
 
 def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
-    """The Parquet files of a folder as match files: all of them, or those named for one run.
+    """The Parquet files directly in a folder as match files: all of them, or those named for one run.
 
     Missing fields are null. The upload time is the file's modification time, and a file without a
     `file_name` column lends its own name.
@@ -55,8 +56,10 @@ def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = N
                     yield pa.record_batch(columns | origin)
 
     names = f"*-{day_code(run_date)}.parquet" if run_date else "*.parquet"
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    contents = stored.select(F.substring_index("path", "/", -1), F.unix_micros("modificationTime"), "content")
+    stored = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
+    own_name = F.substring_index("path", "/", -1)
+    in_folder = F.col("path") == F.concat(F.lit(f"{Storage(spark, folder).full_name(folder)}/"), own_name)
+    contents = stored.where(in_folder).select(own_name, F.unix_micros("modificationTime"), "content")
     decoded = contents.toDF("name", "modified", "content").mapInArrow(
         decode, schemas.record(**{f.name: f.dataType for f in LEGACY_FILE}, name=schemas.TEXT, modified=schemas.LONG)
     )

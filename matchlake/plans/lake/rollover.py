@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.dates import utc_date
+from matchlake.functions.dates import midnight, utc_date
 from matchlake.plans.collection.fetches import current_patches
 from matchlake.plans.lake.layout import LAKE_SCHEMA, lake_rows, lake_table
 from matchlake.plans.warehouse.store import Warehouse
@@ -53,16 +53,19 @@ def check_patches(
         roll_over(lake, warehouse, run_date, patch)
 
 
+def patch_changes(version_lists: DataFrame) -> DataFrame:
+    """Each run with its patch, the patch of the run before, and whether it `rolled_over`."""
+    previous = F.lag("current_patch", 1, STARTING_PATCH).over(Window.orderBy("run_date"))
+    runs = current_patches(version_lists).withColumn("previous_patch", previous)
+    return runs.withColumn("rolled_over", F.col("current_patch") != F.col("previous_patch"))
+
+
 def rollover_report(version_lists: DataFrame, files: DataFrame) -> DataFrame:
     """Per run, whether the patch changed and how many files and matches that purges and leaves.
 
     The windows run over a calendar with one row per day; files only meet it in an equi-join on their day.
     """
-    by_day = Window.orderBy("run_date")
-    previous = F.lag("current_patch", 1, STARTING_PATCH).over(by_day)
-    runs = current_patches(version_lists).withColumn("previous_patch", previous)
-    runs = runs.withColumn("rolled_over", F.col("current_patch") != F.col("previous_patch"))
-
+    runs, by_day = patch_changes(version_lists), Window.orderBy("run_date")
     uploads = files.groupBy(utc_date("uploaded_at").alias("run_date"), "match_id").agg(F.count("*").alias("files"))
     calendar = runs.join(uploads.groupBy("run_date").agg(F.sum("files").alias("uploaded")), "run_date", "full")
     later_days = Window.orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, -1)
@@ -88,13 +91,14 @@ def rollover_report(version_lists: DataFrame, files: DataFrame) -> DataFrame:
 def patch_rollover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay every run's patch check on the job's own lake and warehouse, and report each run.
 
-    The two lie in `out_dir` as the daily run leaves them. A lake that doesn't exist yet starts as a copy of
-    the match files; the input itself is never changed.
+    The two lie in `out_dir` as the daily run leaves them. A lake that doesn't exist yet is made from the
+    match files that outlive the last rollover; the input itself is never changed.
     """
     folder = out_dir or job_folder(spark, "rollover")
     files, version_lists = read_input(spark, data_dir, "match_files"), read_input(spark, data_dir, "version_lists")
     lake, warehouse = lake_table(spark, folder), Warehouse(spark, folder)
     if not lake.exists():
-        lake.overwrite(lake_rows(files))
+        (last,) = patch_changes(version_lists).where("rolled_over").select(F.max("run_date")).first()
+        lake.overwrite(lake_rows(files.where(F.col("uploaded_at") >= midnight(last)) if last else files))
     check_patches(version_lists, lake, warehouse)
     return rollover_report(version_lists, files)

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import length, nested_length
@@ -52,26 +52,22 @@ def inventory(lake: Table) -> DataFrame:
     )
 
 
-def sweep(lake: Table, sweep_time: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
-    """Take the files that have reached `max_age` out of the lake and report the loss per upload date.
+def is_expired(sweep_time: datetime, max_age: timedelta = MAX_AGE) -> Column:
+    """Whether a lake row has reached `max_age`. The folder decides, except on the day of the cut-off."""
+    cutoff, day = sweep_time.astimezone(UTC) - max_age, F.col("ingest_date")
+    return (day < cutoff.date()) | ((day == cutoff.date()) & (F.col("uploaded_at") <= cutoff))
 
-    Days that expire whole leave the table without being rewritten; only the day of the cut-off is.
-    """
-    cutoff = sweep_time.astimezone(UTC) - max_age
-    expired = F.col("uploaded_at") <= cutoff
-    copies = lake.read().groupBy("match_id", F.col("ingest_date").alias("upload_date"))
+
+def expiry_report(held: DataFrame, expired: Column) -> DataFrame:
+    """Per upload date, the lake rows that expire and stay, and the matches that lose their last file."""
+    copies = held.groupBy("match_id", F.col("ingest_date").alias("upload_date"))
     copies = copies.agg(F.count_if(expired).alias("expired"), F.count_if(~expired).alias("kept"))
-    survivors = copies.groupBy("match_id").agg((F.sum("kept") > 0).alias("survives"))
-    days = copies.join(survivors, "match_id").groupBy("upload_date")
-    report = days.agg(
+    judged = copies.withColumn("lost", F.sum("kept").over(Window.partitionBy("match_id")) == 0)
+    return judged.groupBy("upload_date").agg(
         F.sum("expired").alias("files_expired"),
         F.sum("kept").alias("files_kept"),
-        F.count_if(~F.col("survives")).alias("matches_lost"),
+        F.count_if("lost").alias("matches_lost"),
     )
-    report = stage(report, "sweep_report")
-    day = F.col("ingest_date")
-    lake.delete_where((day < cutoff.date()) | ((day == cutoff.date()) & expired))
-    return report
 
 
 def lake_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,12 +90,18 @@ def raw_retention_sweep(
 ) -> DataFrame:
     """Expire old files from the job's lake, by default as of the last upload, and report each day's loss.
 
-    A lake that doesn't exist yet starts as a copy of the match files; the input itself is never changed.
+    Days that expire whole leave the lake without being rewritten. A lake that doesn't exist yet is made from
+    the match files that are young enough; the input itself is never changed.
     """
     files, lake = read_input(spark, data_dir, "match_files"), lake_table(spark, out_dir)
-    if not lake.exists():
-        lake.overwrite(lake_rows(files))
     if sweep_time is None:
         (last_upload,) = files.select(F.unix_micros(F.max("uploaded_at"))).first()
         sweep_time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_upload or 0)
-    return sweep(lake, sweep_time, max_age)
+    expired = is_expired(sweep_time, max_age)
+    if lake.exists():
+        held = lake.read()
+        lake.delete_where(expired)
+    else:
+        held = with_layout(files)
+        lake.overwrite(lake_rows(held.where(~expired)))
+    return expiry_report(held, expired)

@@ -2,13 +2,14 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import distinct_values
 from matchlake.operators import flatten
 from matchlake.operators.dedup import latest_files
-from matchlake.operators.matrices import pair_totals
+from matchlake.operators.matrices import best_additions, pair_totals
 from matchlake.operators.ranking import top_rows
 from matchlake.operators.skew import join_per_key
 from matchlake.plans.learning.features import TEST_FROM, is_test
@@ -18,6 +19,9 @@ from matchlake.sources.workspace import checkpoint, checkpoint_measuring, job_fo
 
 SUGGESTIONS = 3
 
+# For up to this many champions the model travels to the tasks as a matrix. A larger one is joined.
+ROSTER_LIMIT = 500
+
 
 def train(boards: DataFrame) -> DataFrame:
     """The model: one row per `candidate` and `companion` that share a board, itself included.
@@ -39,11 +43,24 @@ def train(boards: DataFrame) -> DataFrame:
     )
 
 
-def suggest(model: DataFrame, boards: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
-    """Add `suggestions` for each sorted set of `shown` champions, and as `baseline` the most played others.
+def suggest(model: DataFrame, boards: DataFrame, k: int = SUGGESTIONS, roster_limit: int = ROSTER_LIMIT) -> DataFrame:
+    """Add `suggestions` for each sorted set of `shown` champions, and as `baseline` the most played others."""
+    champions = model.where(F.col("candidate") == F.col("companion"))
+    roster = champions.orderBy(F.desc("boards"), "candidate").take(roster_limit + 1)
+    if len(roster) > roster_limit:
+        return _suggest_by_joins(model, champions, boards, k)
 
-    Each distinct set is scored once. If too few champions have ever met it, the baseline fills the list.
-    """
+    position = {row.candidate: i for i, row in enumerate(roster)}
+    weights = np.tile([-row.cost for row in roster], (len(roster) + 1, 1))
+    for companion, candidate, evidence in model.select("companion", "candidate", "evidence").collect():
+        weights[position[companion], position[candidate]] += evidence
+    suggestions = best_additions("shown", list(position), np.array([row.prior for row in roster]), weights, k)
+    baseline = F.slice(F.array_except(F.lit(list(position)), "shown"), 1, k)
+    return boards.withColumns({"baseline": baseline, "suggestions": suggestions})
+
+
+def _suggest_by_joins(model: DataFrame, champions: DataFrame, boards: DataFrame, k: int) -> DataFrame:
+    """Score each distinct set once, over the champions that have met it; the baseline fills a short list."""
     sets, seen = checkpoint_measuring(boards.select("shown").distinct(), longest=F.max(F.size("shown")))
     votes = sets.withColumn("companion", F.explode("shown")).join(model, "companion")
     votes = votes.where(~F.array_contains("shown", F.col("candidate")))
@@ -52,8 +69,8 @@ def suggest(model: DataFrame, boards: DataFrame, k: int = SUGGESTIONS) -> DataFr
     in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"]
     best = top_rows(scores, ["shown"], [F.desc("score"), "candidate"], k).groupBy("shown").agg(in_order.alias("best"))
 
-    champions = model.where(F.col("candidate") == F.col("companion")).withColumn("rank", -F.col("boards"))
-    popular = champions.orderBy("rank", "candidate").limit(k + (seen["longest"] or 0)).select(in_order).scalar()
+    ranked = champions.withColumn("rank", -F.col("boards")).orderBy("rank", "candidate")
+    popular = ranked.limit(k + (seen["longest"] or 0)).select(in_order).scalar()
     baseline = F.slice(F.array_except(popular, "shown"), 1, k)
     with_baseline = join_per_key(boards, best, "shown", "left").withColumn("baseline", baseline)
     suggestions = F.slice(F.array_union(F.coalesce("best", F.array()), "baseline"), 1, k)

@@ -32,12 +32,12 @@ def build_models(
         "champ_costs": staging.stage_costs(rarity),
     }
     derived = {
-        "int_champs_played_all": intermediate.nest_champions(staged["champs_played_all"]),
+        "int_champs_played_all": intermediate.nest_champions(units),
         "int_champ_items": intermediate.favourite_items(intermediate.equip_totals(staged["champs_played_all"])),
         "int_traits_all": intermediate.label_traits(staged["traits_played_all"]),
     }
     marts = {
-        "champ_stats": core.champion_mart(staged["champs_played_all"], staged["champ_costs"]),
+        "champ_stats": core.champion_mart(units, staged["champ_costs"]),
         "augment_stats": core.augment_mart(staged["augments_played_all"]),
         "trait_stats": core.trait_mart(derived["int_traits_all"]),
     }

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from matchlake import game
 from matchlake.functions.labels import is_equipment
 from matchlake.operators.placement import measures, totals
-from matchlake.plans.marts.intermediate import BOARD_CHAMPION, trait_styles, without_empty_bags
+from matchlake.plans.marts.intermediate import BOARD_CHAMPION, fielded_champions, trait_styles
 from matchlake.plans.marts.staging import augments_played, champ_costs, champs_played
+from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import publish
 
 DIGITS = 2
 
 
-def champion_mart(staged_units: DataFrame, costs: DataFrame) -> DataFrame:
+def champion_mart(units: DataFrame, costs: DataFrame) -> DataFrame:
     """Results per champion and cost. Equal-tier copies on a board count once; uncosted champions drop out.
 
     Costs are joined after the aggregation, roster to roster. A cost that is listed twice counts every
     play twice, which changes `times_played` and no mean.
     """
-    plays = without_empty_bags(staged_units).select(*BOARD_CHAMPION).distinct()
+    plays = fielded_champions(units).select(*BOARD_CHAMPION).distinct()
     results = plays.groupBy("champ_name").agg(*totals(), F.avg("champ_tier").alias("tier"))
     listings = costs.groupBy("champ_name", "champ_cost").agg(F.count("*").alias("listings"))
     return results.join(listings, "champ_name").select(
@@ -67,7 +68,8 @@ def in_dashboard_order(rows: DataFrame, mart: str) -> DataFrame:
 
 def champ_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the champion mart: cost, usual tier, placement, top-4 rate, win rate and plays."""
-    return publish(champion_mart(champs_played(spark, data_dir), champ_costs(spark, data_dir)), "champ_stats", out_dir)
+    units = read_input(spark, data_dir, "units_played_all")
+    return publish(champion_mart(units, champ_costs(spark, data_dir)), "champ_stats", out_dir)
 
 
 def augment_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.arrays import zip_shortest
-from matchlake.functions.labels import is_equipment, style_label, trait_with_style
+from matchlake.functions.labels import champion_name, is_equipment, style_label, trait_with_style
 from matchlake.operators.placement import measures, totals
 from matchlake.operators.ranking import most_counted
 from matchlake.plans.marts.staging import champs_played
@@ -15,23 +15,32 @@ from matchlake.sources.workspace import stage
 BOARD_CHAMPION = ("match_id", "placement", "champ_name", "champ_tier")
 
 
-def without_empty_bags(staged_units: DataFrame) -> DataFrame:
-    """Staged units without their empty bags. A unit that held nothing else goes with them."""
-    return staged_units.where(~F.col("champ_items").eqNullSafe(game.EMPTY_BAG))
+def fielded_champions(units: DataFrame) -> DataFrame:
+    """The units under their corrected names, without those that hold nothing but empty bags.
+
+    This is decided inside each row, so the item lists aren't unnested only to be put together again.
+    """
+    others = F.array_remove("unit_items", game.EMPTY_BAG)
+    only_bags = F.get("unit_items", 0).eqNullSafe(game.EMPTY_BAG) & (F.size(others) == 0)
+    return units.where(~only_bags).select(
+        "match_id",
+        "placement",
+        champion_name().alias("champ_name"),
+        F.col("unit_tier").alias("champ_tier"),
+        F.array_compact(others).alias("items"),
+    )
 
 
-def nest_champions(staged_units: DataFrame) -> DataFrame:
+def nest_champions(units: DataFrame) -> DataFrame:
     """One record per champion and tier on a board, with the sorted items of all its copies.
 
-    Items are counted first and repeated at the end, so what a group gathers is bounded by the item
-    catalog and not by how often its match was loaded.
+    A match that was loaded many times is spread over its boards and champions, and a group gathers nothing
+    but the items of the one record that it becomes.
     """
-    counted = without_empty_bags(staged_units).groupBy(*BOARD_CHAMPION, "champ_items").count()
-    held = F.when(F.col("champ_items").isNotNull(), F.struct("champ_items", F.col("count").cast("int").alias("times")))
-    stock = counted.groupBy(*BOARD_CHAMPION).agg(F.sort_array(F.collect_list(held)).alias("stock"))
-    items = F.flatten(F.transform("stock", lambda entry: F.array_repeat(entry["champ_items"], entry["times"])))
-    champion = F.struct(F.col("champ_name").alias("name"), F.col("champ_tier").alias("tier"), items.alias("items"))
-    return stock.select("match_id", "placement", champion.alias("champion"))
+    held = F.collect_list(F.when(F.size("items") > 0, F.col("items")))
+    pooled = fielded_champions(units).groupBy(*BOARD_CHAMPION).agg(F.sort_array(F.flatten(held)).alias("items"))
+    champion = F.struct(F.col("champ_name").alias("name"), F.col("champ_tier").alias("tier"), "items")
+    return pooled.select("match_id", "placement", champion.alias("champion"))
 
 
 def equip_totals(staged_units: DataFrame) -> DataFrame:
@@ -104,7 +113,7 @@ def count_joined_traits(traits: DataFrame) -> DataFrame:
 
 def board_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion and tier on each board as one nested record with its pooled items."""
-    return nest_champions(champs_played(spark, data_dir))
+    return nest_champions(read_input(spark, data_dir, "units_played_all"))
 
 
 def champ_items(spark: SparkSession, data_dir: str) -> DataFrame:

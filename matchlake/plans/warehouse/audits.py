@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import game
@@ -19,34 +19,55 @@ UNIT_COLUMNS = ("match_id", "placement", "unit_name", "unit_tier", "unit_items")
 ROW_COUNTS = ("unit_rows", "trait_rows", "augment_rows")
 
 
-def _unit_copies(units: DataFrame) -> DataFrame:
-    return units.groupBy(*UNIT_COLUMNS).agg(F.count("*").alias("copies"))
+def _may_be_reloaded(unit_rows: Column) -> Column:
+    """Aggregate over a board's unit rows: false proves that one of them occurs only once.
+
+    A reloaded board has at least twice as many rows as champions. These are counted as the bits of one word,
+    which can only undercount, so most sound boards are cleared without their rows being compared or shuffled.
+    """
+    champion_bit = F.call_function("shiftleft", unit_rows.cast("bigint"), F.hash("unit_name"))
+    return F.sum(unit_rows) >= 2 * F.bit_count(F.bit_or(champion_bit))
+
+
+def _unit_copies(units: DataFrame, suspects: DataFrame) -> DataFrame:
+    return units.join(suspects, "match_id", "semi").groupBy(*UNIT_COLUMNS).agg(F.count("*").alias("copies"))
+
+
+def _loads(unit_copies: DataFrame) -> DataFrame:
+    """A match's rarest row tells how often the match was loaded."""
+    return unit_copies.groupBy("match_id").agg(F.min("copies").alias("loads"))
 
 
 def inconsistent_matches(units: DataFrame, traits: DataFrame, augments: DataFrame) -> DataFrame:
     """The matches that the three tables disagree on, each with the first `problem` that applies.
 
-    The tables are stacked and reduced, first per board and then per match; they are never joined.
+    The tables are stacked and reduced, first per board and then per match; they are never joined. Whole unit
+    rows are compared only for the few matches whose problem depends on it.
     """
-    parts = (
-        _unit_copies(units).select("match_id", "placement", "copies", F.col("copies").alias("unit_rows")),
-        traits.select("match_id", "placement", F.lit(1).alias("trait_rows")),
-        augments.select("match_id", "placement", F.lit(1).alias("augment_rows")),
-    )
-    tallies = [F.min("copies").alias("copies"), *(F.zeroifnull(F.sum(name)).alias(name) for name in ROW_COUNTS)]
+    parts = (table.withColumn(count, F.lit(1)) for table, count in zip((units, traits, augments), ROW_COUNTS))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    boards = stacked.groupBy("match_id", "placement").agg(*tallies)
+    tallies = [F.zeroifnull(F.sum(name)).alias(name) for name in ROW_COUNTS]
+    suspect = _may_be_reloaded(F.col("unit_rows")).alias("suspect")
+    boards = stacked.groupBy("match_id", "placement").agg(*tallies, suspect)
 
     fewest, most = F.least("trait_rows", "augment_rows"), F.greatest("trait_rows", "augment_rows")
-    boards = boards.withColumn("stray", F.col("placement").isNotNull() & (fewest == 0))
-    matches = boards.groupBy("match_id").agg(*tallies, F.bool_or("stray").alias("stray"))
-    problem = (
-        F.when(F.least(*ROW_COUNTS) == 0, "missing")
-        .when((most > game.LOBBY_SIZE) | (F.col("copies") > 1), "repeated")
-        .when(fewest < game.LOBBY_SIZE, "incomplete")
-        .when(F.col("stray"), "mismatched")
-    )
-    return matches.select("match_id", problem.alias("problem"), *ROW_COUNTS).where(F.col("problem").isNotNull())
+    stray = F.bool_or(F.col("placement").isNotNull() & (fewest == 0)).alias("stray")
+    matches = boards.groupBy("match_id").agg(*tallies, stray, F.bool_and("suspect").alias("suspect"))
+
+    def problem(reloaded: Column) -> Column:
+        return (
+            F.when(F.least(*ROW_COUNTS) == 0, "missing")
+            .when((most > game.LOBBY_SIZE) | reloaded, "repeated")
+            .when(fewest < game.LOBBY_SIZE, "incomplete")
+            .when(F.col("stray"), "mismatched")
+        )
+
+    at_worst, at_best = problem(F.col("suspect")), problem(F.lit(False))
+    flagged = stage(matches.where(at_worst.isNotNull()), "flagged_matches")
+    undecided = stage(flagged.where(~at_worst.eqNullSafe(at_best)).select("match_id"), "undecided_matches")
+    judged = flagged.join(_loads(_unit_copies(units, undecided)), "match_id", "left")
+    problems = judged.select("match_id", problem(F.col("loads") > 1).alias("problem"), *ROW_COUNTS)
+    return problems.where(F.col("problem").isNotNull())
 
 
 def unloaded_matches(files: DataFrame, units: DataFrame) -> DataFrame:
@@ -69,16 +90,14 @@ def unloaded_matches(files: DataFrame, units: DataFrame) -> DataFrame:
 def without_repeated_loads(units: DataFrame) -> DataFrame:
     """The unit table as if each match had been appended once, with the number of `loads` it really had.
 
-    Equal rows can be real twins, so they can't simply be made distinct. A match's rarest row tells how
-    often it was loaded, and every row's count is divided by that.
-
-    Whole rows are only compared for suspects, the matches in which every row's hash occurs twice or more.
-    A hash collision can make a sound match a suspect but can't hide a reloaded one.
+    Equal rows can be real twins, so they can't simply be made distinct; instead every row's count is divided
+    by its match's loads. Matches that are surely sound pass through untouched.
     """
-    hashed = units.groupBy("match_id", F.xxhash64(*UNIT_COLUMNS[1:])).count().groupBy("match_id")
-    suspects = stage(hashed.agg(F.min("count").alias("rarest")).where(F.col("rarest") > 1), "suspect_matches")
-    copies = stage(_unit_copies(units.join(suspects, "match_id", "semi")), "suspect_units")
-    counted = join_per_key(copies, copies.groupBy("match_id").agg(F.min("copies").alias("loads")), "match_id")
+    boards = units.groupBy("match_id", "placement").agg(_may_be_reloaded(F.lit(1)).alias("suspect"))
+    matches = boards.groupBy("match_id").agg(F.bool_and("suspect").alias("suspect"))
+    suspects = stage(matches.where("suspect").select("match_id"), "suspect_matches")
+    copies = stage(_unit_copies(units, suspects), "suspect_units")
+    counted = join_per_key(copies, _loads(copies), "match_id")
     repaired = repeat_rows(counted, F.ceil(F.col("copies") / F.col("loads"))).drop("copies")
     return units.join(suspects, "match_id", "anti").withColumn("loads", F.lit(1).cast("bigint")).unionByName(repaired)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.identifiers import file_day
 from matchlake.operators import flatten
-from matchlake.operators.days import days_in
 from matchlake.plans.warehouse.store import TableNames, Warehouse
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.workspace import job_folder, run_together
@@ -21,16 +20,22 @@ def load_days(
 
     A day's rows are added to the unit, trait and augment tables in place of any that an earlier attempt
     left, so reruns add nothing and a stopped run is completed by the next. The rarity table is overwritten
-    from the greatest day loaded so far. Each table has its own scan of just the fields that it stores.
+    from the greatest day loaded so far.
+
+    Parquet can't skip data by the end of a name, so a first look at names and upload times finds when these
+    files came in. Each table then scans only that stretch of the lake, and only the fields that it stores.
     """
     warehouse = Warehouse(spark, folder, names, by=["day"])
     chosen = F.col("day").isNotNull() if days is None else F.col("day").isin(*days)
+    listing = read_match_files(spark, source_dir).withColumn("day", file_day()).where(chosen)
+    uploaded = F.unix_micros("uploaded_at")
+    found, *stretch = listing.select(F.collect_set("day"), F.min(uploaded), F.max(uploaded)).first()
+    in_stretch = F.col("uploaded_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in stretch))
+    replaced, newest = F.col("day").isin(*(found if days is None else days)), max(found, default="")
 
     def files(*board_fields: str) -> DataFrame:
-        return read_match_files(spark, source_dir, *board_fields).withColumn("day", file_day()).where(chosen)
-
-    found = days_in(files(), "day")
-    replaced, newest = F.col("day").isin(*(found if days is None else days)), max(found, default="")
+        nearby = read_match_files(spark, source_dir, *board_fields).where(in_stretch)
+        return nearby.withColumn("day", file_day()).where(chosen)
 
     def seats(*board_fields: str) -> DataFrame:
         matches = files("placement", *board_fields).select("match_id", "day", "participants")

@@ -12,6 +12,10 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_name(self, path: str) -> str:
+        """A path with its scheme, as Spark reports it."""
+        return self._files.makeQualified(self._path(path)).toString().rstrip("/")
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob pattern."""
         found = self._files.globStatus(self._path(pattern))

@@ -11,7 +11,7 @@ from matchlake.plans.collection.discovery import daily_match_discovery
 from matchlake.plans.collection.fetches import fetch_retry_backlog
 from matchlake.plans.lake import upkeep
 from matchlake.plans.lake.ingest import match_ingest_to_lake, quarantine_table
-from matchlake.plans.lake.layout import lake_table, with_layout
+from matchlake.plans.lake.layout import lake_rows, lake_table, with_layout
 from matchlake.plans.lake.migration import migrate_lake
 from matchlake.plans.lake.quality import dedup_matches, match_validation, misfiled_matches
 from matchlake.plans.lake.rollover import patch_rollover, patch_state
@@ -100,19 +100,30 @@ def test_a_compaction_that_loses_rows_is_not_committed(spark, awkward_dir, out_d
     assert not lake_table(spark, out_dir).exists()
 
 
-def test_a_sweep_cuts_at_the_exact_age_and_a_second_removes_nothing(spark, given, out_dir):
+def fill_lake(spark, data_dir, out_dir):
+    lake_table(spark, out_dir).overwrite(lake_rows(read_input(spark, data_dir, "match_files")))
+
+
+@pytest.mark.parametrize("existing", [True, False])
+def test_a_sweep_cuts_at_the_exact_age_and_a_second_removes_nothing(spark, given, out_dir, existing):
     ages = {"old": (0, 1), "exactly": (1, 2), "nearly": (1, 2.001), "new": (3, 2)}
     folder = given(match_files=[match_file(name, day=day, hour=hour) for name, (day, hour) in ages.items()])
+    if existing:
+        fill_lake(spark, folder, out_dir)
     first, second = (upkeep.raw_retention_sweep(spark, folder, out_dir, at(3, 2), timedelta(days=2)) for _ in range(2))
     assert_same_rows(lake_table(spark, out_dir).read().select("match_id"), [("nearly",), ("new",)])
     assert [sum(row.files_expired for row in report.collect()) for report in (first, second)] == [2, 0]
 
 
-@pytest.mark.parametrize(("table", "nth"), [("traits_played_all", 2), ("match_files", 3)])
-def test_a_stopped_rollover_is_finished_on_restart(spark, given, out_dir, stop_before_commit, table, nth):
+@pytest.mark.parametrize(
+    ("table", "nth", "existing"), [("traits_played_all", 2, True), ("match_files", 2, True), ("match_files", 3, False)]
+)
+def test_a_stopped_rollover_is_finished_on_restart(spark, given, out_dir, stop_before_commit, table, nth, existing):
     files = [match_file(f"m{day}", board(1, "c"), day=day, hour=0) for day in range(4)]
     runs = [(at(day).date(), [patch]) for day, patch in enumerate(["14.9.1", "14.9.1", "14.10.1", "14.10.1"])]
     folder = given(match_files=files, version_lists=runs)
+    if existing:
+        fill_lake(spark, folder, out_dir)
     Warehouse(spark, out_dir).merge_files(read_input(spark, folder, "match_files"))
     stop_before_commit(lambda: patch_rollover(spark, folder, out_dir), table, nth)
     patch_rollover(spark, folder, out_dir)

@@ -16,7 +16,7 @@ from matchlake.plans.learning.effects import placement_effects_model
 from matchlake.plans.learning.features import TEST_FROM
 from matchlake.plans.learning.lineage import archetype_lineage
 from matchlake.plans.learning.ratings import champ_strength_ratings, player_skill_ratings
-from matchlake.plans.learning.recommender import next_champ_recommender
+from matchlake.plans.learning.recommender import next_champ_recommender, suggest, train
 from matchlake.sources.tables import Table
 from tests import brute_force
 from tests.brute_force import present, text_of
@@ -199,6 +199,13 @@ def test_odd_boards_get_valid_suggestions(spark, awkward_dir, out_dir):
     suggestion_hit_rates(spark, awkward_dir, out_dir)
 
 
+def test_a_joined_model_suggests_what_a_sent_one_does(spark):
+    teams = [list("abcd")] * 9 + [list("abe")] * 5 + [list("bcde")] * 2 + [list("ac")]
+    model = train(spark.createDataFrame([(team,) for team in teams], "champions array<string>"))
+    boards = spark.createDataFrame([(list(shown),) for shown in ("a", "be", "cd", "abcd", "az")], "shown array<string>")
+    assert_same_rows(suggest(model, boards, roster_limit=2), suggest(model, boards))
+
+
 @pytest.mark.parametrize(
     ("training", "suggestions"), [([], []), ([board(1, "b", "a"), board(2, "b", "c")], ["b", "a", "c"])]
 )

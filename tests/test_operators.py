@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from matchlake.operators import flatten, matrices
 from matchlake.operators.asof import with_next_event
 from matchlake.operators.bradley_terry import strengths
+from matchlake.operators.compositions import compositions
 from matchlake.operators.graphs import connected_components, nearest_sources
 from matchlake.operators.itemsets import frequent_sets
+from matchlake.operators.kmeans import k_means
 from matchlake.operators.naming import with_display_names
 from matchlake.operators.ranking import most_counted
 from matchlake.operators.repeats import repeat_rows
@@ -24,6 +26,9 @@ from matchlake.sources.inputs import read_input
 from tests.comparing import assert_same_rows
 from tests.made_up import at
 
+FAMILY = ("composition", "cluster_id", "distance")
+LINEUP = "champions array<string>, placement int"
+
 
 @pytest.fixture
 def rng():
@@ -141,3 +146,14 @@ def test_strengths_fitted_by_joins_equal_the_direct_solution(spark):
     results = spark.createDataFrame(sides, "name string, opponent string, wins int, losses int").coalesce(1).cache()
     names = spark.createDataFrame([(name,) for name in "abcde"], "name string")
     assert_same_rows(strengths(names, results, direct_limit=2), strengths(names, results), tolerance=1e-7)
+
+
+def test_families_fitted_by_joins_equal_those_fitted_in_tasks(spark, rng):
+    teams = [sorted({*core, *rng.sample("stuvwxyz", 2)}) for core in ("abcd", "efgh", "ijkl") for _ in range(40)]
+    played = compositions(spark.createDataFrame([(team, 1) for team in teams], LINEUP))
+    assert_same_rows(*(k_means(played, 3, roster_limit=limit).select(*FAMILY) for limit in (2, 100)))
+
+
+def test_joined_means_cope_with_empty_families(spark):
+    played = compositions(spark.createDataFrame([(["a"], 1), (["b", "c"], 1)], LINEUP))
+    assert_same_rows(k_means(played, 3, roster_limit=2).select(*FAMILY), [("a", 0, 0.0), ("b|c", 1, 0.0)])
