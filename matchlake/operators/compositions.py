@@ -22,6 +22,12 @@ def read_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups(read_input(spark, data_dir, "units_played_all"))
 
 
+def lobbies(lineup_rows: DataFrame) -> DataFrame:
+    """One row per match with its `boards`, best first. It has one per placement, however often it was loaded."""
+    boards = F.sort_array(F.collect_list(F.struct("placement", "champions")))
+    return lineup_rows.groupBy("match_id").agg(boards.alias("boards"))
+
+
 def composition_name(champions: Column | str = "champions") -> Column:
     """A sorted set of champions as one text."""
     return F.array_join(champions, "|")

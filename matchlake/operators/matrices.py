@@ -47,12 +47,33 @@ def pair_totals(rows: DataFrame, left: str, right: str, weights: Sequence[str])
     return lists.mapInArrow(multiply, schema).groupBy("left", "right").agg(*summed(weights))
 
 
+def precedence_counts(rows: DataFrame, rankings: str) -> DataFrame:
+    """The `times` that `left` is in an earlier list than `right`, over a column of non-empty lists of lists.
+
+    Each list is set against the running total of those before it. Every text also gets a row with itself
+    and 0 times, so that none is lost for never having met another.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in _bounded(whole, ("ranking", "ranking"))):
+            names, counts = _count_matrix(batch["ranking"].flatten())
+            sizes, so_far = batch["ranking"].value_lengths().to_numpy(), counts.cumsum(axis=0) - counts
+            times = (so_far - np.repeat(so_far[sizes.cumsum() - sizes], sizes, axis=0)).T @ counts
+            i, j = np.nonzero(times + np.eye(len(names)))
+            columns = [names.take(i), names.take(j), times[i, j].astype(np.int64) * (i != j)]
+            yield pa.record_batch(columns, names=["left", "right", "times"])
+
+    ranked = rows.select(F.col(rankings).alias("ranking"))
+    counted = ranked.mapInArrow(multiply, "left string, right string, times bigint")
+    return counted.groupBy("left", "right").agg(*summed(["times"]))
+
+
 def resampled_means(rows: DataFrame, unit: str, names: str, value: str, resamples: int, seed: int = 0) -> DataFrame:
     """Poisson bootstrap: the `mean` of a value for each `name` in a list column, in each `resample`.
 
-    All rows of a unit are drawn the same number of times, which follows from a hash of the unit. Rows
-    needn't be grouped by unit for that, and a retried task draws the same resamples again. A name has no
-    row for a resample in which it wasn't drawn.
+    All rows of a unit are drawn the same number of times, which follows from a hash of the unit. A retried
+    task therefore draws the same resamples again, and rows needn't lie together, though it saves draws. A
+    name has no row for a resample in which it wasn't drawn.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +115,10 @@ def best_additions(members: str, names: Sequence[str], base: np.ndarray, weights
 
 
 def _bounded(batch: pa.RecordBatch, lists: Sequence[str], *widths: int) -> Iterator[pa.RecordBatch]:
-    """Split a batch until no product of its rows and distinct elements exceeds `MAX_CELLS`."""
-    sides = sorted([batch.num_rows, *widths, *(len(batch[name].flatten().unique()) for name in lists)])
+    """Split a batch until no product of its numbers of lists and distinct elements exceeds `MAX_CELLS`."""
+    columns = [batch[name] for name in lists]
+    columns = [column.flatten() if pa.types.is_list(column.type.value_type) else column for column in columns]
+    sides = sorted([len(columns[0]), *widths, *(len(column.flatten().unique()) for column in columns)])
     if batch.num_rows <= 1 or sides[-1] * sides[-2] <= MAX_CELLS:
         yield batch
     else:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.versions import patch_of
 from matchlake.operators import flatten
-from matchlake.operators.compositions import composition_name, read_lineups
+from matchlake.operators.compositions import composition_name, lobbies, read_lineups
 from matchlake.operators.dedup import latest_files
 from matchlake.operators.matrices import resampled_means
 from matchlake.plans.marts.staging import stage_augments
 from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.tables import Table, output_table, publish
-from matchlake.sources.workspace import checkpoint
+from matchlake.sources.workspace import checkpoint, stage
 
 # 2^14 registers: 16 kB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -88,16 +88,17 @@ def sample_matches(rows: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = 0)
 
 def placement_intervals(lineups: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """Each champion's average placement with a 95% bootstrap interval over whole matches."""
-    lineups = checkpoint(lineups)
-    fielded = lineups.withColumn("unit_name", F.explode("champions")).groupBy("unit_name")
+    matches = stage(lobbies(lineups), "lobbies")
+    boards = matches.select("match_id", F.inline("boards"))
+    fielded = boards.withColumn("unit_name", F.explode("champions")).groupBy("unit_name")
     exact = fielded.agg(F.count("*").alias("boards"), F.avg("placement").alias("avg_placement"))
-    lobbies = lineups.groupBy("match_id").agg(F.array_distinct(F.flatten(F.collect_list("champions"))).alias("names"))
-    matches = lobbies.select(F.explode("names").alias("name")).groupBy("name").count().toDF("unit_name", "match_count")
-    means = resampled_means(lineups, "match_id", "champions", "placement", resamples)
+    present = matches.select(F.explode(F.array_distinct(F.flatten("boards.champions"))).alias("unit_name"))
+    match_counts = present.groupBy("unit_name").agg(F.count("*").alias("match_count"))
+    means = resampled_means(boards, "match_id", "champions", "placement", resamples)
     limits = means.groupBy(F.col("name").alias("unit_name")).agg(
         F.percentile("mean", 0.025).alias("ci_low"), F.percentile("mean", 0.975).alias("ci_high")
     )
-    joined = exact.join(matches, "unit_name").join(limits, "unit_name", "left")
+    joined = exact.join(match_counts, "unit_name").join(limits, "unit_name", "left")
     return joined.select("unit_name", "boards", "match_count", "avg_placement", "ci_low", "ci_high")
 
 

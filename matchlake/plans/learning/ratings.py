@@ -20,10 +20,8 @@ RATING_SCALE = 400
 
 def champion_strengths(lineups: DataFrame) -> DataFrame:
     """Each champion's wins, losses and Bradley-Terry strength, which allows for whom it met."""
-    lineups = checkpoint(lineups)
     results = checkpoint(head_to_head(lineups))
-    fielded = lineups.select(F.explode("champions").alias("name")).unionByName(results, allowMissingColumns=True)
-    records = checkpoint(fielded.groupBy("name").agg(*summed(["wins", "losses"])).fillna(0))
+    records = checkpoint(results.groupBy("name").agg(*summed(["wins", "losses"])))
     return records.join(strengths(records, results), "name").withColumnRenamed("name", "unit_name")
 
 

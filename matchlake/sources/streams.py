@@ -4,16 +4,20 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
 from matchlake.sources.inputs import input_path
 from matchlake.sources.tables import Table
 
-# A backlog is worked off in at least this many batches, none of them larger than the limit.
+# A backlog is worked off in this many batches, or in more if they would exceed the limit.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+# By default Spark skips a file that is a week older than the newest it has seen, such as a restored one.
+NO_AGE_LIMIT = "36500d"
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -22,20 +26,33 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream, with its declared schema or a narrower one.
 
-    A table that is a folder is watched where it lies. A table that is a single file can't grow or be read
-    in batches, so it is cut into pieces in the job's folder, once.
+    A folder is watched where it lies. A single file can't grow or be read in batches, so it is cut into
+    pieces in the job's folder, once. A stored lake delivers every data file written to it, so a rewritten
+    match arrives again; the streams that read match files count copies once.
     """
     schema, source = schema or schemas.INPUTS[table], input_path(data_dir, table)
-    rows = spark.read.schema(schema).parquet(source)
-    files = rows.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
-        pieces = Table(spark, f"{folder}/pieces_of_{table}", maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
-        if not pieces.exists():
-            pieces.overwrite(rows)
-        files = pieces.files()
-        source = files[0].rpartition("/")[0]
-    per_batch = min(max(len(files) // BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)
+    stored = Table(spark, f"{data_dir}/{table}")
+    is_lake = table == "match_files" and stored.exists()
+    if is_lake:
+        source, files = stored.data_folder, stored.files()
+    else:
+        rows = spark.read.schema(schema).parquet(source)
+        files = rows.inputFiles()
+        if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+            files = _pieces(rows, f"{folder}/pieces_of_{table}")
+            source = files[0].rpartition("/")[0]
+    per_batch = min(math.ceil(len(files) / BATCHES), MAX_FILES_PER_BATCH) if len(files) > BATCHES + 1 else 1
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=is_lake)
+    return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(source)
+
+
+def _pieces(rows: DataFrame, path: str) -> list[str]:
+    """The files that hold the rows with each split of the scan cut into `BATCHES` pieces."""
+    spark = rows.sparkSession
+    if not Table(spark, path).exists():
+        (largest,) = rows.groupBy(F.spark_partition_id()).count().select(F.max("count")).first()
+        Table(spark, path, maxRecordsPerFile=math.ceil((largest or 0) / BATCHES)).overwrite(rows)
+    return Table(spark, path).files()
 
 
 def run_available(stream: DataFrame, folder: str, store: BatchSink, mode: str = "append") -> None:

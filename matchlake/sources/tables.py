@@ -48,6 +48,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), **options):
         self.spark = spark
         self.path = path
+        self.data_folder = f"{path}/data"
         self._new_layout = list(partition_by)
         self._options = options
         self._storage = Storage(spark, path)
@@ -178,7 +179,7 @@ class Table:
         return [*untouched, self._write(staying(self._scan(touched, state)), state)]
 
     def _locate(self, parts: Iterable[str]) -> list[str]:
-        return [f"{self.path}/data/{name}" for name in sorted(parts)]
+        return [f"{self.data_folder}/{name}" for name in sorted(parts)]
 
     def _files_in(self, parts: Iterable[str], state: Commit) -> set[str]:
         return {_part_name(uri) for uri in self._scan(parts, state).inputFiles()}
@@ -186,7 +187,7 @@ class Table:
     def _scan(self, parts: Iterable[str], state: Commit, with_file: bool = False) -> DataFrame:
         columns, paths = StructType.fromJson(state.schema).toNullable(), self._locate(parts)
         if paths:
-            rows = self.spark.read.schema(columns).option("basePath", f"{self.path}/data").parquet(*paths)
+            rows = self.spark.read.schema(columns).option("basePath", self.data_folder).parquet(*paths)
             file = F.col("_metadata.file_path")
         else:
             rows, file = no_rows(self.spark, columns), F.lit("")
@@ -194,7 +195,7 @@ class Table:
 
     def _write(self, rows: DataFrame, state: Commit) -> str:
         part = f"write=w{uuid.uuid4().hex}"
-        rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(f"{self.path}/data/{part}")
+        rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(f"{self.data_folder}/{part}")
         return part
 
     def _commit_file(self, version: int) -> str:

@@ -1,14 +1,16 @@
 """Streams end with the batch result whatever the arrival order, the batch cuts and the stops."""
 
+import os
 import random
 
 import pytest
 
 from matchlake.jobs import all_jobs
+from matchlake.plans.lake.upkeep import lake_compaction
 from matchlake.sources.tables import Table
 from matchlake.streaming import fetching, loading, results
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import awkward_tables, board, match_file, write_table
+from tests.made_up import awkward_tables, board, fetch_of, match_file, write_table
 
 STREAMED = ("match_files", "match_fetches", "match_listings", "units_played_all")
 
@@ -105,3 +107,24 @@ def test_a_newer_copy_without_units_empties_its_match_for_good(spark, tmp_path,
     files = [match_file("m", board(1, "c"), day=1), match_file("m", day=2), match_file("m", board(1, "d"), day=0)]
     loaded = arrive_one_by_one(spark, loading.stream_warehouse_load, tmp_path, out_dir, files)
     assert [units.count() for units in loaded] == [1, 0, 0]
+
+
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path, out_dir):
+    for name, modified in (("recent", 1.7e9), ("restored", 1.6e9)):
+        path = tmp_path / "match_files.parquet" / f"{name}.parquet"
+        write_table(path, "match_files", [match_file(name, board(1, puuid=name))])
+        os.utime(path, (modified, modified))
+        form = results.stream_player_form(spark, str(tmp_path), out_dir)
+    assert_same_rows(form.select("puuid"), [("recent",), ("restored",)])
+
+
+def test_results_follow_the_lake_that_the_ingest_stream_fills(spark, tmp_path, out_dir):
+    lake = str(tmp_path / "lake")
+    for day in (0, 1):
+        answer = fetch_of(day, match_file(f"m{day}", board(day + 1, puuid="p"), day=day))
+        write_table(tmp_path / "match_fetches.parquet" / f"{day}.parquet", "match_fetches", [answer])
+        loading.stream_match_ingest(spark, str(tmp_path), lake)
+        form = results.stream_player_form(spark, lake, out_dir)
+        if not day:
+            lake_compaction(spark, lake, lake)
+    assert_same_rows(form.select("puuid", "placements"), [("p", [2, 1])])
