@@ -57,8 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if not saved")
+        result = command.add_mutually_exclusive_group()
+        result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows (the default)")
+        result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
+        result.add_argument("--save-table", metavar="TABLE", help="make the result the content of a catalog table")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[parameter.name])
@@ -78,5 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = args.job(spark, args.data_dir, **{name: value for name, value in vars(args).items() if name in OPTIONS})
     if args.save:
         result.write.parquet(args.save)
+    elif args.save_table:
+        result.write.mode("overwrite").saveAsTable(args.save_table)
     else:
         in_dashboard_order(result, args.command).show(args.show, truncate=False)

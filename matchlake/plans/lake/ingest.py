@@ -75,8 +75,9 @@ def match_ingest_to_lake(
     fetches, version_lists = read_input(spark, data_dir, "match_fetches"), read_input(spark, data_dir, "version_lists")
     run_dates = days_in(fetches, utc_date("fetched_at")) if run_dates is None else run_dates
     lake = ingest_matches(fetches, version_lists, run_dates, out_dir or job_folder(spark, "ingest"))
-    return lake.read().select(
-        *("file_name", "match_id", "patch", "ingest_date", "game_datetime", "game_length"),
+    described = ("file_name", "match_id", "patch", "ingest_date", "game_datetime", "game_length")
+    return lake.read_fields(*described, "participants.units.tier").select(
+        *described,
         length("participants").alias("participant_count"),
         nested_length("participants.units").alias("unit_count"),
     )

@@ -10,9 +10,9 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from matchlake.functions.dates import day_code
 from matchlake.functions.identifiers import is_of_run
@@ -28,7 +28,7 @@ LEGACY_FILE = schemas.record(
         "info.game_length": schemas.DOUBLE,
         "info.game_version": schemas.TEXT,
         "info.queue_id": schemas.INT,
-        "info.participants": schemas.participants("item_names", "itemNames"),
+        "info.participants": schemas.participants("item_names"),
     }
 )
 ROWS_PER_BATCH = 4_096
@@ -40,20 +40,20 @@ def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = N
     Missing fields are null. The upload time is the file's modification time, and a file without a
     `file_name` column lends its own name.
     """
-    declared, batch_size = to_arrow_schema(LEGACY_FILE), ROWS_PER_BATCH
+    declared, camel_case = to_arrow_schema(LEGACY_FILE), to_arrow_type(schemas.participants("itemNames"))
+
+    def conform(rows: pa.RecordBatch, field: pa.Field) -> pa.Array:
+        if field.name not in rows.column_names:
+            return pa.nulls(len(rows), field.type)
+        values = rows[field.name]
+        return values.cast(camel_case).view(field.type) if "itemNames" in str(values.type) else values.cast(field.type)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, modified, content in zip(*batch.columns):
-                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(batch_size):
-                    columns = {
-                        field.name: rows[field.name].cast(field.type)
-                        if field.name in rows.column_names
-                        else pa.nulls(len(rows), field.type)
-                        for field in declared
-                    }
+                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(ROWS_PER_BATCH):
                     origin = {"name": pa.repeat(name, len(rows)), "modified": pa.repeat(modified, len(rows))}
-                    yield pa.record_batch(columns | origin)
+                    yield pa.record_batch({field.name: conform(rows, field) for field in declared} | origin)
 
     names = f"*-{day_code(run_date)}.parquet" if run_date else "*.parquet"
     stored = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
@@ -68,18 +68,10 @@ def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = N
         "file_name": F.coalesce("file_name", "name"),
         "uploaded_at": F.timestamp_micros("modified"),
         "game_datetime": F.timestamp_millis("game_datetime"),
-        "participants": F.transform("participants", _with_one_item_field),
     }
     return plain.withColumns(typed).select(*schemas.MATCH_FILE.names)
 
 
-def _with_one_item_field(board: Column) -> Column:
-    def respelt(unit: Column) -> Column:
-        return unit.withField("item_names", F.coalesce(unit["item_names"], unit["itemNames"])).dropFields("itemNames")
-
-    return board.withField("units", F.transform(board["units"], respelt))
-
-
 def migrate_lake(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None = None) -> DataFrame:
     """Store the old lake in `data_dir` as the match files of `out_dir`, and return that table.
 

@@ -94,14 +94,12 @@ def with_verdict(files: DataFrame) -> DataFrame:
 
 def dedup_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one whole document per match and the names of the dropped files; describe what was kept."""
-    files = read_input(spark, data_dir, "match_files")
-    kept = publish(distinct_matches(files), "distinct_matches", out_dir)
+    files, matches = read_input(spark, data_dir, "match_files"), output_table(spark, "distinct_matches", out_dir)
+    matches.overwrite(distinct_matches(files))
+    file, history = ("match_id", "file_name", "uploaded_at"), ("copies", "first_uploaded_at")
+    kept = matches.read_fields(*file, *history, "participants.placement")
     publish(files.join(kept, "file_name", "anti").select("file_name", "match_id"), "dropped_files", out_dir)
-    return kept.select(
-        *("match_id", "file_name", "uploaded_at"),
-        length("participants").alias("participant_count"),
-        *("copies", "first_uploaded_at"),
-    )
+    return kept.select(*file, length("participants").alias("participant_count"), *history)
 
 
 def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:

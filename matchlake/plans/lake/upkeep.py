@@ -42,7 +42,7 @@ def _fingerprint(files: DataFrame) -> Row:
 
 def inventory(lake: Table) -> DataFrame:
     """What each folder of the lake holds, and in how many data files."""
-    rows = lake.read(with_file=True)
+    rows = lake.read_fields(*LAYOUT, "match_id", "participants.units.tier", with_file=True)
     return rows.groupBy(*LAYOUT).agg(
         F.count("*").alias("documents"),
         F.count_distinct("match_id").alias("match_count"),

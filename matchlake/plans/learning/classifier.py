@@ -13,7 +13,7 @@ from matchlake.functions.arrays import length, pooled
 from matchlake.functions.labels import board_value
 from matchlake.operators.flatten import placed_boards
 from matchlake.operators.placement import is_top_4
-from matchlake.plans.learning.features import ASSET_FIELDS, TEST_FROM, active_traits, asset_tokens, is_test
+from matchlake.plans.learning.features import ASSET_FIELDS, TEST_FROM, active_traits, asset_ids, is_test
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.tables import publish
 from matchlake.sources.workspace import checkpoint_measuring, job_folder
@@ -45,7 +45,7 @@ def board_features(boards: DataFrame, *carried: str) -> DataFrame:
         "gold": board_value("units"),
     }
     out_of_ten = (F.least(10 * value / SATURATION[name], F.lit(10.0)).alias(name) for name, value in strength.items())
-    described = boards.select(*carried, asset_tokens().alias("tokens"), *out_of_ten)
+    described = boards.select(*carried, pooled(F.array(*asset_ids().values())).alias("tokens"), *out_of_ten)
     hasher = HashingTF(inputCol="tokens", outputCol="assets", numFeatures=ASSET_FEATURES, binary=True)
     assembler = VectorAssembler(inputCols=[*SATURATION, "assets"], outputCol="features")
     assembled = assembler.transform(hasher.transform(described))

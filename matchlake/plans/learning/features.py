@@ -11,7 +11,7 @@ from matchlake.functions.dates import midnight
 # Games from this day on are held out for testing unless a job is given another day.
 TEST_FROM = date(2024, 4, 5)
 
-# The fields of a participant that `asset_tokens` looks at.
+# The fields of a participant that `asset_ids` looks at.
 ASSET_FIELDS = ("augments", "traits.name", "traits.style", "units.character_id", "units.item_names")
 
 
@@ -25,15 +25,20 @@ def active_traits() -> Column:
     return F.filter("traits", lambda trait: trait["style"] >= 1)
 
 
+def asset_ids() -> dict[str, Column]:
+    """A board's lists of champions, items, augments and active traits by kind, nulls and repeats included."""
+    return {
+        "champ": F.col("units.character_id"),
+        "item": pooled("units.item_names"),
+        "augment": F.col("augments"),
+        "trait": active_traits()["name"],
+    }
+
+
 def asset_tokens() -> Column:
-    """A board's distinct champions, items, augments and active traits, each as '<kind>:<id>'."""
+    """A board's distinct assets, each as '<kind>:<id>'."""
 
     def tagged(kind: str, ids: Column) -> Column:
         return F.transform(distinct_values(ids), lambda asset_id: F.concat(F.lit(f"{kind}:"), asset_id))
 
-    return F.concat(
-        tagged("champ", F.col("units.character_id")),
-        tagged("item", pooled("units.item_names")),
-        tagged("augment", F.col("augments")),
-        tagged("trait", active_traits()["name"]),
-    )
+    return F.concat(*(tagged(kind, ids) for kind, ids in asset_ids().items()))

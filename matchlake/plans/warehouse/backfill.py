@@ -44,16 +44,17 @@ def backfill(
 
 
 def _load_step(seen: DataFrame, earliest: DataFrame, warehouse: Warehouse, dates: tuple[date, ...]) -> None:
-    loading = seen.join(earliest, "file_name", "semi").select("match_id", "ingest_date", "participants")
+    def boards(field: str) -> DataFrame:
+        pruned = seen.withColumn("participants", F.arrays_zip("participants.placement", f"participants.{field}"))
+        return flatten.boards(pruned.join(earliest, "file_name", "semi").hint("rebalance", "ingest_date"))
+
+    rows = {
+        warehouse.units: flatten.unit_rows(boards("units"), "ingest_date"),
+        warehouse.traits: flatten.trait_rows(boards("traits"), "ingest_date"),
+        warehouse.augments: flatten.augment_rows(boards("augments"), "ingest_date"),
+    }
     these_dates = F.col("ingest_date").isin(*dates)
-    with staged(loading.hint("rebalance", "ingest_date"), "loading_matches") as matches:
-        boards = flatten.boards(matches)
-        rows = {
-            warehouse.units: flatten.unit_rows(boards, "ingest_date"),
-            warehouse.traits: flatten.trait_rows(boards, "ingest_date"),
-            warehouse.augments: flatten.augment_rows(boards, "ingest_date"),
-        }
-        run_together(warehouse.spark, *(partial(table.replace_where, these_dates, rows[table]) for table in rows))
+    run_together(warehouse.spark, *(partial(table.replace_where, these_dates, rows[table]) for table in rows))
 
     loaded = earliest.select(utc_date("uploaded_at").alias("ingest_date"))
     counted = zip(COUNTS, (seen, loaded, *(table.read().where(these_dates) for table in rows)))

@@ -24,10 +24,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str, schema: StructTyp
     return spark.read.schema(schema).parquet(input_path(data_dir, table))
 
 
+def input_schema(table: str, *paths: str) -> StructType:
+    """An input table's schema with only the named columns and nested fields."""
+    return schemas.narrowed(schemas.INPUTS[table], list(paths))
+
+
 def match_file_schema(*board_fields: str) -> StructType:
     """The match file schema with only the named fields of a participant, such as 'units.tier'."""
-    paths = [name for name in schemas.MATCH_FILE.names if name != "participants"]
-    return schemas.narrowed(schemas.MATCH_FILE, paths + [f"participants.{field}" for field in board_fields])
+    plain = (name for name in schemas.MATCH_FILE.names if name != "participants")
+    return input_schema("match_files", *plain, *(f"participants.{field}" for field in board_fields))
 
 
 def read_match_files(spark: SparkSession, data_dir: str, *board_fields: str) -> DataFrame:

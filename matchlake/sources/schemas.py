@@ -27,9 +27,9 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-def participants(*item_fields: str) -> ArrayType:
+def participants(item_field: str) -> ArrayType:
     """The boards of a match. Sources spell the field with a unit's items differently."""
-    unit = record(character_id=TEXT, **dict.fromkeys(item_fields, TEXTS), rarity=INT, tier=INT)
+    unit = record(character_id=TEXT, **{item_field: TEXTS}, rarity=INT, tier=INT)
     return ArrayType(
         record(
             puuid=TEXT,

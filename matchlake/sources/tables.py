@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlake.sources.schemas import narrowed
 from matchlake.sources.storage import Storage
 from matchlake.sources.workspace import job_folder
 
@@ -88,6 +89,10 @@ class Table:
             raise FileNotFoundError(f"No table at {self.path}")
         return self._scan(state.parts, state._replace(schema=schema.jsonValue()) if schema else state, with_file)
 
+    def read_fields(self, *paths: str, with_file: bool = False) -> DataFrame:
+        """Only these columns and nested fields. Spark alone would read all of a list just to take its length."""
+        return self.read(schema=narrowed(StructType.fromJson(self._state().schema), list(paths)), with_file=with_file)
+
     def read_like(self, rows: DataFrame) -> DataFrame:
         """The current rows, or none with the columns of `rows` if the table doesn't exist yet."""
         return self.read() if self.exists() else no_rows(self.spark, rows.schema)

@@ -48,8 +48,10 @@ def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataF
 def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like `stage`, for rows that are only needed inside the block. The copy is removed afterwards."""
     folder = job_folder(rows.sparkSession, name)
-    yield _written(rows, folder)
-    Storage(rows.sparkSession, folder).remove(folder)
+    try:
+        yield _written(rows, folder)
+    finally:
+        Storage(rows.sparkSession, folder).remove(folder)
 
 
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from matchlake.operators.asof import with_next_event
 from matchlake.operators.placement import percent
 from matchlake.operators.skew import join_per_key
 from matchlake.sources.answers import OK, THROTTLED
+from matchlake.sources.inputs import input_schema
 from matchlake.sources.streams import run_available, stream_input
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder, staged
@@ -19,6 +20,9 @@ ERROR_WINDOW, ERROR_SLIDE = "10 minutes", "5 minutes"
 ANSWER_BUDGET = timedelta(hours=1)
 LISTING = ["puuid", "match_id", "listed_at"]
 
+# A fetch without its body.
+REQUEST = input_schema("match_fetches", "fetch_id", "match_id", "fetched_at", "http_status")
+
 
 def queue_matches(listings: DataFrame, folder: str) -> Table:
     """Append each listed match to the stored queue once, in the batch that first shows it."""
@@ -100,11 +104,11 @@ def stream_match_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_fetch_error_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the requests for rate limiting and outages in sliding ten-minute windows."""
     folder = out_dir or job_folder(spark, "error_rate")
-    return watch_error_rate(stream_input(spark, data_dir, "match_fetches", folder), folder).read()
+    return watch_error_rate(stream_input(spark, data_dir, "match_fetches", folder, REQUEST), folder).read()
 
 
 def stream_listing_fetch_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match listings to answers as both arrive, to see which miss the one-hour budget."""
     folder = out_dir or job_folder(spark, "answered_listings")
-    streams = (stream_input(spark, data_dir, table, folder) for table in ("match_listings", "match_fetches"))
-    return join_answers(*streams, folder).read()
+    listings = stream_input(spark, data_dir, "match_listings", folder)
+    return join_answers(listings, stream_input(spark, data_dir, "match_fetches", folder, REQUEST), folder).read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake import game
 from matchlake.functions.arrays import length
 from matchlake.plans.lake.ingest import as_match_files, as_quarantined, quarantine_table
-from matchlake.plans.lake.layout import LAKE_SCHEMA, lake_rows, lake_table
+from matchlake.plans.lake.layout import LAKE_SCHEMA, LAYOUT, lake_rows, lake_table
 from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
 from matchlake.sources.answers import parse_answers
 from matchlake.sources.inputs import match_file_schema
@@ -48,7 +48,7 @@ def stream_match_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Ingest answers as they arrive, and list every stored one with its destination."""
     folder = out_dir or job_folder(spark, "stream_ingest")
     lake, quarantine = ingest_answers(stream_input(spark, data_dir, "match_fetches", folder), folder)
-    stored = lake.read().select(
+    stored = lake.read_fields("fetch_id", "match_id", *LAYOUT, "participants.placement").select(
         *("fetch_id", F.lit("lake").alias("destination"), "match_id", "ingest_date", "patch"),
         length("participants").alias("participant_count"),
     )

@@ -65,3 +65,12 @@ def test_other_jobs_run_on_the_lake_and_warehouse_of_the_daily_run(spark, three_
     assert_same_rows(augment_stats(spark, out_dir), FINAL_MART)
     assert_same_rows(participants(spark, out_dir).select("match_id"), [("again",), ("again",), ("once",)])
     assert_same_rows(lake_table(spark, out_dir).read().select("fetch_id"), [(1,), (2,), (3,)])
+
+
+def test_the_command_line_saves_a_result_as_a_folder_or_a_table(spark, given, out_dir):
+    for placement in (8, 1):
+        folder = given(augments_played_all=[("m", placement, ["Wager"])])
+        main(["augments_played", folder, "--save-table", "saved_picks"])
+    main(["augments_played", folder, "--save", out_dir])
+    for saved in (spark.table("saved_picks"), spark.read.parquet(out_dir)):
+        assert_same_rows(saved, [("m", 1, "Wager")])
