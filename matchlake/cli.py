@@ -6,7 +6,10 @@ import json
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.sql import DataFrame, SparkSession
+
 from matchlake.jobs import all_jobs
+from matchlake.plans.marts.build import read_models, register_views
 from matchlake.plans.marts.core import in_dashboard_order
 from matchlake.plans.warehouse.export import Destination
 from matchlake.plans.warehouse.store import TableNames
@@ -31,6 +34,7 @@ OPTIONS = {
     "test_from": DATE | {"help": "first day of the held-out games"},
     "days": {"nargs": "+", "metavar": "YYMMDD", "help": "date codes of the files to load"},
     "names": {"type": lambda text: TableNames(*text.split(",")), "metavar": "UNITS,TRAITS,AUGMENTS,RARITY"},
+    "query": {"help": "such as 'SELECT * FROM int_champ_items'"},
     "version": {"help": "catalog version"},
     "locale": {"help": "catalog language"},
     "slot": {"type": int, "help": "seat, counted from 0"},
@@ -45,7 +49,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs and for the `files` command."""
+    """The parser for all jobs and for the `files` and `sql` commands."""
     parser = argparse.ArgumentParser(prog="matchlake", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -53,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("table", help="folder of the table")
     files.add_argument("--retired", action="store_true", help="list the files that the table no longer uses")
 
-    for name, job in all_jobs().items():
+    for name, job in ({"sql": query_models} | all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -68,6 +72,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def query_models(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run Spark SQL on the staging models, intermediate models and marts of a warehouse."""
+    register_views(read_models(spark, data_dir))
+    return spark.sql(query)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = build_parser().parse_args(argv)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchlake import game
 from matchlake.functions.dates import day_code
 
+SET_PREFIX = rf"\A{game.ID_PREFIX}[0-9]*_"
+
 
 def region_of(match_id: Column | str = "match_id") -> Column:
     """The region code at the start of a match id."""
@@ -34,9 +36,14 @@ def named_match_id(file_name: Column | str = "file_name") -> Column:
     return F.regexp_replace(file_name, r"-[^-]*\z", "")
 
 
+def is_raw_id(name: Column | str) -> Column:
+    """Whether what should be a display name is still an asset id."""
+    return F.rlike(name, F.lit(SET_PREFIX))
+
+
 def without_prefix(asset_id: Column) -> Column:
     """An asset id without its set prefix and the 'Item_' marker."""
-    return F.regexp_replace(asset_id, rf"\A{game.ID_PREFIX}[0-9]*_(Item_)?", "")
+    return F.regexp_replace(asset_id, f"{SET_PREFIX}(Item_)?", "")
 
 
 def split_words(text: Column) -> Column:

@@ -1,6 +1,8 @@
 """Fixed facts about the game and its published data."""
 
 LOBBY_SIZE = 8
+ITEM_SLOTS = 3
+AUGMENT_PICKS = 3
 RANKED_QUEUE = 1100
 
 # Leagues whose players' matches are collected.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import checkpoint_measuring
+from matchlake.sources.workspace import stage_measuring
 
 # The head-to-head table has a row per pair of competitors, not per game. For up to this many competitors
 # its equations are solved directly; a larger field is fitted by repeated joins.
@@ -66,8 +66,9 @@ def _iterate(competitors: DataFrame, results: DataFrame) -> DataFrame:
         )
         ratio = (F.zeroifnull("up") + 1 - beats_imaginary) / (F.zeroifnull("down") + beats_imaginary)
         moved = skills.join(surprises, "name", "left").withColumn("step", F.log(ratio) * 2 / 3)
-        moved, seen = checkpoint_measuring(
+        moved, seen = stage_measuring(
             moved.select("name", (F.col("skill") + F.col("step")).alias("skill"), "step"),
+            "skills",
             change=F.max(F.abs("step")),
             level=F.sum(1 - 2 * beats_imaginary) / F.sum(2 * beats_imaginary * (1 - beats_imaginary)),
         )

@@ -22,9 +22,9 @@ def read_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups(read_input(spark, data_dir, "units_played_all"))
 
 
-def lobbies(lineup_rows: DataFrame) -> DataFrame:
+def lobbies(lineup_rows: DataFrame, members: str = "champions") -> DataFrame:
     """One row per match with its `boards`, best first. It has one per placement, however often it was loaded."""
-    boards = F.sort_array(F.collect_list(F.struct("placement", "champions")))
+    boards = F.sort_array(F.collect_list(F.struct("placement", members)))
     return lineup_rows.groupBy("match_id").agg(boards.alias("boards"))
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import checkpoint, checkpoint_measuring
+from matchlake.sources.workspace import checkpoint, stage_measuring
 
 # The most champions whose means are sent to every task.
 ROSTER_LIMIT = 20_000
@@ -99,7 +99,7 @@ def _by_joins(compositions: DataFrame, seeds: DataFrame, k: int, unsettled_share
     measured = _with_distances(compositions, seeds.withColumn("plays", F.lit(1)), k)
     while True:
         placed = measured.withColumn("cluster_id", nearest).drop("distances")
-        measured, seen = checkpoint_measuring(_with_distances(placed, placed, k), excess=F.sum(unsettled))
+        measured, seen = stage_measuring(_with_distances(placed, placed, k), "distances", excess=F.sum(unsettled))
         if seen["excess"] <= 0:
             return measured.withColumn("distance", own).drop("distances")
 
@@ -113,7 +113,7 @@ def _with_distances(compositions: DataFrame, members: DataFrame, k: int) -> Data
 
     fielded = members.withColumn("champion", F.explode("champions")).groupBy("champion")
     means = fielded.agg(*(share(i).alias(name) for i, name in enumerate(clusters)))
-    means, norms = checkpoint_measuring(means, **{name: F.sum(F.col(name) ** 2) for name in clusters})
+    means, norms = stage_measuring(means, "means", **{name: F.sum(F.col(name) ** 2) for name in clusters})
     met = compositions.select("composition", F.explode("champions").alias("champion")).join(means, "champion", "left")
     squared = (F.abs(F.count("*") - 2 * F.zeroifnull(F.sum(name)) + F.lit(norms[name])) for name in clusters)
     return compositions.join(met.groupBy("composition").agg(F.array(*squared).alias("distances")), "composition")

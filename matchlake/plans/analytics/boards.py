@@ -1,4 +1,4 @@
-"""Whole boards per patch: what they are worth, and what they are built around."""
+"""Whole boards: what they are worth, what they are built around, and which kind beats which."""
 
 from collections.abc import Callable
 
@@ -9,6 +9,7 @@ from matchlake.functions.arrays import length
 from matchlake.functions.labels import board_value
 from matchlake.functions.versions import patch_of
 from matchlake.operators.flatten import placed_boards
+from matchlake.operators.matchups import head_to_head, win_rates
 from matchlake.operators.percentiles import exact_percentiles
 from matchlake.operators.placement import placement_stats
 from matchlake.sources.inputs import read_match_files
@@ -52,6 +53,12 @@ def results_by_archetype(files: DataFrame) -> DataFrame:
     return placement_stats(boards, ["patch", "main_trait", "carry"], "boards")
 
 
+def results_between_traits(files: DataFrame) -> DataFrame:
+    """How often a board with one main trait finishes above a board with another. Tied boards don't meet."""
+    places = placed_boards(files).groupBy("match_id", "placement").agg(F.collect_list(main_trait()).alias("traits"))
+    return win_rates(head_to_head(places, "traits"), "main_trait")
+
+
 def board_value_by_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much gold a final board must be worth to reach each placement, per patch."""
     return value_by_placement(read_match_files(spark, data_dir, "placement", "units.rarity", "units.tier"))
@@ -60,3 +67,8 @@ def board_value_by_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 def trait_archetype_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rates per patch of boards named by their strongest trait and their main item carrier."""
     return results_by_archetype(read_match_files(spark, data_dir, *ARCHETYPE_FIELDS))
+
+
+def trait_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter table: which main trait to play against which."""
+    return results_between_traits(read_match_files(spark, data_dir, "placement", "traits"))

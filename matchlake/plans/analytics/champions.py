@@ -4,22 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.affinity import pair_results
-from matchlake.operators.compositions import lobbies, read_lineups
-from matchlake.operators.matrices import precedence_counts
-from matchlake.operators.placement import percent, placement_stats, summed
-
-
-def head_to_head(lineups: DataFrame) -> DataFrame:
-    """(`name`, `opponent`, `wins`, `losses`) from both sides of every two champions that met in a lobby.
-
-    A board beats the champions of all boards below it. The meetings are counted by matrix product rather
-    than listed. Every champion also has a row against itself, without games.
-    """
-    victories = precedence_counts(lobbies(lineups), "boards.champions")
-    none = F.lit(0).cast("bigint")
-    sides = F.stack(F.lit(2), "left", "right", "times", none, "right", "left", none, "times")
-    results = victories.select(sides.alias("name", "opponent", "wins", "losses"))
-    return results.groupBy("name", "opponent").agg(*summed(["wins", "losses"]))
+from matchlake.operators.compositions import read_lineups
+from matchlake.operators.matchups import head_to_head, win_rates
+from matchlake.operators.placement import placement_stats
 
 
 def results_by_rivals(lineups: DataFrame) -> DataFrame:
@@ -39,10 +26,7 @@ def champ_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champ_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a board with one champion finishes above a board with another in the same lobby."""
-    results = head_to_head(read_lineups(spark, data_dir)).withColumn("meetings", F.col("wins") + F.col("losses"))
-    return results.where(F.col("meetings") > 0).select(
-        F.col("name").alias("unit_name"), "opponent", "meetings", "wins", percent("wins", "meetings").alias("win_pct")
-    )
+    return win_rates(head_to_head(read_lineups(spark, data_dir)), "unit_name")
 
 
 def contested_champ_stats(spark: SparkSession, data_dir: str) -> DataFrame:

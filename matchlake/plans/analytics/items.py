@@ -13,8 +13,6 @@ from matchlake.operators.ranking import most_counted
 from matchlake.sources.catalogs import read_display_names
 from matchlake.sources.inputs import read_input, read_match_files
 
-FULL_BUILD = 3
-
 
 def held_items() -> Column:
     """The distinct real items of a unit."""
@@ -33,9 +31,9 @@ def results_by_item_type(files: DataFrame, names: DataFrame) -> DataFrame:
 
 def common_builds(units: DataFrame) -> DataFrame:
     """Each champion's full builds with the three highest counts, in whatever order the items were listed."""
-    placed = units.dropna(subset=["unit_name", "placement"]).where(F.size("unit_items") >= FULL_BUILD)
-    equipped = placed.withColumn("items", F.filter("unit_items", is_equipment)).where(F.size("items") == FULL_BUILD)
-    builds = equipped.withColumn("build", F.array_join(F.sort_array("items"), "|"))
+    placed = units.dropna(subset=["unit_name", "placement"]).where(F.size("unit_items") >= game.ITEM_SLOTS)
+    full = placed.withColumn("items", F.filter("unit_items", is_equipment)).where(F.size("items") == game.ITEM_SLOTS)
+    builds = full.withColumn("build", F.array_join(F.sort_array("items"), "|"))
     ranked = most_counted(placement_stats(builds, ["unit_name", "build"], "times_built"), ["unit_name"], "times_built")
     return ranked.select("unit_name", "build", F.col("rank").alias("build_rank"), "times_built", *measures())
 

@@ -54,7 +54,7 @@ def run_daily(spark: SparkSession, data_dir: str, run_dates: Sequence[date], fol
     arrived = lake.read().where(F.col("ingest_date").isin(*run_dates))
     warehouse.merge_files(with_display_names(arrived, names), fan_out=flatten.seats)
 
-    return build_models(*(table.read() for table in warehouse.tables.values()), folders.marts)
+    return build_models(spark, folders.warehouse, folders.marts)
 
 
 def daily_run_end_to_end(

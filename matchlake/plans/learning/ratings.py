@@ -8,8 +8,8 @@ from matchlake.operators.bradley_terry import strengths
 from matchlake.operators.compositions import read_lineups
 from matchlake.operators.days import days_in
 from matchlake.operators.flatten import placed_boards
+from matchlake.operators.matchups import head_to_head
 from matchlake.operators.placement import summed
-from matchlake.plans.analytics.champions import head_to_head
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.workspace import checkpoint, stage
 

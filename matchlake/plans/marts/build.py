@@ -16,15 +16,8 @@ WAREHOUSE_TABLES = ("units_played_all", "traits_played_all", "augments_played_al
 MART_SUBJECTS = {"champ_stats": "champion", "augment_stats": "augment", "trait_stats": "trait"}
 
 
-def build_models(
-    units: DataFrame, traits: DataFrame, augments: DataFrame, rarity: DataFrame, out_dir: str
-) -> dict[str, DataFrame]:
-    """Build every model in dependency order and return them by name.
-
-    The marts are stored under `out_dir`, each replacing its earlier content. All models are registered as
-    views of the session, so `spark.sql` can query them.
-    """
-    spark = units.sparkSession
+def define_models(units: DataFrame, traits: DataFrame, augments: DataFrame, rarity: DataFrame) -> dict[str, DataFrame]:
+    """Every model by name, in dependency order. Nothing is computed yet."""
     staged = {
         "champs_played_all": staging.stage_units(units),
         "traits_played_all": staging.stage_traits(traits),
@@ -41,19 +34,32 @@ def build_models(
         "augment_stats": core.augment_mart(staged["augments_played_all"]),
         "trait_stats": core.trait_mart(derived["int_traits_all"]),
     }
-    tables = {name: Table(spark, f"{out_dir}/{name}") for name in marts}
-    run_together(spark, *(partial(tables[name].overwrite, rows) for name, rows in marts.items()))
+    return staged | derived | marts
 
-    models = staged | derived | {name: table.read() for name, table in tables.items()}
+
+def read_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The models over the warehouse tables of a data folder."""
+    return define_models(*(read_input(spark, data_dir, table) for table in WAREHOUSE_TABLES))
+
+
+def register_views(models: dict[str, DataFrame]) -> None:
+    """Make the models views of their session, so that `spark.sql` can query them."""
     for name, model in models.items():
         model.createOrReplaceTempView(name)
+
+
+def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Store the marts under `out_dir`, each replacing its earlier content; register and return all models."""
+    models, tables = read_models(spark, data_dir), {mart: Table(spark, f"{out_dir}/{mart}") for mart in MART_SUBJECTS}
+    run_together(spark, *(partial(table.overwrite, models[mart]) for mart, table in tables.items()))
+    models |= {mart: table.read() for mart, table in tables.items()}
+    register_views(models)
     return models
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the model build and return the three stored marts stacked."""
-    sources = (read_input(spark, data_dir, table) for table in WAREHOUSE_TABLES)
-    models = build_models(*sources, out_dir or job_folder(spark, "marts"))
+    models = build_models(spark, data_dir, out_dir or job_folder(spark, "marts"))
     marts = (
         models[mart].withColumnRenamed(subject, "name").withColumn("mart", F.lit(mart))
         for mart, subject in MART_SUBJECTS.items()

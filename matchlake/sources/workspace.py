@@ -31,7 +31,11 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage; the copy outlives any executor."""
+    """Compute the rows once and cut their lineage; the copy outlives any executor.
+
+    It keeps Spark's size estimate, which every self-join squares until planning stalls. A loop that joins
+    its last result to itself must therefore use `stage`.
+    """
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1,6 +1,7 @@
 import pytest
 
-from matchlake.cli import main
+from matchlake.cli import build_parser, main
+from matchlake.jobs import all_jobs
 from matchlake.plans.daily_run import daily_run_end_to_end
 from matchlake.plans.lake.layout import lake_table
 from matchlake.plans.lake.upkeep import lake_compaction
@@ -74,3 +75,13 @@ def test_the_command_line_saves_a_result_as_a_folder_or_a_table(spark, given, ou
     main(["augments_played", folder, "--save", out_dir])
     for saved in (spark.table("saved_picks"), spark.read.parquet(out_dir)):
         assert_same_rows(saved, [("m", 1, "Wager")])
+
+
+def test_the_command_line_runs_sql_on_the_models(spark, given, capsys):
+    folder = given(units_played_all=[("m", 1, "Akali", 2, ["Bell"])])
+    main(["sql", folder, "--query", "SELECT champion.name, champion.items FROM int_champs_played_all"])
+    assert "|K/DA Akali|[Bell]|" in capsys.readouterr().out
+
+
+def test_the_help_lists_every_job():
+    assert all_jobs().keys() <= set(build_parser().format_help().split())

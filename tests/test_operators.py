@@ -71,6 +71,16 @@ def test_pair_totals_equal_listing_all_pairs(spark, rng, monkeypatch, max_cells)
     assert_same_rows(matrices.pair_totals(lists, "a", "b", ["n", "value"]), expected)
 
 
+@pytest.mark.parametrize("max_cells", [matrices.MAX_CELLS, 40])
+def test_precedence_counts_equal_listing_all_meetings(spark, rng, monkeypatch, max_cells):
+    monkeypatch.setattr(matrices, "MAX_CELLS", max_cells)
+    rankings = [[rng.choices("abcdefé", k=rng.randrange(4)) for _ in range(1 + i % 5)] for i in range(100)] + [[["z"]]]
+    met = Counter(pair for lists in rankings for two in combinations(lists, 2) for pair in product(*two))
+    expected = [(a, b, times) for (a, b), times in met.items() if a != b] + [(name, name, 0) for name in "abcdeféz"]
+    rows = spark.createDataFrame([(lists,) for lists in rankings], "lists array<array<string>>")
+    assert_same_rows(matrices.precedence_counts(rows, "lists"), expected)
+
+
 def test_resamples_keep_a_unit_together_however_rows_are_split(spark):
     rows = [(f"m{i}", ["a"], value) for i in range(30) for value in (5 - i, 5 + i)]
     scattered = spark.createDataFrame(rows, "match string, names array<string>, value int").repartition(7)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,14 +103,17 @@ def test_a_match_with_a_third_of_the_files_is_split(spark_for_skew, plan_of):
 
 
 def test_a_player_with_a_third_of_the_seats_is_split(spark_for_skew, given, plan_of):
+    """Spark splits a key along the tasks that wrote it, so the boards must be large enough to fill several."""
+
     def lobby(i):
-        return [board(1, f"champ{i}", puuid="hot"), *(board(2, f"champ{i}", puuid=f"p{i}-{seat}") for seat in (1, 2))]
+        players = ("hot", f"p{i}-1", f"p{i}-2")
+        return [board(1, sha256(f"{i}{puuid}".encode()).hexdigest(), puuid=puuid) for puuid in players]
 
     folder = given(
-        match_files=[match_file(f"m{i}", *lobby(i)) for i in range(3_000)],
+        match_files=[match_file(f"m{i}", *lobby(i)) for i in range(30_000)],
         ladder_entries=[(at(-1).date(), "NA1", "master", "s", 1, 1, 1)],
         summoners=[("s", "NA1", "hot")],
     )
     report = league_champ_stats(spark_for_skew, folder)
-    assert sum(row.boards for row in report.collect() if row.league == "master") == 3_000
+    assert sum(row.boards for row in report.collect() if row.league == "master") == 30_000
     assert "skew=true" in plan_of(report)

@@ -9,6 +9,7 @@ from matchlake.plans.warehouse.audits import warehouse_consistency_audit, wareho
 from matchlake.plans.warehouse.backfill import backfill, backfill_with_resume
 from matchlake.plans.warehouse.export import Destination, cloud_warehouse_export
 from matchlake.plans.warehouse.load import daily_match_load
+from matchlake.plans.warehouse.profiling import name_variants
 from matchlake.plans.warehouse.store import TableNames, Warehouse
 from matchlake.plans.warehouse.upserts import unit_rarity_upsert, warehouse_match_upsert
 from matchlake.sources.inputs import read_input
@@ -82,6 +83,19 @@ def test_repair_keeps_real_twins(spark, given):
     assert_same_rows(warehouse_duplicate_repair(spark, given(units_played_all=match * 3)), [(*row, 3) for row in match])
 
 
+def test_a_board_full_of_unequal_twins_is_not_taken_for_a_reload(spark, given):
+    twins, boards = [("m", 1, "twin", 1, items) for items in ([], None, [None])], [("m", i) for i in range(1, 9)]
+    folder = given(units_played_all=twins, traits_played_all=boards, augments_played_all=boards)
+    assert warehouse_consistency_audit(spark, folder).isEmpty()
+    assert_same_rows(warehouse_duplicate_repair(spark, folder), [(*row, 1) for row in twins])
+
+
+def test_spellings_are_grouped_by_case_spaces_and_unicode_form_but_not_by_accent(spark, given):
+    names = ["Zo\u00e9"] * 2 + ["Zoe\u0301", "ZO\u00c9", " Zo\u00e9", "Zoe", None]
+    variants = name_variants(spark, given(augments_played_all=[("m", 1, names)]))
+    assert_same_rows(variants, [("augment", name, 1, "Zo\u00e9", 2) for name in names[2:5]])
+
+
 def test_the_audit_names_the_first_problem(spark, given):
     lobbies = {"sound": range(1, 9), "incomplete": range(1, 8), "repeated": range(1, 9), "mismatched": range(2, 10)}
     boards = [(match, place) for match, places in lobbies.items() for place in places]
