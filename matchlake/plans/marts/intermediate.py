@@ -22,23 +22,18 @@ def fielded_champions(units: DataFrame) -> DataFrame:
     """
     others = F.array_remove("unit_items", game.EMPTY_BAG)
     only_bags = F.get("unit_items", 0).eqNullSafe(game.EMPTY_BAG) & (F.size(others) == 0)
-    return units.where(~only_bags).select(
-        "match_id",
-        "placement",
-        champion_name().alias("champ_name"),
-        F.col("unit_tier").alias("champ_tier"),
-        F.array_compact(others).alias("items"),
-    )
+    return units.where(~only_bags).withColumns({"champ_name": champion_name(), "champ_tier": F.col("unit_tier")})
 
 
 def nest_champions(units: DataFrame) -> DataFrame:
     """One record per champion and tier on a board, with the sorted items of all its copies.
 
     A match that was loaded many times is spread over its boards and champions, and a group gathers nothing
-    but the items of the one record that it becomes.
+    but the item lists of the one record that it becomes.
     """
-    held = F.collect_list(F.when(F.size("items") > 0, F.col("items")))
-    pooled = fielded_champions(units).groupBy(*BOARD_CHAMPION).agg(F.sort_array(F.flatten(held)).alias("items"))
+    held = F.flatten(F.collect_list(F.when(F.size("unit_items") > 0, F.col("unit_items"))))
+    items = F.sort_array(F.array_compact(F.array_remove(held, game.EMPTY_BAG))).alias("items")
+    pooled = fielded_champions(units).groupBy(*BOARD_CHAMPION).agg(items)
     champion = F.struct(F.col("champ_name").alias("name"), F.col("champ_tier").alias("tier"), "items")
     return pooled.select("match_id", "placement", champion.alias("champion"))
 
