@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import stage_measuring
+from matchlake.sources.workspace import LoopState
 
 # The head-to-head table has a row per pair of competitors, not per game. For up to this many competitors
 # its equations are solved directly; a larger field is fitted by repeated joins.
@@ -57,7 +57,7 @@ def _iterate(competitors: DataFrame, results: DataFrame) -> DataFrame:
     The imaginary games alone fix the common level of all skills, and they would do so very slowly. That
     level therefore gets a Newton step of its own.
     """
-    skills = competitors.select("name", F.lit(0.0).alias("skill"))
+    state, skills = LoopState("skills"), competitors.select("name", F.lit(0.0).alias("skill"))
     beats, beats_imaginary = _logistic(F.col("skill") - F.col("rival_skill")), _logistic(F.col("skill"))
     for _ in range(MAX_STEPS):
         met = results.join(skills, "name").join(skills.toDF("opponent", "rival_skill"), "opponent")
@@ -66,9 +66,8 @@ def _iterate(competitors: DataFrame, results: DataFrame) -> DataFrame:
         )
         ratio = (F.zeroifnull("up") + 1 - beats_imaginary) / (F.zeroifnull("down") + beats_imaginary)
         moved = skills.join(surprises, "name", "left").withColumn("step", F.log(ratio) * 2 / 3)
-        moved, seen = stage_measuring(
+        moved, seen = state.save_measuring(
             moved.select("name", (F.col("skill") + F.col("step")).alias("skill"), "step"),
-            "skills",
             change=F.max(F.abs("step")),
             level=F.sum(1 - 2 * beats_imaginary) / F.sum(2 * beats_imaginary * (1 - beats_imaginary)),
         )

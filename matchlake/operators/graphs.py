@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.skew import join_per_key
-from matchlake.sources.workspace import checkpoint, stage_measuring
+from matchlake.sources.workspace import LoopState, checkpoint, stage_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges never multiply, long chains halve at every step, and neighbours are only ever reduced to their
     minimum.
     """
-    links = edges.where(F.col("a") != F.col("b"))
+    state, links = LoopState("links"), edges.where(F.col("a") != F.col("b"))
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links, seen = stage_measuring(links.distinct(), "links", moved=F.count("*"))
+    links, seen = state.save_measuring(links.distinct(), moved=F.count("*"))
     while seen["moved"]:
         parents = links.groupBy("node").agg(F.min("root").alias("parent")).toDF("root", "parent")
         lifted = join_per_key(links, parents, "root", "left").select(
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | ~is_smallest).alias("moved"),
         )
         merged = gathered.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        links, seen = stage_measuring(merged, "links", moved=F.count_if("moved"))
+        links, seen = state.save_measuring(merged, moved=F.count_if("moved"))
         links = links.drop("moved")
     return links
 

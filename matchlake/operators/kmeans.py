@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import checkpoint, stage_measuring
+from matchlake.sources.workspace import LoopState, checkpoint, stage_measuring
 
 # The most champions whose means are sent to every task.
 ROSTER_LIMIT = 20_000
@@ -96,10 +96,10 @@ def _by_joins(compositions: DataFrame, seeds: DataFrame, k: int, unsettled_share
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     own = F.get("distances", "cluster_id")
     unsettled = F.col("plays") * ((own > F.array_min("distances") + TOLERANCE).cast("int") - unsettled_share)
-    measured = _with_distances(compositions, seeds.withColumn("plays", F.lit(1)), k)
+    state, measured = LoopState("distances"), _with_distances(compositions, seeds.withColumn("plays", F.lit(1)), k)
     while True:
         placed = measured.withColumn("cluster_id", nearest).drop("distances")
-        measured, seen = stage_measuring(_with_distances(placed, placed, k), "distances", excess=F.sum(unsettled))
+        measured, seen = state.save_measuring(_with_distances(placed, placed, k), excess=F.sum(unsettled))
         if seen["excess"] <= 0:
             return measured.withColumn("distance", own).drop("distances")
 

@@ -11,7 +11,7 @@ from matchlake.operators.flatten import placed_boards
 from matchlake.operators.matchups import head_to_head
 from matchlake.operators.placement import summed
 from matchlake.sources.inputs import read_match_files
-from matchlake.sources.workspace import checkpoint, stage
+from matchlake.sources.workspace import LoopState, checkpoint, stage
 
 STARTING_RATING = 1500.0
 RATING_STEP = 32
@@ -38,11 +38,12 @@ def player_ratings(files: DataFrame) -> DataFrame:
     seat = F.struct("puuid", "placement", F.zeroifnull("gain").alias("gain"))
     lobby, changes = F.collect_list(seat).alias("lobby"), ["puuid", F.lit(1).alias("games"), _gain().alias("gain")]
     standings = seats.select("puuid", F.lit(0).cast("bigint").alias("games"), F.lit(0.0).alias("gain")).limit(0)
+    state = LoopState("standings")
     for day in days_in(seats, "game_date"):
         rated = seats.where(F.col("game_date") == day).join(standings, "puuid", "left")
         lobbies = rated.groupBy("match_id").agg(lobby).where(F.size("lobby") > 1)
         changed = standings.unionByName(lobbies.select("lobby", F.inline("lobby")).select(*changes))
-        standings = stage(changed.groupBy("puuid").agg(*summed(["games", "gain"])), "standings")
+        standings = state.save(changed.groupBy("puuid").agg(*summed(["games", "gain"])))
     return standings.select("puuid", "games", (STARTING_RATING + F.col("gain")).alias("rating"))
 
 

@@ -34,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage; the copy outlives any executor.
 
     It keeps Spark's size estimate, which every self-join squares until planning stalls. A loop that joins
-    its last result to itself must therefore use `stage`.
+    its last result to itself must therefore use `LoopState`.
     """
     shared_root(rows.sparkSession)
     return rows.checkpoint()
@@ -64,7 +64,7 @@ def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and take aggregates of them in the same pass, to steer a loop."""
+    """Checkpoint the rows and take aggregates of them in the same pass."""
     return _measuring(rows, measures, checkpoint)
 
 
@@ -73,6 +73,26 @@ def stage_measuring(rows: DataFrame, name: str, **measures: Column) -> tuple[Dat
     return _measuring(rows, measures, lambda observed: stage(observed, name))
 
 
+class LoopState:
+    """The rows that a loop carries from step to step. Only the latest copy is kept in the shared folder."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._folder = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Stage a step's rows; those of the step before can't be read afterwards."""
+        earlier, self._folder = self._folder, job_folder(rows.sparkSession, self._name)
+        saved = _written(rows, self._folder)
+        if earlier:
+            Storage(rows.sparkSession, earlier).remove(earlier)
+        return saved
+
+    def save_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Save a step's rows and take aggregates of them in the same pass, to steer the loop."""
+        return _measuring(rows, measures, self.save)
+
+
 def _measuring(rows: DataFrame, measures: dict, save: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict]:
     observation = Observation()
     saved = save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

@@ -4,6 +4,7 @@ import re
 from datetime import date
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,13 @@ def test_the_run_date_reaches_the_scan(spark, awkward_dir, plan_of):
     assert "StringEndsWith(file_name,-240402.parquet)" in plan
 
 
+def test_stored_times_have_statistics_to_skip_data_by(spark, given, out_dir):
+    lake = lake_table(spark, out_dir)
+    lake.overwrite(lake_rows(read_input(spark, given(match_files=[match_file("m")]), "match_files")))
+    column = pq.read_metadata(*lake.files()).row_group(0).column(1)
+    assert (column.path_in_schema, column.statistics.min) == ("uploaded_at", at(0, 0.5))
+
+
 def test_favourite_items_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(champ_items(spark, awkward_dir)))
 

@@ -8,7 +8,7 @@ from matchlake.plans.collection.fetches import json_field_drift
 from matchlake.sources.answers import parse_answers
 from matchlake.sources.catalogs import catalog_entries
 from matchlake.sources.inputs import match_file_schema, read_input
-from matchlake.sources.workspace import shared_root, staged
+from matchlake.sources.workspace import LoopState, shared_root, staged
 from tests.comparing import assert_same_rows
 from tests.made_up import at
 
@@ -98,6 +98,15 @@ def test_staged_rows_are_removed_after_their_block(spark):
     assert not folder.exists()
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    state, numbers, folders = LoopState("numbers"), spark.range(2), []
+    for _ in range(3):
+        numbers = state.save(numbers.select((numbers.id + 1).alias("id")))
+        folders.append(Path(urlparse(numbers.inputFiles()[0]).path).parent)
+    assert_same_rows(numbers, [(3,), (4,)])
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def session_like(master, setting):
     session = Mock()
     session.conf.get.return_value = setting
