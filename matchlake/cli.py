@@ -49,13 +49,18 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs and for the `files` and `sql` commands."""
+    """The parser for all jobs and for the `files`, `compact` and `sql` commands."""
     parser = argparse.ArgumentParser(prog="matchlake", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     files = commands.add_parser("files", help="List the Parquet files of a stored table.")
     files.add_argument("table", help="folder of the table")
     files.add_argument("--retired", action="store_true", help="list the files that the table no longer uses")
+    files.set_defaults(run=_list_files)
+
+    compact = commands.add_parser("compact", help="Rewrite a stored table as few large files.")
+    compact.add_argument("table", help="folder of the table")
+    compact.set_defaults(run=lambda spark, args: Table(spark, args.table).compact())
 
     for name, job in ({"sql": query_models} | all_jobs()).items():
         description = inspect.getdoc(job)
@@ -68,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[parameter.name])
-        command.set_defaults(job=job)
+        command.set_defaults(run=_run_job, job=job)
     return parser
 
 
@@ -78,15 +83,13 @@ def query_models(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    args = build_parser().parse_args(argv)
-    spark = build_session()
-    if args.command == "files":
-        table = Table(spark, args.table)
-        for path in table.retired_files() if args.retired else table.files():
-            print(path)
-        return
+def _list_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = Table(spark, args.table)
+    for path in table.retired_files() if args.retired else table.files():
+        print(path)
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.job(spark, args.data_dir, **{name: value for name, value in vars(args).items() if name in OPTIONS})
     if args.save:
         result.write.parquet(args.save)
@@ -94,3 +97,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.mode("overwrite").saveAsTable(args.save_table)
     else:
         in_dashboard_order(result, args.command).show(args.show, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    args = build_parser().parse_args(argv)
+    args.run(build_session(), args)

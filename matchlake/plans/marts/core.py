@@ -73,15 +73,15 @@ def champ_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def augment_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the augment mart."""
+    """Build and store the augment mart: placement, top-4 rate, win rate and plays of every augment."""
     return publish(augment_mart(augments_played(spark, data_dir)), "augment_stats", out_dir)
 
 
 def trait_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the trait mart."""
+    """Build and store the trait mart: placement, top-4 rate, win rate and plays per active trait and style."""
     return publish(trait_mart(trait_styles(spark, data_dir)), "trait_stats", out_dir)
 
 
 def item_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the item mart."""
+    """Build and store the item mart: placement, top-4 rate, win rate and plays of every real item."""
     return publish(item_mart(champs_played(spark, data_dir)), "item_stats", out_dir)

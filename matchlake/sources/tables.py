@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -30,7 +31,7 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class Commit(NamedTuple):
-    """One version of a table. Each of its `parts` is a whole write, or a file left from a partly replaced one."""
+    """One version of a table. Each of its `parts` is a whole write, or a folder or file left over from one."""
 
     version: int
     schema: dict
@@ -121,6 +122,11 @@ class Table:
             verify(self._scan(parts, state))
         self._commit(state, parts, notes)
 
+    def compact(self) -> None:
+        """Rewrite the same rows as few large files, after many small writes."""
+        state = self._state()
+        self._commit(state, [self._write(self.read(state.version).hint("rebalance", *state.partition_by), state)], {})
+
     def clear(self) -> None:
         """Remove all rows and all notes."""
         if self.exists():
@@ -179,9 +185,10 @@ class Table:
         touched = {_part_name(uri) for (uri,) in holders.collect()}
         if not touched:
             return state.parts
-        opened = {name.partition("/")[0] for name in touched}.intersection(state.parts)
-        untouched = set(state.parts).difference(opened).union(self._files_in(opened, state)) - touched
-        return [*untouched, self._write(staying(self._scan(touched, state)), state)]
+        opened = {part for name in touched for part in (*_folders(name), name)}.intersection(state.parts)
+        spared = self._files_in(opened, state) - touched
+        rewritten = self._write(staying(self._scan(_as_parts(touched, spared | opened), state)), state)
+        return [*set(state.parts).difference(opened), *_as_parts(spared, touched | opened), rewritten]
 
     def _locate(self, parts: Iterable[str]) -> list[str]:
         return [f"{self.data_folder}/{name}" for name in sorted(parts)]
@@ -230,6 +237,17 @@ def _part_name(uri: str) -> str:
     return "write=" + unquote(uri).rpartition("/data/write=")[2]
 
 
+def _folders(part: str) -> list[str]:
+    """The folders that a part lies in, from its write downwards."""
+    return list(accumulate(part.split("/")[:-1], lambda above, folder: f"{above}/{folder}"))
+
+
+def _as_parts(files: set[str], apart_from: set[str]) -> set[str]:
+    """Files named by their highest folders that hold nothing else, so a commit grows with days and not files."""
+    shared = {folder for part in apart_from for folder in _folders(part)}
+    return {next((folder for folder in _folders(name) if folder not in shared), name) for name in files}
+
+
 def run_only(batch: DataFrame) -> None:
     """Compute a stream's batch whose rows are already stored. The stream's own state still depends on it."""
     batch.write.format("noop").mode("append").save()

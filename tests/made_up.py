@@ -1,5 +1,6 @@
 """Input tables for the tests. All players, matches and damaged documents here are made up."""
 
+import itertools
 import json
 import random
 from datetime import UTC, date, datetime, timedelta
@@ -174,10 +175,12 @@ class Awkward(random.Random):
 def awkward_tables(seed: int) -> dict[str, list]:
     any_ = Awkward(seed)
     regions, leagues = ["NA1", "WE2"], ["challenger", "grandmaster", "master"]
+    points = itertools.cycle([None, 0, 250, 250, 999, -3, 40])
     heads = [["14.9.1"], ["14.9.1", "x"], ["14.10.1"], ["14.9.2"], [None], ["14.10.1"], [], ["14.10.1"], ["14.10.1"]]
 
     def entry():
-        return any_.instant().date(), any_.choice(regions), any_.choice(leagues), f"s{any_.randrange(9)}", None, 1, 1
+        standing = any_.instant().date(), any_.choice(regions), any_.choice(leagues), f"s{any_.randrange(9)}"
+        return *standing, next(points), 1, 1
 
     def unit_row():
         items = any_.some(lambda: any_.choice(ITEMS), 5)

@@ -1,8 +1,10 @@
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.cli import main
 from matchlake.sources.tables import Table
 from tests.comparing import assert_same_rows
 
@@ -102,3 +104,21 @@ def test_a_partly_replaced_write_keeps_its_other_files(spark, out_dir, rows):
     table.replace_where(F.col("key") == "b", rows(("b", 7)))
     assert_same_rows(table.read(), [("b", 7), ("c", 3)])
     assert c in table.files() and table.retired_files() == [a, b]
+
+
+def test_untouched_folders_are_committed_whole_and_retired_files_never_come_back(spark, out_dir, rows):
+    table = Table(spark, out_dir, ["key"], maxRecordsPerFile=1)
+    table.append(rows(*((key, value) for key in "ab" for value in range(3))))
+    for value in range(3):
+        table.delete_where((F.col("key") == "a") & (F.col("value") == value))
+        assert_same_rows(table.read(), [("a", i) for i in range(value + 1, 3)] + [("b", i) for i in range(3)])
+    parts = json.loads(max(Path(out_dir, "commits").glob("*.json")).read_text())["parts"]
+    assert [part.partition("/")[2] for part in parts if "/" in part] == ["key=b"]
+
+
+def test_compacting_keeps_rows_and_notes(table, rows):
+    for batch_id in range(3):
+        table.append_batch(rows(("a", batch_id)), batch_id)
+    main(["compact", table.path])
+    assert_same_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
+    assert len(table.files()) == 1 and table.has_batch(2)
