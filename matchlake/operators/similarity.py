@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sets up to this size are matched through their subsets, of which larger sets would have too many.
-SUBSET_LIMIT = 12
+# Sets up to this size are matched through their subsets, of which larger sets would have too many. At a
+# similarity of 3/4 that covers every partner of an ordinary board, which has 12 champions at most.
+SUBSET_LIMIT = 16
 
 
 def similar_pairs(sets: DataFrame, key: str, members: str, threshold: Fraction) -> DataFrame:
@@ -53,12 +54,13 @@ def _through_subsets(sets: DataFrame, members: str, threshold: Fraction) -> Data
         )
         levels.append(level)
     subsets = reduce(DataFrame.unionByName, levels)
+    subsets = subsets.withColumns({"hash": F.xxhash64("subset"), "size": F.size("subset")})
 
-    slack = _times(F.size("subset"), (1 - threshold) / threshold) - F.col("dropped")
-    seeking = subsets.select(F.col("row").alias("a"), "subset", F.explode(F.sequence(F.lit(0), slack)).alias("dropped"))
-    matched = seeking.join(subsets.select(F.col("row").alias("b"), "subset", "dropped"), ["subset", "dropped"])
+    slack, common = _times(F.col("size"), (1 - threshold) / threshold) - F.col("dropped"), ["hash", "size"]
+    seeking = subsets.select(F.col("row").alias("a"), *common, F.explode(F.sequence(F.lit(0), slack)).alias("dropped"))
+    matched = seeking.join(subsets.select(F.col("row").alias("b"), *common, "dropped"), [*common, "dropped"])
     intersection = F.array_intersect(F.col("a")[members], F.col("b")[members])
-    return matched.where(F.size(intersection) == F.size("subset")).select("a", "b")
+    return matched.where(F.size(intersection) == F.col("size")).select("a", "b")
 
 
 def _through_parts(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,7 +11,7 @@ from matchlake.sources import schemas
 from matchlake.sources.inputs import input_path
 from matchlake.sources.tables import Table
 
-# A backlog is worked off in this many batches, or in more if they would exceed the limit.
+# A backlog is worked off in about this many batches, or in more if they would exceed the limit.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
@@ -41,7 +41,7 @@ def stream_input(
         if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
             files = _pieces(rows, f"{folder}/pieces_of_{table}")
             source = files[0].rpartition("/")[0]
-    per_batch = min(math.ceil(len(files) / BATCHES), MAX_FILES_PER_BATCH) if len(files) > BATCHES + 1 else 1
+    per_batch = min(max(round(len(files) / BATCHES), 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=is_lake)
     return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(source)
 

@@ -106,7 +106,7 @@ def test_the_search_finds_the_smallest_of_the_nearest_sources(spark):
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(2, 3)])
 def test_similar_pairs_are_exact_for_small_and_oversized_sets(spark, rng, threshold):
     universe = [f"c{i:02d}" for i in range(60)]
-    seeds = [set(rng.sample(universe, size)) for size in (3, 7, 8, 11, 12, 13, 15, 40)]
+    seeds = [set(rng.sample(universe, size)) for size in (3, 7, 8, 11, 12, 13, 15, 16, 18, 40)]
     variants = (
         seed - set(rng.sample(sorted(seed), i % 3)) | set(rng.sample(universe, i % 4))
         for seed in seeds
