@@ -30,6 +30,12 @@ class RangeHasher:
     def __call__(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return mix((self._sums[stops] - self._sums[starts]) * self._inverses[starts])
 
+    def windows(self, width: int) -> np.ndarray:
+        """The hashes of all ranges of one width, in order."""
+        differences = self._sums[width:] - self._sums[:-width]
+        differences *= self._inverses[: len(differences)]
+        return mix(differences)
+
 
 @lru_cache(maxsize=4)
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
@@ -64,6 +70,26 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sort_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of records by several keys, and which records in that order differ from the one before.
+
+    A later key is looked at only where the earlier ones tie, which is several times faster than `np.lexsort`.
+    """
+    order = np.argsort(keys[0])
+    heads = run_heads(keys[0].take(order))
+    for key in keys[1:]:
+        values = key.take(order)
+        runs = np.cumsum(heads)
+        mixed = np.zeros(len(order) + 1, bool)
+        mixed[runs[run_heads(values) & ~heads]] = True
+        tied = np.flatnonzero(mixed.take(runs))
+        by_value = tied.take(np.argsort(values.take(tied)))
+        moved = by_value.take(np.sort(runs.take(by_value) << 32 | np.arange(len(tied))) & 0xFFFFFFFF)
+        order[tied] = order.take(moved)
+        heads[tied] |= run_heads(values.take(moved))
+    return order, heads
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` consecutive values."""
     reach = 1

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -40,13 +40,19 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(sizes)])
 
 
-def chunked_udf(work: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_SIZE) -> Callable[..., Column]:
+def chunks(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about `limit` bytes of text, or list elements."""
+    return (batch[start:stop] for start, stop in chunk_bounds(sum(map(_sizes, batch.columns)), limit))
+
+
+def chunked_udf(work: Callable[..., pa.Array], returns: str, limit: int = CHUNK_SIZE) -> Callable[..., Column]:
     """A column function that hands `work` about `limit` bytes of text, or list elements, at a time."""
     _let_local_workers_import()
     kind = to_arrow_type(DataType.fromDDL(returns))
 
-    def run(values: pa.Array) -> pa.Array:
-        done = [work(values[start:stop]).cast(kind) for start, stop in chunk_bounds(_sizes(values), limit)]
+    def run(*columns: pa.Array) -> pa.Array:
+        bounds = chunk_bounds(sum(map(_sizes, columns)), limit)
+        done = [work(*(column[start:stop] for column in columns)).cast(kind) for start, stop in bounds]
         return pa.concat_arrays(done or [pa.array([], kind)])
 
     return F.arrow_udf(run, returns)
@@ -61,8 +67,8 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in chunk_bounds(sum(map(_sizes, batch.columns)), limit):
-                yield pa.RecordBatch.from_pydict(work(batch[start:stop]), schema)
+            for chunk in chunks(batch, limit):
+                yield pa.RecordBatch.from_pydict(work(chunk), schema)
 
     return rows.mapInArrow(run, returns)
 
@@ -78,6 +84,17 @@ def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], returns
     return groups.applyInArrow(run, returns)
 
 
+def map_cogroups(groups: PandasCogroupedOps, work: Callable[[pa.Table, pa.Table], Columns], returns: str) -> DataFrame:
+    """Like `map_groups`, for the rows of two tables that share a key."""
+    _let_local_workers_import()
+    schema = to_arrow_schema(DataType.fromDDL(returns))
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(left, right), schema)
+
+    return groups.applyInArrow(run, returns)
+
+
 def struct_of(**fields: object) -> pa.StructArray:
     """One struct per element of equally long arrays."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

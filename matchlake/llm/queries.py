@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import bpe, hash_forest, language, quality, token_store, toxicity
+from matchlake.llm.decontamination import contamination_report
+from matchlake.llm.near_dedup import near_duplicate_classes
+from matchlake.llm.passage_dedup import remove_repeated_passages
+from matchlake.llm.suffix_dedup import remove_repeated_bytes
 from matchlake.llm.vocabulary import read_tokenizer
 from matchlake.sources.inputs import input_path
 from matchlake.sources.workspace import checkpoint, job_folder
@@ -24,6 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, table))
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 50-byte strings that an earlier one has, and a digest of what is left."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stored_token_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the corpus as token ids in ORC, and read back each document's offset, length and checksum."""
     path, docs = out_dir or job_folder(spark, "tokens"), read_table(spark, data_dir, "documents")
@@ -70,6 +85,11 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxic
     return toxicity.fit_toxicity(docs, _labels(spark, data_dir, "toxic").where(~_in_fold(2, of=4)))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles with a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language and its margin; `accepted` is "und" where that margin is too narrow."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -82,6 +102,23 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks a benchmark item, as it is or with other numbers, names or units."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, exactly or nearly."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.size("removed").cast("long").alias("n_spans"),
+        _total_length("removed").alias("n_removed"),
+        "removed",
+        "text",
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest inner products, among all rows, of every row whose id is divisible by twenty."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -93,5 +130,9 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
