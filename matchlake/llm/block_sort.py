@@ -6,7 +6,6 @@ in which it asked, so positions never travel. Only one splitter and one summary
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -15,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import offsets_of, owners_of, sort_rows
+from matchlake.llm.arrays import offsets_of, sort_rows
 from matchlake.llm.batches import Columns, map_chunks, map_cogroups, map_groups
-from matchlake.llm.parcels import from_parcels, into_parcels, pack
+from matchlake.llm.parcels import into_parcels, pack_slices, unpack_all
 from matchlake.llm.scratch import Scratch
 
 Block = dict[str, object]
 
+# Splitters are drawn from this share of the blocks, or from enough blocks to fill this many buckets.
+_SAMPLED_SHARE, _SAMPLED_BUCKETS = 0.1, 32
 _SAMPLES_PER_BUCKET = 48
 
 
@@ -39,9 +40,9 @@ class Question(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """A block's records, with the bucket and the answer of each."""
+    """For each distinct record of a block: the last field of its key, its bucket and that bucket's answer."""
 
-    records: np.ndarray
+    last_keys: np.ndarray
     buckets: np.ndarray
     answers: np.ndarray
 
@@ -58,16 +59,25 @@ class BlockSort:
         summed_up = sorted(self._replies.where(F.col("summary").isNotNull()).select("bucket", "summary").collect())
         self.buckets, self.summaries = (np.array(column) for column in zip(*summed_up, strict=True))
 
-    def deliver(self, finish: Callable[[Block, Reply], Columns], returns: str) -> DataFrame:
-        """Bring the answers to their blocks, and keep the rows that `finish` makes of them."""
+    def deliver(
+        self,
+        complete: Callable[[Reply], np.ndarray],
+        finish: Callable[[Block, np.ndarray, np.ndarray], Columns],
+        returns: str,
+    ) -> DataFrame:
+        """Bring the answers to their blocks, where `complete` adds what the summaries of other buckets tell.
+
+        Keeps the rows that `finish` makes of a block, its records and their completed answers.
+        """
         question = self._question
 
         def receive(rows: pa.Table, replies: pa.Table) -> Columns:
             (block,), replies = rows.to_pylist(), replies.sort_by("bucket")
             records = question.records_of(block)
-            _, which = _distinct(records, question.combine)
-            (answers,), sizes = from_parcels(replies["parcel"])
-            return finish(block, Reply(records, np.repeat(replies["bucket"].to_numpy(), sizes)[which], answers[which]))
+            order, heads = sort_rows(records[:-1])
+            (answers,), sizes = unpack_all(replies["parcel"].to_pylist())
+            reply = Reply(records[-2].take(order[heads]), np.repeat(replies["bucket"].to_numpy(), sizes), answers)
+            return finish(block, records, complete(reply).take(_key_numbers(order, heads)))
 
         together = self._blocks.groupBy("block").cogroup(self._replies.drop("summary").groupBy("block"))
         finished = self._scratch.keep(map_cogroups(together, receive, returns))
@@ -85,43 +95,50 @@ def _splitters(blocks: DataFrame, question: Question, size: float, bucket_record
     def sample(row: pa.RecordBatch) -> Columns:
         (block,) = row.to_pylist()
         keys, random = question.records_of(block)[:-1], np.random.default_rng(block["block"])
-        drawn = random.binomial(keys.shape[1], min(_SAMPLES_PER_BUCKET / bucket_records, 1))
+        drawn = random.binomial(keys.shape[1], min(_SAMPLES_PER_BUCKET / bucket_records / share, 1))
         return {"key": _comparable(keys[:, random.integers(keys.shape[1], size=drawn)]).tolist()}
 
     buckets = ceil(size / bucket_records)
-    drawn = map_chunks(blocks, sample, "key binary", limit=1).toArrow()["key"].to_pylist() if buckets > 1 else []
-    keys = np.sort(np.array([b"", *drawn]))
+    share = min(max(_SAMPLED_SHARE, _SAMPLED_BUCKETS / buckets), 1.0)
+    drawn = map_chunks(blocks.sample(share, seed=0), sample, "key binary", limit=1)
+    keys = np.sort(np.array([b"", *(drawn.toArrow()["key"].to_pylist() if buckets > 1 else [])]))
     return np.unique(keys[np.arange(1, buckets) * len(keys) // buckets])
 
 
 def _ask(row: pa.RecordBatch, question: Question, splitters: np.ndarray) -> Columns:
     (block,) = row.to_pylist()
-    records, _ = _distinct(question.records_of(block), question.combine)
+    records = question.records_of(block)
+    records = _distinct(records, *sort_rows(records[:-1]), question.combine)
     sizes = np.diff(np.searchsorted(_comparable(records[:-1]), splitters), prepend=0, append=records.shape[1])
-    parcels = into_parcels(records, owners_of(sizes))
+    parcels = into_parcels(records, sizes)
     return {"block": np.full(len(parcels["bucket"]), block["block"]), **parcels}
 
 
 def _answer(bucket: pa.Table, question: Question) -> Columns:
-    records, sizes = from_parcels(bucket["parcel"])
-    records, which = _distinct(records, question.combine)
-    answers, summary = question.answer(records)
+    records, sizes = unpack_all(bucket["parcel"].to_pylist())
+    order, heads = sort_rows(records[:-1])
+    answers, summary = question.answer(_distinct(records, order, heads, question.combine))
     return {
         "block": bucket["block"],
         "bucket": bucket["bucket"],
-        "parcel": [pack(answers[which[start:stop]]) for start, stop in pairwise(offsets_of(sizes).tolist())],
+        "parcel": pack_slices(answers.take(_key_numbers(order, heads)), offsets_of(sizes).tolist()),
         "summary": [summary] + [None] * (len(bucket) - 1),
     }
 
 
-def _distinct(records: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order with their combined values, and which of them each record has."""
-    order, heads = sort_rows(records[:-1])
-    which = np.empty(len(order), np.int64)
-    which[order] = np.cumsum(heads) - 1
-    distinct = records.take(order[heads], axis=1)
-    distinct[-1] = combine.reduceat(records[-1].take(order), np.flatnonzero(heads))
-    return distinct, which
+def _distinct(records: np.ndarray, order: np.ndarray, heads: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """The distinct keys in order, with their combined values."""
+    firsts = np.flatnonzero(heads)
+    distinct = records.take(order.take(firsts), axis=1)
+    distinct[-1] = combine.reduceat(records[-1].take(order), firsts)
+    return distinct
+
+
+def _key_numbers(order: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Which of the distinct keys each record has."""
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return numbers
 
 
 def _comparable(keys: np.ndarray) -> np.ndarray:

@@ -100,12 +100,14 @@ class SuffixSorter:
         in_earlier_buckets = (np.cumsum(totals, axis=0) - totals) @ counted.T
         carried = self._blocks.drop(into, *used_up).dtypes
 
-        def finish(block: Block, reply: Reply) -> Columns:
-            counts = reply.answers + in_earlier_buckets.take(2 * reply.buckets + (reply.records[-2] & 1))
-            return {name: [block[name]] for name, _ in carried} | {into: [pack(use(block, reply.records, counts))]}
+        def complete(reply: Reply) -> np.ndarray:
+            return reply.answers + in_earlier_buckets.take(2 * reply.buckets + (reply.last_keys & 1))
 
-        before = self._blocks
-        self._blocks = sort.deliver(finish, ", ".join(f"{name} {kind}" for name, kind in [*carried, (into, "binary")]))
+        def finish(block: Block, records: np.ndarray, counts: np.ndarray) -> Columns:
+            return {name: [block[name]] for name, _ in carried} | {into: [pack(use(block, records, counts))]}
+
+        before, columns = self._blocks, ", ".join(f"{name} {kind}" for name, kind in [*carried, (into, "binary")])
+        self._blocks = sort.deliver(complete, finish, columns)
         self._scratch.drop(before)
         return sort.summaries[:, 2].max() <= 1
 

@@ -15,40 +15,54 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from matchlake.llm.arrays import mix, run_heads
+from matchlake.llm.arrays import mix, offsets_of, run_heads
 from matchlake.llm.batches import CHUNK_SIZE, Columns, chunks, map_chunks, map_groups
 
 BUCKET_RECORDS = 1 << 19
 
 
 def pack(table: np.ndarray) -> bytes:
-    """A table as bytes. Equally significant bytes are put together, since sorted or small numbers share them."""
-    table = np.ascontiguousarray(np.atleast_2d(table), "<i8")
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + _codecs()[0].compress(planes.tobytes())
+    """A table as one parcel."""
+    return pack_slices(table, [0, table.shape[-1]])[0]
 
 
 def unpack(parcel: bytes) -> np.ndarray:
-    """The table in a parcel."""
-    data = np.frombuffer(_codecs()[1].decompress(memoryview(parcel)[1:]), np.uint8)
-    planes = data.reshape(parcel[0], 8, -1)
-    table = np.empty((len(planes), planes.shape[2], 8), np.uint8)
-    for significance in range(8):
-        table[:, :, significance] = planes[:, significance]
-    return table.view("<i8")[:, :, 0]
+    """The table in one parcel."""
+    return unpack_all([parcel])[0]
+
 
+def pack_slices(table: np.ndarray, offsets: Sequence[int]) -> list[bytes]:
+    """The records from each offset to the next as a parcel: the fields' widths, then their compressed bytes.
 
-def into_parcels(table: np.ndarray, buckets: np.ndarray) -> Columns:
-    """The columns `bucket` and `parcel` for records that are ordered by bucket."""
-    heads = np.flatnonzero(run_heads(buckets))
-    bounds = pairwise([*heads.tolist(), len(buckets)])
-    return {"bucket": buckets[heads], "parcel": [pack(table[:, start:stop]) for start, stop in bounds]}
+    Equally significant bytes are put together, since sorted or small numbers share them.
+    """
+    table = np.ascontiguousarray(np.atleast_2d(table), "<i8")
+    widths = [max(ceil(largest.bit_length() / 8), 1) for largest in table.view("<u8").max(axis=1, initial=0).tolist()]
+    digits = table.view(np.uint8).reshape(*table.shape, 8)
+    planes = np.stack([digits[field, :, place] for field, width in enumerate(widths) for place in range(width)])
+    header, compress = bytes([len(widths), *widths]), zstandard.ZstdCompressor(level=1).compress
+    return [header + compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)]
 
 
-def from_parcels(parcels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def unpack_all(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The records of several parcels in one table, and how many came from each."""
-    tables = [unpack(parcel) for parcel in parcels.to_pylist()]
-    return np.concatenate(tables, axis=1), np.array([table.shape[1] for table in tables])
+    fields, decompress = parcels[0][0], zstandard.ZstdDecompressor().decompress
+    layouts = [_planes_in(parcel[1 : 1 + fields]) for parcel in parcels]
+    contents = [np.frombuffer(decompress(memoryview(parcel)[1 + fields :]), np.uint8) for parcel in parcels]
+    sizes = np.array([len(content) // len(layout) for content, layout in zip(contents, layouts, strict=True)])
+    planes = np.zeros((8 * fields, sizes.sum()), np.uint8)
+    for content, layout, (start, stop) in zip(contents, layouts, pairwise(offsets_of(sizes).tolist()), strict=True):
+        planes[layout, start:stop] = content.reshape(len(layout), -1)
+    digits = np.zeros((fields, planes.shape[1], 8), np.uint8)
+    for plane in np.unique(np.concatenate(layouts)).tolist():
+        digits[plane // 8, :, plane % 8] = planes[plane]
+    return digits.view("<i8")[:, :, 0], sizes
+
+
+def into_parcels(table: np.ndarray, sizes: np.ndarray) -> Columns:
+    """The columns `bucket` and `parcel` for records in bucket order, given how many each bucket gets."""
+    buckets = np.flatnonzero(sizes)
+    return {"bucket": buckets, "parcel": pack_slices(table, offsets_of(sizes[buckets]).tolist())}
 
 
 def repeated_keys(
@@ -70,10 +84,11 @@ def repeated_keys(
         hashes[~heads] = mix(hashes[~heads] + mix(table[1:, by_key[~heads]].sum(axis=0)))
         targets = ((hashes >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
         order = np.argsort(targets, kind="stable")
-        return into_parcels(np.vstack([table.take(by_key[order], axis=1), _in_runs(heads)[order]]), targets[order])
+        flagged = np.vstack([table.take(by_key[order], axis=1), _in_runs(heads)[order]])
+        return into_parcels(flagged, np.bincount(targets))
 
     def sift(bucket: pa.Table) -> Columns:
-        table, _ = from_parcels(bucket["parcel"])
+        table, _ = unpack_all(bucket["parcel"].to_pylist())
         by_key = np.argsort(table[0])
         repeated = by_key[_in_runs(run_heads(table[0, by_key])) | (table[-1, by_key] > 0)]
         return dict(zip(fields, table[:-1].take(repeated, axis=1), strict=True))
@@ -87,5 +102,5 @@ def _in_runs(heads: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
-    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+def _planes_in(widths: bytes) -> np.ndarray:
+    return np.array([8 * field + place for field, width in enumerate(widths) for place in range(width)])

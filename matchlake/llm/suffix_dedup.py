@@ -33,6 +33,8 @@ from matchlake.llm.spans import cut_spans, spans_by, variant
 from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import checkpoint
 
+_SEGMENTS = "doc_id long, variant long, start long, text binary, likeness long"
+_BLOCKS = "text binary, segments binary, size long"
 _REPEATS = "doc_id long, variant long, start long, stop long"
 
 
@@ -49,12 +51,13 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
         distinct = rows.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes)).groupBy("text")
         distinct = distinct.agg(F.min("doc_id").alias("doc_id"))
         texts = scratch.keep(distinct.select("*", variant(), _digest(), F.length("text").alias("size")))
-        blocks = _suspect_blocks(texts, min_bytes, block_bytes, scratch)
+        blocks, originals = _suspect_blocks(texts, min_bytes, block_bytes, scratch), scratch.keep(texts.drop("text"))
+        scratch.drop(texts)
         repeats = docs.sparkSession.createDataFrame([], _REPEATS)
         if size := blocks.agg(F.sum("size")).first()[0]:
             ranked = SuffixSorter(blocks, scratch, block_bytes).rank_texts(size, min_bytes)
             repeats = _compare_neighbours(ranked, size, min_bytes, block_bytes, scratch)
-        judged = texts.join(spans_by(repeats, "doc_id", "variant"), ["doc_id", "variant"], "left")
+        judged = originals.join(spans_by(repeats, "doc_id", "variant"), ["doc_id", "variant"], "left")
         judged = checkpoint(judged.select("digest", F.col("doc_id").alias("original"), "spans"))
 
     n_bytes = F.length("text").cast("long")
@@ -70,7 +73,10 @@ def _digest() -> Column:
 
 
 def _suspect_blocks(texts: DataFrame, min_bytes: int, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """All stretches of text whose strings have an anchor that another document has too, joined into blocks."""
+    """All stretches of text whose strings have an anchor that another document has too, joined into blocks.
+
+    Similar stretches share a block, where most of their sort keys coincide and are combined before each shuffle.
+    """
     piece = max(min_bytes // 2, 1)
     expected = (texts.agg(F.sum("size")).first()[0] or 0) * 2 / (min_bytes - piece + 2)
     fields = "key", "doc_id", "start", "size"
@@ -80,10 +86,11 @@ def _suspect_blocks(texts: DataFrame, min_bytes: int, block_bytes: int, scratch:
     shared = join_per_key(anchors, holders.where("several"), "key", "semi")
     stretches = spans_by(shared.withColumn("stop", F.col("start") + F.col("size")), "doc_id")
     suspects = texts.select("doc_id", "variant", "text").join(stretches, "doc_id")
-    columns = "text binary, segments binary, size long"
-    blocks = map_chunks(suspects, lambda chunk: _as_blocks(chunk, min_bytes, block_bytes), columns, 16 * CHUNK_SIZE)
+    segments = scratch.keep(map_chunks(suspects, lambda c: _segments(c, piece, min_bytes, block_bytes), _SEGMENTS))
+    alike = segments.orderBy("likeness", "doc_id").drop("likeness")
+    blocks = map_chunks(alike, lambda chunk: _blocks(chunk, block_bytes), _BLOCKS, 16 * CHUNK_SIZE)
     blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-    scratch.drop(anchors)
+    scratch.drop(anchors, segments)
     return blocks
 
 
@@ -103,17 +110,28 @@ def _anchors(chunk: pa.RecordBatch, piece: int, min_bytes: int) -> np.ndarray:
     return np.stack([keys, ids, starts - origins[owners], lasts - starts + min_bytes]).compress(starts <= lasts, axis=1)
 
 
-def _as_blocks(chunk: pa.RecordBatch, min_bytes: int, block_bytes: int) -> Columns:
-    """Join stretches into blocks. A long stretch is cut into segments that overlap, so that no string is lost."""
-    pieces, segments = [], []
-    texts = zip(*(chunk[name].to_pylist() for name in ("doc_id", "variant", "text")), chunk["spans"], strict=True)
-    for doc_id, text_variant, text, spans in texts:
+def _segments(chunk: pa.RecordBatch, piece: int, min_bytes: int, block_bytes: int) -> Columns:
+    """Each stretch, with its smallest anchor as its `likeness`. A long one is cut into parts that overlap."""
+    rows, origins, parts = [], [], []
+    for row, (text, spans) in enumerate(zip(chunk["text"].to_pylist(), chunk["spans"], strict=True)):
         starts, stops = merge_intervals(*(field.to_numpy() for field in spans.values.flatten()))
         for first, stop in zip(starts.tolist(), np.minimum(stops, len(text)).tolist(), strict=True):
             for start in range(first, stop - min_bytes + 1, block_bytes):
-                pieces.append(text[start : min(start + block_bytes + min_bytes - 1, stop)])
-                segments.append((doc_id, text_variant, start, len(pieces[-1])))
-    table = np.array(segments, np.int64).reshape(-1, 4).T
+                rows.append(row)
+                origins.append(start)
+                parts.append(text[start : min(start + block_bytes + min_bytes - 1, stop)])
+    sizes = np.array([len(part) for part in parts], np.int64)
+    hashes = RangeHasher(np.frombuffer(b"".join(parts), np.uint8)).windows(piece)
+    inside = hashes[ranges(offsets_of(sizes)[:-1], sizes - piece + 1)]
+    likeness = np.minimum.reduceat(inside, offsets_of(sizes - piece + 1)[:-1]).view(np.int64)
+    owners = {name: chunk[name].take(np.array(rows, np.int64)) for name in ("doc_id", "variant")}
+    return owners | {"start": origins, "text": parts, "likeness": likeness}
+
+
+def _blocks(chunk: pa.RecordBatch, block_bytes: int) -> Columns:
+    """Join segments into blocks, each with the table of its segments' documents, variants, starts and sizes."""
+    pieces = chunk["text"].to_pylist()
+    table = np.array([*(chunk[name] for name in ("doc_id", "variant", "start")), [len(piece) for piece in pieces]])
     bounds = list(chunk_bounds(table[3], block_bytes))
     joined = [b"".join(pieces[start:stop]) for start, stop in bounds]
     return {
@@ -149,20 +167,22 @@ def _compare_neighbours(ranked: DataFrame, size: int, min_bytes: int, bucket: in
     across_buckets = _earliest_in_run(sort.summaries[:, :2].ravel(), sort.summaries[:, 2:].ravel())
     edge_earliest[sort.buckets] = across_buckets.reshape(-1, 2)
 
-    def finish(block: Block, reply: Reply) -> Columns:
-        (_, prefixes, holders), earliest = reply.records, reply.answers
+    def complete(reply: Reply) -> np.ndarray:
         for edge in (0, 1):
-            on_edge = prefixes == edge_prefixes[:, edge].take(reply.buckets)
-            earliest[on_edge] = edge_earliest[reply.buckets[on_edge], edge]
+            on_edge = reply.last_keys == edge_prefixes[:, edge].take(reply.buckets)
+            reply.answers[on_edge] = edge_earliest[reply.buckets[on_edge], edge]
+        return reply.answers
+
+    def finish(block: Block, records: np.ndarray, earliest: np.ndarray) -> Columns:
         doc_ids, variants, origins, sizes = unpack(block["segments"])
-        segments, starts = (values[earliest < holders] for values in strings_of(block))
+        segments, starts = (values[earliest < records[-1]] for values in strings_of(block))
         opens = np.flatnonzero(run_heads(segments, starts - np.arange(len(starts))))
         segments, strings = segments[opens], np.diff(opens, append=len(starts))
         starts = starts[opens] + (origins - offsets_of(sizes)[:-1])[segments]
         stops = starts + strings + min_bytes - 1
         return {"doc_id": doc_ids[segments], "variant": variants[segments], "start": starts, "stop": stops}
 
-    return sort.deliver(finish, _REPEATS)
+    return sort.deliver(complete, finish, _REPEATS)
 
 
 def _earliest_in_run(prefixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
