@@ -118,7 +118,7 @@ def _text_windows(chunk: pa.RecordBatch, widths: Iterable[int], wanted: KeyFilte
     tables = []
     for templated, tokens in enumerate(literal_and_template(chunk["text"])):
         for width in widths:
-            starts = wanted.may_hold(RangeHasher(tokens.forms).windows(width).view(np.int64))
+            starts = np.flatnonzero(wanted.may_hold(RangeHasher(tokens.forms).windows(width).view(np.int64)))
             starts = starts[tokens.owners[starts] == tokens.owners[starts + width - 1]]
             tables.append(_describe(chunk, tokens, templated, starts, starts + width))
     return _stacked(tables)

@@ -3,9 +3,12 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.batches import chunked_udf
+
 # The filter never takes more than this many 64-bit words. More keys only let more rows through to the join.
 MAX_WORDS = 1 << 20
 
@@ -20,10 +23,10 @@ class KeyFilter(NamedTuple):
     words: np.ndarray
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        """The indexes of all keys of the set, and of a few others."""
+        """True for all keys of the set, and for a few others."""
         words = self.words[keys >> _WORD_SHIFT & len(self.words) - 1]
         bits = sum((words >> (keys >> shift & 63)) & 1 for shift in _BIT_SHIFTS)
-        return np.flatnonzero(bits == len(_BIT_SHIFTS))
+        return bits == len(_BIT_SHIFTS)
 
 
 def key_filter(rows: DataFrame) -> KeyFilter:
@@ -34,3 +37,11 @@ def key_filter(rows: DataFrame) -> KeyFilter:
     filled = rows.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return KeyFilter(words)
+
+
+def rows_with_id_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join on `doc_id` that drops most other rows before the shuffle."""
+    key = F.xxhash64("doc_id").alias("key")
+    known = key_filter(wanted.select(key))
+    may_match = chunked_udf(lambda keys: pa.array(known.may_hold(keys.to_numpy())), "boolean")
+    return rows.where(may_match(key)).join(wanted, "doc_id", "semi")

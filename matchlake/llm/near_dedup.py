@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchlake.llm import probminhash
 from matchlake.llm.arrays import RangeHasher, mix
 from matchlake.llm.batches import CHUNK_SIZE, Columns, chunked_udf, id_and_text, lists_of, map_groups, with_whole_row
+from matchlake.llm.key_filter import rows_with_id_in
 from matchlake.llm.scratch import Scratch
 from matchlake.operators.graphs import connected_components
 from matchlake.operators.skew import join_per_key
@@ -47,7 +48,7 @@ def near_duplicate_classes(
         copies = join_per_key(signed.select("digest", F.col("doc_id").alias("a")), originals, "digest")
         distinct = signed.join(originals, ["digest", "doc_id"], "semi")
         members = scratch.keep(_shared_buckets(distinct))
-        compared = scratch.keep(texts.join(members, "doc_id", "semi").distinct())
+        compared = scratch.keep(rows_with_id_in(texts, members).distinct())
 
         def classes_with(links: DataFrame, groups: DataFrame) -> DataFrame:
             verified = _verify(scratch.keep(groups), compared, threshold, shingle_words, tile_bytes)
