@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
-A sentence offends with the probability sigmoid(bias + weights of its cues), and a document is toxic unless none of
-its sentences offends (noisy-or). Maximising the likelihood of the document labels trains the sentence model, which
-then points at the offending sentences. A cue is a word or the stem of a longer word.
+A sentence with cues, which are words or the stems of longer words, offends with the probability sigmoid(bias + their
+weights). A document is toxic unless none of its sentences offends (noisy-or). Maximising the likelihood of the
+document labels trains the sentence model, which then points at the offending sentences. Toxic documents that no cue
+explains are put down to a leak per document, so a clean text doesn't grow suspect by being long.
 """
 
 from typing import NamedTuple
@@ -22,7 +23,7 @@ THRESHOLD = 0.3
 STEM_LENGTHS = (5, 7)
 
 _VERDICT = "struct<score: double, offending: array<struct<start: int, stop: int, score: double>>>"
-_LOWEST_BIAS = -20.0
+_LOWEST_LOGIT = -20.0
 
 
 class Bags(NamedTuple):
@@ -32,16 +33,19 @@ class Bags(NamedTuple):
     sentences: np.ndarray
     cues: np.ndarray
 
-    def logits(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return bias + np.bincount(self.sentences, weights[self.cues], len(self.owners))
+    def hazards(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """Minus the logarithm of each sentence's chance of being harmless. Under noisy-or these add up."""
+        logits = bias + np.bincount(self.sentences, weights[self.cues], len(self.owners))
+        return np.logaddexp(0, logits) * (np.bincount(self.sentences, minlength=len(self.owners)) > 0)
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the cues, their weights, and the logit of a sentence without any cue."""
+    """The hashes of the cues, their weights, the bias of a sentence and the logit of a document's leak."""
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
     def verdict(self, text: Column, threshold: float = THRESHOLD) -> Column:
         """A struct of the text's `score` and its `offending` sentences; see `score_toxicity`."""
@@ -50,12 +54,12 @@ class ToxicityModel(NamedTuple):
     def _judge(self, texts: pa.Array, threshold: float) -> pa.Array:
         words = Words(texts)
         firsts, bags = _read_sentences(words, self.cues)
-        hazards = np.logaddexp(0, bags.logits(self.weights, self.bias))
-        chances, scores = -np.expm1(-hazards), -np.expm1(-np.bincount(bags.owners, hazards, len(texts)))
+        hazards, leaks = bags.hazards(self.weights, self.bias), np.logaddexp(0, self.leak) * (words.counts > 0)
+        chances, scores = -np.expm1(-hazards), -np.expm1(-leaks - np.bincount(bags.owners, hazards, len(texts)))
         worst = np.zeros(len(texts))
         np.maximum.at(worst, bags.owners, chances)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
-        found = np.flatnonzero(chances >= bar[bags.owners])
+        found = np.flatnonzero((chances >= bar[bags.owners]) & (chances > 0))
         starts, stops = words.span(firsts[found], np.append(firsts, len(words.starts))[found + 1] - 1)
         offending = struct_of(start=starts, stop=stops, score=chances[found])
         return struct_of(score=np.abs(scores), offending=lists_of(offending, bags.owners[found], len(texts)))
@@ -67,7 +71,7 @@ def fit_toxicity(
     max_rows: int = 20_000,
     max_bytes: int = 64 << 20,
     max_cues: int = 4096,
-    penalty: float = 0.05,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Learn the sentence model from the documents that `labels` (`doc_id`, `label`) marks with 0 or 1.
 
@@ -80,11 +84,11 @@ def fit_toxicity(
     with staged(_sample(docs, labels, max_rows, max_bytes), "toxicity-sample") as sample:
         rows, toxic = sample.agg(F.count("*"), F.sum("label")).first()
         if not toxic:
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf, -np.inf)
         cues = _leaning_cues(sample, toxic / rows, max_cues)
         examples = map_chunks(sample, lambda chunk: _as_examples(chunk, cues), _EXAMPLES).toArrow().sort_by("doc_id")
-    weights, bias = _maximise_likelihood(examples, len(cues), penalty)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    weights, logits = np.split(_maximise_likelihood(examples, len(cues), penalty), [len(cues)])
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], *logits.tolist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -150,42 +154,40 @@ def _read_sentences(words: Words, cues: np.ndarray) -> tuple[np.ndarray, Bags]:
     return np.flatnonzero(opens), Bags(words.owners[opens], sentences, numbers[numbers >= 0])
 
 
-_EXAMPLES = "doc_id long, label int, plain long, cued array<array<int>>"
+_EXAMPLES = "doc_id long, label int, cued array<array<int>>"
 
 
 def _as_examples(chunk: pa.RecordBatch, cues: np.ndarray) -> Columns:
-    """Per document, the number of `plain` sentences and the cues of each other sentence."""
+    """Per document, the cues of each sentence that has any."""
     _, bags = _read_sentences(Words(chunk["text"]), cues)
     order = np.argsort(bags.sentences, kind="stable")
     cued, which = np.unique(bags.sentences[order], return_inverse=True)
     return {
         "doc_id": chunk["doc_id"],
         "label": chunk["label"],
-        "plain": np.bincount(np.delete(bags.owners, cued), minlength=len(chunk)),
         "cued": lists_of(lists_of(bags.cues[order], which, len(cued)), bags.owners[cued], len(chunk)),
     }
 
 
-def _maximise_likelihood(examples: pa.Table, n_cues: int, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Projected Adam on the noisy-or likelihood. The last parameter is the bias."""
+def _maximise_likelihood(examples: pa.Table, n_cues: int, penalty: float, steps: int = 400) -> np.ndarray:
+    """Projected Adam on the noisy-or likelihood. Returns the weights, followed by the bias and the leak."""
     cued = examples["cued"].combine_chunks()
     parents = (pc.list_parent_indices(lists).to_numpy() for lists in (cued, cued.flatten()))
-    bags = Bags(*parents, cued.flatten().flatten().to_numpy())
-    toxic, plain = examples["label"].to_numpy() == 1, examples["plain"].to_numpy()
+    bags, toxic = Bags(*parents, cued.flatten().flatten().to_numpy()), examples["label"].to_numpy() == 1
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards, plain_hazard = np.logaddexp(0, bags.logits(weights, bias)), np.logaddexp(0, bias)
-        totals = np.bincount(bags.owners, hazards, len(toxic)) + plain * plain_hazard
-        by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1)
+    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
+        hazards, leak_hazard = bags.hazards(weights, bias), np.logaddexp(0, leak)
+        totals = leak_hazard + np.bincount(bags.owners, hazards, len(toxic))
+        by_total = np.where(toxic, -1 / np.expm1(np.minimum(totals, 50)), 1)
         by_logit = by_total[bags.owners] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() - by_total @ plain * np.expm1(-plain_hazard)
-        return np.append(np.bincount(bags.cues, by_logit[bags.sentences], n_cues) + penalty, by_bias)
+        by_weight = np.bincount(bags.cues, by_logit[bags.sentences], n_cues) + penalty
+        return np.append(by_weight, [by_logit.sum(), by_total.sum() * -np.expm1(-leak_hazard)])
 
-    floor = np.append(np.zeros(n_cues), _LOWEST_BIAS)
-    parameters, drift, spread = np.append(np.zeros(n_cues), -7.0), 0.0, 0.0
+    floor = np.append(np.zeros(n_cues), [_LOWEST_LOGIT] * 2)
+    parameters, drift, spread = np.append(np.zeros(n_cues), [-7.0, -4.0]), 0.0, 0.0
     for step in range(1, steps + 1):
-        slope = gradient(parameters[:-1], parameters[-1])
+        slope = gradient(parameters[:n_cues], *parameters[n_cues:])
         drift, spread = 0.9 * drift + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
         move = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 0.1)
         parameters = np.maximum(parameters - 0.5 * (1 - step / steps) * move, floor)
-    return parameters[:-1], float(parameters[-1])
+    return parameters
