@@ -18,6 +18,7 @@ from matchlake.sources.tables import publish
 from matchlake.sources.workspace import checkpoint, checkpoint_measuring, job_folder
 
 SUGGESTIONS = 3
+GRID = 2.0**30
 
 # For up to this many champions the model travels to the tasks as a matrix. A larger one is joined.
 ROSTER_LIMIT = 500
@@ -27,20 +28,20 @@ def train(boards: DataFrame) -> DataFrame:
     """The model: one row per `candidate` and `companion` that share a board, itself included.
 
     A candidate's log score is its `prior`, plus the `evidence` of each shown companion, less its `cost` for
-    every shown champion. Counts are smoothed by one, so pairs never seen together need no row.
+    every shown champion. Counts are smoothed by one, so pairs never seen together need no row. The three
+    are rounded to a binary grid on which sums are exact, so a score doesn't depend on the order of its terms.
     """
     together = pair_totals(boards.withColumn("boards", F.lit(1)), "champions", "champions", ["boards"])
     together = checkpoint(together.toDF("candidate", "companion", "boards"))
     roster = together.select(F.count_if(F.col("candidate") == F.col("companion"))).scalar()
     of_candidate = Window.partitionBy("candidate")
     own_boards = F.max("boards").over(of_candidate)
-    return together.withColumns(
-        {
-            "prior": F.log(own_boards),
-            "evidence": F.log1p("boards"),
-            "cost": F.log(F.sum("boards").over(of_candidate) - own_boards + roster),
-        }
-    )
+    terms = {
+        "prior": F.log(own_boards),
+        "evidence": F.log1p("boards"),
+        "cost": F.log(F.sum("boards").over(of_candidate) - own_boards + roster),
+    }
+    return together.withColumns({name: F.rint(term * GRID) / GRID for name, term in terms.items()})
 
 
 def suggest(model: DataFrame, boards: DataFrame, k: int = SUGGESTIONS, roster_limit: int = ROSTER_LIMIT) -> DataFrame:
@@ -60,21 +61,31 @@ def suggest(model: DataFrame, boards: DataFrame, k: int = SUGGESTIONS, roster_li
 
 
 def _suggest_by_joins(model: DataFrame, champions: DataFrame, boards: DataFrame, k: int) -> DataFrame:
-    """Score each distinct set once, over the champions that have met it; the baseline fills a short list."""
-    sets, seen = checkpoint_measuring(boards.select("shown").distinct(), longest=F.max(F.size("shown")))
-    votes = sets.withColumn("companion", F.explode("shown")).join(model, "companion")
+    """The same scores and order as with the matrix, for each distinct set once.
+
+    A champion that has met none of a set scores by the set's size alone. So it is enough to score those that have
+    met one, and for each size the champions that lead without any evidence.
+    """
+    sets = boards.select("shown").distinct().withColumn("size", F.size("shown"))
+    sets, seen = checkpoint_measuring(sets, sizes=F.collect_set("size"))
+    own = champions.select("candidate", "boards", "prior", "cost")
+    base, popularity = F.col("prior") - F.col("cost") * F.col("size"), [F.desc("boards"), "candidate"]
+    enough = k + max(seen["sizes"], default=0)
+
+    by_size = own.withColumn("size", F.explode(F.lit(sorted(seen["sizes"])).cast("array<int>")))
+    leaders = top_rows(by_size, ["size"], [base.desc(), *popularity], enough).withColumn("evidence", F.lit(0.0))
+    met = sets.withColumn("companion", F.explode("shown")).join(model, "companion")
+    vote = "shown", "size", "candidate", "evidence"
+    votes = met.select(*vote).union(sets.join(leaders, "size").select(*vote))
     votes = votes.where(~F.array_contains("shown", F.col("candidate")))
-    score = F.max("prior") + F.sum("evidence") - F.max("cost") * F.size("shown")
-    scores = votes.groupBy("shown", "candidate").agg(score.alias("score"))
+    scores = votes.groupBy("shown", "size", "candidate").agg(F.sum("evidence").alias("evidence")).join(own, "candidate")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"]
-    best = top_rows(scores, ["shown"], [F.desc("score"), "candidate"], k).groupBy("shown").agg(in_order.alias("best"))
-
-    ranked = champions.withColumn("rank", -F.col("boards")).orderBy("rank", "candidate")
-    popular = ranked.limit(k + (seen["longest"] or 0)).select(in_order).scalar()
-    baseline = F.slice(F.array_except(popular, "shown"), 1, k)
-    with_baseline = join_per_key(boards, best, "shown", "left").withColumn("baseline", baseline)
-    suggestions = F.slice(F.array_union(F.coalesce("best", F.array()), "baseline"), 1, k)
-    return with_baseline.withColumn("suggestions", suggestions).drop("best")
+    best = top_rows(scores, ["shown"], [(base + F.col("evidence")).desc(), *popularity], k)
+    answered = join_per_key(boards, best.groupBy("shown").agg(in_order.alias("best")), "shown", "left")
+
+    popular = own.orderBy(*popularity).limit(enough).withColumn("rank", -F.col("boards")).select(in_order).scalar()
+    baseline, suggestions = F.slice(F.array_except(popular, "shown"), 1, k), F.coalesce("best", F.array())
+    return answered.select(*boards.columns, baseline.alias("baseline"), suggestions.alias("suggestions"))
 
 
 def next_champ_recommender(
