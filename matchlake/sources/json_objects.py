@@ -5,14 +5,20 @@ as it reports a cut-off document. Here only a well-formed object is read, and in
 type is a null field.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from matchlake.sources.schemas import TEXT, record
+from matchlake.sources.schemas import BOOLEAN, TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The keys of the envelope that a text is parsed in. They can't be guessed, so no text can close or reopen it.
+VALUES, END = (f"{key}_{secrets.token_hex(8)}" for key in ("values", "end"))
+END_MARKER = f'{{"{END}":true}}'
+
 # What `marking_strings` puts at the start of a string.
 MARK = "~"
 
@@ -22,9 +28,9 @@ def is_json_object(text: str) -> Column:
 
     The text is put in a list before a marker, which the parser only reaches if the text is sound.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_reached":true}]'))
-    values = F.from_json(listed, "array<struct<_reached:boolean>>", STRICT)
-    return F.to_json(values, {"ignoreNullFields": "true"}).eqNullSafe('[{},{"_reached":true}]')
+    listed = F.concat(F.lit("["), text, F.lit(f",{END_MARKER}]"))
+    values = F.from_json(listed, f"array<struct<{END}:boolean>>", STRICT)
+    return F.to_json(values, {"ignoreNullFields": "true"}).eqNullSafe(f"[{{}},{END_MARKER}]")
 
 
 def with_json_object(rows: DataFrame, text: str, schema: StructType, into: str) -> DataFrame:
@@ -33,11 +39,13 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, into: str)
     A sound document is parsed exactly once. The generator keeps Catalyst from copying the parse into
     every filter on the result, and only text that the parser objected to is looked at again.
     """
-    envelope = record(values=ArrayType(schema), closed=BooleanType(), objection=TEXT)
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = record(**{VALUES: ArrayType(StructType([*schema, *record(**{END: BOOLEAN})]))}, objection=TEXT)
+    enclosed = F.concat(F.lit(f'{{"{VALUES}":['), text, F.lit(f",{END_MARKER}]}}"))
     attempt = F.from_json(enclosed, envelope, STRICT | {"columnNameOfCorruptRecord": "objection"})
-    sound = F.col("_parsed.objection").isNull() & F.col("_parsed.closed") & (F.size("_parsed.values") == 1)
-    value = F.when(sound, F.get("_parsed.values", 0)).when(is_json_object(text), F.from_json(text, schema, STRICT))
+    values = F.col("_parsed")[VALUES]
+    sound = F.col("_parsed.objection").isNull() & (F.size(values) == 2) & F.get(values, 1)[END]
+    second_look = F.when(is_json_object(text), F.from_json(text, schema, STRICT))
+    value = F.when(sound, F.get(values, 0).dropFields(END)).otherwise(second_look)
     return rows.withColumn("_parsed", F.explode(F.array(attempt))).withColumn(into, value).drop("_parsed")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -79,6 +81,7 @@ INPUTS = {
     "match_listings": record(puuid=TEXT, match_id=TEXT, started_at=INSTANT, listed_at=INSTANT),
     "match_fetches": record(fetch_id=LONG, match_id=TEXT, fetched_at=INSTANT, http_status=INT, body=TEXT),
     "match_files": MATCH_FILE,
+    "match_files_later": MATCH_FILE,
     "units_played_all": record(match_id=TEXT, placement=INT, unit_name=TEXT, unit_tier=INT, unit_items=TEXTS),
     "traits_played_all": record(match_id=TEXT, placement=INT, trait_names=TEXTS, trait_styles=ArrayType(INT)),
     "augments_played_all": record(match_id=TEXT, placement=INT, augments=TEXTS),

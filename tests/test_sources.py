@@ -28,6 +28,10 @@ DAMAGED = [
     SOUND.replace("7", "07"),
     SOUND.replace('"M"', '"M\n"'),
     SOUND.replace('"M"', "null"),
+    SOUND + '],"x":[',
+    SOUND + ',{}],"x":[{}',
+    SOUND + ',{"_reached":true}]',
+    '{}],"values":[' + SOUND,
     "<html>",
     "null",
     "",
