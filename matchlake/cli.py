@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.jobs import all_jobs
 from matchlake.plans.marts.build import read_models, register_views
 from matchlake.plans.marts.core import in_dashboard_order
-from matchlake.plans.warehouse.export import Destination
 from matchlake.plans.warehouse.store import TableNames
 from matchlake.session import build_session
+from matchlake.sources.destination import Destination
+from matchlake.sources.revisions import RevisedTable
 from matchlake.sources.tables import Table
 
 
@@ -31,16 +32,22 @@ OPTIONS = {
     "run_dates": DATE | {"nargs": "+"},
     "first": DATE,
     "last": DATE,
+    "daily_from": DATE | {"help": "first upload date that is loaded by day"},
+    "stream_from": DATE | {"help": "first upload date that is streamed"},
     "test_from": DATE | {"help": "first day of the held-out games"},
     "days": {"nargs": "+", "metavar": "YYMMDD", "help": "date codes of the files to load"},
     "names": {"type": lambda text: TableNames(*text.split(",")), "metavar": "UNITS,TRAITS,AUGMENTS,RARITY"},
     "query": {"help": "such as 'SELECT * FROM int_champ_items'"},
     "version": {"help": "catalog version"},
+    "versions": {"nargs": "+", "help": "catalog versions, published in turn"},
+    "old_version": {"help": "catalog version that the stored names come from"},
+    "new_version": {"help": "catalog version to move to"},
     "locale": {"help": "catalog language"},
     "slot": {"type": int, "help": "seat, counted from 0"},
     "loads": {"type": int, "help": "number of loads to cut the files into"},
     "sweep_time": {"type": _instant, "help": "ISO time, UTC unless it names a zone"},
     "max_age": {"type": lambda days: timedelta(days=float(days)), "metavar": "DAYS"},
+    "free": {"action": argparse.BooleanOptionalAction, "help": "delete the unused data files that this run wrote"},
     "destination": {
         "type": lambda text: Destination(**json.loads(text)),
         "help": 'JSON such as {"database": "catalog.games", "format": "parquet", "options": {}}',
@@ -58,9 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("--retired", action="store_true", help="list the files that the table no longer uses")
     files.set_defaults(run=_list_files)
 
-    compact = commands.add_parser("compact", help="Rewrite a stored table as few large files.")
+    compact = commands.add_parser("compact", help="Rewrite a stored table's current rows as few large files.")
     compact.add_argument("table", help="folder of the table")
-    compact.set_defaults(run=lambda spark, args: Table(spark, args.table).compact())
+    compact.set_defaults(run=lambda spark, args: RevisedTable(spark, args.table).compact())
 
     for name, job in ({"sql": query_models} | all_jobs()).items():
         description = inspect.getdoc(job)

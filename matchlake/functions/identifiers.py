@@ -1,14 +1,12 @@
 """The parts of match ids, file names and asset ids."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchlake import game
-from matchlake.functions.dates import day_code
 
 SET_PREFIX = rf"\A{game.ID_PREFIX}[0-9]*_"
+FETCH_PREFIX = "fetch="
 
 
 def region_of(match_id: Column | str = "match_id") -> Column:
@@ -26,14 +24,14 @@ def file_day(file_name: Column | str = "file_name") -> Column:
     return F.regexp_substr(file_name, F.lit(r"(?<=-)[0-9]{6}(?=\.parquet\z)"))
 
 
-def is_of_run(run_date: date, file_name: str = "file_name") -> Column:
-    """Whether a finished match file carries a run's date code. The date is given, never taken from the clock."""
-    return F.col(file_name).endswith(f"-{day_code(run_date)}.parquet")
+def of_fetch(file_name: Column | str, fetch_id: Column | str) -> Column:
+    """A file name that is unique although a match may be answered twice in a day: `fetch=<id>/<file name>`."""
+    return F.format_string(f"{FETCH_PREFIX}%019d/%s", fetch_id, file_name)
 
 
 def named_match_id(file_name: Column | str = "file_name") -> Column:
     """The match a file claims to hold: its name before the last '-', or all of it."""
-    return F.regexp_replace(file_name, r"-[^-]*\z", "")
+    return F.regexp_replace(file_name, rf"\A{FETCH_PREFIX}[-0-9]{{19,}}/|-[^-]*\z", "")
 
 
 def is_raw_id(name: Column | str) -> Column:

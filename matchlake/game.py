@@ -10,6 +10,7 @@ TRACKED_LEAGUES = ("challenger", "grandmaster")
 
 # The catalog that gives ids their display names unless a job is told otherwise.
 CATALOG_VERSION = "13.24.1"
+LATEST_CATALOG_VERSION = "14.10.1"
 CATALOG_LOCALE = "en_US"
 
 # Every champion, item and augment id starts with this text, usually followed by a set number.

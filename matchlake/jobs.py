@@ -25,7 +25,8 @@ def all_jobs() -> dict[str, Job]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    takes_a_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_a_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("read_")
 
 
 def plain_sql(job: Job) -> str | None:

@@ -1,8 +1,19 @@
 """The days that a table covers, for jobs that work day by day."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def days_in(rows: DataFrame, day: Column | str) -> list:
     """The distinct non-null days in ascending order. The list grows with the calendar, not with the rows."""
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value is not None)
+
+
+def rows_of_keys(stored: DataFrame, keys: DataFrame, day: str) -> DataFrame:
+    """The rows of a table that is partitioned by `day`, for the distinct keys in another's columns.
+
+    A first look at the keys alone finds their days, so the other columns of all other days aren't read.
+    """
+    days = [value for (value,) in stored.join(keys, keys.columns, "semi").select(day).distinct().collect()]
+    on_those_days = F.col(day).isin([value for value in days if value]) | (F.col(day).isNull() & F.lit(None in days))
+    return stored.where(on_those_days).join(keys, keys.columns, "semi")

@@ -23,16 +23,3 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *col
 def latest_files(files: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per match, from its latest file. Only the given columns are shuffled."""
     return latest_rows(files, ["match_id"], FILE_ORDER, *columns)
-
-
-def newer_files(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The incoming matches that the ledger lacks or holds an older file of, with that entry as `stored`.
-
-    Both sides have one row per match. The ledger is first cut down to the incoming matches, so a small
-    load only scans it.
-    """
-    known = ledger.join(incoming.select("match_id"), "match_id", "semi")
-    entries = known.select("match_id", F.struct(*ledger.columns).alias("stored"))
-    stored_order = F.struct(*(f"stored.{name}" for name in FILE_ORDER))
-    is_newer = F.col("stored").isNull() | (F.struct(*FILE_ORDER) > stored_order)
-    return incoming.join(entries, "match_id", "left").where(is_newer)

@@ -5,6 +5,7 @@ Both work on whichever id fields a document was read with.
 
 import json
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,6 +24,9 @@ ID_FIELDS = {
     "augments": "augments",
 }
 
+# The same for the columns of the warehouse.
+ID_COLUMNS = {"unit_name": "champs", "unit_items": "items", "trait_names": "traits", "augments": "augments"}
+
 # The most names that are sent to every task as part of the plan. Larger catalogs are joined.
 INLINE_NAMES = 20_000
 
@@ -63,6 +67,30 @@ def with_display_names(matches: DataFrame, names: DataFrame, inline_limit: int =
     return joined.withColumn("participants", _named(F.col("participants"), kind, name)).select(*matches.columns)
 
 
+def column_namer(names: DataFrame, inline_limit: int = INLINE_NAMES) -> Callable[[DataFrame], DataFrame]:
+    """A step that does the same for the ID_COLUMNS of any flat table. Beyond the limit, distinct lists are joined."""
+    few = names.select("endpoint", "id", "name", _bucket(F.col("id"))).take(inline_limit + 1)
+
+    def inline(rows: DataFrame, column: str) -> DataFrame:
+        def name(asset_id: Column) -> Column:
+            return F.coalesce(_inline_namer(few)(ID_COLUMNS[column], asset_id), asset_id)
+
+        is_list = isinstance(rows.schema[column].dataType, ArrayType)
+        return rows.withColumn(column, F.transform(column, name) if is_list else name(F.col(column)))
+
+    def joined(rows: DataFrame, column: str) -> DataFrame:
+        known = names.where(F.col("endpoint") == ID_COLUMNS[column]).select("id", "name")
+        if isinstance(rows.schema[column].dataType, ArrayType):
+            elements = rows.select(column).distinct().select(column, F.posexplode(column).alias("place", "id"))
+            in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("name", "id").alias("name"))))
+            known = elements.join(known, "id", "left").groupBy(column).agg(in_order["name"])
+        named = join_per_key(rows, known.toDF(column, "_named"), column, "left")
+        return named.withColumn(column, F.coalesce("_named", column)).select(*rows.columns)
+
+    step = inline if len(few) <= inline_limit else joined
+    return lambda rows: reduce(step, [column for column in rows.columns if column in ID_COLUMNS], rows)
+
+
 def _bucket(asset_id: Column) -> Column:
     return F.pmod(F.hash(asset_id), F.lit(BUCKETS))
 

@@ -40,7 +40,7 @@ def merge_player_sketches(sketches: Table, files: DataFrame) -> None:
     fielded = boards.select("patch", "puuid", F.explode("units.character_id").alias("character_id")).dropna()
     sketch = F.hll_sketch_agg(F.xxhash64("puuid"), SKETCH_BITS)
     fresh = fielded.groupBy("character_id", "patch").agg(sketch.alias("sketch"))
-    both = sketches.read_like(fresh).unionByName(fresh).groupBy("character_id", "patch")
+    both = (sketches.read().unionByName(fresh) if sketches.exists() else fresh).groupBy("character_id", "patch")
     sketches.overwrite(both.agg(F.hll_union_agg("sketch").alias("sketch")))
 
 

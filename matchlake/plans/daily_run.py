@@ -7,16 +7,19 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake import game
 from matchlake.operators import flatten
 from matchlake.operators.days import days_in
-from matchlake.operators.naming import with_display_names
+from matchlake.operators.naming import column_namer
 from matchlake.plans.lake.ingest import ingest_matches
-from matchlake.plans.lake.layout import lake_table
+from matchlake.plans.lake.layout import lake_table, read_lake
 from matchlake.plans.lake.rollover import check_patches, patch_state
 from matchlake.plans.lookups.name_tables import load_lookups
 from matchlake.plans.marts.build import build_models
-from matchlake.plans.warehouse.store import Warehouse
+from matchlake.plans.marts.publishing import publish_dashboard
+from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
 from matchlake.sources.catalogs import display_names
+from matchlake.sources.destination import Destination
 from matchlake.sources.inputs import read_input
 from matchlake.sources.workspace import job_folder
 
@@ -51,17 +54,26 @@ def run_daily(spark: SparkSession, data_dir: str, run_dates: Sequence[date], fol
     ingest_matches(read_input(spark, data_dir, "match_fetches"), current_runs, run_dates, folders.lake, "match_id")
 
     names = display_names(load_lookups(read_input(spark, data_dir, "asset_catalogs"), folders.lookups))
-    arrived = lake.read().where(F.col("ingest_date").isin(*run_dates))
-    warehouse.merge_files(with_display_names(arrived, names), fan_out=flatten.seats)
+    arrived = read_lake(spark, folders.lake, *STORED_FIELDS).where(F.col("ingest_date").isin(*run_dates))
+    warehouse.merge_files(arrived, flatten.seats, column_namer(names))
 
     return build_models(spark, folders.warehouse, folders.marts)
 
 
 def daily_run_end_to_end(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dates: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_dates: Sequence[date] | None = None,
+    destination: Destination | None = None,
 ) -> DataFrame:
-    """Check the patch, ingest, load lookups and warehouse, build the marts; return the played augments."""
+    """Check the patch, ingest, load lookups and warehouse, build the marts; return the played augments.
+
+    With a destination, the marts and lookups are then published there as ordinary tables.
+    """
     if run_dates is None:
         run_dates = days_in(read_input(spark, data_dir, "version_lists"), "run_date")
-    folders = Folders.under(out_dir or job_folder(spark, "daily_run"))
-    return run_daily(spark, data_dir, run_dates, folders)["augment_stats"].where(F.col("augment").isNotNull())
+    models = run_daily(spark, data_dir, run_dates, Folders.under(out_dir or job_folder(spark, "daily_run")))
+    if destination:
+        publish_dashboard(models, read_input(spark, data_dir, "asset_catalogs"), game.CATALOG_VERSION, destination)
+    return models["augment_stats"].where(F.col("augment").isNotNull())

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import length, nested_length
 from matchlake.functions.dates import on_dates, utc_date
-from matchlake.functions.identifiers import match_file_name
+from matchlake.functions.identifiers import FETCH_PREFIX, match_file_name
 from matchlake.operators.days import days_in
-from matchlake.operators.dedup import latest_rows
 from matchlake.plans.collection.fetches import with_outcome
 from matchlake.plans.lake.layout import lake_rows, lake_table
 from matchlake.sources.answers import parse_answers
@@ -50,7 +49,7 @@ def ingest_matches(
 
     Both tables have their rows for these dates replaced, so a rerun or a restart changes nothing. Of the
     answers that would get the same file name the latest is kept. Files are named after the match that was
-    asked for, or with `named_by="match_id"` after the one they hold.
+    asked for, or with `named_by="match_id"` after the one they hold. Migrated and streamed files stay.
     """
     spark = fetches.sparkSession
     lake, quarantine = lake_table(spark, folder), quarantine_table(spark, folder)
@@ -58,13 +57,16 @@ def ingest_matches(
 
     judged = with_outcome(parse_answers(fetches.where(on_dates("fetched_at", run_dates))), version_lists)
     these_runs = F.col("ingest_date").isin(*run_dates)
+    ingested_before = these_runs & F.col("fetch_id").isNotNull() & ~F.col("file_name").startswith(FETCH_PREFIX)
     with staged(judged.where(failed | kept).withColumn("body", F.when(failed, F.col("body"))), "answers") as answers:
-        files = latest_rows(as_match_files(answers.where(kept), named_by), ["file_name"], ["uploaded_at", "fetch_id"])
-        run_together(
-            spark,
-            lambda: lake.replace_where(these_runs, lake_rows(files)),
-            lambda: quarantine.replace_where(these_runs, as_quarantined(answers).hint("rebalance")),
-        )
+        files = as_match_files(answers.where(kept), named_by)
+        latest = files.groupBy("file_name").agg(F.max(F.struct("uploaded_at", "fetch_id")).alias("latest"))
+        with staged(latest.select("latest.fetch_id"), "latest_fetches") as latest:
+            run_together(
+                spark,
+                lambda: lake.replace_where(ingested_before, lake_rows(files.join(latest, "fetch_id", "semi"))),
+                lambda: quarantine.replace_where(these_runs, as_quarantined(answers).hint("rebalance")),
+            )
     return lake
 
 

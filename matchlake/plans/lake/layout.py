@@ -1,32 +1,82 @@
 """The lake: whole nested match documents, many to a file, in folders by patch and ingest date."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.functions.dates import utc_date
+from matchlake.functions.identifiers import file_day
 from matchlake.functions.versions import patch_of
 from matchlake.sources import schemas
-from matchlake.sources.tables import Table, output_table
+from matchlake.sources.inputs import match_file_schema, read_match_files
+from matchlake.sources.tables import Commit, Table
+from matchlake.sources.workspace import job_folder
+
+FOLDERS = schemas.record(patch=schemas.TEXT, ingest_date=schemas.DATE)
+LAYOUT = FOLDERS.names
+LAKE_SCHEMA = StructType([*schemas.MATCH_FILE, *schemas.record(fetch_id=schemas.LONG), *FOLDERS])
+
+
+class Lake(Table):
+    """The stored match files. Every commit notes its patches, and on which dates each run's files were uploaded.
+
+    The day in a file's name needn't be its upload date, so this is how a reader knows which folders to open.
+    """
+
+    def ingest_dates(self, days: Sequence[str]) -> list[date]:
+        """The dates whose folders may hold files with one of these `yymmdd` codes in their names."""
+        return sorted({date.fromisoformat(uploaded) for _, uploaded, day in self._uploads() if day in days})
+
+    def patches(self) -> set[str]:
+        """The patches that the lake may hold."""
+        return {patch for patch, _, _ in self._uploads() if patch}
 
-LAYOUT = ["patch", "ingest_date"]
-LAKE_SCHEMA = StructType(
-    [*schemas.MATCH_FILE, *schemas.record(fetch_id=schemas.LONG, patch=schemas.TEXT, ingest_date=schemas.DATE)]
-)
+    def _uploads(self, state: Commit | None = None) -> list[Sequence[str | None]]:
+        state = state or self._state()
+        return state.notes["uploads"] if "uploads" in state.notes else self._uploads_in(state.parts, state)
 
+    def _uploads_in(self, parts: Sequence[str], state: Commit) -> list[Sequence[str | None]]:
+        upload = "patch", F.col("ingest_date").cast("string"), file_day()
+        return self._scan(parts, state).select(*upload).distinct().collect() if parts else []
 
-def lake_table(spark: SparkSession, folder: str | None) -> Table:
+    def _commit(self, state: Commit, parts: list[str], notes: dict) -> None:
+        written = [part for part in set(parts).difference(state.parts) if "/" not in part]
+        uploads = {*map(tuple, self._uploads(state)), *map(tuple, self._uploads_in(written, state))}
+        super()._commit(state, parts, notes | {"uploads": sorted(uploads, key=str)})
+
+
+def lake_table(spark: SparkSession, folder: str | None) -> Lake:
     """The lake in a job's folder, where other jobs find it as their match files."""
-    return output_table(spark, "match_files", folder, LAYOUT)
+    return Lake(spark, f"{folder or job_folder(spark, 'lake')}/match_files", LAYOUT)
+
+
+def read_lake(spark: SparkSession, data_dir: str, *board_fields: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Like `read_match_files`, with `patch` and `ingest_date`; a stored lake skips folders by filters on them.
+
+    With `days`, only the finished files whose names carry one of these `yymmdd` codes are read.
+    """
+    lake = lake_table(spark, data_dir)
+    if lake.exists():
+        files = lake.read(schema=StructType([*match_file_schema(*board_fields), *FOLDERS]))
+        files = files if days is None else files.where(F.col("ingest_date").isin(lake.ingest_dates(days)))
+    else:
+        files = _with_folders(read_match_files(spark, data_dir, *board_fields))
+    return files if days is None else files.where(file_day().isin(*days))
 
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Match files as lake rows. `fetch_id` names the request that brought a file, where that is known."""
     fetch_id = F.col("fetch_id") if "fetch_id" in files.columns else F.lit(None).cast(schemas.LONG)
-    placed = files.withColumns({"fetch_id": fetch_id, "patch": patch_of(), "ingest_date": utc_date("uploaded_at")})
-    return placed.select(*LAKE_SCHEMA.names)
+    return _with_folders(files).withColumn("fetch_id", fetch_id).select(*LAKE_SCHEMA.names)
 
 
 def lake_rows(files: DataFrame) -> DataFrame:
     """Lake rows ready to write: small folders get one file, and a large one is split over many tasks."""
     return with_layout(files).hint("rebalance", *LAYOUT)
+
+
+def _with_folders(files: DataFrame) -> DataFrame:
+    return files.withColumns({"patch": patch_of(), "ingest_date": utc_date("uploaded_at")})

@@ -1,24 +1,28 @@
-"""Moving an old lake, whose files each have their own inferred schema, into one typed table.
+"""Moving an old lake, whose files each have their own inferred schema, into the typed lake.
 
 The old files have dotted column names, and a number is an integer in one file and a double in the next.
-Spark's Parquet reader accepts neither one schema for all of them nor a merged one. So Spark deals the
-files out as bytes, and each task decodes its files and casts them to the declared types.
+Spark's Parquet reader accepts neither one schema for all of them nor a merged one. So tasks read the files'
+footers, the files are grouped by the types of the fields that matter, and each group is read and cast on its own.
 """
 
-from collections.abc import Iterator
+import json
+import re
+from collections import defaultdict
 from datetime import date
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, NullType, StructType
 
 from matchlake.functions.dates import day_code
-from matchlake.functions.identifiers import is_of_run
+from matchlake.plans.lake.layout import lake_rows, lake_table
 from matchlake.sources import schemas
 from matchlake.sources.storage import Storage
-from matchlake.sources.tables import Table
+from matchlake.sources.tables import no_rows
 
 LEGACY_FILE = schemas.record(
     **{
@@ -31,7 +35,9 @@ LEGACY_FILE = schemas.record(
         "info.participants": schemas.participants("item_names"),
     }
 )
-ROWS_PER_BATCH = 4_096
+
+# Fields that old files may have under another name.
+SPELLINGS = {"itemNames": "item_names"}
 
 
 def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
@@ -40,47 +46,72 @@ def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = N
     Missing fields are null. The upload time is the file's modification time, and a file without a
     `file_name` column lends its own name.
     """
-    declared, camel_case = to_arrow_schema(LEGACY_FILE), to_arrow_type(schemas.participants("itemNames"))
-
-    def conform(rows: pa.RecordBatch, field: pa.Field) -> pa.Array:
-        if field.name not in rows.column_names:
-            return pa.nulls(len(rows), field.type)
-        values = rows[field.name]
-        return values.cast(camel_case).view(field.type) if "itemNames" in str(values.type) else values.cast(field.type)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, modified, content in zip(*batch.columns):
-                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(ROWS_PER_BATCH):
-                    origin = {"name": pa.repeat(name, len(rows)), "modified": pa.repeat(modified, len(rows))}
-                    yield pa.record_batch({field.name: conform(rows, field) for field in declared} | origin)
-
-    names = f"*-{day_code(run_date)}.parquet" if run_date else "*.parquet"
-    stored = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
-    own_name = F.substring_index("path", "/", -1)
-    in_folder = F.col("path") == F.concat(F.lit(f"{Storage(spark, folder).full_name(folder)}/"), own_name)
-    contents = stored.where(in_folder).select(own_name, F.unix_micros("modificationTime"), "content")
-    decoded = contents.toDF("name", "modified", "content").mapInArrow(
-        decode, schemas.record(**{f.name: f.dataType for f in LEGACY_FILE}, name=schemas.TEXT, modified=schemas.LONG)
-    )
-    plain = decoded.toDF(*(name.rpartition(".")[2] for name in decoded.columns))
+    groups = _files_by_schema(spark, folder, f"*-{day_code(run_date)}.parquet" if run_date else "*.parquet")
+    typed = (_as_match_files(spark.read.schema(found).parquet(*paths)) for found, paths in groups.items())
+    return reduce(DataFrame.union, typed, no_rows(spark, schemas.MATCH_FILE))
+
+
+def _files_by_schema(spark: SparkSession, folder: str, names: str) -> dict[StructType, list[str]]:
+    """The paths come to the driver, as they do for any Spark scan, but the footers are read in tasks."""
+
+    @F.arrow_udf("string")
+    def footer(uris: pa.Array) -> pa.Array:
+        stored = (pq.read_schema(re.sub(r"\As3a:", "s3:", uri)) for uri in uris.to_pylist())
+        return pa.array([from_arrow_schema(schema).json() for schema in stored], pa.string())
+
+    listed = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
+    own_path = F.concat(F.lit(f"{Storage(spark, folder).full_name(folder)}/"), F.substring_index("path", "/", -1))
+    files = listed.where(F.col("path") == own_path).select("path", footer("_metadata.file_path").alias("schema"))
+    groups = defaultdict(list)
+    for schema, _, paths in files.groupBy("schema", F.spark_partition_id()).agg(F.collect_list("path")).collect():
+        groups[_needed(StructType.fromJson(json.loads(schema)), LEGACY_FILE)] += paths
+    return groups
+
+
+def _needed(found: DataType, declared: DataType) -> DataType:
+    """The part of a file's type that the declared one uses. Parquet stores a column of only nulls as integers."""
+    if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
+        return ArrayType(_needed(found.elementType, declared.elementType))
+    if isinstance(found, StructType) and isinstance(declared, StructType):
+        stored = _stored_names(found)
+        wanted = {stored[field.name]: field.dataType for field in declared if field.name in stored}
+        used = {name: _needed(found[name].dataType, kind) for name, kind in wanted.items()}
+        return schemas.record(**used or {found[0].name: _needed(found[0].dataType, NullType())})
+    return schemas.INT if isinstance(found, NullType) else found
+
+
+def _cast(value: Column, found: DataType, declared: DataType) -> Column:
+    """Cast by name at every depth. Where a file saw only nulls or empty lists, it has no nested type at all."""
+    if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
+        return F.transform(value, lambda element: _cast(element, found.elementType, declared.elementType))
+    if isinstance(found, StructType) and isinstance(declared, StructType):
+        held = {name: (value[stored], found[stored].dataType) for name, stored in _stored_names(found).items()}
+        fields = (_cast(*held.get(f.name, (F.lit(None), NullType())), f.dataType).alias(f.name) for f in declared)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return (F.lit(None) if isinstance(declared, ArrayType | StructType) else value).cast(declared)
+
+
+def _stored_names(found: StructType) -> dict[str, str]:
+    return {SPELLINGS.get(name, name): name for name in found.names}
+
+
+def _as_match_files(old: DataFrame) -> DataFrame:
+    rows = old.select(_cast(F.struct("*"), old.schema, LEGACY_FILE).alias("row"), F.col("_metadata").alias("file"))
+    plain = rows.select("file", *(F.col("row")[name].alias(name.rpartition(".")[2]) for name in LEGACY_FILE.names))
     typed = {
-        "file_name": F.coalesce("file_name", "name"),
-        "uploaded_at": F.timestamp_micros("modified"),
+        "file_name": F.coalesce("file_name", "file.file_name"),
+        "uploaded_at": F.col("file.file_modification_time"),
         "game_datetime": F.timestamp_millis("game_datetime"),
     }
     return plain.withColumns(typed).select(*schemas.MATCH_FILE.names)
 
 
 def migrate_lake(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None = None) -> DataFrame:
-    """Store the old lake in `data_dir` as the match files of `out_dir`, and return that table.
+    """Add the old lake in `data_dir` to the lake of `out_dir`, in place of files with the same names; return it.
 
     With a run date only that run's files are read and replaced, so an old collector can keep running.
     """
-    migrated = Table(spark, f"{out_dir}/match_files")
-    files = read_legacy_lake(spark, data_dir, run_date).hint("rebalance")
-    if run_date:
-        migrated.replace_where(is_of_run(run_date), files)
-    else:
-        migrated.overwrite(files)
-    return migrated.read()
+    lake = lake_table(spark, out_dir)
+    within = F.col("ingest_date").isin(lake.ingest_dates([day_code(run_date)])) if run_date else None
+    lake.merge(lake_rows(read_legacy_lake(spark, data_dir, run_date)), ["file_name"], within=within)
+    return lake.read().select(*schemas.MATCH_FILE.names)

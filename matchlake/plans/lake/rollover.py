@@ -1,7 +1,8 @@
 """Starting afresh when the game moves to a new patch.
 
 The patch that the stored data belongs to is a note on the lake, committed together with the purge. The
-warehouse is emptied before that, so a rollover that stops anywhere is seen again by the next run.
+warehouse is emptied and the purged files are logged before that, so a rollover that stops anywhere is seen
+again by the next run.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.dates import midnight, utc_date
 from matchlake.plans.collection.fetches import current_patches
 from matchlake.plans.lake.layout import LAKE_SCHEMA, lake_rows, lake_table
-from matchlake.plans.warehouse.store import Warehouse
+from matchlake.plans.warehouse.store import Warehouse, sighted_rarities
+from matchlake.sources import schemas
 from matchlake.sources.inputs import read_input
+from matchlake.sources.reclaim import free_storage
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder
 
 # The patch that a lake is taken to be on before its first run.
 STARTING_PATCH = "14.3.1"
 
+PURGE_LOG = schemas.record(
+    file_name=schemas.TEXT, match_id=schemas.TEXT, ingest_date=schemas.DATE, purged_on=schemas.DATE
+)
+
+
+def purge_log(lake: Table) -> Table:
+    """The record, beside the lake, of every file that a rollover has purged from it."""
+    return Table(lake.spark, f"{lake.path.rpartition('/')[0]}/purged_files", ["purged_on"])
+
 
 def patch_state(lake: Table) -> tuple[str, date]:
     """The lake's current patch and the run date since which it has been current."""
@@ -38,7 +49,11 @@ def roll_over(lake: Table, warehouse: Warehouse, run_date: date, patch: str) ->
         return False
     warehouse.clear()
     lake.create(LAKE_SCHEMA)
-    lake.delete_where(F.col("ingest_date") < run_date, patch=patch, patch_since=run_date.isoformat())
+    purged = F.col("ingest_date") < run_date
+    if lake.parts():
+        leaving = lake.read().where(purged).withColumn("purged_on", F.lit(run_date)).select(*PURGE_LOG.names)
+        purge_log(lake).replace_where(F.col("purged_on") == run_date, leaving.hint("rebalance"))
+    lake.delete_where(purged, patch=patch, patch_since=run_date.isoformat())
     return True
 
 
@@ -60,45 +75,38 @@ def patch_changes(version_lists: DataFrame) -> DataFrame:
     return runs.withColumn("rolled_over", F.col("current_patch") != F.col("previous_patch"))
 
 
-def rollover_report(version_lists: DataFrame, files: DataFrame) -> DataFrame:
-    """Per run, whether the patch changed and how many files and matches that purges and leaves.
+def rollover_report(version_lists: DataFrame, held: DataFrame, purged: DataFrame) -> DataFrame:
+    """Per run, whether the patch changed and what it purged and left, from a lake's rows and its purge log.
 
-    The windows run over a calendar with one row per day; files only meet it in an equi-join on their day.
+    The windows run over a calendar with one row per day.
     """
-    runs, by_day = patch_changes(version_lists), Window.orderBy("run_date")
-    uploads = files.groupBy(utc_date("uploaded_at").alias("run_date"), "match_id").agg(F.count("*").alias("files"))
-    calendar = runs.join(uploads.groupBy("run_date").agg(F.sum("files").alias("uploaded")), "run_date", "full")
-    later_days = Window.orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, -1)
-    calendar = calendar.withColumn("purged_on", F.min(F.when(F.col("rolled_over"), F.col("run_date"))).over(later_days))
-    calendar = calendar.withColumn("held", F.sum("uploaded").over(by_day.partitionBy("purged_on")))
-
-    doomed = uploads.join(calendar.select("run_date", "purged_on").dropna(), "run_date")
-    purges = doomed.groupBy(F.col("purged_on").alias("run_date")).agg(
-        F.sum("files").alias("files"), F.count_distinct("match_id").alias("matches")
-    )
-    return (
-        calendar.where(F.col("current_patch").isNotNull())
-        .join(purges, "run_date", "left")
-        .select(
-            *runs.columns,
-            F.zeroifnull("files").alias("files_purged"),
-            F.zeroifnull("matches").alias("matches_purged"),
-            F.zeroifnull("held").alias("files_held"),
-        )
+    runs = patch_changes(version_lists)
+    ever_held = held.select("ingest_date").union(purged.select("ingest_date"))
+    uploads = ever_held.groupBy(F.col("ingest_date").alias("run_date")).count()
+    purges = purged.groupBy(F.col("purged_on").alias("run_date")).agg(
+        F.count("*").alias("files_purged"), F.count_distinct("match_id").alias("matches_purged")
     )
+    calendar = runs.join(uploads, "run_date", "full").join(purges, "run_date", "full").fillna(0)
+    files_held = F.sum(F.col("count") - F.col("files_purged")).over(Window.orderBy("run_date"))
+    report = calendar.select(*runs.columns, "files_purged", "matches_purged", files_held.alias("files_held"))
+    return report.where(F.col("current_patch").isNotNull())
 
 
-def patch_rollover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay every run's patch check on the job's own lake and warehouse, and report each run.
+def patch_rollover(spark: SparkSession, data_dir: str, out_dir: str | None = None, free: bool = False) -> DataFrame:
+    """Replay every run's patch check on the job's own lake and warehouse, and report what each run purged.
 
-    The two lie in `out_dir` as the daily run leaves them. A lake that doesn't exist yet is made from the
-    match files that outlive the last rollover; the input itself is never changed.
+    The two lie in `out_dir` as the daily run leaves them. If there is no lake yet, both are first filled with all
+    match files; the input itself is never changed. `free` deletes the unused data files that this run has written.
     """
-    folder = out_dir or job_folder(spark, "rollover")
-    files, version_lists = read_input(spark, data_dir, "match_files"), read_input(spark, data_dir, "version_lists")
+    folder, version_lists = out_dir or job_folder(spark, "rollover"), read_input(spark, data_dir, "version_lists")
     lake, warehouse = lake_table(spark, folder), Warehouse(spark, folder)
     if not lake.exists():
-        (last,) = patch_changes(version_lists).where("rolled_over").select(F.max("run_date")).first()
-        lake.overwrite(lake_rows(files.where(F.col("uploaded_at") >= midnight(last)) if last else files))
+        files = read_input(spark, data_dir, "match_files")
+        warehouse.append_files(files)
+        warehouse.add_rarities(sighted_rarities(files))
+        lake.overwrite(lake_rows(files))
+    purge_log(lake).create(PURGE_LOG)
     check_patches(version_lists, lake, warehouse)
-    return rollover_report(version_lists, files)
+    if free:
+        free_storage(lake, warehouse.ledger, *warehouse.storage.values())
+    return rollover_report(version_lists, lake.read(), purge_log(lake).read())

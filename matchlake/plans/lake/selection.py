@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.arrays import length
-from matchlake.functions.dates import utc_date
-from matchlake.functions.identifiers import is_of_run
+from matchlake.functions.dates import day_code, utc_date
 from matchlake.functions.versions import newest_version, patch_of
 from matchlake.plans.collection.fetches import current_patches
+from matchlake.plans.lake.layout import lake_table, read_lake
 from matchlake.sources.inputs import read_input, read_match_files
 
 
@@ -36,11 +36,11 @@ def of_current_release(ranked: DataFrame, version_lists: DataFrame) -> DataFrame
 
 def daily_slice(spark: SparkSession, data_dir: str, run_date: date = date(2024, 4, 1)) -> DataFrame:
     """One run day's match files, chosen by the date code in their names."""
-    return read_match_files(spark, data_dir, "placement").where(is_of_run(run_date)).select(
+    return read_lake(spark, data_dir, "placement", days=[day_code(run_date)]).select(
         "file_name",
         F.lit(run_date).alias("ingest_date"),
         "match_id",
-        patch_of().alias("patch"),
+        "patch",
         "game_length",
         length("participants").alias("participant_count"),
     )
@@ -59,6 +59,15 @@ def ranked_patch_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_patch_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked files of the newest patch in the lake; older patches are neither listed nor deleted."""
-    newest = of_newest_patch(ranked_files(read_match_files(spark, data_dir)))
+    """The ranked files of the newest patch in the lake; older patches are neither listed nor deleted.
+
+    A stored lake is searched from its newest patch down, so the folders of older ones aren't opened.
+    """
+    lake, ranked = lake_table(spark, data_dir), read_lake(spark, data_dir).where(F.col("queue_id") == game.RANKED_QUEUE)
+    if lake.exists():
+        patches = sorted(lake.patches(), key=lambda patch: ([*map(int, patch.split("."))], patch), reverse=True)
+        candidates = (ranked.where(F.col("patch") == patch) for patch in patches)
+        newest = next((files for files in candidates if not files.isEmpty()), ranked.limit(0))
+    else:
+        newest = of_newest_patch(ranked.where(F.col("patch").isNotNull()))
     return newest.select("file_name", "match_id", "patch", "game_datetime")

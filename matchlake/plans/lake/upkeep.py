@@ -9,8 +9,9 @@ from matchlake.functions.arrays import length, nested_length
 from matchlake.plans.lake.layout import LAYOUT, lake_rows, lake_table, with_layout
 from matchlake.sources import schemas
 from matchlake.sources.inputs import read_input
+from matchlake.sources.reclaim import free_storage
 from matchlake.sources.tables import Table
-from matchlake.sources.workspace import stage
+from matchlake.sources.workspace import checkpoint, stage
 
 DOCUMENTS_PER_FILE = 250_000
 MAX_AGE = timedelta(days=30)
@@ -58,10 +59,17 @@ def is_expired(sweep_time: datetime, max_age: timedelta = MAX_AGE) -> Column:
     return (day < cutoff.date()) | ((day == cutoff.date()) & (F.col("uploaded_at") <= cutoff))
 
 
-def expiry_report(held: DataFrame, expired: Column) -> DataFrame:
-    """Per upload date, the lake rows that expire and stay, and the matches that lose their last file."""
-    copies = held.groupBy("match_id", F.col("ingest_date").alias("upload_date"))
-    copies = copies.agg(F.count_if(expired).alias("expired"), F.count_if(~expired).alias("kept"))
+def last_upload(files: DataFrame) -> datetime:
+    """The greatest upload time, or the start of 1970 if there are no files."""
+    (microseconds,) = files.select(F.unix_micros(F.max("uploaded_at"))).first()
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds or 0)
+
+
+def expiry_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per upload date, the rows that a lake has lost and kept, and the matches that lost their last file."""
+    both = before.withColumn("kept", F.lit(0)).union(after.withColumn("kept", F.lit(1)))
+    copies = both.groupBy("match_id", F.col("ingest_date").alias("upload_date"))
+    copies = copies.agg(F.sum(1 - 2 * F.col("kept")).alias("expired"), F.sum("kept").alias("kept"))
     judged = copies.withColumn("lost", F.sum("kept").over(Window.partitionBy("match_id")) == 0)
     return judged.groupBy("upload_date").agg(
         F.sum("expired").alias("files_expired"),
@@ -87,21 +95,19 @@ def raw_retention_sweep(
     out_dir: str | None = None,
     sweep_time: datetime | None = None,
     max_age: timedelta = MAX_AGE,
+    free: bool = False,
 ) -> DataFrame:
     """Expire old files from the job's lake, by default as of the last upload, and report each day's loss.
 
-    Days that expire whole leave the lake without being rewritten. A lake that doesn't exist yet is made from
-    the match files that are young enough; the input itself is never changed.
+    A lake that doesn't exist yet is first filled with all match files; the input itself is never changed. Days that
+    expire whole leave it without being rewritten. `free` deletes the unused data files that this run has written.
     """
     files, lake = read_input(spark, data_dir, "match_files"), lake_table(spark, out_dir)
-    if sweep_time is None:
-        (last_upload,) = files.select(F.unix_micros(F.max("uploaded_at"))).first()
-        sweep_time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_upload or 0)
-    expired = is_expired(sweep_time, max_age)
-    if lake.exists():
-        held = lake.read()
-        lake.delete_where(expired)
-    else:
-        held = with_layout(files)
-        lake.overwrite(lake_rows(held.where(~expired)))
-    return expiry_report(held, expired)
+    if not lake.exists():
+        lake.overwrite(lake_rows(files))
+    before = lake.read()
+    lake.delete_where(is_expired(sweep_time or last_upload(files), max_age))
+    report = checkpoint(expiry_report(before, lake.read()))
+    if free:
+        free_storage(lake)
+    return report

@@ -1,22 +1,31 @@
 """Ratings from head-to-head finishes, for champions and for players."""
 
+from itertools import takewhile
+from operator import eq
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_date
 from matchlake.operators.bradley_terry import strengths
 from matchlake.operators.compositions import read_lineups
-from matchlake.operators.days import days_in
 from matchlake.operators.flatten import placed_boards
 from matchlake.operators.matchups import head_to_head
 from matchlake.operators.placement import summed
+from matchlake.operators.skew import join_per_key
+from matchlake.sources import schemas
 from matchlake.sources.inputs import read_match_files
-from matchlake.sources.workspace import LoopState, checkpoint, stage
+from matchlake.sources.tables import Table, output_table
+from matchlake.sources.workspace import checkpoint, staged
 
 STARTING_RATING = 1500.0
 RATING_STEP = 32
 RATING_SCALE = 400
 
+# Now and then a day stores the standings of all players, so that no step has to read further back.
+DAYS_PER_SNAPSHOT = 30
+STANDING = schemas.record(puuid=schemas.TEXT, games=schemas.LONG, gain=schemas.DOUBLE, game_date=schemas.DATE)
+
 
 def champion_strengths(lineups: DataFrame) -> DataFrame:
     """Each champion's wins, losses and Bradley-Terry strength, which allows for whom it met."""
@@ -25,26 +34,43 @@ def champion_strengths(lineups: DataFrame) -> DataFrame:
     return records.join(strengths(records, results), "name").withColumnRenamed("name", "unit_name")
 
 
-def player_ratings(files: DataFrame) -> DataFrame:
+def player_ratings(files: DataFrame, standings: Table) -> DataFrame:
     """Each player's games and Elo rating after going through the game days in order.
 
-    A day depends on the one before, so there is one step per day. A step reads only that day's seats,
-    scores all its lobbies in parallel and adds the gains, already summed per player, to the standings.
+    A day depends on the one before, so there is one step per day, which stores the standings of that day's players.
+    The table notes a checksum of each rated day's seats. A run resumes at the first day that is new or has changed,
+    so a late file is rated on the day it was played.
     """
     boards = placed_boards(files, utc_date("game_datetime").alias("game_date")).dropna(subset=["game_date", "puuid"])
     seats = boards.groupBy("match_id", "game_date", "puuid").agg(F.min("placement").alias("placement"))
-    seats = stage(seats.hint("rebalance", "game_date"), "seats", partition_by=["game_date"])
-
-    seat = F.struct("puuid", "placement", F.zeroifnull("gain").alias("gain"))
-    lobby, changes = F.collect_list(seat).alias("lobby"), ["puuid", F.lit(1).alias("games"), _gain().alias("gain")]
-    standings = seats.select("puuid", F.lit(0).cast("bigint").alias("games"), F.lit(0.0).alias("gain")).limit(0)
-    state = LoopState("standings")
-    for day in days_in(seats, "game_date"):
-        rated = seats.where(F.col("game_date") == day).join(standings, "puuid", "left")
-        lobbies = rated.groupBy("match_id").agg(lobby).where(F.size("lobby") > 1)
-        changed = standings.unionByName(lobbies.select("lobby", F.inline("lobby")).select(*changes))
-        standings = state.save(changed.groupBy("puuid").agg(*summed(["games", "gain"])))
-    return standings.select("puuid", "games", (STARTING_RATING + F.col("gain")).alias("rating"))
+    standings.create(STANDING)
+    with staged(seats.hint("rebalance", "game_date"), "seats", partition_by=["game_date"]) as seats:
+        checksums = seats.groupBy(F.col("game_date").cast("string")).agg(F.bit_xor(F.xxhash64(*seats.columns)))
+        days, rated = sorted(map(list, checksums.collect())), standings.notes().get("days", [])
+        unchanged = len(list(takewhile(bool, map(eq, days, rated))))
+        if unchanged < len(rated):
+            standings.delete_where(F.col("game_date") >= rated[unchanged][0], days=rated[:unchanged])
+        for step in range(unchanged, len(days)):
+            day = F.lit(days[step][0]).cast("date")
+            after = _rate(seats.where(F.col("game_date") == day), _current(standings), step % DAYS_PER_SNAPSHOT == 0)
+            standings.append(after.withColumn("game_date", day), days=days[: step + 1])
+    return _current(standings).select("puuid", "games", (STARTING_RATING + F.col("gain")).alias("rating"))
+
+
+def _current(standings: Table) -> DataFrame:
+    """Every player's latest standing, from the last snapshot and the days since."""
+    snapshots = standings.notes().get("days", [])[::DAYS_PER_SNAPSHOT]
+    recent = standings.read().where(F.col("game_date") >= snapshots[-1][0]) if snapshots else standings.read()
+    return recent.groupBy("puuid").agg(F.max("games").alias("games"), F.max_by("gain", "games").alias("gain"))
+
+
+def _rate(seats: DataFrame, before: DataFrame, snapshot: bool) -> DataFrame:
+    """The standings after one day, whose lobbies are scored in parallel: of its players, or as a snapshot of all."""
+    seat = F.struct("puuid", "placement", *(F.zeroifnull(name).alias(name) for name in ("games", "gain")))
+    lobbies = join_per_key(seats, before, "puuid", "left").groupBy("match_id").agg(F.collect_list(seat).alias("lobby"))
+    results = lobbies.where(F.size("lobby") > 1).select("lobby", F.inline("lobby")).groupBy("puuid")
+    after = results.agg((F.max("games") + F.count("*")).alias("games"), (F.max("gain") + F.sum(_gain())).alias("gain"))
+    return after.union(before.join(after, "puuid", "anti")) if snapshot else after
 
 
 def _gain() -> Column:
@@ -62,6 +88,7 @@ def champ_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return champion_strengths(read_lineups(spark, data_dir))
 
 
-def player_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players rated day by day from their finishes against one another."""
-    return player_ratings(read_match_files(spark, data_dir, "puuid", "placement"))
+def player_skill_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Players rated day by day from their finishes against one another, going on from the stored standings."""
+    standings = output_table(spark, "standings", out_dir, ["game_date"])
+    return player_ratings(read_match_files(spark, data_dir, "puuid", "placement"), standings)

@@ -9,7 +9,7 @@ from matchlake import game
 from matchlake.functions.labels import item_type
 from matchlake.operators.naming import ID_FIELDS
 from matchlake.plans.lookups.enrichment import played_ids
-from matchlake.sources.catalogs import catalog_entries, edition
+from matchlake.sources.catalogs import CATALOG_KEY, catalog_entries, edition
 from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder, run_together
@@ -29,17 +29,19 @@ def lookup_rows(catalogs: DataFrame, endpoint: str) -> DataFrame:
     return entries.withColumn("item_type", item_type(F.col("id"), F.col("name"))) if endpoint == "items" else entries
 
 
+def lookup_tables(catalogs: DataFrame, version: str, locale: str = game.CATALOG_LOCALE) -> dict[str, DataFrame]:
+    """The rows of the four tables for one edition, by table name."""
+    chosen = edition(catalogs, version, locale)
+    return {table: lookup_rows(chosen, endpoint).drop(*CATALOG_KEY) for endpoint, table in LOOKUP_TABLES.items()}
+
+
 def load_lookups(
     catalogs: DataFrame, folder: str, version: str = game.CATALOG_VERSION, locale: str = game.CATALOG_LOCALE
 ) -> DataFrame:
     """Replace the four tables with an edition's entries and return them stacked by `endpoint`."""
-    spark, chosen = catalogs.sparkSession, edition(catalogs, version, locale)
+    spark, rows = catalogs.sparkSession, lookup_tables(catalogs, version, locale)
     tables = {endpoint: Table(spark, f"{folder}/{name}") for endpoint, name in LOOKUP_TABLES.items()}
-
-    def load(endpoint: str) -> None:
-        tables[endpoint].overwrite(lookup_rows(chosen, endpoint).drop("catalog_version", "locale", "endpoint"))
-
-    run_together(spark, *(partial(load, endpoint) for endpoint in tables))
+    run_together(spark, *(partial(tables[endpoint].overwrite, rows[name]) for endpoint, name in LOOKUP_TABLES.items()))
     stored = (table.read().select(F.lit(endpoint).alias("endpoint"), "*") for endpoint, table in tables.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 

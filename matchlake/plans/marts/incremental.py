@@ -5,11 +5,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.dates import utc_date
 from matchlake.functions.versions import patch_of
 from matchlake.operators import flatten
-from matchlake.operators.dedup import FILE_ORDER, latest_files, newer_files
+from matchlake.operators.days import rows_of_keys
+from matchlake.operators.dedup import FILE_ORDER, latest_files
 from matchlake.operators.placement import TOTALS, add_totals, totals
 from matchlake.sources.inputs import read_match_files
+from matchlake.sources.revisions import RevisedTable
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder, staged
 
@@ -21,26 +24,32 @@ class AugmentTotals:
 
     The ledger is committed last and notes the version of the mart that it explains. A mart version left
     by a stopped load is therefore never read, and the next load builds on the one before it.
+    A load looks up its matches' ids, reads back only the upload days that hold one, and appends to the ledger.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.mart = Table(spark, f"{folder}/augment_totals")
-        self.ledger = Table(spark, f"{folder}/augment_ledger")
+        self.ledger = RevisedTable(spark, f"{folder}/augment_ledger", ["match_id"], ["ingest_date"])
 
     def read(self) -> DataFrame:
         """The totals as of the last finished load."""
-        return self.mart.read(self.ledger.notes().get("mart_version", 0))
+        return self.mart.read(self.ledger.log.notes().get("mart_version", 0))
 
     def merge(self, files: DataFrame) -> None:
         """Add a load's matches, taking back what an older copy of any of them contributed."""
         picks = F.arrays_zip("participants.placement", "participants.augments").alias("participants")
-        incoming = latest_files(files, *FILE_ORDER, patch_of().alias("patch"), picks)
-        with staged(newer_files(incoming, self.ledger.read_like(incoming)), "changed_matches") as changes:
-            entries = changes.drop("stored")
-            withdrawn = _totals(changes.select("stored.*")).withColumns({name: -F.col(name) for name in TOTALS})
-            before = self.read().unionByName(withdrawn) if self.ledger.exists() else withdrawn
-            self.mart.overwrite(add_totals(KEYS, before, _totals(entries)))
-            self.ledger.merge(entries, ["match_id"], mart_version=self.mart.version())
+        described = patch_of().alias("patch"), picks, utc_date("uploaded_at").alias("ingest_date")
+        incoming, started = latest_files(files, *FILE_ORDER, *described), self.ledger.log.exists()
+        matches = files.select("match_id").distinct()
+        known = rows_of_keys(self.ledger.read(), matches, "ingest_date") if started else incoming.limit(0)
+        entries = known.select("match_id", F.struct(*FILE_ORDER).alias("order"), F.struct("*").alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.struct(*FILE_ORDER) > F.col("order"))
+        with staged(incoming.join(entries, "match_id", "left").where(is_newer), "changed_matches") as changes:
+            added, outdated = changes.select(*incoming.columns), changes.dropna(subset="stored").select("stored.*")
+            withdrawn = _totals(outdated).withColumns({name: -F.col(name) for name in TOTALS})
+            before = self.read().unionByName(withdrawn) if started else withdrawn
+            self.mart.overwrite(add_totals(KEYS, before, _totals(added)))
+            self.ledger.revise(added.hint("rebalance", "ingest_date"), outdated, mart_version=self.mart.version())
 
 
 def _totals(entries: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import midnight, on_dates, utc_date
-from matchlake.operators import flatten
 from matchlake.operators.days import days_in
 from matchlake.operators.dedup import FILE_ORDER
-from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
+from matchlake.plans.lake.layout import read_lake
+from matchlake.plans.warehouse.store import FILE, STORED_FIELDS, Warehouse, sighted_rarities
 from matchlake.sources import schemas
-from matchlake.sources.inputs import read_match_files
 from matchlake.sources.workspace import job_folder, run_together, staged
 
 DATES_PER_STEP = 31
@@ -27,37 +26,37 @@ def backfill(
     """Load the upload dates from `first` to `last` that the load log doesn't list yet.
 
     A match is loaded from its earliest file, looking back before `first` too, so the outcome doesn't depend
-    on how the dates are cut into ranges. A date is logged once all three tables hold it.
+    on how the dates are cut into ranges. Matches that another load has brought from another file are left
+    as they are. A date is logged once all three tables hold it.
     """
+    warehouse.create()
     warehouse.load_log.create(LOAD_LOG)
-    files = files.withColumn("ingest_date", utc_date("uploaded_at"))
+    if "ingest_date" not in files.columns:
+        files = files.withColumn("ingest_date", utc_date("uploaded_at"))
     logged = set(days_in(warehouse.load_log.read(), "ingest_date"))
     pending = [day for day in days_in(files, "ingest_date") if first <= day <= last and day not in logged]
     if not pending:
         return
     so_far = files.where(F.col("uploaded_at") < midnight(pending[-1] + timedelta(days=1)))
-    earliest = so_far.groupBy("match_id").agg(F.min(F.struct(*FILE_ORDER)).alias("file")).select("file.*")
+    earliest = so_far.groupBy("match_id").agg(F.min(F.struct(*FILE_ORDER)).alias("file"))
+    loaded = warehouse.ledger.read().select(F.col("match_id").alias("loaded_id"), F.struct(*FILE_ORDER).alias("loaded"))
+    from_another_file = (F.col("match_id") == F.col("loaded_id")) & (F.col("file") != F.col("loaded"))
+    earliest = earliest.join(loaded, from_another_file, "anti").select("match_id", "file.*")
     with staged(earliest, "earliest_files") as earliest:
         for dates in batched(pending, dates_per_step):
             in_step = on_dates("uploaded_at", dates)
-            _load_step(files.where(in_step), earliest.where(in_step), warehouse, dates)
+            seen = files.where(in_step & F.col("ingest_date").isin(*dates))
+            _load_step(seen, earliest.where(in_step), warehouse, dates)
 
 
 def _load_step(seen: DataFrame, earliest: DataFrame, warehouse: Warehouse, dates: tuple[date, ...]) -> None:
-    def boards(field: str) -> DataFrame:
-        pruned = seen.withColumn("participants", F.arrays_zip("participants.placement", f"participants.{field}"))
-        return flatten.boards(pruned.join(earliest, "file_name", "semi").hint("rebalance", "ingest_date"))
-
-    rows = {
-        warehouse.units: flatten.unit_rows(boards("units"), "ingest_date"),
-        warehouse.traits: flatten.trait_rows(boards("traits"), "ingest_date"),
-        warehouse.augments: flatten.augment_rows(boards("augments"), "ingest_date"),
-    }
-    these_dates = F.col("ingest_date").isin(*dates)
-    run_together(warehouse.spark, *(partial(table.replace_where, these_dates, rows[table]) for table in rows))
+    chosen = seen.join(earliest, FILE, "semi")
+    add_rarities = partial(warehouse.add_rarities, sighted_rarities(chosen))
+    run_together(warehouse.spark, partial(warehouse.append_files, chosen), add_rarities)
 
     loaded = earliest.select(utc_date("uploaded_at").alias("ingest_date"))
-    counted = zip(COUNTS, (seen, loaded, *(table.read().where(these_dates) for table in rows)))
+    stored = (table.read().where(F.col("ingest_date").isin(*dates)) for table in warehouse.facts)
+    counted = zip(COUNTS, (seen, loaded, *stored))
     tagged = reduce(DataFrame.union, (part.select("ingest_date", F.lit(name).alias("tag")) for name, part in counted))
     log = tagged.groupBy("ingest_date").agg(*(F.count_if(F.col("tag") == name).alias(name) for name in COUNTS))
     warehouse.load_log.append(log)
@@ -67,6 +66,6 @@ def backfill_with_resume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Backfill a range of upload dates, by default all, and return the load log."""
-    warehouse = Warehouse(spark, out_dir or job_folder(spark, "backfill"), by=["ingest_date"])
-    backfill(read_match_files(spark, data_dir, *STORED_FIELDS), warehouse, first, last)
+    warehouse = Warehouse(spark, out_dir or job_folder(spark, "backfill"))
+    backfill(read_lake(spark, data_dir, *STORED_FIELDS), warehouse, first, last)
     return warehouse.load_log.read()

@@ -4,30 +4,20 @@ The warehouse is whatever catalog the session is configured with, and both folde
 that Hadoop can reach, so no connector is built in here.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.dates import utc_date
+from matchlake.functions.identifiers import file_day
 from matchlake.operators.days import days_in
+from matchlake.plans.lake.layout import read_lake
 from matchlake.plans.warehouse.load import load_days
 from matchlake.plans.warehouse.store import TableNames
-from matchlake.sources.workspace import job_folder, run_together
-
-
-@dataclass(frozen=True)
-class Destination:
-    """A database, optionally with its catalog in front, and the writer format and options that reach it."""
-
-    database: str
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def save(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write to a table, creating it if it is missing."""
-        rows.write.format(self.format).options(**self.options).mode(mode).saveAsTable(f"{self.database}.{table}")
+from matchlake.sources.destination import Destination
+from matchlake.sources.workspace import job_folder
 
 
 def export_days(
@@ -38,23 +28,18 @@ def export_days(
     destination: Destination,
     names: TableNames = TableNames(),
 ) -> None:
-    """Flatten the days into the staging folder, then send each table the staged days that it lacks.
+    """Flatten the days into the staging folder, then replace each of them in the destination, partitioned by `day`.
 
-    Each destination table is asked which days it holds, so a rerun appends nothing twice and an export that
-    stopped between two tables is completed. The rarity table is replaced.
+    So a late or corrected file arrives exactly once, a rerun adds nothing and a stopped export is completed. Days
+    of which the source has no file are left alone. The rarity table is replaced whole.
     """
-    staged = load_days(spark, source_dir, days, staging_dir, names)
-
-    def append_missing_days(name: str) -> None:
-        target = f"{destination.database}.{name}"
-        held = days_in(spark.table(target), "day") if spark.catalog.tableExists(target) else []
-        destination.save(staged.tables[name].read().where(~F.col("day").isin(*held)), name, "append")
-
-    run_together(
-        spark,
-        *(partial(append_missing_days, name) for name in (names.units, names.traits, names.augments)),
-        partial(destination.save, staged.rarity.read(), names.rarity, "overwrite"),
-    )
+    days = days_in(read_lake(spark, source_dir, days=days), file_day())
+    staging = load_days(spark, source_dir, days, staging_dir, names)
+    dates = days_in(staging.ledger.read().where(F.col("day").isin(days)), utc_date("uploaded_at"))
+    wanted = F.col("ingest_date").isin(dates) & F.col("day").isin(days)
+    facts = (table.read().withColumn("day", file_day()).where(wanted) for table in staging.facts)
+    destination.replace_partitions(spark, dict(zip(names, facts)), "day", days)
+    destination.replace(spark, {names.rarity: staging.rarity.read()})
 
 
 def cloud_warehouse_export(
@@ -68,11 +53,8 @@ def cloud_warehouse_export(
 
     Without a destination, a new database of the session's own catalog receives the tables.
     """
-    if destination is None:
-        location = job_folder(spark, "export")
-        destination = Destination(location.rpartition("/")[2].replace("-", "_"))
-        spark.sql(f"CREATE DATABASE {destination.database} LOCATION {{location}}", location=location)
+    destination = destination or Destination.fresh(spark, "export")
     export_days(spark, data_dir, days, out_dir or job_folder(spark, "export_staging"), destination)
-    tables = {name: spark.table(f"{destination.database}.{name}") for name in TableNames()}
+    tables = {name: destination.read(spark, name) for name in TableNames()}
     counts = (tables[name].select(F.lit(name).alias("target"), F.count("*").alias("row_count")) for name in tables)
     return reduce(DataFrame.union, counts)

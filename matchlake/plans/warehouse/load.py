@@ -1,56 +1,43 @@
 """The daily batch load: each day's nested match files flattened into the four warehouse tables."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.identifiers import file_day
 from matchlake.operators import flatten
-from matchlake.plans.warehouse.store import TableNames, Warehouse
-from matchlake.sources.inputs import read_match_files
+from matchlake.plans.lake.layout import read_lake
+from matchlake.plans.warehouse.store import STORED_FIELDS, TableNames, Warehouse, sighted_rarities
 from matchlake.sources.workspace import job_folder, run_together
 
 
-def load_days(
-    spark: SparkSession, source_dir: str, days: Sequence[str] | None, folder: str, names: TableNames = TableNames()
-) -> Warehouse:
-    """Load the match files whose names carry one of the `yymmdd` days, or any day if none are given.
-
-    A day's rows are added to the unit, trait and augment tables in place of any that an earlier attempt
-    left, so reruns add nothing and a stopped run is completed by the next. The rarity table is overwritten
-    from the greatest day loaded so far.
+def load_files(files: DataFrame, warehouse: Warehouse) -> None:
+    """Load those match files whose names carry a `yymmdd` day, each as a full lobby.
 
-    Parquet can't skip data by the end of a name, so a first look at names and upload times finds when these
-    files came in. Each table then scans only that stretch of the lake, and only the fields that it stores.
+    A file's rows take the place of any that an earlier attempt left, so reruns add nothing and a stopped run is
+    completed by the next. A day later than all before it overwrites the rarity table.
     """
-    warehouse = Warehouse(spark, folder, names, by=["day"])
-    chosen = F.col("day").isNotNull() if days is None else F.col("day").isin(*days)
-    listing = read_match_files(spark, source_dir).withColumn("day", file_day()).where(chosen)
-    uploaded = F.unix_micros("uploaded_at")
-    found, *stretch = listing.select(F.collect_set("day"), F.min(uploaded), F.max(uploaded)).first()
-    in_stretch = F.col("uploaded_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in stretch))
-    replaced, newest = F.col("day").isin(*(found if days is None else days)), max(found, default="")
+    files = files.where(file_day().isNotNull())
 
-    def files(*board_fields: str) -> DataFrame:
-        nearby = read_match_files(spark, source_dir, *board_fields).where(in_stretch)
-        return nearby.withColumn("day", file_day()).where(chosen)
+    def load_rarities() -> None:
+        notes, newest = warehouse.rarity.notes(), files.select(F.max(file_day())).first()[0] or ""
+        sighted, last = sighted_rarities(files.where(file_day() == newest), flatten.seats), notes.get("day", "")
+        if newest > last or (newest == last and notes.get("of_one_day")):
+            warehouse.rarity.overwrite(sighted, day=newest, of_one_day=True)
+        elif newest == last:
+            warehouse.add_rarities(sighted)
 
-    def seats(*board_fields: str) -> DataFrame:
-        matches = files("placement", *board_fields).select("match_id", "day", "participants")
-        return flatten.seats(matches.hint("rebalance", "day") if len(found) > 1 else matches)
+    warehouse.create()
+    run_together(warehouse.spark, lambda: warehouse.append_files(files, flatten.seats), load_rarities)
 
-    rows = {
-        warehouse.units: flatten.unit_rows(seats("units.character_id", "units.tier", "units.item_names"), "day"),
-        warehouse.traits: flatten.trait_rows(seats("traits.name", "traits.style"), "day"),
-        warehouse.augments: flatten.augment_rows(seats("augments"), "day"),
-    }
-    writes = [partial(table.replace_where, replaced, rows[table]) for table in rows]
-    if newest >= warehouse.rarity.notes().get("day", ""):
-        newest_files = files("units.character_id", "units.rarity").where(F.col("day") == newest)
-        writes.append(partial(warehouse.rarity.overwrite, flatten.rarity_rows(flatten.seats(newest_files)), day=newest))
-    run_together(spark, *writes)
+
+def load_days(
+    spark: SparkSession, source_dir: str, days: Sequence[str] | None, folder: str, names: TableNames = TableNames()
+) -> Warehouse:
+    """Load the files of these days, or of all. Of a stored lake only the folders that hold them are opened."""
+    warehouse = Warehouse(spark, folder, names)
+    load_files(read_lake(spark, source_dir, *STORED_FIELDS, days=days), warehouse)
     return warehouse
 
 
@@ -62,11 +49,4 @@ def daily_match_load(
     names: TableNames = TableNames(),
 ) -> DataFrame:
     """Load the given days, by default all, and return the four stored tables stacked."""
-    warehouse = load_days(spark, data_dir, days, out_dir or job_folder(spark, "warehouse"), names)
-    lists = {"unit_items": "names", "trait_names": "names", "augments": "names", "trait_styles": "styles"}
-    tables = (
-        table.read().withColumnsRenamed(lists).withColumn("target", F.lit(name))
-        for name, table in warehouse.tables.items()
-    )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    return stacked.select("target", "match_id", "placement", "unit_name", "unit_tier", "unit_rarity", "names", "styles")
+    return load_days(spark, data_dir, days, out_dir or job_folder(spark, "warehouse"), names).stacked()

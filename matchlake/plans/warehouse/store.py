@@ -1,20 +1,45 @@
-"""The stored warehouse: flat tables of units, traits and augments, and the champions' rarities."""
+"""The stored warehouse: flat tables of units, traits and augments, and the champions' rarities.
 
-from collections.abc import Callable, Sequence
-from functools import partial
+Every loader writes these same tables through `Warehouse`. A row says which file it came from and lies in the folder
+of that file's upload date. A ledger with one narrow row per loaded file lets each load go on from the others.
+"""
+
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from matchlake.functions.dates import midnight, utc_date
+from matchlake.functions.identifiers import file_day
 from matchlake.operators import flatten
-from matchlake.operators.dedup import FILE_ORDER, latest_files, newer_files
+from matchlake.operators.days import days_in
+from matchlake.operators.dedup import FILE_ORDER
+from matchlake.sources import schemas
+from matchlake.sources.revisions import RevisedTable
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import run_together, staged
 
 # The fields of a participant that end up in the warehouse.
 STORED_FIELDS = ("placement", "augments", "traits.name", "traits.style", "units")
 
+FILE = ["match_id", *FILE_ORDER]
+ORIGIN = schemas.record(slot=schemas.INT, file_name=schemas.TEXT, ingest_date=schemas.DATE)
+UNITS = StructType([*schemas.INPUTS["units_played_all"], *schemas.record(unit_position=schemas.INT), *ORIGIN])
+TRAITS = StructType([*schemas.INPUTS["traits_played_all"], *ORIGIN])
+AUGMENTS = StructType([*schemas.INPUTS["augments_played_all"], *ORIGIN])
+RARITY = StructType([*schemas.INPUTS["unit_rarity"], *schemas.record(last_seen=schemas.DATE)])
+
+# `merge` numbers the merge in which a file replaced its match; it is null for a file that was appended.
+LEDGER = schemas.record(
+    match_id=schemas.TEXT, uploaded_at=schemas.INSTANT, file_name=schemas.TEXT, day=schemas.TEXT, merge=schemas.LONG
+)
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 class TableNames(NamedTuple):
     """What the four tables are called."""
@@ -28,65 +53,164 @@ class TableNames(NamedTuple):
 class Warehouse:
     """The four tables in one folder, with the records that make loading them safe to repeat.
 
-    `ledger` names the file that each merged match came from; `load_log` lists the backfilled dates.
+    Files enter the `ledger` before their rows are written, so it names every match that a table may hold, even after
+    a stop. `load_log` lists the backfilled dates.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, names: TableNames = TableNames(), by: Sequence[str] = ()):
-        self.spark = spark
-        self.units = Table(spark, f"{folder}/{names.units}", by)
-        self.traits = Table(spark, f"{folder}/{names.traits}", by)
-        self.augments = Table(spark, f"{folder}/{names.augments}", by)
+    def __init__(self, spark: SparkSession, folder: str, names: TableNames = TableNames()):
+        self.spark, self.names = spark, names
+        self.facts = [RevisedTable(spark, f"{folder}/{name}", ["match_id"], ["ingest_date"]) for name in names[:3]]
+        self.units, self.traits, self.augments = self.facts
         self.rarity = Table(spark, f"{folder}/{names.rarity}")
         self.ledger = Table(spark, f"{folder}/loaded_files")
         self.load_log = Table(spark, f"{folder}/load_log")
-        self.tables = dict(zip(names, (self.units, self.traits, self.augments, self.rarity)))
+        self.tables = dict(zip(names, (*self.facts, self.rarity)))
+        self.storage = dict(zip(names, (*(table.log for table in self.facts), self.rarity)))
+
+    def create(self) -> None:
+        """Make the tables that are missing."""
+        for table, schema in zip((*self.tables.values(), self.ledger), (UNITS, TRAITS, AUGMENTS, RARITY, LEDGER)):
+            table.create(schema)
 
     def clear(self) -> None:
         """Empty every table. The records go first, so they never vouch for rows that are gone."""
-        for table in (self.ledger, self.load_log, *self.tables.values()):
+        for table in (self.ledger, self.load_log, *self.storage.values()):
             table.clear()
 
-    def create(self, files: DataFrame) -> None:
-        """Make the tables that `merge_files` fills from such files, unless they exist."""
-        for table, rows in self._merged_rows(flatten.boards(files)).items():
-            table.create(rows.schema)
+    def adopt(self, earlier: Mapping[str, DataFrame]) -> None:
+        """Start each named table that doesn't exist yet from rows that were loaded elsewhere, from unknown files."""
+        columns = dict(zip(self.names, (UNITS, TRAITS, AUGMENTS, RARITY)))
+        new = {name: _conformed(earlier[name], columns[name]) for name in earlier if not self.storage[name].exists()}
+        if matches := [rows.select("match_id") for name, rows in new.items() if name != self.names.rarity]:
+            self.ledger.append(_conformed(reduce(DataFrame.union, matches).distinct(), LEDGER))
+        run_together(self.spark, *(partial(self.tables[name].overwrite, rows) for name, rows in new.items()))
 
-    def merge_files(self, files: DataFrame, fan_out: Callable[[DataFrame], DataFrame] = flatten.boards) -> None:
-        """Make each match's rows those of its latest file, whatever order the files come in.
+    def append_files(self, files: DataFrame, fan_out: Step = flatten.boards) -> None:
+        """Add the rows of every file, repeated matches too, in place of any that the same file gave before.
 
-        The ledger is written last. Until then the same files still count as new, so a load that stopped
-        between two tables is completed by running it again.
+        A file is left out if a merge has since replaced its match with that file or a later one.
+        """
+        self.create()
+        entries = files.select(*FILE)
+        if not self.ledger.parts():
+            self._append(files, fan_out, [])
+            return
+        days, oldest = entries.select(F.collect_set(_day()), F.unix_micros(F.min("uploaded_at"))).first()
+        same_file = self.ledger.read().where(F.col("day").isin(days)).join(entries, ["match_id", "file_name"], "semi")
+        merges = self.ledger.read().where(F.col("uploaded_at") >= F.timestamp_micros(F.lit(oldest or 0)))
+        merges = merges.where(self._merged()).select("match_id", F.struct(*FILE_ORDER).alias("merged"))
+        outdated = entries.join(merges, "match_id").where(F.col("merged") >= F.struct(*FILE_ORDER))
+        with staged(outdated.select(*FILE), "outdated_files") as outdated:
+            self._append(files.join(outdated, FILE, "anti"), fan_out, days_in(same_file, utc_date("uploaded_at")))
+
+    def merge_files(
+        self, files: DataFrame, fan_out: Step = flatten.boards, name: Step = lambda rows: rows, again: bool = False
+    ) -> None:
+        """Replace each match's rows by those of its latest file here, unless a later file of it has been loaded.
+
+        The files are chosen on three narrow columns, and `name` is applied last, to the rows that are stored. Only
+        those are written, however large the tables are. A file that has been merged before is skipped unless `again`
+        is set. A merge counts once all four tables have noted it, so a stopped one is completed by running it again.
         """
-        incoming = latest_files(files, *FILE_ORDER, "participants")
-        ledger = self.ledger.read_like(incoming.drop("participants"))
-        with staged(newer_files(incoming, ledger), "incoming_matches") as matches:
-            boards, within = fan_out(matches.drop("stored")), self._superseded_rows(matches)
-            rows, rarities = self._merged_rows(boards), flatten.rarity_rows(boards)
+        self.create()
+        with staged(self._winners(files, again), "winning_files") as winners:
+            copies, any_known = winners.select(F.max("copies"), F.bool_or("known")).first()
+            if not copies:
+                return
+            chosen = files.join(winners, FILE, "semi")
+            chosen = chosen.dropDuplicates(FILE) if copies > 1 else chosen
+            merge, outdated = self.ledger.version(), winners.where("known")
+            self.ledger.append(_entries(winners, merge), merge=merge, unfinished=self._unfinished_merges())
+            writes = (partial(table.revise, outdated=outdated) if any_known else table.append for table in self.facts)
             run_together(
                 self.spark,
-                *(partial(table.merge, rows[table], ["match_id"], matches, within) for table in rows),
-                partial(self.rarity.overwrite, self.rarity.read_like(rarities).unionByName(rarities).distinct()),
+                *(partial(write, name(rows), merge=merge) for write, rows in zip(writes, _fact_rows(chosen, fan_out))),
+                partial(self.add_rarities, name(sighted_rarities(chosen, fan_out)), merge=merge),
             )
-            entries = matches.select("match_id", *FILE_ORDER)
-            self.ledger.merge(entries, ["match_id"], within=within, versions=self._versions())
 
-    def _merged_rows(self, boards: DataFrame) -> dict[Table, DataFrame]:
-        return {
-            self.units: flatten.unit_rows(boards, "slot", "unit_position", "uploaded_at"),
-            self.traits: flatten.trait_rows(boards, "slot", "uploaded_at"),
-            self.augments: flatten.augment_rows(boards, "slot", "uploaded_at"),
-        }
+    def add_rarities(self, sighted: DataFrame, **notes) -> None:
+        """Add pairs of champion and rarity to the stored ones."""
+        pairs = self.rarity.read().unionByName(sighted).groupBy("unit_name", "unit_rarity")
+        self.rarity.overwrite(pairs.agg(F.max("last_seen").alias("last_seen")), of_one_day=False, **notes)
 
-    def _superseded_rows(self, matches: DataFrame) -> Column | None:
-        """A condition that all stored rows of these matches meet, so that a load skips older history.
+    def delete_before(self, day: date) -> None:
+        """Remove the rows of all files that were uploaded before a day."""
+        run_together(self.spark, *(partial(table.delete_where, F.col("ingest_date") < day) for table in self.facts))
+        self.ledger.delete_where(F.col("uploaded_at") < midnight(day))
+
+    def stacked(self) -> DataFrame:
+        """The four tables as one, with `target` naming each and the lists as `names` and `styles`."""
+        lists = {"unit_items": "names", "trait_names": "names", "augments": "names", "trait_styles": "styles"}
+        columns = "target", "match_id", "placement", "unit_name", "unit_tier", "unit_rarity", "names", "styles"
+        tables = (table.read().withColumn("target", F.lit(name)) for name, table in self.tables.items())
+        alike = (rows.withColumnsRenamed(lists) for rows in tables)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), alike).select(*columns)
+
+    def _append(self, files: DataFrame, fan_out: Step, dates_loaded_before: list[date]) -> None:
+        def write(table: RevisedTable, rows: DataFrame) -> None:
+            if dates_loaded_before:
+                table.rewrite(rows, ["match_id", "file_name"], files, F.col("ingest_date").isin(dates_loaded_before))
+            else:
+                table.append(rows)
+
+        self.ledger.append(_entries(files))
+        run_together(self.spark, *(partial(write, *target) for target in zip(self.facts, _fact_rows(files, fan_out))))
+
+    def _winners(self, files: DataFrame, again: bool) -> DataFrame:
+        """The files to merge, how many `copies` of each there are, and whether its match is `known` to the ledger."""
+        copies = files.groupBy(*FILE).agg(F.count("*").alias("copies"))
+        latest = copies.groupBy("match_id").agg(F.max(F.struct(*FILE_ORDER, "copies")).alias("file"))
+        latest = latest.select("match_id", "file.*")
+        is_merged = self._merged()
+        loaded = F.when(F.col("merge").isNull() | is_merged, F.struct(*FILE_ORDER, is_merged.alias("is_merged")))
+        held = self.ledger.read().join(latest, "match_id", "semi").groupBy("match_id")
+        compared = latest.join(held.agg(F.max(loaded).alias("loaded"), F.lit(True).alias("known")), "match_id", "left")
+        offered = F.struct(*FILE_ORDER, F.lit(True).alias("is_merged"))
+        wins = offered >= F.col("loaded") if again else offered > F.col("loaded")
+        return compared.where(F.col("loaded").isNull() | wins).drop("loaded")
+
+    def _merged(self) -> Column:
+        """Whether a ledger entry belongs to a merge that was finished."""
+        return F.col("merge").isNotNull() & ~F.col("merge").isin(self._unfinished_merges())
+
+    def _unfinished_merges(self) -> list[int]:
+        notes = self.ledger.notes()
+        stopped = "merge" in notes and any(t.notes().get("merge") != notes["merge"] for t in self.storage.values())
+        return notes.get("unfinished", []) + [notes.get("merge")] * stopped
+
+
+def sighted_rarities(files: DataFrame, fan_out: Step = flatten.boards) -> DataFrame:
+    """Rows of the rarity table for these files."""
+    units = flatten.units(fan_out(_with_only(files, "units")), "ingest_date")
+    pairs = units.groupBy(F.col("character_id").alias("unit_name"), F.col("rarity").alias("unit_rarity"))
+    return pairs.agg(F.max("ingest_date").alias("last_seen"))
+
+
+def _fact_rows(files: DataFrame, fan_out: Step) -> list[DataFrame]:
+    def boards(field: str) -> DataFrame:
+        return fan_out(_with_only(files, field).hint("rebalance", "ingest_date"))
+
+    return [
+        flatten.unit_rows(boards("units"), "unit_position", *ORIGIN.names),
+        flatten.trait_rows(boards("traits"), *ORIGIN.names),
+        flatten.augment_rows(boards("augments"), *ORIGIN.names),
+    ]
+
+
+def _with_only(files: DataFrame, field: str) -> DataFrame:
+    """The files with their participants cut down to the placement and one field, which is all that is then scanned."""
+    participants = F.arrays_zip("participants.placement", f"participants.{field}").alias("participants")
+    return files.select("match_id", "file_name", utc_date("uploaded_at").alias("ingest_date"), participants)
+
+
+def _entries(files: DataFrame, merge: int | None = None) -> DataFrame:
+    return files.select(*FILE, _day().alias("day"), F.lit(merge).cast("long").alias("merge"))
+
+
+def _day() -> Column:
+    return F.coalesce(file_day(), F.lit(""))
 
-        The ledger tells when each match's stored file was uploaded. It can't be relied on for that after a
-        load that stopped before writing it.
-        """
-        if self.ledger.notes().get("versions") != self._versions():
-            return None
-        (oldest,) = matches.select(F.unix_micros(F.min("stored.uploaded_at"))).first()
-        return F.lit(False) if oldest is None else F.col("uploaded_at") >= F.timestamp_micros(F.lit(oldest))
 
-    def _versions(self) -> list[int]:
-        return [table.version() for table in (self.units, self.traits, self.augments)]
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(missing).select(*schema.names)

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.arrays import nested_length
 from matchlake.functions.dates import utc_date
 from matchlake.operators import flatten
-from matchlake.operators.dedup import latest_files, latest_rows
-from matchlake.operators.naming import with_display_names
+from matchlake.operators.dedup import FILE_ORDER, latest_rows
+from matchlake.operators.naming import column_namer
+from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
 from matchlake.sources.catalogs import read_display_names
 from matchlake.sources.inputs import read_input, read_match_files
-from matchlake.sources.tables import Table, output_table
+from matchlake.sources.tables import Table
+from matchlake.sources.workspace import job_folder, staged
 
 
-def upsert_matches(units: Table, files: DataFrame, names: DataFrame) -> None:
-    """Insert each match's units from its latest file, in place of all rows stored for that match.
+def upsert_matches(warehouse: Warehouse, files: DataFrame, names: DataFrame) -> None:
+    """Merge each match's latest file into the warehouse with display names, in place of all rows stored for it.
 
-    A file without units replaces nothing. The merge is one commit, so no match is ever half replaced.
+    A match whose latest file has no units is left alone. Each table changes in one commit, so no match is ever
+    half replaced in it.
     """
-    matches = with_display_names(latest_files(files, "participants"), names)
-    units.merge(flatten.unit_rows(flatten.boards(matches)), ["match_id"])
+    latest = latest_rows(files, ["match_id"], FILE_ORDER, nested_length("participants.units").alias("units"))
+    with staged(latest.where(F.col("units") == 0), "matches_without_units") as empty:
+        warehouse.merge_files(files.join(empty, "match_id", "anti"), name=column_namer(names), again=True)
 
 
 def upsert_rarities(rarity: Table, files: DataFrame, names: DataFrame) -> None:
@@ -40,20 +45,21 @@ def upsert_rarities(rarity: Table, files: DataFrame, names: DataFrame) -> None:
 
 
 def warehouse_match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the lake's matches into the job's own copy of the unit table and return that table."""
-    units = output_table(spark, "units_played_all", out_dir)
-    if not units.exists():
-        units.overwrite(read_input(spark, data_dir, "units_played_all"))
-    files = read_match_files(spark, data_dir, "placement", "units.character_id", "units.tier", "units.item_names")
-    upsert_matches(units, files, read_display_names(spark, data_dir))
-    return units.read()
+    """Merge the lake's matches into the job's warehouse, which starts from the given unit table; return that table."""
+    warehouse, start = _starting_from(spark, data_dir, out_dir, "units_played_all")
+    upsert_matches(warehouse, read_match_files(spark, data_dir, *STORED_FIELDS), read_display_names(spark, data_dir))
+    return warehouse.units.read(start.schema)
 
 
 def unit_rarity_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the lake's sightings into the job's own copy of the rarity table and return that table."""
-    rarity = output_table(spark, "unit_rarity", out_dir)
-    if not rarity.exists():
-        rarity.overwrite(read_input(spark, data_dir, "unit_rarity").withColumn("last_seen", F.lit(None).cast("date")))
+    warehouse, _ = _starting_from(spark, data_dir, out_dir, "unit_rarity")
     files = read_match_files(spark, data_dir, "units.character_id", "units.rarity")
-    upsert_rarities(rarity, files, read_display_names(spark, data_dir))
-    return rarity.read()
+    upsert_rarities(warehouse.rarity, files, read_display_names(spark, data_dir))
+    return warehouse.rarity.read()
+
+
+def _starting_from(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> tuple[Warehouse, DataFrame]:
+    warehouse, start = Warehouse(spark, out_dir or job_folder(spark, "upsert")), read_input(spark, data_dir, table)
+    warehouse.adopt({table: start})
+    return warehouse, start

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
-from matchlake.sources.tables import Table
+from matchlake.sources.revisions import RevisedTable
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -16,11 +16,16 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def stored_input(spark: SparkSession, data_dir: str, table: str) -> RevisedTable:
+    """The table that a job may have stored in a data folder."""
+    return RevisedTable(spark, f"{data_dir}/{table}")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None) -> DataFrame:
     """Read an input table with its declared schema or a narrower one."""
-    schema, stored = schema or schemas.INPUTS[table], Table(spark, f"{data_dir}/{table}")
-    if stored.exists():
-        return stored.read(schema=schema)
+    schema, stored = schema or schemas.INPUTS[table], stored_input(spark, data_dir, table)
+    if stored.log.exists():
+        return stored.read(schema)
     return spark.read.schema(schema).parquet(input_path(data_dir, table))
 
 

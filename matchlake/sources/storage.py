@@ -1,9 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any storage that Hadoop can reach."""
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and filled. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
+
+def new_folder(prefix: str) -> str:
+    """A path that starts with the prefix and that no other run uses."""
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
 
 class Storage:
     """The file system that a path lies on."""
@@ -21,6 +32,19 @@ class Storage:
         found = self._files.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names in a folder; none if it is missing."""
+        listed = self._files.listStatus(self._path(folder)) if self._files.exists(self._path(folder)) else []
+        return [status.getPath().getName() for status in listed]
+
+    def file_count(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getFileCount()
+
+    def file_stamp(self, path: str) -> str | None:
+        """What changes when a file is replaced: its size and its modification time. None for a folder."""
+        status = self._files.getFileStatus(self._path(path))
+        return f"{status.getLen()}@{status.getModificationTime()}" if status.isFile() else None
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -39,6 +63,20 @@ class Storage:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(path)
 
-    def remove(self, folder: str) -> None:
-        """Remove a scratch folder that this run has made."""
-        self._files.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        """Remove a result of `new_folder`, or something in one."""
+        self._files.delete(self._own(path), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Remove a result of `new_folder` when the application ends."""
+        self._files.deleteOnExit(self._own(folder))
+
+    def _own(self, path: str) -> object:
+        if _own_folders.isdisjoint(accumulate(path.split("/"), lambda above, name: f"{above}/{name}")):
+            raise ValueError(f"{path} wasn't made by this run, so it is not removed.")
+        return self._path(path)
+
+
+def own_folders_in(parent: str) -> list[str]:
+    """The results of `new_folder` that lie directly in a folder."""
+    return sorted(folder for folder in _own_folders.copy() if folder.rpartition("/")[0] == parent)

@@ -1,6 +1,7 @@
 """Reading input tables as streams, and running a stream over what has arrived."""
 
 import math
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
-from matchlake.sources.inputs import input_path
+from matchlake.sources.inputs import input_path, stored_input
+from matchlake.sources.revisions import BOOKKEEPING
+from matchlake.sources.storage import Storage
 from matchlake.sources.tables import Table
 
 # A backlog is worked off in about this many batches, or in more if they would exceed the limit.
@@ -26,38 +29,51 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream, with its declared schema or a narrower one.
 
-    A folder is watched where it lies. A single file can't grow or be read in batches, so it is cut into
-    pieces in the job's folder, once. A stored lake delivers every data file written to it, so a rewritten
-    match arrives again; the streams that read match files count copies once.
+    A folder is watched where it lies. A single file can't be read in batches, so it is cut into pieces in the
+    job's folder, and when it is replaced its new rows follow. A stored table delivers the files of its current
+    commit, so purged rows and stopped writes are never seen. A rewritten match arrives again, and the streams
+    that read match files count copies once.
     """
     schema, source = schema or schemas.INPUTS[table], input_path(data_dir, table)
-    stored = Table(spark, f"{data_dir}/{table}")
-    is_lake = table == "match_files" and stored.exists()
-    if is_lake:
-        source, files = stored.data_folder, stored.files()
-    else:
-        rows = spark.read.schema(schema).parquet(source)
-        files = rows.inputFiles()
-        if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
-            files = _pieces(rows, f"{folder}/pieces_of_{table}")
-            source = files[0].rpartition("/")[0]
-    per_batch = min(max(round(len(files) / BATCHES), 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=is_lake)
-    return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(source)
-
-
-def _pieces(rows: DataFrame, path: str) -> list[str]:
-    """The files that hold the rows with each split of the scan cut into `BATCHES` pieces."""
-    spark = rows.sparkSession
-    if not Table(spark, path).exists():
+    stored, storage = stored_input(spark, data_dir, table), Storage(spark, source)
+    if stored.log.exists():
+        return stored.current(_follow(stored.log, StructType([*schema, *BOOKKEEPING])))
+    if stamp := storage.file_stamp(source):
+        pieces = f"{folder}/pieces_of_{table}/{zlib.crc32(schema.json().encode()):08x}"
+        return _follow(_cut_into_pieces(spark.read.schema(schema).parquet(source), stamp, pieces), schema)
+    return _watch(spark, source, schema, storage.file_count(source))
+
+
+def _follow(table: Table, schema: StructType) -> DataFrame:
+    parts, storage = table.parts(), Storage(table.spark, table.path)
+    alternatives = ",".join(part.removeprefix(f"{table.data_folder}/") for part in parts) or "nothing"
+    files = sum(map(storage.file_count, parts))
+    return _watch(table.spark, f"{table.data_folder}/{{{alternatives}}}", schema, files, recursiveFileLookup=True)
+
+
+def _watch(spark: SparkSession, source: str, schema: StructType, files: int, **options: bool) -> DataFrame:
+    per_batch = min(max(round(files / BATCHES), 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, maxFileAge=NO_AGE_LIMIT, **options)
+    return reader.parquet(source)
+
+
+def _cut_into_pieces(rows: DataFrame, stamp: str, path: str) -> Table:
+    """A table of all rows that a file has ever held, at first with each split of the scan in `BATCHES` files."""
+    pieces = Table(rows.sparkSession, path)
+    if not pieces.exists():
         (largest,) = rows.groupBy(F.spark_partition_id()).count().select(F.max("count")).first()
-        Table(spark, path, maxRecordsPerFile=math.ceil((largest or 0) / BATCHES)).overwrite(rows)
-    return Table(spark, path).files()
+        Table(pieces.spark, path, maxRecordsPerFile=math.ceil((largest or 0) / BATCHES)).overwrite(rows, stamp=stamp)
+    elif pieces.notes()["stamp"] != stamp:
+        pieces.append(rows.exceptAll(pieces.read()), stamp=stamp)
+    return pieces
 
 
-def run_available(stream: DataFrame, folder: str, store: BatchSink, mode: str = "append") -> None:
-    """Hand every batch that has arrived to `store`, which must be safe to repeat for the same batch."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
+def run_available(stream: DataFrame, folder: str, name: str, store: BatchSink, mode: str = "append") -> None:
+    """Hand every batch that has arrived to `store`, which must be safe to repeat for the same batch.
+
+    The stream's progress is kept under its name, so several streams can share a folder.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress/{name}")
     query = writer.foreachBatch(store).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

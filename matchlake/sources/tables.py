@@ -11,7 +11,6 @@ owner of the storage to clean up. A table has one writer at a time and any numbe
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.sources.schemas import narrowed
-from matchlake.sources.storage import Storage
+from matchlake.sources.storage import Storage, new_folder
 from matchlake.sources.workspace import job_folder
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -69,16 +68,22 @@ class Table:
         """Whether a stream's batch, written with the note `batch`, is already in the table."""
         return self.notes().get("batch", -1) >= batch_id
 
+    def layout(self) -> list[str]:
+        return self._state().partition_by
+
+    def parts(self) -> list[str]:
+        return self._locate(self._state().parts)
+
     def files(self) -> list[str]:
         """The Parquet files that hold the table now; any Parquet reader can open them."""
         state = self._state()
         return self._locate(self._files_in(state.parts, state))
 
     def retired_files(self) -> list[str]:
-        """The data files that earlier versions used and the current one doesn't."""
+        """The data files in storage that the current version doesn't use."""
         state = self._state()
-        earlier = {part for version in range(1, state.version) for part in self._state(version).parts}
-        return self._locate(self._files_in(earlier, state) - self._files_in(state.parts, state))
+        writes = self._storage.names_in(self.data_folder)
+        return self._locate(self._files_in(writes, state) - self._files_in(state.parts, state))
 
     def read(self, version: int | None = None, schema: StructType | None = None, with_file: bool = False) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes don't change the result.
@@ -94,10 +99,6 @@ class Table:
         """Only these columns and nested fields. Spark alone would read all of a list just to take its length."""
         return self.read(schema=narrowed(StructType.fromJson(self._state().schema), list(paths)), with_file=with_file)
 
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """The current rows, or none with the columns of `rows` if the table doesn't exist yet."""
-        return self.read() if self.exists() else no_rows(self.spark, rows.schema)
-
     def create(self, schema: StructType) -> None:
         """Make an empty table unless one exists."""
         if not self.exists():
@@ -206,9 +207,9 @@ class Table:
         return rows.select(*columns.names, *([file.alias("_file")] if with_file else []))
 
     def _write(self, rows: DataFrame, state: Commit) -> str:
-        part = f"write=w{uuid.uuid4().hex}"
-        rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(f"{self.data_folder}/{part}")
-        return part
+        folder = new_folder(f"{self.data_folder}/write=w")
+        rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(folder)
+        return folder.rpartition("/")[2]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"

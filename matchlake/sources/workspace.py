@@ -1,7 +1,6 @@
 """Working space on the storage that all executors share, named by `spark.checkpoint.dir`."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from matchlake.sources.storage import Storage
+from matchlake.sources.storage import Storage, new_folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A shared folder that no other run uses."""
-    return f"{shared_root(spark)}/matchlake/{job}-{uuid.uuid4().hex}"
+    return new_folder(f"{shared_root(spark)}/matchlake/{job}-")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,26 +39,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once as Parquet. Unlike a checkpoint, readers can prune it and know its size.
 
-    Spark broadcasts a staged side of a join only if that size is below its threshold.
+    Spark broadcasts a staged side of a join only if that size is below its threshold. The copy is removed
+    when the application ends.
     """
-    return _written(rows, job_folder(rows.sparkSession, name), partition_by)
+    return _written(rows, job_folder(rows.sparkSession, name))
 
 
 @contextmanager
-def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `stage`, for rows that are only needed inside the block. The copy is removed afterwards."""
     folder = job_folder(rows.sparkSession, name)
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, partition_by)
     finally:
         Storage(rows.sparkSession, folder).remove(folder)
 
 
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
+    Storage(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -99,6 +100,17 @@ def _measuring(rows: DataFrame, measures: dict, save: Callable[[DataFrame], Data
     return saved, observation.get
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent writes side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -5,20 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.dates import utc_date
 from matchlake.functions.identifiers import region_of
 from matchlake.operators.asof import with_next_event
+from matchlake.operators.days import days_in
 from matchlake.operators.placement import percent
 from matchlake.operators.skew import join_per_key
 from matchlake.sources.answers import OK, THROTTLED
 from matchlake.sources.inputs import input_schema
+from matchlake.sources.revisions import RevisedTable
 from matchlake.sources.streams import run_available, stream_input
 from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder, staged
 from matchlake.streaming.state import first_sightings
 
 ERROR_WINDOW, ERROR_SLIDE = "10 minutes", "5 minutes"
+ERROR_KEY = ["window_start", "region_code"]
 ANSWER_BUDGET = timedelta(hours=1)
 LISTING = ["puuid", "match_id", "listed_at"]
+ANSWERED = [*LISTING, "fetch_id", "fetched_at", "on_time"]
 
 # A fetch without its body.
 REQUEST = input_schema("match_fetches", "fetch_id", "match_id", "fetched_at", "http_status")
@@ -29,11 +34,11 @@ def queue_matches(listings: DataFrame, folder: str) -> Table:
     queue = Table(listings.sparkSession, f"{folder}/match_queue")
     fresh = first_sightings(listings.select("match_id", "puuid", "listed_at"), ["match_id"])
     queue.create(fresh.schema)
-    run_available(fresh, folder, queue.append_batch, "update")
+    run_available(fresh, folder, "queue", queue.append_batch, "update")
     return queue
 
 
-def watch_error_rate(fetches: DataFrame, folder: str) -> Table:
+def watch_error_rate(fetches: DataFrame, folder: str) -> RevisedTable:
     """Keep the requests, rate limits and failures per region and sliding window."""
     status = F.col("http_status")
     windows = fetches.groupBy(F.window("fetched_at", ERROR_WINDOW, ERROR_SLIDE), region_of().alias("region_code")).agg(
@@ -46,9 +51,14 @@ def watch_error_rate(fetches: DataFrame, folder: str) -> Table:
         *("region_code", "fetches", "throttled", "failed"),
         percent("failed", "fetches").alias("failed_pct"),
     )
-    rates = Table(fetches.sparkSession, f"{folder}/fetch_error_rate")
+    rates = RevisedTable(fetches.sparkSession, f"{folder}/fetch_error_rate", ERROR_KEY)
     rates.create(changes.schema)
-    run_available(changes, folder, lambda batch, _: rates.merge(batch, ["window_start", "region_code"]), "update")
+
+    def store(batch: DataFrame, _: int) -> None:
+        with staged(batch, "changed_windows") as changed:
+            rates.revise(changed, rates.read().join(changed, ERROR_KEY, "semi"))
+
+    run_available(changes, folder, "error_rate", store, "update")
     return rates
 
 
@@ -60,41 +70,47 @@ def answer_listings(listings: DataFrame, answers: DataFrame) -> DataFrame:
     return followed.select(*LISTING, *answer, on_time.alias("on_time"))
 
 
-def join_answers(listings: DataFrame, fetches: DataFrame, folder: str) -> Table:
+def join_answers(listings: DataFrame, fetches: DataFrame, folder: str) -> RevisedTable:
     """Keep every distinct listing with its answer, whichever of the two arrives first.
 
     Spark's outer stream join needs a watermark, which would drop late rows, and it pairs all of a match's
-    listings with all its fetches. Instead each batch reconsiders just the matches that it mentions,
-    and reads back no further than the budget before its own oldest row.
+    listings with all its fetches. Instead each batch reconsiders just the matches that it mentions, reads back
+    only the days within the budget of its own rows, and appends only the results that change.
     """
     spark = listings.sparkSession
-    answers, answered = Table(spark, f"{folder}/answers"), Table(spark, f"{folder}/answered_listings")
+    answers = Table(spark, f"{folder}/answers", ["day"])
+    answered = RevisedTable(spark, f"{folder}/answered_listings", LISTING, ["day"])
     successes = fetches.where(F.col("http_status") == OK).select("match_id", "fetched_at", "fetch_id")
     arrivals = listings.select(*LISTING).unionByName(successes, allowMissingColumns=True)
-    answered.create(arrivals.select(*LISTING, "fetch_id", "fetched_at", F.lit(False).alias("on_time")).schema)
+    answered.create(_by_day(arrivals.withColumn("on_time", F.lit(False)).select(*ANSWERED), "listed_at").schema)
 
     def reconsider(batch: DataFrame, batch_id: int) -> None:
-        (oldest,) = batch.select(F.unix_micros(F.min(F.coalesce("listed_at", "fetched_at")))).first()
-        since, is_answer = F.timestamp_micros(F.lit(oldest or 0)) - ANSWER_BUDGET, F.col("fetch_id").isNotNull()
+        time, is_answer = F.coalesce("listed_at", "fetched_at"), F.col("fetch_id").isNotNull()
+        days = days_in(batch, F.explode(F.array(utc_date(time - ANSWER_BUDGET), utc_date(time + ANSWER_BUDGET))))
 
-        def mentioned(stored: Table, time: str, rows: DataFrame) -> DataFrame:
-            recent = stored.read().where(F.col(time) >= since)
-            return join_per_key(recent, rows.select("match_id").distinct(), "match_id", "semi")
+        def mentioned(stored: DataFrame) -> DataFrame:
+            nearby = stored.where(F.col("day").isin(days))
+            return join_per_key(nearby, batch.select("match_id").distinct(), "match_id", "semi")
 
-        answers.append_batch(batch.where(is_answer).select(*successes.columns), batch_id)
-        reopened = mentioned(answered, "listed_at", batch.where(is_answer)).select(*LISTING)
-        open_listings = batch.where(~is_answer).select(*LISTING).unionByName(reopened).distinct()
-        results = answer_listings(open_listings, mentioned(answers, "fetched_at", batch))
-        answered.merge(results, LISTING, within=F.col("listed_at") >= since)
+        answers.append_batch(_by_day(batch.where(is_answer).select(*successes.columns), "fetched_at"), batch_id)
+        with staged(mentioned(answered.read()).select(*ANSWERED), "reopened") as before:
+            open_listings = batch.where(~is_answer).select(*LISTING).union(before.select(*LISTING)).distinct()
+            results = answer_listings(open_listings, mentioned(answers.read()))
+            with staged(results.subtract(before), "changed_answers") as changed:
+                answered.revise(_by_day(changed, "listed_at"), before.join(changed, LISTING, "semi"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with staged(batch, "arrivals") as arrived:
             reconsider(arrived, batch_id)
 
-    run_available(arrivals, folder, store)
+    run_available(arrivals, folder, "answers", store)
     return answered
 
 
+def _by_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("day", utc_date(time)).hint("rebalance", "day")
+
+
 def stream_match_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the stream of match histories into a work queue that names each match only once."""
     folder = out_dir or job_folder(spark, "match_queue")
@@ -111,4 +127,5 @@ def stream_listing_fetch_join(spark: SparkSession, data_dir: str, out_dir: str |
     """Match listings to answers as both arrive, to see which miss the one-hour budget."""
     folder = out_dir or job_folder(spark, "answered_listings")
     listings = stream_input(spark, data_dir, "match_listings", folder)
-    return join_answers(listings, stream_input(spark, data_dir, "match_fetches", folder, REQUEST), folder).read()
+    fetches = stream_input(spark, data_dir, "match_fetches", folder, REQUEST)
+    return join_answers(listings, fetches, folder).read().select(*ANSWERED)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.arrays import length
+from matchlake.functions.identifiers import of_fetch
 from matchlake.plans.lake.ingest import as_match_files, as_quarantined, quarantine_table
 from matchlake.plans.lake.layout import LAKE_SCHEMA, LAYOUT, lake_rows, lake_table
 from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse
@@ -16,7 +17,10 @@ from matchlake.sources.workspace import job_folder, run_together, staged
 
 
 def ingest_answers(fetches: DataFrame, folder: str) -> tuple[Table, Table]:
-    """Append ranked games of any patch to the lake and unreadable answers to the quarantine; return both."""
+    """Append ranked games of any patch to the lake and unreadable answers to the quarantine; return both.
+
+    Every answer is kept, so its file is named after its fetch as well as its match.
+    """
     spark = fetches.sparkSession
     lake, quarantine = lake_table(spark, folder), quarantine_table(spark, folder)
     failed = F.col("failure").isNotNull()
@@ -26,21 +30,22 @@ def ingest_answers(fetches: DataFrame, folder: str) -> tuple[Table, Table]:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with staged(batch, "answers") as answers:
+            files = as_match_files(answers.where(~failed)).withColumn("file_name", of_fetch("file_name", "fetch_id"))
             run_together(
                 spark,
-                lambda: lake.append_batch(lake_rows(as_match_files(answers.where(~failed))), batch_id),
+                lambda: lake.append_batch(lake_rows(files), batch_id),
                 lambda: quarantine.append_batch(as_quarantined(answers), batch_id),
             )
 
-    run_available(wanted.withColumn("body", F.when(failed, F.col("body"))), folder, store)
+    run_available(wanted.withColumn("body", F.when(failed, F.col("body"))), folder, "ingest", store)
     return lake, quarantine
 
 
 def load_warehouse(files: DataFrame, folder: str) -> Warehouse:
     """Merge each batch of files into the warehouse, a newer copy of a match replacing the older."""
     warehouse = Warehouse(files.sparkSession, folder)
-    warehouse.create(files)
-    run_available(files, folder, lambda batch, _: warehouse.merge_files(batch))
+    warehouse.create()
+    run_available(files, folder, "warehouse", lambda batch, _: warehouse.merge_files(batch))
     return warehouse
 
 

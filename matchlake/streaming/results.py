@@ -1,64 +1,86 @@
 """Live results: augments by day, favourite items, traits on the newest patch, and each player's form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_date
 from matchlake.functions.versions import newest_version
 from matchlake.operators import flatten
+from matchlake.operators.days import days_in, rows_of_keys
 from matchlake.operators.placement import add_totals, is_top_4, measures, totals
 from matchlake.operators.ranking import top_rows
 from matchlake.operators.skew import join_per_key
 from matchlake.plans.lake.selection import ranked_files
 from matchlake.plans.marts.intermediate import equip_totals, favourite_items
 from matchlake.plans.marts.staging import stage_units
-from matchlake.sources.inputs import match_file_schema
+from matchlake.sources.inputs import match_file_schema, stored_input
+from matchlake.sources.revisions import RevisedTable
 from matchlake.sources.streams import run_available, stream_input
-from matchlake.sources.tables import Table, run_only
+from matchlake.sources.tables import Table
 from matchlake.sources.workspace import job_folder, staged
-from matchlake.streaming.state import first_sightings
 
 AUGMENT_DAY = ["game_date", "augment_id"]
 TRAIT_STYLE = ["trait_id", "style", "patch"]
+TRAIT_PLAY = ["match_id", "placement", *TRAIT_STYLE]
 RESULT = ["game_datetime", "match_id", "placement"]
 FORM_GAMES = 20
 
 
 def track_daily_augments(files: DataFrame, folder: str) -> Table:
-    """Keep placement totals per game day and augment. Copies of a play count once, however late they come."""
-    boards = flatten.boards(files.select(utc_date("game_datetime").alias("game_date"), "match_id", "participants"))
+    """Keep placement totals per game day and augment. Copies of a play count once, however late they come.
+
+    The plays already counted are stored as one record per match, and a batch reads back only its own game days.
+    That table is written last, so a batch that is run again finds the same new plays.
+    """
+    boards = flatten.boards(files.select(_game_date(), "match_id", "participants"))
     plays = boards.select("game_date", "match_id", "placement", F.explode("augments").alias("augment_id")).dropna()
     results = Table(files.sparkSession, f"{folder}/daily_augment_totals")
+    counted = Table(files.sparkSession, f"{folder}/counted_augments", ["game_date"])
     results.create(plays.groupBy(*AUGMENT_DAY).agg(*totals()).schema)
+    counted.create(_by_match(plays).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if results.has_batch(batch_id):
-            run_only(batch)
-        else:
-            added = batch.groupBy(*AUGMENT_DAY).agg(*totals())
-            results.overwrite(add_totals(AUGMENT_DAY, results.read(), added), batch=batch_id)
+        if counted.has_batch(batch_id):
+            return
+        same_days = counted.read().where(F.col("game_date").isin(days_in(batch, "game_date")))
+        known = join_per_key(same_days, batch.select("match_id").distinct(), "match_id", "semi")
+        with staged(batch.distinct().join(_by_play(known), batch.columns, "anti"), "fresh_plays") as fresh:
+            if not results.has_batch(batch_id):
+                added = fresh.groupBy(*AUGMENT_DAY).agg(*totals())
+                results.overwrite(add_totals(AUGMENT_DAY, results.read(), added), batch=batch_id)
+            counted.append(_by_match(fresh), batch=batch_id)
 
-    run_available(first_sightings(plays, plays.columns), folder, store, "update")
+    run_available(plays, folder, "daily_augments", store)
     return results
 
 
-def track_favourite_items(units: DataFrame, folder: str) -> Table:
-    """Keep each champion's most equipped items. The state is one counter per champion and item."""
+def track_favourite_items(units: DataFrame, folder: str, since: int = 0) -> Table:
+    """Keep each champion's most equipped items. The state is one counter per champion and item.
+
+    Counters can only follow appends. `since` names the last version of the source that did more than append,
+    and when it moves on the count starts afresh.
+    """
     favourites, equips = Table(units.sparkSession, f"{folder}/champ_items"), equip_totals(stage_units(units))
     favourites.create(favourite_items(equips, digits=None).schema)
-    run_available(equips, folder, lambda so_far, _: favourites.overwrite(favourite_items(so_far, None)), "complete")
+    if favourites.notes().get("since", since) != since:
+        favourites.clear()
+
+    def store(so_far: DataFrame, _: int) -> None:
+        favourites.overwrite(favourite_items(so_far, digits=None), since=since)
+
+    run_available(equips, folder, f"items_since_{since}", store, "complete")
     return favourites
 
 
 def track_current_traits(files: DataFrame, folder: str) -> Table:
     """Keep placement totals per active trait and style for the newest ranked patch seen so far.
 
-    The plays already counted lie in a table rather than in Spark's state store, because a new patch must be
-    able to drop them all at once. That table is written last and notes the patch, so a batch that is run
-    again finds the same new plays.
+    The plays already counted are stored as one record per match, in a table that a new patch can drop at once, and
+    a batch reads back only the game days that hold one of its matches. That table is written last and notes the
+    patch, so a batch that is run again finds the same new plays.
     """
     spark, ranked = files.sparkSession, ranked_files(files)
-    results, counted = Table(spark, f"{folder}/trait_totals"), Table(spark, f"{folder}/counted_plays")
+    results, counted = Table(spark, f"{folder}/trait_totals"), Table(spark, f"{folder}/counted_plays", ["game_date"])
     results.create(_trait_plays(ranked).groupBy(*TRAIT_STYLE).agg(*totals()).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -70,41 +92,56 @@ def track_current_traits(files: DataFrame, folder: str) -> Table:
 
         current = batch.where(F.col("patch") == patch)
         plays = _trait_plays(current)
-        if patch == stored_patch:
-            known = join_per_key(counted.read_like(plays), current.select("match_id").distinct(), "match_id", "semi")
-            plays = plays.join(known, plays.columns, "anti")
+        if patch == stored_patch and counted.exists():
+            known = rows_of_keys(counted.read(), current.select("match_id").distinct(), "game_date")
+            plays = plays.join(_by_play(known), TRAIT_PLAY, "anti")
         with staged(plays, "fresh_plays") as fresh:
             if not results.has_batch(batch_id):
                 kept, added = results.read().where(F.col("patch") == patch), fresh.groupBy(*TRAIT_STYLE).agg(*totals())
                 results.overwrite(add_totals(TRAIT_STYLE, kept, added), batch=batch_id)
             record = counted.append if patch == stored_patch else counted.overwrite
-            record(fresh, batch=batch_id, patch=patch)
+            record(_by_match(fresh), batch=batch_id, patch=patch)
 
-    run_available(ranked, folder, store)
+    run_available(ranked, folder, "current_traits", store)
     return results
 
 
 def _trait_plays(files: DataFrame) -> DataFrame:
-    traits = flatten.boards(files).select("patch", "match_id", "placement", F.inline("traits"))
-    plays = traits.select("patch", "match_id", "placement", F.col("name").alias("trait_id"), "style")
-    return plays.dropna().where(F.col("style") >= 1).distinct()
+    traits = flatten.boards(files).select(_game_date(), "patch", "match_id", "placement", F.inline("traits"))
+    plays = traits.withColumnRenamed("name", "trait_id").dropna(subset=TRAIT_PLAY).where(F.col("style") >= 1)
+    return plays.groupBy(*TRAIT_PLAY).agg(F.min("game_date").alias("game_date"))
+
+
+def _game_date() -> Column:
+    return utc_date("game_datetime").alias("game_date")
+
+
+def _by_match(plays: DataFrame) -> DataFrame:
+    """One record per game day and match, with its distinct plays, which the game's placements and assets bound."""
+    play = F.struct(*sorted(set(plays.columns) - {"game_date", "match_id"}))
+    records = plays.groupBy("game_date", "match_id").agg(F.collect_list(play).alias("plays"))
+    return records.hint("rebalance", "game_date")
+
+
+def _by_play(records: DataFrame) -> DataFrame:
+    return records.select("game_date", "match_id", F.inline("plays"))
 
 
-def track_player_form(files: DataFrame, folder: str) -> Table:
+def track_player_form(files: DataFrame, folder: str) -> RevisedTable:
     """Keep each player's latest results and the form that they show.
 
     The stored row is the whole state. Merging a batch into it is a top-k of distinct results, so late files,
-    copies and repeated batches all come out the same.
+    copies and repeated batches all come out the same. A batch appends the rows of its own players only.
     """
-    form = Table(files.sparkSession, f"{folder}/player_form")
+    form = RevisedTable(files.sparkSession, f"{folder}/player_form", ["puuid"])
     results = flatten.boards(files).select("puuid", *RESULT).dropna()
     form.create(_form(results).schema)
 
     def store(batch: DataFrame, _: int) -> None:
         theirs = form.read().join(batch.select("puuid").distinct(), "puuid", "semi")
-        form.merge(_form(batch.unionByName(theirs.select("puuid", F.inline("results")))), ["puuid"])
+        form.revise(_form(batch.unionByName(theirs.select("puuid", F.inline("results")))), theirs)
 
-    run_available(results, folder, store)
+    run_available(results, folder, "player_form", store)
     return form
 
 
@@ -141,7 +178,8 @@ def stream_daily_augment_stats(spark: SparkSession, data_dir: str, out_dir: str
 def stream_champ_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each champion's most equipped items, kept current while unit rows are appended."""
     folder = out_dir or job_folder(spark, "live_items")
-    return track_favourite_items(stream_input(spark, data_dir, "units_played_all", folder), folder).read()
+    since = stored_input(spark, data_dir, "units_played_all").only_appended_since()
+    return track_favourite_items(stream_input(spark, data_dir, "units_played_all", folder), folder, since).read()
 
 
 def stream_current_patch_traits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
