@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -81,6 +82,10 @@ def write_table(path: Path, table: str, rows) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def set_modified(path: Path, instant: datetime) -> None:
+    os.utime(path, (instant.timestamp(),) * 2)
+
+
 def write_tables(folder: Path, **tables) -> str:
     for table in INPUTS:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
@@ -148,6 +153,10 @@ class Awkward(random.Random):
             "participants": self.some(self.participant, 10),
         }
 
+    def later_file(self):
+        file = self.file()
+        return file | {"uploaded_at": file["uploaded_at"] + timedelta(days=self.choice([0, 0, 17]))}
+
     def fetch(self, fetch_id):
         file = self.file() | {"game_length": self.pick([2150, 2150.0, 0.25])}
         body = document(file, set_number=self.choice([10, "10", 1.5, None, True, [], {}, 'a"b\\']))
@@ -196,6 +205,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def listing():
         return any_.puuid(), any_.match_id(), any_.maybe(any_.instant()), any_.instant()
 
+    def files(make, count):
+        return list({file["file_name"]: file for file in (make() for _ in range(count))}.values())
+
     rarities = ((any_.pick(CHAMPIONS[:8]), any_.pick([0, 1, 2, 3, 4, 5, 6])) for _ in range(18))
     accounts = [(f"s{i}", region, f"p{any_.randrange(10)}") for i in range(7) for region in regions]
     return {
@@ -203,11 +215,12 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "summoners": accounts + accounts[:3],
         "match_listings": any_.repeated(listing, 500),
         "match_fetches": [any_.fetch(fetch_id) for fetch_id in range(260)],
-        "match_files": list({file["file_name"]: file for file in (any_.file() for _ in range(220))}.values()),
+        "match_files": files(any_.file, 220),
         "units_played_all": any_.repeated(unit_row, 4000),
         "traits_played_all": any_.repeated(trait_row, 600),
         "augments_played_all": any_.repeated(augment_row, 600),
         "unit_rarity": list(dict.fromkeys(rarities)),
         "version_lists": [(at(day).date(), versions) for day, versions in enumerate(heads)],
         "asset_catalogs": list(any_.catalogs()),
+        "match_files_later": files(any_.later_file, 120),
     }

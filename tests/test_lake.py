@@ -1,6 +1,8 @@
 """What the collection and lake jobs store, and that they can be stopped and repeated."""
 
 from datetime import timedelta
+from os.path import getsize
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,10 +16,12 @@ from matchlake.plans.lake.ingest import match_ingest_to_lake, quarantine_table
 from matchlake.plans.lake.layout import lake_rows, lake_table, with_layout
 from matchlake.plans.lake.migration import migrate_lake
 from matchlake.plans.lake.quality import dedup_matches, match_validation, misfiled_matches
+from matchlake.plans.lake.reclaim import storage_reclaim
 from matchlake.plans.lake.rollover import patch_rollover, patch_state
 from matchlake.plans.warehouse.store import Warehouse
 from matchlake.sources.inputs import read_input
 from matchlake.sources.schemas import MATCH_FILE
+from matchlake.sources.storage import Storage
 from matchlake.sources.tables import Table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import at, board, fetch_of, match_file, unit
@@ -116,7 +120,8 @@ def test_a_sweep_cuts_at_the_exact_age_and_a_second_removes_nothing(spark, given
 
 
 @pytest.mark.parametrize(
-    ("table", "nth", "existing"), [("traits_played_all", 2, True), ("match_files", 2, True), ("match_files", 3, False)]
+    ("table", "nth", "existing"),
+    [("traits_played_all", 2, True), ("match_files", 2, True), ("match_files", 3, False), ("purged_files", 3, False)],
 )
 def test_a_stopped_rollover_is_finished_on_restart(spark, given, out_dir, stop_before_commit, table, nth, existing):
     files = [match_file(f"m{day}", board(1, "c"), day=day, hour=0) for day in range(4)]
@@ -135,6 +140,64 @@ def test_a_stopped_rollover_is_finished_on_restart(spark, given, out_dir, stop_b
     assert all(table.read().isEmpty() for table in Warehouse(spark, out_dir).tables.values())
 
 
+def data_files(folder) -> set[str]:
+    return {str(path) for path in Path(folder).rglob("part-*.parquet")}
+
+
+@pytest.fixture
+def two_patches(given):
+    files = [match_file(f"m{day}", board(1, "c", "d"), day=day) for day in (-40, 0, 1, 2)]
+    return given(match_files=files, version_lists=[(at(2).date(), ["14.10.1"])])
+
+
+def test_a_rollover_fills_its_tables_and_reports_the_rows_that_leave(spark, two_patches, out_dir):
+    (run,) = patch_rollover(spark, two_patches, out_dir).collect()
+    lake, units = lake_table(spark, out_dir), Warehouse(spark, out_dir).units.log
+    assert (lake.read(1).count(), run.files_purged, lake.read().count(), run.files_held) == (4, 3, 1, 1)
+    assert (units.read(units.version() - 1).count(), units.read().count()) == (8, 0)
+
+
+def test_a_sweep_fills_its_lake_and_reports_the_rows_that_leave(spark, two_patches, out_dir):
+    expired = sum(day.files_expired for day in upkeep.raw_retention_sweep(spark, two_patches, out_dir).collect())
+    lake = lake_table(spark, out_dir)
+    assert (lake.read(1).count(), expired, lake.read().count(), len(lake.retired_files())) == (4, 1, 3, 1)
+
+
+@pytest.mark.parametrize("job", [patch_rollover, upkeep.raw_retention_sweep])
+def test_a_purge_frees_its_own_files_on_request_and_never_its_input(spark, two_patches, out_dir, job):
+    report, lake = job(spark, two_patches, out_dir, free=True), lake_table(spark, out_dir)
+    assert_matches_sql(report, job, two_patches)
+    assert data_files(lake.path) == set(lake.files()) and not data_files(f"{out_dir}/units_played_all")
+    assert read_input(spark, two_patches, "match_files").count() == 4
+
+
+def test_files_that_this_run_did_not_write_are_only_listed(spark, two_patches, out_dir):
+    foreign = f"{out_dir}/match_files/data/write=earlier/patch=1.1.1/ingest_date=2020-01-01"
+    spark.range(1).coalesce(1).write.parquet(foreign)
+    upkeep.raw_retention_sweep(spark, two_patches, out_dir, free=True)
+    assert set(lake_table(spark, out_dir).retired_files()) == data_files(foreign) != set()
+    with pytest.raises(ValueError, match="this run"):
+        Storage(spark, out_dir).remove(foreign)
+
+
+@pytest.mark.parametrize(("table", "nth"), [("traits_played_all", 2), ("storage_use", 2), ("units_played_all", 3)])
+def test_a_stopped_reclaim_is_finished_on_restart(spark, two_patches, out_dir, stop_before_commit, table, nth):
+    stop_before_commit(lambda: storage_reclaim(spark, two_patches, out_dir), table, nth)
+    report = storage_reclaim(spark, two_patches, out_dir).groupBy("stage").pivot("table_name").sum("rows_on_disk")
+    assert_same_rows(report, [("filled", 4, 4, 4, 8), ("expired", 4, 3, 4, 8), ("rolled_over", 1, 1, 1, 2)])
+
+
+def test_reclaimed_storage_holds_what_the_tables_hold(spark, data_dir, out_dir):
+    report = storage_reclaim(spark, data_dir, out_dir).where("stage = 'rolled_over'").drop("stage")
+    tables = {"lake": lake_table(spark, out_dir)} | Warehouse(spark, out_dir).storage
+    held = {name: (table.read().count(), sum(map(getsize, table.files()))) for name, table in tables.items()}
+    assert_same_rows(report, [(name, *held[name]) for name in held if name != "unit_rarity"])
+
+
+def test_nothing_to_reclaim(spark, empty_dir):
+    assert_same_rows(storage_reclaim(spark, empty_dir).select("rows_on_disk"), [(0,)] * 12)
+
+
 def test_old_files_with_inferred_schemas_become_one_table(spark, tmp_path, out_dir):
     seat = {"level": 9, "units": [{"tier": 2, "itemNames": ["i"], "character_id": "c"}], "placement": 1, "augments": []}
     old_files = {

@@ -1,6 +1,7 @@
 """Fitted results against brute force, and predictions against held-out games."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
 
@@ -50,6 +51,20 @@ def test_champion_strengths_maximise_the_likelihood(spark, data_dir):
     assert_same_rows(champ_strength_ratings(spark, data_dir), expected)
 
 
+def test_ratings_resume_from_the_first_day_that_changed(spark, given, out_dir):
+    def duel(day, winner, loser):
+        return match_file(f"{day}{winner}{loser}", board(1, puuid=winner), board(2, puuid=loser), day=day)
+
+    games = [duel(0, "a", "b"), duel(0, "c", "d"), duel(1, "a", "c"), duel(3, "b", "a")]
+    standings = f"{out_dir}/standings"
+    player_skill_ratings(spark, given(match_files=games), out_dir)
+    early_files = Table(spark, standings).read(with_file=True).where(f"game_date < '{at(1).date()}'").select("_file")
+    folder = given(match_files=[*games, duel(2, "d", "a"), duel(4, "a", "e")])
+    assert_same_rows(player_skill_ratings(spark, folder, out_dir), player_skill_ratings(spark, folder))
+    stored = Table(spark, standings).read(with_file=True).select("_file")
+    assert set(rows_of(early_files)) < set(rows_of(stored)) and stored.count() == 12
+
+
 def test_player_ratings_equal_a_replay_of_every_game(spark, data_dir):
     days = defaultdict(lambda: defaultdict(dict))
     for seat in brute_force.placed_boards(data_dir):
@@ -206,6 +221,15 @@ def test_a_joined_model_suggests_what_a_sent_one_does(spark):
     assert_same_rows(suggest(model, boards, roster_limit=2), suggest(model, boards))
 
 
+def test_both_ways_of_scoring_agree_on_a_sparse_roster(spark):
+    draw, roster = random.Random(4), [f"c{number:02d}" for number in range(40)]
+    teams = [draw.sample(roster, 2) for _ in range(60)] + [roster[:2]] * 30 + [roster[2:8]] * 9
+    model = train(spark.createDataFrame([(sorted(team),) for team in teams], "champions array<string>"))
+    shown = [(sorted(draw.sample([*roster, "unseen"], draw.randint(1, 6))),) for _ in range(120)]
+    boards = spark.createDataFrame(shown, "shown array<string>")
+    assert_same_rows(suggest(model, boards, roster_limit=2), suggest(model, boards))
+
+
 @pytest.mark.parametrize(
     ("training", "suggestions"), [([], []), ([board(1, "b", "a"), board(2, "b", "c")], ["b", "a", "c"])]
 )
@@ -246,6 +270,9 @@ def test_archetype_names_are_unique_within_a_patch(spark, data_dir):
     assert len(living) == len(set(living)) > 0
 
 
-@pytest.mark.parametrize("name", [n for n, job in all_jobs().items() if not plain_sql(job) and n != "migrate_lake"])
+UPKEEP = ("migrate_lake", "storage_reclaim")
+
+
+@pytest.mark.parametrize("name", [n for n, job in all_jobs().items() if not plain_sql(job) and n not in UPKEEP])
 def test_no_input_gives_no_estimates_or_fitted_results(spark, empty_dir, name):
     assert all_jobs()[name](spark, empty_dir).isEmpty()

@@ -1,9 +1,10 @@
 """The shapes of plan that the jobs rely on for large inputs."""
 
 import re
-from datetime import date
 from hashlib import sha256
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from matchlake.plans.analytics.champions import contested_champ_stats
 from matchlake.plans.analytics.players import league_champ_stats
 from matchlake.plans.collection.fetches import fetch_outcome_report
 from matchlake.plans.lake.layout import lake_rows, lake_table
+from matchlake.plans.lake.migration import read_legacy_lake
 from matchlake.plans.lake.quality import misfiled
-from matchlake.plans.lake.selection import daily_slice
+from matchlake.plans.lake.selection import daily_slice, latest_patch_only
 from matchlake.plans.lake.views import lobby_seats, match_boards, units_played
 from matchlake.plans.lookups.enrichment import clean_asset_ids
 from matchlake.plans.marts.cube import champion_cube
 from matchlake.plans.marts.intermediate import champ_items, trait_styles
 from matchlake.plans.marts.staging import augments_played, champs_played
+from matchlake.plans.warehouse.load import daily_match_load
 from matchlake.sources.inputs import read_input, read_match_files
+from matchlake.sources.json_objects import VALUES
 from tests.comparing import assert_same_rows
 from tests.made_up import at, board, match_file
 
@@ -70,9 +74,42 @@ def test_only_the_nested_fields_in_use_are_read(spark, awkward_dir, out_dir, pla
         assert "game_length" not in scanned
 
 
-def test_the_run_date_reaches_the_scan(spark, awkward_dir, plan_of):
-    plan = plan_of(daily_slice(spark, awkward_dir, date(2024, 4, 2)), "formatted")
-    assert "StringEndsWith(file_name,-240402.parquet)" in plan
+@pytest.fixture
+def lake_with_only(spark, given, out_dir):
+    """Store a lake and spoil all its files but those in the named folders, so that opening any other one fails."""
+    files = [match_file(f"m{day}", board(1, "c"), day=day) for day in range(4)]
+    files += [match_file("late", board(1, "c"), day=3, file_name="late-240331.parquet")]
+    files += [match_file("new", day=2, version="14.10"), match_file("casual", version="14.11", queue_id=1090)]
+
+    def store(*folders: str) -> str:
+        lake = lake_table(spark, out_dir)
+        for delivery in (files[:4], files[4:]):
+            lake.append(lake_rows(read_input(spark, given(match_files=delivery), "match_files")))
+        for path in lake.files():
+            if not any(f"/{folder}/" in path for folder in folders):
+                Path(path).write_text("spoilt on purpose")
+        return out_dir
+
+    return store
+
+
+def test_one_days_jobs_open_only_its_folders_and_find_its_late_upload(spark, lake_with_only):
+    folder = lake_with_only("ingest_date=2024-03-31", "ingest_date=2024-04-02")
+    assert_same_rows(daily_slice(spark, folder, at(1).date()).select("match_id"), [("m1",), ("late",)])
+    loaded = daily_match_load(spark, folder, days=["240331"]).where("target = 'units_played_all'")
+    assert_same_rows(loaded.select("match_id"), [("m1",), ("late",)])
+
+
+def test_older_patches_are_not_opened(spark, lake_with_only):
+    newest = latest_patch_only(spark, lake_with_only("patch=14.11.1", "patch=14.10.1"))
+    assert_same_rows(newest.select("match_id", "patch"), [("new", "14.10.1")])
+
+
+def test_old_files_are_read_by_one_pruned_scan_for_each_set_of_types(spark, tmp_path, plan_of):
+    for number, length in enumerate([1, 2, 3.5, 4.5]):
+        pq.write_table(pa.table({"info.game_length": [length], f"unused{number}": [0]}), tmp_path / f"{number}.parquet")
+    plan = plan_of(read_legacy_lake(spark, str(tmp_path)))
+    assert plan.count("FileScan parquet") == 2 and "unused" not in plan and "Arrow" not in plan
 
 
 def test_stored_times_have_statistics_to_skip_data_by(spark, given, out_dir):
@@ -91,7 +128,7 @@ def test_rivals_are_counted_without_shuffling_single_champions(spark, awkward_di
 
 
 def test_a_sound_answer_is_parsed_in_one_place(spark, awkward_dir, plan_of):
-    assert plan_of(fetch_outcome_report(spark, awkward_dir)).count('{"values":[') == 1
+    assert plan_of(fetch_outcome_report(spark, awkward_dir)).count(f'{{"{VALUES}":[') == 1
 
 
 def test_a_key_with_a_third_of_the_rows_is_split(spark_for_skew, plan_of):

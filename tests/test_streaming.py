@@ -6,11 +6,16 @@ import random
 import pytest
 
 from matchlake.jobs import all_jobs
-from matchlake.plans.lake.upkeep import lake_compaction
+from matchlake.plans.lake.layout import lake_rows, lake_table
+from matchlake.plans.lake.rollover import patch_rollover
+from matchlake.plans.lake.upkeep import lake_compaction, raw_retention_sweep
+from matchlake.plans.warehouse.load import daily_match_load
+from matchlake.plans.warehouse.store import Warehouse
+from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
 from matchlake.streaming import fetching, loading, results
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import awkward_tables, board, fetch_of, match_file, write_table
+from tests.made_up import at, awkward_tables, board, fetch_of, match_file, unit, write_table
 
 STREAMED = ("match_files", "match_fetches", "match_listings", "units_played_all")
 
@@ -128,3 +133,43 @@ def test_results_follow_the_lake_that_the_ingest_stream_fills(spark, tmp_path, o
         if not day:
             lake_compaction(spark, lake, lake)
     assert_same_rows(form.select("puuid", "placements"), [("p", [2, 1])])
+
+
+def test_a_replaced_input_file_is_read_again_without_repeating_a_row(spark, tmp_path, out_dir):
+    for copies in (4, 6):
+        write_table(tmp_path / "units_played_all.parquet", "units_played_all", [("m", 2, "c", 1, ["Bell"])] * copies)
+        assert_same_rows(results.stream_champ_items(spark, str(tmp_path), out_dir), [("c", "Bell", copies, 2.0)])
+
+
+@pytest.mark.parametrize("purge", [raw_retention_sweep, patch_rollover])
+def test_a_new_stream_sees_neither_purged_rows_nor_a_stopped_write(spark, given, out_dir, stop_before_commit, purge):
+    files = [match_file("purged", board(1, "c"), day=-40), match_file("kept", board(1, "c"), day=1)]
+    purge(spark, given(match_files=files, version_lists=[(at(0).date(), ["14.9.1"])]), out_dir)
+    stopped = lake_rows(read_input(spark, given(match_files=[match_file("stopped", board(1, "c"))]), "match_files"))
+    stop_before_commit(lambda: lake_table(spark, out_dir).append(stopped), "match_files")
+    assert_same_rows(loading.stream_warehouse_load(spark, out_dir).select("match_id"), [("kept",)])
+
+
+def test_favourite_items_follow_a_warehouse_through_loads_corrections_and_a_rollover(spark, given, out_dir):
+    def files(match_id, day, item):
+        return given(match_files=[match_file(match_id, board(day + 1, unit("c", [item] * 4)), day=day)])
+
+    def favourites():
+        return results.stream_champ_items(spark, out_dir, out_dir)
+
+    daily_match_load(spark, files("a", 0, "Bell"), out_dir)
+    assert_same_rows(favourites(), [("c", "Bell", 4, 1.0)])
+    daily_match_load(spark, files("b", 1, "Bell"), out_dir)
+    assert_same_rows(favourites(), [("c", "Bell", 8, 1.5)])
+    Warehouse(spark, out_dir).merge_files(read_input(spark, files("a", 2, "Gong"), "match_files"))
+    assert_same_rows(favourites(), [("c", "Bell", 4, 2.0), ("c", "Gong", 4, 3.0)])
+    Warehouse(spark, out_dir).clear()
+    assert favourites().isEmpty()
+
+
+def test_a_batch_writes_the_form_of_its_own_players_only(spark, tmp_path, out_dir):
+    crowd = match_file("crowd", *(board(1, puuid=f"p{number}") for number in range(50)))
+    files = [crowd, match_file("one", board(8, puuid="p0"), day=1)]
+    *_, form = arrive_one_by_one(spark, results.stream_player_form, tmp_path, out_dir, files)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/player_form/data")
+    assert (form.count(), written.count()) == (50, 52)

@@ -1,17 +1,24 @@
 """Loads, merges and exports can be stopped anywhere and run again."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.cli import main
+from matchlake.operators.naming import column_namer
 from matchlake.plans.lookups.history import lookup_history
 from matchlake.plans.lookups.name_tables import lookup_tables_load
 from matchlake.plans.warehouse.audits import warehouse_consistency_audit, warehouse_duplicate_repair
 from matchlake.plans.warehouse.backfill import backfill, backfill_with_resume
-from matchlake.plans.warehouse.export import Destination, cloud_warehouse_export
+from matchlake.plans.warehouse.export import cloud_warehouse_export
 from matchlake.plans.warehouse.load import daily_match_load
 from matchlake.plans.warehouse.profiling import name_variants
+from matchlake.plans.warehouse.relabel import warehouse_relabel
 from matchlake.plans.warehouse.store import TableNames, Warehouse
 from matchlake.plans.warehouse.upserts import unit_rarity_upsert, warehouse_match_upsert
+from matchlake.sources.destination import Destination
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -31,23 +38,24 @@ def test_a_load_pads_short_lobbies_and_uses_the_given_table_names(spark, given,
     assert_same_rows(loaded.groupBy("target").count(), [("u", 1), ("t", 8), ("a", 8), ("r", 1)])
 
 
-@pytest.mark.parametrize(("table", "nth"), [("augments_played_all", 2), ("load_log", 3)])
+@pytest.mark.parametrize(("table", "nth"), [("augments_played_all", 3), ("load_log", 3)])
 def test_a_backfill_resumes_after_its_last_logged_date(spark, awkward_dir, out_dir, stop_before_commit, table, nth):
-    files, warehouse = read_input(spark, awkward_dir, "match_files"), Warehouse(spark, out_dir, by=["ingest_date"])
+    files, warehouse = read_input(spark, awkward_dir, "match_files"), Warehouse(spark, out_dir)
     stop_before_commit(lambda: backfill(files, warehouse, at(0).date(), at(9).date(), dates_per_step=3), table, nth)
     assert_same_rows(warehouse.load_log.read().select("ingest_date"), [(at(day).date(),) for day in range(3)])
-    logged_files = {path for path in warehouse.units.files() if "ingest_date=2024-03-30" in path}
+    logged_files = {path for path in warehouse.units.log.files() if "ingest_date=2024-03-30" in path}
     assert_matches_sql(backfill_with_resume(spark, awkward_dir, out_dir), backfill_with_resume, awkward_dir)
-    assert logged_files and logged_files <= set(warehouse.units.files())
+    assert logged_files and logged_files <= set(warehouse.units.log.files())
 
 
-def test_a_newer_file_replaces_rows_that_a_stopped_merge_left_unrecorded(spark, given, out_dir, stop_before_commit):
+@pytest.mark.parametrize("table", ["loaded_files", "traits_played_all"])
+def test_a_newer_file_replaces_rows_that_a_stopped_merge_left(spark, given, out_dir, stop_before_commit, table):
     def merge(*files):
         warehouse.merge_files(read_input(spark, given(match_files=files), "match_files"))
 
     warehouse = Warehouse(spark, out_dir)
     merge(match_file("other", board(1, "kept")))
-    stop_before_commit(lambda: merge(match_file("m", board(1, "stale"), day=1)), "loaded_files")
+    stop_before_commit(lambda: merge(match_file("m", board(1, "stale"), day=1)), table)
     merge(match_file("m", board(1, "fresh"), day=2))
     assert_same_rows(warehouse.units.read().select("unit_name"), [("kept",), ("fresh",)])
 
@@ -75,7 +83,61 @@ def test_an_export_sends_each_day_once(spark, awkward_dir, out_dir):
     for days in (["240330"], None, ["240401"]):
         counts = cloud_warehouse_export(spark, awkward_dir, out_dir, days, Destination("hosted", "orc"))
     assert_matches_sql(counts, cloud_warehouse_export, awkward_dir)
-    assert_same_rows(spark.table("hosted.units_played_all"), Warehouse(spark, out_dir).units.read())
+    assert_same_rows(spark.table("hosted.units_played_all").drop("day"), Warehouse(spark, out_dir).units.read())
+
+
+def test_late_and_corrected_files_reach_the_destination_exactly_once(spark, given, out_dir):
+    def export(*files, days=None):
+        cloud_warehouse_export(spark, given(match_files=files), out_dir, days, destination)
+        return sorted(name for (name,) in destination.read(spark, "units_played_all").select("unit_name").collect())
+
+    destination = Destination.fresh(spark, "hosted")
+    first, next_day = match_file("a", board(1, "first")), match_file("b", board(1, "next"), day=1)
+    late = match_file("c", board(1, "late"), day=1, file_name="c-240330.parquet")
+    corrected = match_file("a", board(1, "corrected"), day=5, file_name=first["file_name"])
+    assert export(first, next_day) == ["first", "next"]
+    assert export(first, next_day, late, days=["240330"]) == ["first", "late", "next"]
+    assert export(corrected) == ["corrected", "late", "next"]
+    assert export(next_day | {"participants": []}) == ["corrected", "late"]
+
+
+@pytest.mark.parametrize("days", [4, 40])
+def test_twenty_corrections_write_the_same_rows_however_long_the_history(spark, given, out_dir, days):
+    def merge(files) -> int:
+        before = set(Path(out_dir).rglob("part-*.parquet"))
+        warehouse.merge_files(read_input(spark, given(match_files=files), "match_files"))
+        return sum(pq.read_metadata(path).num_rows for path in set(Path(out_dir).rglob("part-*.parquet")) - before)
+
+    warehouse = Warehouse(spark, out_dir)
+    merge([match_file(f"m{number}", board(1, "old", "old"), day=number // 10) for number in range(10 * days)])
+    corrections = [match_file(f"m{number * days // 2}", board(1, "new"), day=50) for number in range(20)]
+    # A row and a marker in each of three tables and a ledger entry for every match, and the two rarities.
+    assert merge(corrections) == 20 * 7 + 2
+    expected = [("new", 20), ("old", 2 * (10 * days - 20))]
+    assert_same_rows(read_input(spark, out_dir, "units_played_all").groupBy("unit_name").count(), expected)
+    main(["compact", warehouse.units.log.path])
+    assert_same_rows(spark.read.parquet(*warehouse.units.log.files()).groupBy("unit_name").count(), expected)
+
+
+def test_names_move_once_to_a_new_catalog_despite_a_stop(spark, given, out_dir, stop_before_commit):
+    old = [("a", "Bell"), ("b", "Gong"), ("c", "Twin"), ("d", "Twin"), ("e", "Gone")]
+    new = [("a", "Gong"), ("b", "Drum"), ("c", "Left"), ("d", "Right"), ("raw", "Named"), ("Gone", "Not this")]
+    folder = given(
+        asset_catalogs=[catalog(e, n, v) for e in ("items", "traits") for n, v in ((old, "13.24.1"), (new, "14.10.1"))],
+        units_played_all=[("m", 1, "Bell", 1, ["Bell", "Gong", None, "Twin", "Gone", "raw"])] * 2,
+        traits_played_all=[("m", 1, ["Bell"], [2])],
+    )
+    stop_before_commit(lambda: warehouse_relabel(spark, folder, out_dir), "traits_played_all", nth=2)
+    expected = [("Bell", ["Gong", "Drum", None, "Twin", "Gone", "Named"])] * 2 + [(None, ["Gong"])]
+    for _ in range(2):
+        assert_same_rows(warehouse_relabel(spark, folder, out_dir).select("unit_name", "names"), expected)
+
+
+def test_joined_names_equal_inlined_ones_in_flat_tables(spark, awkward_dir):
+    names = [("items", "Bell", "Anvil"), ("items", "Anvil", ""), ("champs", "Akali", "Ada"), ("traits", "Bo", "No")]
+    names = spark.createDataFrame(names, ["endpoint", "id", "name"])
+    units = read_input(spark, awkward_dir, "units_played_all")
+    assert_same_rows(column_namer(names, inline_limit=0)(units), column_namer(names)(units))
 
 
 def test_repair_keeps_real_twins(spark, given):
