@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlake.llm.arrays import offsets_of, ranges, run_heads
 from matchlake.llm.batches import chunked_udf, id_and_text
-from matchlake.llm.vocabulary import PieceCache
+from matchlake.llm.vocabulary import PieceCache, pieces_between
 from matchlake.llm.words import code_points
 
 # The bytes that byte-level vocabularies spell as themselves; the others take the characters from U+0100 on.
@@ -95,11 +95,7 @@ class ByteBpe:
         cuts[character_starts[self._word_starts(code_points(joined), part_starts)]] = True
         part_starts = character_starts[part_starts]
         cuts[ranges(part_starts[:-1][added] + 1, np.diff(part_starts)[added] - 1)] = False
-
-        offsets = np.flatnonzero(cuts).astype(np.int32)
-        fragments = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
-        text_starts = part_starts[offsets_of(np.array([len(own) for own in split], np.int64))]
-        return fragments, np.searchsorted(offsets, text_starts)
+        return pieces_between(data, cuts, part_starts[offsets_of(np.array([len(own) for own in split], np.int64))])
 
     def merge(self, fragment: bytes) -> list[int]:
         """Apply the merges, lowest rank and leftmost first. A heap keeps a huge fragment at n log n."""

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +19,13 @@ from tokenizers import Tokenizer
 
 from matchlake.llm.arrays import offsets_of
 from matchlake.llm.batches import chunked_udf, id_and_text
-from matchlake.llm.vocabulary import PieceCache
-from matchlake.sources.workspace import checkpoint
+from matchlake.llm.vocabulary import PieceCache, pieces_between
+from matchlake.sources.workspace import checkpoint, setting
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
+_BATCH_BYTES = 8 << 20
+
 
 def write_tokens(
     docs: DataFrame,
@@ -36,10 +39,10 @@ def write_tokens(
     """Encode every row with the result of `read_tokenizer`, append `end_id` and write the new folder `path`.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all stored, ordered
-    by a hash of their text. Set `by_word` if the tokenizer drops white space and no token spans it: each distinct
-    word is then encoded only once per worker, which gives the same ids several times faster.
+    by a hash of their text. Set `by_word` if the tokenizer drops white space, and no token spans it or joins a
+    letter to a comma or full stop: each distinct word is then encoded only once per worker, with the same ids.
     """
-    encode = chunked_udf(lambda texts: _encoder(tokenizer, by_word)(texts), "array<int>", 2 << 20)
+    encode = chunked_udf(lambda texts: text_encoder(tokenizer, by_word)(texts), "array<int>", _BATCH_BYTES)
     # Text is smaller than its ids, so it is sorted first. The last key spreads the copies of one row over tasks.
     order = "doc_id", F.xxhash64("text")
     spread = id_and_text(docs, F.spark_partition_id().alias("origin")).repartitionByRange(*order, "origin")
@@ -54,7 +57,8 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids").write.options(**options).orc(path)
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES * 3 // 4)):
+        rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids").write.options(**options).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +97,8 @@ def _tokens_before(order: Window) -> Column:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(tokenizer: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    """The function that encodes a chunk of texts. A worker keeps it, with its memory of words, from task to task."""
     library = Tokenizer.from_str(tokenizer)
 
     def ids_of(text: str) -> list[int]:
@@ -103,8 +108,16 @@ def _encoder(tokenizer: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
         return pa.array([ids_of(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def word_by_word(texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        return cache.concatenated_ids(words.values.cast(pa.binary()), words.offsets.to_numpy())
+        return cache.concatenated_ids(*_words(texts))
 
-    cache = PieceCache(lambda word: ids_of(word.decode()))
+    cache = PieceCache(lambda word: ids_of(word.decode()), max_bytes=48 << 20)
     return word_by_word if by_word else whole
+
+
+def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Cut texts before every blank and line end, and between a lowercase letter and a comma or full stop."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    cuts = np.append((data == ord(" ")) | (data == ord("\n")), True)
+    cuts[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return pieces_between(data, cuts, offsets_of(np.array([len(text) for text in encoded])))

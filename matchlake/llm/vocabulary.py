@@ -21,6 +21,14 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     return tokenizer.to_str()
 
 
+def pieces_between(data: np.ndarray, cuts: np.ndarray, text_starts: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The pieces of texts that lie end to end, cut before each marked byte, and the number of each text's first."""
+    cuts[text_starts] = True
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pieces, np.searchsorted(offsets, text_starts)
+
+
 class PieceCache:
     """Encodes texts that are cut into independent pieces, calling `encode` only for pieces that are new to it.
 
