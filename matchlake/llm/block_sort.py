@@ -25,6 +25,9 @@ Block = dict[str, object]
 _SAMPLED_SHARE, _SAMPLED_BUCKETS = 0.1, 32
 _SAMPLES_PER_BUCKET = 48
 
+# A large sort is delivered in waves, so that only a part of the blocks is on disk twice at any time.
+_BUCKETS_PER_WAVE, _MAX_WAVES = 64, 4
+
 
 class Question(NamedTuple):
     """What to sort and what to learn from it.
@@ -79,8 +82,13 @@ class BlockSort:
             reply = Reply(records[-2].take(order[heads]), np.repeat(replies["bucket"].to_numpy(), sizes), answers)
             return finish(block, records, complete(reply).take(_key_numbers(order, heads)))
 
-        together = self._blocks.groupBy("block").cogroup(self._replies.drop("summary").groupBy("block"))
-        finished = self._scratch.keep(map_cogroups(together, receive, returns))
+        def wave(number: int) -> DataFrame:
+            in_wave = F.pmod(F.xxhash64("block"), F.lit(waves)) == number
+            blocks, replies = (rows.where(in_wave).groupBy("block") for rows in (self._blocks, self._replies))
+            return map_cogroups(blocks.cogroup(replies), receive, returns)
+
+        waves = min(ceil(len(self.buckets) / _BUCKETS_PER_WAVE), _MAX_WAVES)
+        finished = self._scratch.keep(*map(wave, range(waves)))
         self._scratch.drop(self._replies)
         return finished
 

@@ -1,14 +1,12 @@
 """The intermediate tables of one run of an operator."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.sources.storage import Storage
-from matchlake.sources.workspace import job_folder
+from matchlake.sources.workspace import job_folder, setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,12 +36,13 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._storage.remove(self._folder)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and cut their lineage. The shuffle files that led to them are freed at once."""
+    def keep(self, *parts: DataFrame) -> DataFrame:
+        """Compute the rows once, part after part, and cut their lineage. A part's shuffle files are freed at once."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.options(**_PARQUET).parquet(path)
-        kept = self._spark.read.schema(rows.schema).parquet(path)
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+            for rows in parts:
+                rows.write.options(**_PARQUET).parquet(path, "append")
+        kept = self._spark.read.schema(parts[0].schema).parquet(path)
         self._paths[kept] = path
         return kept
 
@@ -51,13 +50,3 @@ class Scratch:
         """Free results of `keep` that nothing will read again."""
         for table in tables:
             self._storage.remove(self._paths.pop(table))
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
