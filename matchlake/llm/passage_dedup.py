@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import GOLDEN, RangeHasher, merge_intervals, mix, offsets_of, run_heads
@@ -101,15 +101,11 @@ def _repeats(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFram
     familiar = scratch.keep(_familiar_starts(links, passages.hashes))
     scratch.drop(links)
 
-    ids = candidates.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).union(familiar.select("doc_id"))
-    involved = scratch.keep(join_per_key(texts, ids.distinct(), "doc_id", "semi").distinct().select("*", variant()))
-    sources = involved.select(F.col("doc_id").alias("source"), "text")
-    quoted = candidates.join(sources, "source").select("doc_id", "start", "stop", _quote("source_").alias("source"))
-    pairs = quoted.join(involved, "doc_id").select("doc_id", "variant", "start", "source", _quote().alias("own"))
-    verified = scratch.keep(map_chunks(pairs, lambda chunk: _verify(chunk, passages), _SPANS))
+    quotes = scratch.keep(_quotes(texts, candidates, familiar))
+    verified = scratch.keep(map_chunks(_side_by_side(quotes), lambda chunk: _verify(chunk, passages), _SPANS))
 
-    doubtful = involved.join(familiar, "doc_id")
-    doubtful = doubtful.join(spans_by(verified, "doc_id", "variant"), ["doc_id", "variant"], "left")
+    doubtful = quotes.where(F.col("edges").isNotNull()).drop("candidate")
+    doubtful = join_per_key(doubtful, spans_by(verified, "doc_id", "variant"), ["doc_id", "variant"], "left")
     sought = scratch.keep(map_chunks(doubtful, lambda chunk: _unconfirmed(chunk, passages), f"{_SPANS}, key long"))
     wanted = key_filter(sought)
     holders = map_chunks(texts, lambda chunk: _whole_passages(chunk, passages, wanted), "key long, holder long")
@@ -117,9 +113,26 @@ def _repeats(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFram
     return verified.union(found.where(F.col("holder") < F.col("doc_id")).select(verified.columns))
 
 
-def _quote(prefix: str = "") -> Column:
-    start, stop = (F.col(prefix + name).cast("int") for name in ("start", "stop"))
-    return F.col("text").substr(start + 1, stop - start)
+def _quotes(texts: DataFrame, candidates: DataFrame, familiar: DataFrame) -> DataFrame:
+    """All the text that is needed, from one join: both sides of each `candidate`, and the documents with `edges`."""
+    own = F.struct("doc_id", "start", "stop")
+    source = F.struct("source", "source_start", "source_stop").cast("struct<doc_id: long, start: long, stop: long>")
+    sides = candidates.select(F.struct("doc_id", "source", "start").alias("candidate"), F.inline(F.array(own, source)))
+    wanted = texts.join(sides.unionByName(familiar, allowMissingColumns=True), "doc_id")
+    start, stop = F.col("start").cast("int"), F.col("stop").cast("int")
+    quote = F.coalesce(F.col("text").substr(start + 1, stop - start), "text")
+    return wanted.select("doc_id", variant(), "candidate", "edges", quote.alias("text"))
+
+
+def _side_by_side(quotes: DataFrame) -> DataFrame:
+    """Each candidate's `own` and `source` text. There are several only if rows with different texts share an id."""
+    sides = quotes.dropna(subset="candidate").select("candidate.*", F.col("doc_id").alias("quoted"), "variant", "text")
+    is_own = F.col("quoted") == F.col("doc_id")
+    together = sides.groupBy("doc_id", "source", "start").agg(
+        F.collect_set(F.when(is_own, F.struct("variant", F.col("text").alias("own")))).alias("owns"),
+        F.collect_set(F.when(~is_own, F.col("text"))).alias("sources"),
+    )
+    return together.select("doc_id", "start", F.inline("owns"), F.explode("sources").alias("source"))
 
 
 def _links(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
@@ -247,7 +260,8 @@ def _unconfirmed(chunk: pa.RecordBatch, passages: Passages) -> Columns:
         return np.minimum(words.text_starts[rows] + values.to_numpy(), words.text_starts[rows + 1] - 1)
 
     familiar = np.searchsorted(positions(chunk["edges"], chunk["edges"].flatten()), starts, "right") % 2 == 1
-    cut_from, cut_to = merge_intervals(*(positions(chunk["spans"], ends) for ends in chunk["spans"].flatten().flatten()))
+    verified = chunk["spans"]
+    cut_from, cut_to = merge_intervals(*(positions(verified, ends) for ends in verified.flatten().flatten()))
     sought = familiar & (np.append(0, cut_to)[np.searchsorted(cut_from, starts, "right")] < stops)
     firsts = whole.firsts[sought]
     return _spans(chunk, words, firsts, firsts + passages.words - 1) | {"key": whole.hashes[sought].view(np.int64)}
