@@ -22,6 +22,10 @@ FIRST, EVEN, SIXTH = (1.0, 100.0, 100.0), (3.5, 50.0, 50.0), (6.0, 0.0, 0.0)
 
 # The lake has one match on each of two patches, and an outdated copy of the first.
 BELL, AXE, OLD, NEW = "AB_Item_Bell", "AB5_Item_Axe", "14.9.1", "14.10.1"
+VERSION = "Version 14.9.583.1"
+STALE, CURRENT, OTHER = "NA1_1-240330.parquet", "NA1_1-240331.parquet", "WE2_2-240402.parquet"
+PLAIN_USES = {"champs": {"a": 2, "b": 2, "c": 1, "x": 1}, "traits": {"fog": 1}, "augments": {"w": 1}}
+PLAIN_IDS = [(kind, name, uses, name) for kind in PLAIN_USES for name, uses in PLAIN_USES[kind].items()]
 LISTED = ["NA1_1", "WE2_2", "fetched", "failed", *(f"waiting{number}" for number in range(18))]
 LAKE = {
     "match_files": [
@@ -45,6 +49,7 @@ LAKE = {
         (at(day).date(), "NA1", league, player, 1, 1, 1)
         for day, league, player in [(0, "master", "s"), (0, "challenger", "t"), (2, "challenger", "s")]
     ],
+    "version_lists": [(at(day).date(), ["14.9.2"]) for day in (1, 3)],
     "summoners": [("s", "NA1", "p"), ("t", "NA1", "r")],
     "match_listings": [("p", match, at(0, hour), at(1)) for hour, match in enumerate(LISTED)],
     "match_fetches": [
@@ -135,6 +140,61 @@ EXPECTED = {
     "discovery_coverage": [(at(0).date(), 22, 1, 1, 1, 1, 18)],
     "first_pull_match_discovery": [(match, at(0, hour), 1) for hour, match in enumerate(LISTED) if hour >= 2],
     "raw_json_units": [(1, 0, 0, "fetched", 1100, OLD, 3, "a", 4, 2, [BELL, None])],
+    "json_flatten": [(1, "fetched", at(-1, 12), 2000.5, VERSION, 1100, 1)],
+    "day_window": [(at(1).date(), 1_711_756_800, 1_711_843_199, 22, 22)],
+    "ladder_cutoffs": [
+        (at(day).date(), "NA1", league, 1, 1.0, 1, 1, 1, change)
+        for day, league, change in [(0, "master", None), (0, "challenger", None), (2, "challenger", 0)]
+    ],
+    "conflicting_copies": [("NA1_1", 2, 2, CURRENT, 3, CURRENT, 3)],
+    "patch_of_match": [(STALE, "NA1_1", VERSION, OLD), (CURRENT, "NA1_1", VERSION, OLD), (OTHER, "WE2_2", NEW, NEW)],
+    "ranked_patch_filter": [(CURRENT, "NA1_1", at(1).date(), OLD, "14.9.2")],
+    "lake_unit_rarity": [("x", 0), ("a", 1), ("a", 0), ("b", 0), ("b", 6), ("c", 0)],
+    "nested_field_extract": [
+        (STALE, "NA1_1", ["p"], [8], [["x"]]),
+        (CURRENT, "NA1_1", ["p", "q"], [1, 5], [["a", "b"], ["a"]]),
+        (OTHER, "WE2_2", ["q", "r"], [2, 4], [["b"], ["c"]]),
+    ],
+    "slot_access": [(STALE, "NA1_1", None, None), (CURRENT, "NA1_1", None, None), (OTHER, "WE2_2", None, None)],
+    "strip_prefix": [*PLAIN_IDS, ("items", BELL, 1, "Bell"), ("items", AXE, 1, "Axe")],
+    "title_case": [*PLAIN_IDS, ("items", BELL, 1, BELL), ("items", AXE, 1, AXE)],
+    "item_classify": [("13.24.1", BELL, "Zephyr", "Support Item", 1), (NEW, AXE, "Axe", "Radiant Item", 1)],
+    "lookup_flatten": [
+        ("13.24.1", "en_US", "champs", "a", "Ada", 2),
+        ("13.24.1", "en_US", "champs", "b", "Bo", 2),
+        ("13.24.1", "en_US", "items", BELL, "Zephyr", 1),
+        ("13.24.1", "en_US", "traits", "fog", "Fog", 1),
+        ("13.24.1", "en_US", "augments", "w", "Wager", 1),
+        (NEW, "en_US", "items", AXE, "Axe", 1),
+    ],
+    "trait_offsets": [(m, *row) for m in "mnop" for row in [(1, 0, "Fog", 2), (6, 0, "Fog", 1), (6, 1, "Loam", 0)]],
+    "champion_rename": [("A", "A", 8), ("B", "B", 8), ("C", "C", 12), ("D", "D", 4), ("Z", "Z", 1)],
+    "warehouse_reconciliation": [("NA1_1", at(1).date(), 2, 0, "absent"), ("WE2_2", at(3).date(), 2, 0, "absent")],
+    "augment_pair_synergy": [("Quiet", "Wager", 4, 1.0, *FIRST)],
+    "item_pair_synergy": [("Axe", "Bell", 4, 1.0, *FIRST)],
+    "champ_tier_list": [
+        (OLD, "b", 1, 1.0, (1 + 700 / 3) / 101, 1, "S"),
+        (OLD, "a", 2, 3.0, (6 + 700 / 3) / 102, 2, "B"),
+        (NEW, "b", 1, 2.0, 302 / 101, 1, "S"),
+        (NEW, "c", 1, 4.0, 304 / 101, 2, "B"),
+    ],
+}
+
+# Two players meet on two days in a row, and the loser then changes champions and wins.
+REMATCH = [
+    match_file("one", board(1, "a", puuid="p", traits=[("fog", 1)]), board(8, "a", puuid="q", traits=[("loam", 1)])),
+    match_file("two", board(6, "a", puuid="p", traits=[("fog", 1)]), board(2, "b", puuid="q"), day=1),
+]
+EXPECTED_OF_REMATCH = {
+    "next_game_results": [
+        (1, 1, 1, 100.0, 6.0, 0.0),
+        (8, 1, 1, 100.0, 2.0, 100.0),
+        *((placement, 1, 0, 0.0, None, None) for placement in (2, 6)),
+    ],
+    "trait_matchups": [("fog", "loam", 1, 1, 100.0), ("loam", "fog", 1, 0, 0.0)],
+    "trait_breakpoints": [("fog", 2, 2, *EVEN, None), ("loam", 2, 1, 8.0, 0.0, 0.0, None)],
+    "meta_diversity": [(at(-1).date(), 2, 1, 1.0, 100.0, None), (at(0).date(), 2, 2, 2.0, 50.0, 50.0)],
+    "daily_event_stats": [(at(0).date(), "one", "stored", 1, 1, 12.5), (at(1).date(), "two", "stored", 1, 1, 12.5)],
 }
 
 
@@ -148,6 +208,11 @@ def test_a_report_gives_the_rows_worked_out_by_hand(spark, games, name):
     assert_same_rows(all_jobs()[name](spark, games), EXPECTED[name], tolerance=1e-5)
 
 
+@pytest.mark.parametrize("name", EXPECTED_OF_REMATCH)
+def test_a_report_on_a_rematch(spark, given, name):
+    assert_same_rows(all_jobs()[name](spark, given(match_files=REMATCH)), EXPECTED_OF_REMATCH[name])
+
+
 def test_the_cube_has_every_subtotal_of_a_champion(spark, games):
     by_tier = [("2", 1, *FIRST), ("1", 1, 5.0, 0.0, 0.0), (None, 2, 3.0, 50.0, 50.0)]
     expected = [("a", patch, region, *row) for patch, region, row in product([OLD, None], ["NA1", None], by_tier)]
