@@ -50,7 +50,11 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """`doc_id`, `ids` and `n_tokens` for every row, null and repeated ids included. Nothing is shuffled."""
+    """`doc_id`, `ids` and `n_tokens` for every row, null and repeated ids included. Nothing is shuffled.
+
+    A text of any length is encoded whole, and a null or empty one has no ids. Other columns are ignored, and no
+    rows give no rows.
+    """
     encoded = id_and_text(docs).select("doc_id", encode("text", tokenizer).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -55,7 +55,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """`doc_id`, `contaminated` and `n_items` for every row, with the columns of its fullest leak or nulls."""
+    """`doc_id`, `contaminated` and `n_items` for every row, with the columns of its fullest leak or nulls.
+
+    A text of any length is searched whole, and a tie goes to the smaller item id. Other columns are ignored. With an
+    empty benchmark every row is clean, and no rows give no rows.
+    """
     fullest = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("fullest")
     leaks = find_leaks(docs, benchmark, overlap).groupBy("doc_id", "variant").agg(F.count("*").alias("items"), fullest)
     rows = id_and_text(docs).select("doc_id", variant())

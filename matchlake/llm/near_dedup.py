@@ -38,6 +38,7 @@ def near_duplicate_classes(
     threshold, and classes are closed under links. With the default bands, a pair right at 0.8 is missed once in
     16,000 times. A text shorter than a shingle is one shingle, and texts without words are linked only if they are
     equal. Rows that share an id are in one class. A row without an id has no class and is no duplicate.
+    A null text is empty, a text of any length counts whole, other columns are ignored and no rows give no rows.
     """
     rows = id_and_text(docs)
     texts = rows.where(F.col("doc_id").isNotNull())
@@ -136,7 +137,8 @@ def _spanning_links(tile: pa.Table, threshold: float, shingle_words: int) -> Col
     probing, links = tile["probing"].to_numpy(), {"a": [], "b": []}
     if probing.all() or not probing.any():
         return links
-    probes, targets = (probminhash.weighted_shingles(tile["text"].filter(m), shingle_words) for m in (probing, ~probing))
+    sides = tile["text"].filter(probing), tile["text"].filter(~probing)
+    probes, targets = (probminhash.weighted_shingles(texts, shingle_words) for texts in sides)
     classes = tile["class_id"].to_numpy()
     probe_classes, target_classes = classes[probing], classes[~probing]
     bounds = probminhash.similarity_bounds(probes, targets)

@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     A passage is judged against the input texts of documents with smaller ids, ignoring case and punctuation, so the
     earliest occurrence always stays. A removed run begins and ends with words that its source has, and is at least
     a passage long. Rows that share an id don't count against each other, and a row without an id neither loses nor
-    takes anything.
+    takes anything. A null text is empty, a text of any length counts whole, and no rows give no rows.
     """
     cut = _with_cut(with_whole_row(id_and_text(docs)), passages)
     return cut.select("doc_id", F.col("cut.kept").alias("text"), "cut.removed")
@@ -78,7 +78,7 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """The input rows with repeats cut from `text`, and the new number of characters in `length_column`.
 
-    A row that loses all its words goes, and one that loses nothing isn't touched.
+    A row that loses all its words goes, and one that loses nothing isn't touched. Other columns may have any name.
     """
     untouched, shortened = F.size("cut.removed") == 0, F.col("row").withField("text", F.col("cut.kept"))
     if length_column:

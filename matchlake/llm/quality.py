@@ -87,7 +87,10 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """`doc_id` and `score`, from 0 to 1, for every row. Only the text decides the score."""
+    """`doc_id` and `score`, from 0 to 1, for every row, whatever its id and its other columns.
+
+    Only the whole text decides the score. A null text scores like an empty one, and no rows give no rows.
+    """
     return document_statistics(docs).select("doc_id", model.score().alias("score"))
 
 

@@ -94,8 +94,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """`doc_id`, `score` and `offending` for every row, null and repeated ids included.
 
-    A text without words scores 0. If the score reaches the threshold, `offending` lists the sentences that reach
-    it alone, or else the worst ones, as half-open character spans with their own scores.
+    Only the whole text decides the score, which is 0 if it is null or has no words. If the score reaches the
+    threshold, `offending` lists the sentences that reach it alone, or else all that tie for the worst, as half-open
+    character spans with their own scores. No rows give no rows.
     """
     judged = id_and_text(docs).select("doc_id", model.verdict(F.col("text"), threshold).alias("verdict"))
     return judged.select("doc_id", "verdict.*")

@@ -15,7 +15,7 @@ SHORT = "why is the night sky dark"
 # Each text, the item that it leaks and whether values were changed.
 CASES = {
     "as it is": (f"{sentences(1, 3)} {ITEM} {sentences(2, 3)}", 1, False),
-    "filled in anew": (QUESTION.format("Li Na", "1,200", "lbs", "9 €", "Omar", "six", "lbs", "Li Na", "Li Na"), 1, True),
+    "filled in anew": (QUESTION.format("Li Na", "1,200", "lbs", "9 €", "Al", "six", "lbs", "Li Na", "Li Na"), 1, True),
     "filled in at odds": (QUESTION.format("Ana", 4, "g", "$1", "Bo", 7, "tons", "Cy", "Di"), None, None),
     "shouted": (f"{sentences(3, 2)} {PLAIN}".upper(), 2, False),
     "in part": (" ".join(PLAIN.split()[3:20]), 2, False),
