@@ -81,7 +81,7 @@ def nearest_neighbours(
 
     A query never finds its own id, and ties go to the smaller id. Rows without an id, and vectors that are null,
     empty, zero or hold a null or non-finite component, take no part. Only vectors of equal length are compared.
-    Rows that share an id count as one, with their best score.
+    Rows that share an id count as one, with their best score. Other columns are ignored, and no rows give no rows.
     """
 
     def tuned_forest(shard: _Rows, block: _Rows) -> Candidates:
@@ -149,7 +149,9 @@ def _search(
         }
 
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = _parts(vectors, shard_rows), _parts(queries, max(shard_rows // 16, 1))
+    shards = _parts(vectors, shard_rows)
+    # Small blocks keep few shards busy in parallel; large ones spare many shards from being copied often.
+    blocks = _parts(queries, ceil(shard_rows * min(shards / 32, 1)))
     indexed = _dealt(vectors, "shard", shards, "block", blocks).withColumn("asking", F.lit(False))
     asked = _dealt(queries, "block", blocks, "shard", shards).withColumn("asking", F.lit(True))
     cell = "dimension", "shard", "block"
