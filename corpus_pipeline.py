@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Only the latest stage's result stays in the shared folder.
+    """Apply all stages to the folder's `documents`. The result stays in the shared folder until the application ends.
 
     Null and empty texts are copies of each other, so one of them reaches the end, with no ids. A row without an id
     is never taken for a copy. Other columns pass through every stage but the last, whatever they are called.
