@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from matchlake.sources.workspace import setting
+
 CHUNK_SIZE = 1 << 20
 
 Columns = Mapping[str, object]
@@ -34,6 +37,11 @@ def with_whole_row(docs: DataFrame) -> DataFrame:
     return id_and_text(docs, F.struct("*").alias("row"))
 
 
+def small_batches(spark: SparkSession, size: int = 12 * CHUNK_SIZE) -> AbstractContextManager[None]:
+    """Inside this block, Spark hands a Python worker at most about `size` bytes at a time."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into consecutive ranges of about `limit` in total size. A row is never split."""
     chunk = (np.cumsum(sizes) - sizes) // limit
@@ -53,6 +61,7 @@ def chunked_udf(work: Callable[..., pa.Array], returns: str, limit: int = CHUNK_
     def run(*columns: pa.Array) -> pa.Array:
         bounds = chunk_bounds(sum(map(_sizes, columns)), limit)
         done = [work(*(column[start:stop] for column in columns)).cast(kind) for start, stop in bounds]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(done or [pa.array([], kind)])
 
     return F.arrow_udf(run, returns)

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.llm.batches import small_batches
 from matchlake.sources.storage import Storage
 from matchlake.sources.workspace import job_folder, setting
 
@@ -39,7 +40,7 @@ class Scratch:
     def keep(self, *parts: DataFrame) -> DataFrame:
         """Compute the rows once, part after part, and cut their lineage. A part's shuffle files are freed at once."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"), small_batches(self._spark):
             for rows in parts:
                 rows.write.options(**_PARQUET).parquet(path, "append")
         kept = self._spark.read.schema(parts[0].schema).parquet(path)

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlake.llm.arrays import offsets_of
-from matchlake.llm.batches import chunked_udf, id_and_text
+from matchlake.llm.batches import chunked_udf, id_and_text, small_batches
 from matchlake.llm.vocabulary import PieceCache, pieces_between
-from matchlake.sources.workspace import checkpoint, setting
+from matchlake.sources.workspace import checkpoint
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def write_tokens(
@@ -42,7 +42,7 @@ def write_tokens(
     by a hash of their text. Set `by_word` if the tokenizer drops white space, and no token spans it or joins a
     letter to a comma or full stop: each distinct word is then encoded only once per worker, with the same ids.
     """
-    encode = chunked_udf(lambda texts: text_encoder(tokenizer, by_word)(texts), "array<int>", _BATCH_BYTES)
+    encode = chunked_udf(lambda texts: text_encoder(tokenizer, by_word)(texts), "array<int>", 2 * _BATCH_BYTES)
     # Text is smaller than its ids, so it is sorted first. The last key spreads the copies of one row over tasks.
     order = "doc_id", F.xxhash64("text")
     spread = id_and_text(docs, F.spark_partition_id().alias("origin")).repartitionByRange(*order, "origin")
@@ -57,7 +57,7 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES * 3 // 4)):
+    with small_batches(docs.sparkSession, _BATCH_BYTES):
         rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids").write.options(**options).orc(path)
 
 
@@ -73,7 +73,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     checksums. It is a running sum within each file plus one over the files' totals, so no task sees all rows.
     """
     stored = read_tokens(spark, path)
-    index = checkpoint(stored.select("file", "doc_id", "n_tokens", ids_crc32("ids").alias("ids_crc32")))
+    with small_batches(spark, _BATCH_BYTES):
+        index = checkpoint(stored.select("file", "doc_id", "n_tokens", ids_crc32("ids").alias("ids_crc32")))
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     file_starts = totals.select("file", _tokens_before(Window.orderBy(F.length("file"), "file")).alias("file_start"))
     in_file = index.withColumn("start", _tokens_before(Window.partitionBy("file").orderBy("doc_id", "ids_crc32")))
@@ -110,7 +111,7 @@ def text_encoder(tokenizer: str, by_word: bool) -> Callable[[pa.Array], pa.Array
     def word_by_word(texts: pa.Array) -> pa.Array:
         return cache.concatenated_ids(*_words(texts))
 
-    cache = PieceCache(lambda word: ids_of(word.decode()), max_bytes=48 << 20)
+    cache = PieceCache(lambda word: ids_of(word.decode()), max_bytes=32 << 20)
     return word_by_word if by_word else whole
 
 
