@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.batches import chunked_udf, id_and_text, struct_of, whole_text
 from matchlake.llm.words import lowercase_letters
+from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -25,6 +26,9 @@ UNDETERMINED = "und"
 MAX_MODEL_BYTES = 32 << 20
 MAX_LANGUAGES = 2000
 
+# A text is compressed in frames of this size. In one frame, a long text would soon be its own best dictionary.
+_FRAME_BYTES = 4096
+
 
 class LanguageModel(NamedTuple):
     """The languages in alphabetical order, their dictionaries and the compression level."""
@@ -41,14 +45,15 @@ def fit_languages(
 
     A dictionary holds a fixed pseudo-random sample of the language's distinct texts: at most `max_rows` of them, cut
     off at `dictionary_bytes`, or at the language's share of MAX_MODEL_BYTES if that is less. The draw is made on
-    hashes, and tasks keep only their own best before they meet, so a dominant language isn't a hot key.
+    hashes, at a rate that suits each language's size, so a dominant language isn't a hot key.
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("text"))
     in_turn = Window.partitionBy("lang").orderBy("draw")
     sizes = texts.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("bytes"))
-    drawn = sizes.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_rows)
+    shortlist = join_per_key(sizes, sizes.groupBy("lang").count(), "lang").where(F.pmod("draw", "count") < max_rows)
+    drawn = shortlist.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_rows)
     drawn = checkpoint(drawn.withColumn("before", F.sum("bytes").over(in_turn) - F.col("bytes")))
 
     languages = drawn.select("lang").distinct().count()
@@ -83,13 +88,17 @@ def _compare(texts: pa.Array, model: LanguageModel) -> pa.Array:
     lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
     if model.languages and len(lettered):
         compressors, encoded = _compressors(model), lowercase_letters(texts.take(lettered).to_pylist())
-        sizes = np.array([[len(compressor.compress(text)) for text in encoded] for compressor in compressors])
+        sizes = np.array([[_compressed_size(text, compressor) for text in encoded] for compressor in compressors])
         runner_up = np.sort(sizes, axis=0)[1] if len(sizes) > 1 else np.array([len(text) for text in encoded])
         nearest[lettered] = np.array(model.languages, object)[sizes.argmin(axis=0)]
         margins[lettered] = np.maximum(1 - sizes.min(axis=0) / np.maximum(runner_up, 1), 0)
     return struct_of(nearest=pa.array(nearest, pa.string()), margin=margins)
 
 
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    return sum(len(compressor.compress(text[at : at + _FRAME_BYTES])) for at in range(0, len(text) or 1, _FRAME_BYTES))
+
+
 @lru_cache(maxsize=1)
 def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
     """One compressor per language, with its dictionary indexed once per worker and no optional frame fields."""
