@@ -26,7 +26,7 @@ _SAMPLED_SHARE, _SAMPLED_BUCKETS = 0.1, 32
 _SAMPLES_PER_BUCKET = 48
 
 # A large sort is delivered in waves, so that only a part of the blocks is on disk twice at any time.
-_BUCKETS_PER_WAVE, _MAX_WAVES = 64, 4
+_BUCKETS_PER_WAVE, _MAX_WAVES = 32, 4
 
 
 class Question(NamedTuple):

@@ -63,15 +63,15 @@ class SuffixSorter:
 
         def assemble(block: Block, records: np.ndarray, second: np.ndarray) -> np.ndarray:
             symbols, (ranks_1, ranks_2) = symbols_of(block), unpack(block[sample]).reshape(2, -1)
-            (below_0, below_1), (more_below_0, below_2) = unpack(block[merged]).reshape(2, -1), second.reshape(2, -1)
+            (below_0, below_2), (more_below_0, below_1) = unpack(block[merged]).reshape(2, -1), second.reshape(2, -1)
             ranks = np.column_stack([1 + below_0 + more_below_0, ranks_1 + below_1, ranks_2 + below_2]).ravel()
             return ranks[: len(symbols)] * (symbols > 0)
 
         size = size * 2 / 3
         if not self._name(sampled_triples, size, sample):
             self._rank(lambda block: unpack(block[sample])[0], size, ceil(depth / 3), sample)
-        self._count_smaller(comparisons(1), _FIRST_MERGE, size, merged, lambda block, records, counts: counts)
-        self._count_smaller(comparisons(2), _SECOND_MERGE, size, into, assemble, used_up=(sample, merged))
+        self._count_smaller(comparisons(2), _FIRST_MERGE, size, merged, lambda block, records, counts: counts)
+        self._count_smaller(comparisons(1), _SECOND_MERGE, size, into, assemble, used_up=(sample, merged))
 
     def _name(self, triples_of: Symbols, size: float, into: str) -> bool:
         """Store each triple's rank, and tell whether the triples are all different."""

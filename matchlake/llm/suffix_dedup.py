@@ -55,8 +55,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
         scratch.drop(texts)
         repeats = docs.sparkSession.createDataFrame([], _REPEATS)
         if size := blocks.agg(F.sum("size")).first()[0]:
-            ranked = SuffixSorter(blocks, scratch, block_bytes).rank_texts(size, min_bytes)
-            repeats = _compare_neighbours(ranked, size, min_bytes, block_bytes, scratch)
+            ranked = SuffixSorter(blocks, scratch, 2 * block_bytes).rank_texts(size, min_bytes)
+            repeats = _compare_neighbours(ranked, size, min_bytes, 2 * block_bytes, scratch)
         judged = originals.join(spans_by(repeats, "doc_id", "variant"), ["doc_id", "variant"], "left")
         judged = checkpoint(judged.select("digest", F.col("doc_id").alias("original"), "spans"))
 
@@ -123,7 +123,7 @@ def _segments(chunk: pa.RecordBatch, piece: int, min_bytes: int, block_bytes: in
     sizes = np.array([len(part) for part in parts], np.int64)
     hashes = RangeHasher(np.frombuffer(b"".join(parts), np.uint8)).windows(piece)
     inside = hashes[ranges(offsets_of(sizes)[:-1], sizes - piece + 1)]
-    likeness = np.minimum.reduceat(inside, offsets_of(sizes - piece + 1)[:-1]).view(np.int64)
+    likeness = mix(np.minimum.reduceat(inside, offsets_of(sizes - piece + 1)[:-1])).view(np.int64)
     owners = {name: chunk[name].take(np.array(rows, np.int64)) for name in ("doc_id", "variant")}
     return owners | {"start": origins, "text": parts, "likeness": likeness}
 
