@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.sources.workspace import stage
+
 # Files of one match are ordered by upload time, then by name.
 FILE_ORDER = ("uploaded_at", "file_name")
 
@@ -21,5 +23,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *col
 
 
 def latest_files(files: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per match, from its latest file. Only the given columns are shuffled."""
-    return latest_rows(files, ["match_id"], FILE_ORDER, *columns)
+    """One row per match with the given columns of its latest file. No two files may have the same name and time.
+
+    The few superseded files are found on three narrow columns and staged. While they are small enough for Spark to
+    broadcast, the documents are neither sorted nor shuffled.
+    """
+    latest = files.groupBy("match_id").agg(F.max(F.struct(*FILE_ORDER)).alias("file")).select("file.*")
+    superseded = stage(files.select(*FILE_ORDER).join(latest, list(FILE_ORDER), "anti"), "superseded_files")
+    return files.join(superseded, list(FILE_ORDER), "anti").select("match_id", *columns)

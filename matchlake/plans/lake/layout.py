@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.functions.dates import utc_date
+from matchlake.functions.dates import on_dates, utc_date
 from matchlake.functions.identifiers import file_day
 from matchlake.functions.versions import patch_of
+from matchlake.operators.days import days_in
 from matchlake.sources import schemas
 from matchlake.sources.inputs import match_file_schema, read_match_files
 from matchlake.sources.tables import Commit, Table
@@ -56,15 +57,20 @@ def lake_table(spark: SparkSession, folder: str | None) -> Lake:
 def read_lake(spark: SparkSession, data_dir: str, *board_fields: str, days: Sequence[str] | None = None) -> DataFrame:
     """Like `read_match_files`, with `patch` and `ingest_date`; a stored lake skips folders by filters on them.
 
-    With `days`, only the finished files whose names carry one of these `yymmdd` codes are read.
+    With `days`, only the finished files whose names carry one of these `yymmdd` codes are read. Plain Parquet can't
+    skip data by the end of a name, so there a first look at names and upload times finds the stretch to scan.
     """
     lake = lake_table(spark, data_dir)
     if lake.exists():
         files = lake.read(schema=StructType([*match_file_schema(*board_fields), *FOLDERS]))
-        files = files if days is None else files.where(F.col("ingest_date").isin(lake.ingest_dates(days)))
     else:
         files = _with_folders(read_match_files(spark, data_dir, *board_fields))
-    return files if days is None else files.where(file_day().isin(*days))
+    if days is None:
+        return files
+    files = files.where(file_day().isin(*days))
+    if lake.exists():
+        return files.where(F.col("ingest_date").isin(lake.ingest_dates(days)))
+    return files.where(on_dates("uploaded_at", days_in(files, "ingest_date")))
 
 
 def with_layout(files: DataFrame) -> DataFrame:

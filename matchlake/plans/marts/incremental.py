@@ -9,7 +9,7 @@ from matchlake.functions.dates import utc_date
 from matchlake.functions.versions import patch_of
 from matchlake.operators import flatten
 from matchlake.operators.days import rows_of_keys
-from matchlake.operators.dedup import FILE_ORDER, latest_files
+from matchlake.operators.dedup import FILE_ORDER, latest_rows
 from matchlake.operators.placement import TOTALS, add_totals, totals
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.revisions import RevisedTable
@@ -39,8 +39,8 @@ class AugmentTotals:
         """Add a load's matches, taking back what an older copy of any of them contributed."""
         picks = F.arrays_zip("participants.placement", "participants.augments").alias("participants")
         described = patch_of().alias("patch"), picks, utc_date("uploaded_at").alias("ingest_date")
-        incoming, started = latest_files(files, *FILE_ORDER, *described), self.ledger.log.exists()
-        matches = files.select("match_id").distinct()
+        incoming = latest_rows(files, ["match_id"], FILE_ORDER, *FILE_ORDER, *described)
+        matches, started = files.select("match_id").distinct(), self.ledger.log.exists()
         known = rows_of_keys(self.ledger.read(), matches, "ingest_date") if started else incoming.limit(0)
         entries = known.select("match_id", F.struct(*FILE_ORDER).alias("order"), F.struct("*").alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*FILE_ORDER) > F.col("order"))

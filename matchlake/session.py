@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops checkpoint at every step, and only the last few copies are still needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams plan the same steps again and again, and the default cache of compiled code is too small.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

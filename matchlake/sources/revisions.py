@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
+from matchlake.sources.storage import Storage
 from matchlake.sources.tables import Table
 
 # A marker has only its key, and as its revision the last one that it withdraws.
@@ -35,8 +36,10 @@ class RevisedTable:
 
     def current(self, logged: DataFrame) -> DataFrame:
         """Those of the log's rows, as a batch or a stream, that no marker withdraws. Markers withdraw themselves."""
-        if keys := self.log.notes().get("marked_keys"):
-            markers = self.log.read().where("is_marker").select(F.struct(*keys, "revision").alias("_marker"))
+        keys = self.log.notes().get("marked_keys")
+        if keys and (paths := self._marker_paths()):
+            markers = self.log.spark.read.schema(self.log.schema()).parquet(*paths, recursiveFileLookup=True)
+            markers = markers.select(F.struct(*keys, "revision").alias("_marker"))
             same_key = [F.col(key) == F.col("_marker")[key] for key in keys]
             logged = logged.join(markers, [*same_key, F.col("revision") <= F.col("_marker.revision")], "anti")
         return logged.drop(*BOOKKEEPING.names)
@@ -71,6 +74,12 @@ class RevisedTable:
         else:
             self.log.compact()
 
+    def _marker_paths(self) -> list[str]:
+        """The markers are read as a relation of their own, so that Spark knows their size and can broadcast them."""
+        storage, folder = Storage(self.log.spark, self.log.path), "is_marker=true"
+        paths = (part if f"/{folder}" in part else f"{part}/{folder}" for part in self.log.parts())
+        return [path for path in paths if storage.names_in(path)]
+
     def _revision(self, rows: DataFrame, is_marker: bool = False) -> DataFrame:
         revision = F.lit(self.log.version() + (not is_marker)).cast("long")
         return rows.withColumns({"revision": revision, "is_marker": F.lit(is_marker)})

@@ -68,6 +68,9 @@ class Table:
         """Whether a stream's batch, written with the note `batch`, is already in the table."""
         return self.notes().get("batch", -1) >= batch_id
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._state().schema)
+
     def layout(self) -> list[str]:
         return self._state().partition_by
 
@@ -97,7 +100,7 @@ class Table:
 
     def read_fields(self, *paths: str, with_file: bool = False) -> DataFrame:
         """Only these columns and nested fields. Spark alone would read all of a list just to take its length."""
-        return self.read(schema=narrowed(StructType.fromJson(self._state().schema), list(paths)), with_file=with_file)
+        return self.read(schema=narrowed(self.schema(), list(paths)), with_file=with_file)
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless one exists."""

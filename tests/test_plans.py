@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.operators.dedup import latest_files
 from matchlake.operators.skew import join_per_key
 from matchlake.plans.analytics.champions import contested_champ_stats
 from matchlake.plans.analytics.players import league_champ_stats
@@ -25,6 +26,7 @@ from matchlake.plans.marts.staging import augments_played, champs_played
 from matchlake.plans.warehouse.load import daily_match_load
 from matchlake.sources.inputs import read_input, read_match_files
 from matchlake.sources.json_objects import VALUES
+from matchlake.sources.revisions import RevisedTable
 from tests.comparing import assert_same_rows
 from tests.made_up import at, board, match_file
 
@@ -69,7 +71,7 @@ def test_only_the_nested_fields_in_use_are_read(spark, awkward_dir, out_dir, pla
     lake_table(spark, out_dir).overwrite(lake_rows(read_input(spark, awkward_dir, "match_files").limit(3)))
     for folder in (awkward_dir, out_dir):
         files = read_match_files(spark, folder, "placement", "units.character_id", "units.tier")
-        (scanned,) = re.findall("ReadSchema: (.*)", plan_of(champion_cube(files), "formatted"))
+        (scanned,) = re.findall("ReadSchema: (.*participants.*)", plan_of(champion_cube(files), "formatted"))
         assert "array<struct<placement:int,units:array<struct<character_id:string,tier:int>>>>" in scanned
         assert "game_length" not in scanned
 
@@ -119,6 +121,20 @@ def test_stored_times_have_statistics_to_skip_data_by(spark, given, out_dir):
     assert (column.path_in_schema, column.statistics.min) == ("uploaded_at", at(0, 0.5))
 
 
+def test_superseded_files_are_dropped_without_sorting_or_shuffling_documents(spark, awkward_dir, plan_of):
+    plan = plan_of(latest_files(read_input(spark, awkward_dir, "match_files"), "participants"))
+    assert "LeftAnti" in plan and "Sort" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_few_corrections_do_not_make_readers_shuffle_a_large_table(spark, out_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = RevisedTable(session, out_dir, ["id"])
+    table.append(session.range(100_000))
+    table.revise(session.range(1), outdated=session.range(3))
+    assert table.read().count() == 99_998 and "hashpartitioning" not in plan_of(table.read())
+
+
 def test_favourite_items_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(champ_items(spark, awkward_dir)))
 
