@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.batches import chunked_udf, id_and_text, struct_of, whole_text
 from matchlake.llm.words import lowercase_letters
-from matchlake.operators.skew import join_per_key
-from matchlake.sources.workspace import checkpoint
+from matchlake.sources.workspace import staged
 
 UNDETERMINED = "und"
 
@@ -31,7 +30,7 @@ _FRAME_BYTES = 4096
 
 
 class LanguageModel(NamedTuple):
-    """The languages in alphabetical order, their dictionaries and the compression level."""
+    """The languages from the most common down, their dictionaries and the compression level."""
 
     languages: tuple[str, ...]
     dictionaries: tuple[bytes, ...]
@@ -50,32 +49,31 @@ def fit_languages(
     texts = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    in_turn = Window.partitionBy("lang").orderBy("draw")
-    sizes = texts.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("bytes"))
-    shortlist = join_per_key(sizes, sizes.groupBy("lang").count(), "lang").where(F.pmod("draw", "count") < max_rows)
-    drawn = shortlist.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_rows)
-    drawn = checkpoint(drawn.withColumn("before", F.sum("bytes").over(in_turn) - F.col("bytes")))
-
-    languages = drawn.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has {languages} values; at most {MAX_LANGUAGES} languages can be told apart.")
-    room = F.lit(min(dictionary_bytes, MAX_MODEL_BYTES // max(languages, 1))) - F.col("before")
-    chosen = texts.join(F.broadcast(drawn.where(room > 0)), ["lang", "draw"])
-    pieces = chosen.select("lang", "turn", F.col("text").cast("binary").substr(F.lit(1), room.cast("int")))
-    contents = {}
-    for language, _, piece in sorted(pieces.distinct().collect()):
-        contents.setdefault(language, []).append(piece.decode(errors="ignore"))
-    dictionaries = (b" ".join(lowercase_letters(sample)) for sample in contents.values())
-    return LanguageModel(tuple(contents), tuple(dictionaries), level)
+    with staged(texts.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("bytes")), "draws") as draws:
+        counts = draws.groupBy("lang").count()
+        samples = {row.lang: [] for row in counts.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)}
+        if len(samples) > MAX_LANGUAGES:
+            raise ValueError(f"At most {MAX_LANGUAGES} values of `lang` can be told apart.")
+        in_turn, share = Window.partitionBy("lang").orderBy("draw"), MAX_MODEL_BYTES // max(len(samples), 1)
+        room = min(dictionary_bytes, share) - F.sum("bytes").over(in_turn) + F.col("bytes")
+        drawn = draws.join(F.broadcast(counts), "lang").where(F.pmod("draw", "count") < max_rows)
+        drawn = drawn.withColumns({"turn": F.row_number().over(in_turn), "room": room})
+        chosen = texts.join(F.broadcast(drawn.where(f"turn <= {max_rows} AND room > 0")), ["lang", "draw"])
+        pieces = chosen.select("lang", "turn", F.col("text").cast("binary").substr(F.lit(1), F.col("room").cast("int")))
+        for language, _, piece in sorted(pieces.distinct().collect()):
+            samples[language].append(piece.decode(errors="ignore"))
+    dictionaries = (b" ".join(lowercase_letters(sample)) for sample in samples.values())
+    return LanguageModel(tuple(samples), tuple(dictionaries), level)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """`doc_id`, `nearest`, `margin` and `language` for every row, null and repeated ids included.
 
-    `nearest` compresses the text best, with ties going to the first in the alphabet. `margin`, from 0 to 1, is the
+    `nearest` compresses the text best, with ties going to the more common language. `margin`, from 0 to 1, is the
     share of the runner-up's size that it saves; a lone language is held against the uncompressed text.
     `language` is `nearest`, or "und" if the margin is below `min_margin`. For a null text, a text without a
-    letter or a model without languages, both are "und" and the margin is 0.
+    letter or a model without languages, both are "und" and the margin is 0. A text of any length counts whole,
+    other columns are ignored, and no rows give no rows.
     """
     compare = chunked_udf(lambda texts: _compare(texts, model), "struct<nearest: string, margin: double>")
     compared = id_and_text(docs).select("doc_id", compare("text").alias("found")).select("doc_id", "found.*")
