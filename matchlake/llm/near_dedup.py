@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import probminhash
 from matchlake.llm.arrays import RangeHasher, mix
-from matchlake.llm.batches import CHUNK_SIZE, Columns, chunked_udf, id_and_text, lists_of, map_groups, with_whole_row
+from matchlake.llm.batches import Columns, chunked_udf, id_and_text, lists_of, map_groups, with_whole_row
 from matchlake.llm.key_filter import rows_with_id_in
 from matchlake.llm.scratch import Scratch
 from matchlake.operators.graphs import connected_components
@@ -30,7 +30,7 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     bands: int = 32,
     band_rows: int = 6,
-    tile_bytes: int = CHUNK_SIZE,
+    tile_bytes: int = 1 << 20,
 ) -> DataFrame:
     """`doc_id`, `class_id` and `is_duplicate` for every row. A class is named by its smallest id, its original.
 
@@ -67,11 +67,13 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """One row of each class, unchanged: one with its smallest id. Rows without an id all stay."""
     classes = near_duplicate_classes(docs, **settings).where(F.col("doc_id").isNotNull())
-    fates = classes.groupBy("doc_id", "is_duplicate").count().where("is_duplicate OR count > 1")
-    judged = with_whole_row(docs).select("doc_id", "row")
-    repeated = join_per_key(judged, fates.where("NOT is_duplicate"), "doc_id", "semi")
-    once = repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return join_per_key(judged, fates, "doc_id", "anti").union(once).select("row.*")
+    fates = checkpoint(classes.groupBy("doc_id", "is_duplicate").count().where("is_duplicate OR count > 1"))
+    rows, repeated_ids = with_whole_row(docs).select("doc_id", "row"), fates.where("NOT is_duplicate")
+    kept = join_per_key(rows, fates, "doc_id", "anti")
+    if not repeated_ids.isEmpty():
+        repeated = join_per_key(rows, repeated_ids, "doc_id", "semi")
+        kept = kept.union(repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row"))))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:
