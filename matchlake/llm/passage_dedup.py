@@ -92,7 +92,9 @@ def _with_cut(rows: DataFrame, passages: Passages) -> DataFrame:
     with Scratch(rows.sparkSession, "passage-dedup") as scratch:
         repeats = checkpoint(spans_by(_repeats(texts, passages, scratch).distinct(), "doc_id", "variant"))
     joined = join_per_key(rows.select("doc_id", variant(), "row"), repeats, ["doc_id", "variant"], "left")
-    return joined.withColumn("cut", cut_spans(F.col("row.text").cast("string"), F.col("spans"), "string"))
+    cut = cut_spans(F.col("row.text").cast("string"), F.col("spans"), "string")
+    # The generator keeps Catalyst from cutting every text a second time for a filter on the result.
+    return joined.withColumn("cut", F.explode_outer(F.array(cut)))
 
 
 def _repeats(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
