@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 
 from matchlake.sources.workspace import setting
 
-CHUNK_SIZE = 1 << 20
+CHUNK_SIZE = 1 << 19
 
 Columns = Mapping[str, object]
 
@@ -37,7 +37,7 @@ def with_whole_row(docs: DataFrame) -> DataFrame:
     return id_and_text(docs, F.struct("*").alias("row"))
 
 
-def small_batches(spark: SparkSession, size: int = 12 * CHUNK_SIZE) -> AbstractContextManager[None]:
+def small_batches(spark: SparkSession, size: int = 12 << 20) -> AbstractContextManager[None]:
     """Inside this block, Spark hands a Python worker at most about `size` bytes at a time."""
     return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 

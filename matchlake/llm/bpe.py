@@ -37,8 +37,8 @@ _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 
 def encode(text: Column | str, tokenizer: str) -> Column:
     """A text's ids under the result of `read_tokenizer`. No special token is added, and a null text has no ids."""
-    _codec(tokenizer)
-    return chunked_udf(lambda texts: _codec(tokenizer).encode(texts), "array<int>", 2 << 20)(text)
+    _require_plain_byte_level(json.loads(tokenizer))
+    return chunked_udf(lambda texts: _codec(tokenizer).encode(texts), "array<int>", 1 << 20)(text)
 
 
 def decode(ids: Column | str, tokenizer: str) -> Column:
@@ -67,9 +67,10 @@ class ByteBpe:
         _require_plain_byte_level(definition)
         vocabulary = definition["model"]["vocab"]
         self._byte_ids = {byte: vocabulary[character] for character, byte in _BYTE_OF.items()}
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
         self._merges = {
             (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-            for rank, (left, right) in enumerate(definition["model"]["merges"])
+            for rank, (left, right) in enumerate(pairs)
         }
         self.joinable = np.zeros((256, 256), bool)
         for left, right in {pair for token in vocabulary for pair in pairwise(_as_bytes(token))}:

@@ -77,7 +77,7 @@ def repeated_keys(
     buckets = np.uint64(max(ceil(expected / BUCKET_RECORDS), 1))
 
     def deal(batch: pa.RecordBatch) -> Columns:
-        table = np.concatenate([records_of(chunk) for chunk in chunks(batch, CHUNK_SIZE // 2)], axis=1)
+        table = np.concatenate([records_of(chunk) for chunk in chunks(batch, CHUNK_SIZE)], axis=1)
         by_key = np.argsort(table[0])
         hashes = table[0, by_key].view(np.uint64)
         heads = run_heads(hashes)
@@ -93,7 +93,7 @@ def repeated_keys(
         repeated = by_key[_in_runs(run_heads(table[0, by_key])) | (table[-1, by_key] > 0)]
         return dict(zip(fields, table[:-1].take(repeated, axis=1), strict=True))
 
-    parcels = map_chunks(texts, deal, "bucket long, parcel binary", 6 * CHUNK_SIZE)
+    parcels = map_chunks(texts, deal, "bucket long, parcel binary", 12 * CHUNK_SIZE)
     return map_groups(parcels.groupBy("bucket"), sift, ", ".join(f"{field} long" for field in fields))
 
 

@@ -1,12 +1,12 @@
 """Tokenizer files, and a memory of the pieces of text that a worker has already encoded."""
 
+import json
 import os
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -15,10 +15,8 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     `folder` defaults to the environment variable TOKENIZER_DIR. The definition travels with the tasks, so
     executors don't need the file.
     """
-    tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer.to_str()
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as definition:
+        return json.dumps(json.load(definition) | {"truncation": None, "padding": None})
 
 
 def pieces_between(data: np.ndarray, cuts: np.ndarray, text_starts: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
