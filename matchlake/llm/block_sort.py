@@ -6,12 +6,13 @@ in which it asked, so positions never travel. Only one splitter and one summary
 """
 
 from collections.abc import Callable
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import offsets_of, sort_rows
@@ -21,6 +22,9 @@ from matchlake.llm.scratch import Scratch
 
 Block = dict[str, object]
 
+_PARCELS = "block long, bucket long, parcel binary"
+_REPLIES = f"{_PARCELS}, summary array<long>"
+
 # Splitters are drawn from this share of the blocks, or from enough blocks to fill this many buckets.
 _SAMPLED_SHARE, _SAMPLED_BUCKETS = 0.1, 32
 _SAMPLES_PER_BUCKET = 48
@@ -50,14 +54,25 @@ class Reply(NamedTuple):
     answers: np.ndarray
 
 
+def in_waves(blocks: DataFrame, buckets: float, scratch: Scratch) -> list[DataFrame]:
+    """Split blocks that `scratch` has kept into the tables that a sort with this many buckets replaces in turn."""
+    waves = min(ceil(buckets / _BUCKETS_PER_WAVE), _MAX_WAVES)
+    if waves == 1:
+        return [blocks]
+    tables = [scratch.keep(blocks.where(_wave(waves) == number)) for number in range(waves)]
+    scratch.drop(blocks)
+    return tables
+
+
 class BlockSort:
     """One sort of about `size` records. `summaries` has a row for each of the `buckets` that got any."""
 
-    def __init__(self, blocks: DataFrame, question: Question, size: float, bucket_records: int, scratch: Scratch):
+    def __init__(self, waves: list[DataFrame], question: Question, size: float, bucket_records: int, scratch: Scratch):
+        blocks = reduce(DataFrame.union, waves)
         splitters = _splitters(blocks, question, size, bucket_records)
         asked = map_chunks(blocks, lambda row: _ask(row, question, splitters), _PARCELS, limit=1)
         answered = map_groups(asked.groupBy("bucket"), lambda bucket: _answer(bucket, question), _REPLIES)
-        self._blocks, self._question, self._scratch = blocks, question, scratch
+        self._waves, self._question, self._scratch = waves, question, scratch
         self._replies = scratch.keep(answered)
         summed_up = sorted(self._replies.where(F.col("summary").isNotNull()).select("bucket", "summary").collect())
         self.buckets, self.summaries = (np.array(column) for column in zip(*summed_up, strict=True))
@@ -67,10 +82,10 @@ class BlockSort:
         complete: Callable[[Reply], np.ndarray],
         finish: Callable[[Block, np.ndarray, np.ndarray], Columns],
         returns: str,
-    ) -> DataFrame:
+    ) -> list[DataFrame]:
         """Bring the answers to their blocks, where `complete` adds what the summaries of other buckets tell.
 
-        Keeps the rows that `finish` makes of a block, its records and their completed answers.
+        Each wave is replaced by the rows that `finish` makes of a block, its records and their completed answers.
         """
         question = self._question
 
@@ -82,19 +97,18 @@ class BlockSort:
             reply = Reply(records[-2].take(order[heads]), np.repeat(replies["bucket"].to_numpy(), sizes), answers)
             return finish(block, records, complete(reply).take(_key_numbers(order, heads)))
 
-        def wave(number: int) -> DataFrame:
-            in_wave = F.pmod(F.xxhash64("block"), F.lit(waves)) == number
-            blocks, replies = (rows.where(in_wave).groupBy("block") for rows in (self._blocks, self._replies))
-            return map_cogroups(blocks.cogroup(replies), receive, returns)
-
-        waves = min(ceil(len(self.buckets) / _BUCKETS_PER_WAVE), _MAX_WAVES)
-        finished = self._scratch.keep(*map(wave, range(waves)))
+        finished = []
+        for number, blocks in enumerate(self._waves):
+            replies = self._replies.where(_wave(len(self._waves)) == number)
+            together = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+            finished.append(self._scratch.keep(map_cogroups(together, receive, returns)))
+            self._scratch.drop(blocks)
         self._scratch.drop(self._replies)
         return finished
 
 
-_PARCELS = "block long, bucket long, parcel binary"
-_REPLIES = f"{_PARCELS}, summary array<long>"
+def _wave(waves: int) -> Column:
+    return F.pmod(F.xxhash64("block"), F.lit(waves))
 
 
 def _splitters(blocks: DataFrame, question: Question, size: float, bucket_records: int) -> np.ndarray:

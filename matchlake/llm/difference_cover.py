@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from matchlake.llm.batches import Columns
 from matchlake.llm.block_sort import Block, BlockSort, Question, Reply
-from matchlake.llm.parcels import BUCKET_RECORDS, pack, unpack
+from matchlake.llm.parcels import pack, unpack
 from matchlake.llm.scratch import Scratch
 
 # A symbol of a text holds this many bytes, so that the first triples already tell most suffixes apart.
@@ -35,18 +35,18 @@ _SECOND_MERGE = np.array([[0, 1], [1, 0]])
 
 
 class SuffixSorter:
-    """Ranks the suffixes of blocks that `scratch` has kept. Each step replaces them with a wider table."""
+    """Ranks the suffixes of the blocks in the result of `in_waves`. Each step replaces them with wider tables."""
 
-    def __init__(self, blocks: DataFrame, scratch: Scratch, bucket_records: int = BUCKET_RECORDS):
-        self._blocks, self._scratch, self._bucket_records = blocks, scratch, bucket_records
+    def __init__(self, waves: list[DataFrame], scratch: Scratch, bucket_records: int):
+        self._waves, self._scratch, self._bucket_records = waves, scratch, bucket_records
 
-    def rank_texts(self, size: int, depth: int) -> DataFrame:
+    def rank_texts(self, size: int, depth: int) -> list[DataFrame]:
         """Sort the suffixes of the binary column `text`, of `size` bytes in all, by their first `depth` bytes.
 
         Returns the blocks with a column for `text_ranks` to read.
         """
         self._rank(lambda block: _text_symbols(block["text"]), size, ceil(depth / SYMBOL_BYTES), "ranks")
-        return self._blocks
+        return self._waves
 
     def _rank(self, symbols_of: Symbols, size: float, depth: int, into: str) -> None:
         if depth <= 3:
@@ -94,11 +94,11 @@ class SuffixSorter:
             counts = sum((np.cumsum(own) - own) * counted[:, side].take(sides) for side, own in enumerate(by_side))
             return counts, [*(int(own.sum()) for own in by_side), int(copies.max())]
 
-        sort = BlockSort(self._blocks, Question(records_of, np.add, answer), size, self._bucket_records, self._scratch)
+        sort = BlockSort(self._waves, Question(records_of, np.add, answer), size, self._bucket_records, self._scratch)
         totals = np.zeros((sort.buckets[-1] + 1, 2), np.int64)
         totals[sort.buckets] = sort.summaries[:, :2]
         in_earlier_buckets = (np.cumsum(totals, axis=0) - totals) @ counted.T
-        carried = self._blocks.drop(into, *used_up).dtypes
+        carried = self._waves[0].drop(into, *used_up).dtypes
 
         def complete(reply: Reply) -> np.ndarray:
             return reply.answers + in_earlier_buckets.take(2 * reply.buckets + (reply.last_keys & 1))
@@ -106,9 +106,8 @@ class SuffixSorter:
         def finish(block: Block, records: np.ndarray, counts: np.ndarray) -> Columns:
             return {name: [block[name]] for name, _ in carried} | {into: [pack(use(block, records, counts))]}
 
-        before, columns = self._blocks, ", ".join(f"{name} {kind}" for name, kind in [*carried, (into, "binary")])
-        self._blocks = sort.deliver(complete, finish, columns)
-        self._scratch.drop(before)
+        columns = ", ".join(f"{name} {kind}" for name, kind in [*carried, (into, "binary")])
+        self._waves = sort.deliver(complete, finish, columns)
         return sort.summaries[:, 2].max() <= 1
 
 

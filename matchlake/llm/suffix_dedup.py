@@ -9,6 +9,8 @@ the length in question, the short piece with the smallest hash is its anchor (wi
 anchors, so a string whose anchor no other document has can't be a repeat and needs no place in the array.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from matchlake.llm.arrays import (
     sliding_minimum,
 )
 from matchlake.llm.batches import CHUNK_SIZE, Columns, chunk_bounds, id_and_text, map_chunks
-from matchlake.llm.block_sort import Block, BlockSort, Question, Reply
+from matchlake.llm.block_sort import Block, BlockSort, Question, Reply, in_waves
 from matchlake.llm.difference_cover import SuffixSorter, text_ranks
 from matchlake.llm.parcels import BUCKET_RECORDS, pack, repeated_keys, unpack
 from matchlake.llm.scratch import Scratch
@@ -55,8 +57,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
         scratch.drop(texts)
         repeats = docs.sparkSession.createDataFrame([], _REPEATS)
         if size := blocks.agg(F.sum("size")).first()[0]:
-            ranked = SuffixSorter(blocks, scratch, 2 * block_bytes).rank_texts(size, min_bytes)
-            repeats = _compare_neighbours(ranked, size, min_bytes, 2 * block_bytes, scratch)
+            bucket = 2 * block_bytes
+            ranked = SuffixSorter(in_waves(blocks, size / bucket, scratch), scratch, bucket).rank_texts(size, min_bytes)
+            repeats = _compare_neighbours(ranked, size, min_bytes, bucket, scratch)
         judged = originals.join(spans_by(repeats, "doc_id", "variant"), ["doc_id", "variant"], "left")
         judged = checkpoint(judged.select("digest", F.col("doc_id").alias("original"), "spans"))
 
@@ -88,7 +91,7 @@ def _suspect_blocks(texts: DataFrame, min_bytes: int, block_bytes: int, scratch:
     suspects = texts.select("doc_id", "variant", "text").join(stretches, "doc_id")
     segments = scratch.keep(map_chunks(suspects, lambda c: _segments(c, piece, min_bytes, block_bytes), _SEGMENTS))
     alike = segments.orderBy("likeness", "doc_id").drop("likeness")
-    blocks = map_chunks(alike, lambda chunk: _blocks(chunk, block_bytes), _BLOCKS, 16 * CHUNK_SIZE)
+    blocks = map_chunks(alike, lambda chunk: _blocks(chunk, block_bytes), _BLOCKS, 32 * CHUNK_SIZE)
     blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
     scratch.drop(anchors, segments)
     return blocks
@@ -141,7 +144,7 @@ def _blocks(chunk: pa.RecordBatch, block_bytes: int) -> Columns:
     }
 
 
-def _compare_neighbours(ranked: DataFrame, size: int, min_bytes: int, bucket: int, scratch: Scratch) -> DataFrame:
+def _compare_neighbours(ranked: list[DataFrame], size: int, min_bytes: int, bucket: int, scratch: Scratch) -> DataFrame:
     """Bring the suffixes into rank order, and return the spans of those whose run has an earlier document.
 
     Prefixes are compared by 64-bit fingerprints. Each meets only its two neighbours', so unlike in a hash table
@@ -182,7 +185,7 @@ def _compare_neighbours(ranked: DataFrame, size: int, min_bytes: int, bucket: in
         stops = starts + strings + min_bytes - 1
         return {"doc_id": doc_ids[segments], "variant": variants[segments], "start": starts, "stop": stops}
 
-    return sort.deliver(complete, finish, _REPEATS)
+    return reduce(DataFrame.union, sort.deliver(complete, finish, _REPEATS))
 
 
 def _earliest_in_run(prefixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     texts = [repeat + b"x", b"\xff" + repeat + b"y" + repeat[:90], b"\0" * 70, b"abc" * 41, b"z"]
     with Scratch(spark, "test") as scratch:
         blocks = scratch.keep(spark.createDataFrame(list(enumerate(texts)), "block long, text binary").coalesce(2))
-        ranked = SuffixSorter(blocks, scratch, bucket_records=150).rank_texts(sum(map(len, texts)), depth).collect()
+        (ranked,) = SuffixSorter([blocks], scratch, bucket_records=150).rank_texts(sum(map(len, texts)), depth)
+        ranked = ranked.collect()
     suffixes = [(rank, row.text[at:][:depth]) for row in ranked for at, rank in enumerate(text_ranks(row.asDict()))]
     in_order = sorted(prefix for _, prefix in suffixes)
     assert all(in_order[rank - 1] == prefix for rank, prefix in suffixes)
@@ -52,7 +53,7 @@ def test_repeats_are_removed_from_odd_rows_across_many_blocks_and_buckets(spark)
     rows += [(95, prose("a", 20)), (95, prose("a", 20) + story[:70]), (None, prose("b", 20)), (96, prose("b", 20))]
     rows += [(97, prose("c", 30)[:30]), (98, prose("c", 30)[30:60]), (99, prose("c", 30)[:60])]
     rows += list(enumerate(ODD_TEXTS[:-1] * 2, 100))
-    assert_like_brute_force(spark, rows, 50, block_bytes=300)
+    assert_like_brute_force(spark, rows, 50, block_bytes=100)
 
 
 @pytest.mark.parametrize("length", [1, 13])
