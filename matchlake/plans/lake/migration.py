@@ -52,7 +52,7 @@ def read_legacy_lake(spark: SparkSession, folder: str, run_date: date | None = N
 
 
 def _files_by_schema(spark: SparkSession, folder: str, names: str) -> dict[StructType, list[str]]:
-    """The paths come to the driver, as they do for any Spark scan, but the footers are read in tasks."""
+    """The paths are collected, as they are for any Spark scan, but the footers are read in tasks."""
 
     @F.arrow_udf("string")
     def footer(uris: pa.Array) -> pa.Array:
