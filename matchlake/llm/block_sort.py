@@ -6,7 +6,7 @@ in which it asked, so positions never travel. Only one splitter and one summary
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -65,15 +65,21 @@ def in_waves(blocks: DataFrame, buckets: float, scratch: Scratch) -> list[DataFr
 
 
 class BlockSort:
-    """One sort of about `size` records. `summaries` has a row for each of the `buckets` that got any."""
+    """One sort of about `size` records. `summaries` has a row for each of the `buckets` that got any.
 
-    def __init__(self, waves: list[DataFrame], question: Question, size: float, bucket_records: int, scratch: Scratch):
+    With several `passes` the blocks are read that often, and each pass shuffles only its share of the buckets.
+    """
+
+    def __init__(
+        self, waves: list[DataFrame], question: Question, size: float, bucket: int, scratch: Scratch, passes: int = 1
+    ):
         blocks = reduce(DataFrame.union, waves)
-        splitters = _splitters(blocks, question, size, bucket_records)
+        splitters = _splitters(blocks, question, size, bucket)
         asked = map_chunks(blocks, lambda row: _ask(row, question, splitters), _PARCELS, limit=1)
-        answered = map_groups(asked.groupBy("bucket"), lambda bucket: _answer(bucket, question), _REPLIES)
+        shares = (asked.where(F.col("bucket") % passes == number).groupBy("bucket") for number in range(passes))
+        self._answered = [scratch.keep(map_groups(share, partial(_answer, question), _REPLIES)) for share in shares]
         self._waves, self._question, self._scratch = waves, question, scratch
-        self._replies = scratch.keep(answered)
+        self._replies = reduce(DataFrame.union, self._answered)
         summed_up = sorted(self._replies.where(F.col("summary").isNotNull()).select("bucket", "summary").collect())
         self.buckets, self.summaries = (np.array(column) for column in zip(*summed_up, strict=True))
 
@@ -103,7 +109,7 @@ class BlockSort:
             together = blocks.groupBy("block").cogroup(replies.groupBy("block"))
             finished.append(self._scratch.keep(map_cogroups(together, receive, returns)))
             self._scratch.drop(blocks)
-        self._scratch.drop(self._replies)
+        self._scratch.drop(*self._answered)
         return finished
 
 
@@ -136,7 +142,7 @@ def _ask(row: pa.RecordBatch, question: Question, splitters: np.ndarray) -> Colu
     return {"block": np.full(len(parcels["bucket"]), block["block"]), **parcels}
 
 
-def _answer(bucket: pa.Table, question: Question) -> Columns:
+def _answer(question: Question, bucket: pa.Table) -> Columns:
     records, sizes = unpack_all(bucket["parcel"].to_pylist())
     order, heads = sort_rows(records[:-1])
     answers, summary = question.answer(_distinct(records, order, heads, question.combine))

@@ -148,7 +148,8 @@ def _compare_neighbours(ranked: list[DataFrame], size: int, min_bytes: int, buck
     """Bring the suffixes into rank order, and return the spans of those whose run has an earlier document.
 
     Prefixes are compared by 64-bit fingerprints. Each meets only its two neighbours', so unlike in a hash table
-    the chance of a mistake per string doesn't grow with the corpus.
+    the chance of a mistake per string doesn't grow with the corpus. They don't compress, so a large sort takes
+    two passes.
     """
 
     def strings_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +165,7 @@ def _compare_neighbours(ranked: list[DataFrame], size: int, min_bytes: int, buck
         earliest = _earliest_in_run(records[1], records[2])
         return earliest, np.append(records[1, [0, -1]], earliest[[0, -1]]).tolist()
 
-    sort = BlockSort(ranked, Question(records_of, np.minimum, answer), size, bucket, scratch)
+    sort = BlockSort(ranked, Question(records_of, np.minimum, answer), size, bucket, scratch, min(len(ranked), 2))
     edge_prefixes, edge_earliest = np.zeros((2, sort.buckets[-1] + 1, 2), np.int64)
     edge_prefixes[sort.buckets] = sort.summaries[:, :2]
     across_buckets = _earliest_in_run(sort.summaries[:, :2].ravel(), sort.summaries[:, 2:].ravel())
