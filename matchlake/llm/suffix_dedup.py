@@ -46,6 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
     Returns for every row `doc_id`, `n_bytes`, the `kept` UTF-8 bytes, which may be cut inside a character, and the
     maximal runs `removed` as half-open byte spans. Strings never cross documents and are judged on the input.
     Rows that share an id don't count against each other, and a row without an id neither loses nor takes anything.
+    A null text is empty, a text of any length counts whole, other columns are ignored and no rows give no rows.
     `block_bytes` sizes the work of a task and doesn't change the result.
     """
     rows = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
@@ -78,7 +79,7 @@ def _digest() -> Column:
 def _suspect_blocks(texts: DataFrame, min_bytes: int, block_bytes: int, scratch: Scratch) -> DataFrame:
     """All stretches of text whose strings have an anchor that another document has too, joined into blocks.
 
-    Similar stretches share a block, where most of their sort keys coincide and are combined before each shuffle.
+    Similar stretches share a block, where the sort keys that they have in common are combined before each shuffle.
     """
     piece = max(min_bytes // 2, 1)
     expected = (texts.agg(F.sum("size")).first()[0] or 0) * 2 / (min_bytes - piece + 2)

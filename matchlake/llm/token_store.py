@@ -41,6 +41,7 @@ def write_tokens(
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all stored, ordered
     by a hash of their text. Set `by_word` if the tokenizer drops white space, and no token spans it or joins a
     letter to a comma or full stop: each distinct word is then encoded only once per worker, with the same ids.
+    A text of any length is stored whole, other columns are ignored, and no rows give an empty store.
     """
     encode = chunked_udf(lambda texts: text_encoder(tokenizer, by_word)(texts), "array<int>", 2 * _BATCH_BYTES)
     # Text is smaller than its ids, so it is sorted first. The last key spreads the copies of one row over tasks.
