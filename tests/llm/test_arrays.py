@@ -69,4 +69,4 @@ def test_only_repeated_keys_become_rows_even_if_one_is_hot(spark):
 def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     keys = mix(np.arange(20_000)).view(np.int64)
     passed = key_filter(spark.createDataFrame(pa.table({"key": keys[:1000]}))).may_hold(keys)
-    assert passed[:1000].tolist() == list(range(1000)) and len(passed) < 1100
+    assert passed[:1000].all() and passed.sum() < 1100
