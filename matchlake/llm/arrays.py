@@ -1,5 +1,6 @@
 """Small NumPy idioms for hashing, and for many sequences that lie end to end in one array."""
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -32,9 +33,13 @@ class RangeHasher:
 
     def windows(self, width: int) -> np.ndarray:
         """The hashes of all ranges of one width, in order."""
+        return mix(self.polynomials(width))
+
+    def polynomials(self, width: int) -> np.ndarray:
+        """`windows` before they are mixed: as distinct, but with only their high bits well spread."""
         differences = self._sums[width:] - self._sums[:-width]
         differences *= self._inverses[: len(differences)]
-        return mix(differences)
+        return differences
 
 
 @lru_cache(maxsize=4)
@@ -70,7 +75,7 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
-def sort_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_rows(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order of records by several keys, and which records in that order differ from the one before.
 
     A later key is looked at only where the earlier ones tie, which is several times faster than `np.lexsort`.
@@ -79,17 +84,41 @@ def sort_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     heads = run_heads(keys[0].take(order))
     for key in keys[1:]:
         values = key.take(order)
-        runs = np.cumsum(heads)
-        mixed = np.zeros(len(order) + 1, bool)
-        mixed[runs[run_heads(values) & ~heads]] = True
-        tied = np.flatnonzero(mixed.take(runs))
-        by_value = tied.take(np.argsort(values.take(tied)))
-        moved = by_value.take(np.sort(runs.take(by_value) << 32 | np.arange(len(tied))) & 0xFFFFFFFF)
+        firsts = np.flatnonzero(heads)
+        runs = np.searchsorted(firsts, np.flatnonzero(run_heads(values) & ~heads)) - 1
+        runs = runs[run_heads(runs)]
+        starts = firsts.take(runs)
+        sizes = np.append(firsts, len(order)).take(runs + 1) - starts
+        tied = ranges(starts, sizes)
+        moved = tied.take(_order_within_runs(values.take(tied), sizes))
         order[tied] = order.take(moved)
-        heads[tied] |= run_heads(values.take(moved))
+        heads[tied[run_heads(values.take(moved))]] = True
     return order, heads
 
 
+def _order_within_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sort each of several sequences. One sort does it where a value and its sequence's number fit in a word."""
+    bits = int(values.view(np.uint64).max(initial=0)).bit_length()
+    if bits + len(sizes).bit_length() <= 64:
+        return np.argsort(np.repeat(np.arange(len(sizes), dtype=np.uint64) << bits, sizes) | values.view(np.uint64))
+    by_value = np.argsort(values)
+    return by_value.take(np.sort(owners_of(sizes).take(by_value) << 32 | np.arange(len(values))) & 0xFFFFFFFF)
+
+
+def search_rows(keys: Sequence[np.ndarray], sought: Sequence[np.ndarray]) -> np.ndarray:
+    """For each sought record, how many of the records that are sorted by these keys are smaller."""
+    low = np.searchsorted(keys[0], sought[0])
+    if len(keys) == 1:
+        return low
+    high = np.searchsorted(keys[0], sought[0], "right")
+    while len(unsettled := np.flatnonzero(low < high)):
+        middle, smaller = (low[unsettled] + high[unsettled]) // 2, np.zeros(len(unsettled), bool)
+        for key, wanted in zip(keys[:0:-1], sought[:0:-1], strict=True):
+            smaller = np.where(key[middle] == wanted[unsettled], smaller, key[middle] < wanted[unsettled])
+        low[unsettled[smaller]], high[unsettled[~smaller]] = middle[smaller] + 1, middle[~smaller]
+    return low
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` consecutive values."""
     reach = 1
@@ -109,6 +138,14 @@ def merge_intervals(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray,
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def merge_intervals_by(
+    owners: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`merge_intervals` within each of many numbered sequences: the owner, start and stop of every run."""
+    starts, stops = merge_intervals(owners << 32 | starts, owners << 32 | stops)
+    return starts >> 32, starts & 0xFFFFFFFF, stops & 0xFFFFFFFF
+
+
 def distinct_counts(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One index for each distinct hash of each owner, ordered by owner, and how often the owner has that hash."""
     owner_bits = np.uint64(int(owners.max(initial=1)).bit_length())

@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import offsets_of, sort_rows
+from matchlake.llm.arrays import offsets_of, search_rows, sort_rows
 from matchlake.llm.batches import Columns, map_chunks, map_cogroups, map_groups
-from matchlake.llm.parcels import into_parcels, pack_slices, unpack_all
+from matchlake.llm.parcels import into_parcels, pack, pack_slices, unpack_all
 from matchlake.llm.scratch import Scratch
 
 Block = dict[str, object]
+Fields = list[np.ndarray]
+Answer = Callable[[np.ndarray], tuple[np.ndarray, list[int]]]
 
-_PARCELS = "block long, bucket long, parcel binary"
+_PARCELS = "block long, part long, bucket long, parcel binary"
 _REPLIES = f"{_PARCELS}, summary array<long>"
 
 # Splitters are drawn from this share of the blocks, or from enough blocks to fill this many buckets.
@@ -33,25 +35,36 @@ _SAMPLES_PER_BUCKET = 48
 _BUCKETS_PER_WAVE, _MAX_WAVES = 32, 4
 
 
+def even_splitters(sample: np.ndarray, buckets: int) -> np.ndarray:
+    """The keys at which buckets begin if they share a sorted sample evenly, as one list."""
+    chosen = sample[:, np.arange(1, buckets) * sample.shape[1] // buckets] if sample.size else sample
+    return np.pad(chosen, ((0, 0), (1, 0)), constant_values=np.iinfo(np.int64).min)[:, None]
+
+
 class Question(NamedTuple):
     """What to sort and what to learn from it.
 
-    `records_of` gives a block's table, which isn't empty: fields of non-negative keys, then one value. `combine`
-    reduces the values of equal keys. `answer` gets a bucket's distinct records in order, and returns an answer for
-    each and a few numbers that sum the bucket up.
+    `records_of` gives a block's fields, which aren't empty: `keys` to sort by, any fields that follow from them, and
+    one value. `combine` reduces the values of equal keys. `answer` gets a bucket's distinct records in order, and
+    returns an answer for each and a few numbers that sum the bucket up. `splitters` turns a sorted sample into the
+    keys at which the buckets begin, in the shape (keys, lists, buckets): a bucket gets one part of each list.
+    `shorten` gets the answers and the values that the blocks sent, and gives what is sent back instead.
     """
 
-    records_of: Callable[[Block], np.ndarray]
+    records_of: Callable[[Block], Fields]
     combine: np.ufunc
-    answer: Callable[[np.ndarray], tuple[np.ndarray, list[int]]]
+    answer: Answer
+    keys: int = -1
+    splitters: Callable[[np.ndarray, int], np.ndarray] = even_splitters
+    shorten: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda answers, _: answers
 
 
 class Reply(NamedTuple):
-    """For each distinct record of a block: the last field of its key, its bucket and that bucket's answer."""
+    """For each distinct record of a block: its bucket, that bucket's answer and, on demand, its combined value."""
 
-    last_keys: np.ndarray
     buckets: np.ndarray
     answers: np.ndarray
+    values: Callable[[], np.ndarray]
 
 
 def in_waves(blocks: DataFrame, buckets: float, scratch: Scratch) -> list[DataFrame]:
@@ -65,28 +78,21 @@ def in_waves(blocks: DataFrame, buckets: float, scratch: Scratch) -> list[DataFr
 
 
 class BlockSort:
-    """One sort of about `size` records. `summaries` has a row for each of the `buckets` that got any.
-
-    With several `passes` the blocks are read that often, and each pass shuffles only its share of the buckets.
-    """
+    """One sort of about `size` records. `summaries` has a row for each of the `buckets` that got any."""
 
-    def __init__(
-        self, waves: list[DataFrame], question: Question, size: float, bucket: int, scratch: Scratch, passes: int = 1
-    ):
+    def __init__(self, waves: list[DataFrame], question: Question, size: float, bucket: int, scratch: Scratch):
         blocks = reduce(DataFrame.union, waves)
         splitters = _splitters(blocks, question, size, bucket)
         asked = map_chunks(blocks, lambda row: _ask(row, question, splitters), _PARCELS, limit=1)
-        shares = (asked.where(F.col("bucket") % passes == number).groupBy("bucket") for number in range(passes))
-        self._answered = [scratch.keep(map_groups(share, partial(_answer, question), _REPLIES)) for share in shares]
+        self._replies = scratch.keep(map_groups(asked.groupBy("bucket"), partial(_answer, question), _REPLIES))
         self._waves, self._question, self._scratch = waves, question, scratch
-        self._replies = reduce(DataFrame.union, self._answered)
         summed_up = sorted(self._replies.where(F.col("summary").isNotNull()).select("bucket", "summary").collect())
         self.buckets, self.summaries = (np.array(column) for column in zip(*summed_up, strict=True))
 
     def deliver(
         self,
         complete: Callable[[Reply], np.ndarray],
-        finish: Callable[[Block, np.ndarray, np.ndarray], Columns],
+        finish: Callable[[Block, Fields, np.ndarray], Columns],
         returns: str,
     ) -> list[DataFrame]:
         """Bring the answers to their blocks, where `complete` adds what the summaries of other buckets tell.
@@ -96,11 +102,12 @@ class BlockSort:
         question = self._question
 
         def receive(rows: pa.Table, replies: pa.Table) -> Columns:
-            (block,), replies = rows.to_pylist(), replies.sort_by("bucket")
+            (block,), replies = rows.to_pylist(), replies.sort_by("part")
             records = question.records_of(block)
-            order, heads = sort_rows(records[:-1])
+            order, heads = sort_rows(records[: question.keys])
             (answers,), sizes = unpack_all(replies["parcel"].to_pylist())
-            reply = Reply(records[-2].take(order[heads]), np.repeat(replies["bucket"].to_numpy(), sizes), answers)
+            values = partial(_combined, records[-1], order, heads, question.combine)
+            reply = Reply(np.repeat(replies["bucket"].to_numpy(), sizes), answers, values)
             return finish(block, records, complete(reply).take(_key_numbers(order, heads)))
 
         finished = []
@@ -109,7 +116,7 @@ class BlockSort:
             together = blocks.groupBy("block").cogroup(replies.groupBy("block"))
             finished.append(self._scratch.keep(map_cogroups(together, receive, returns)))
             self._scratch.drop(blocks)
-        self._scratch.drop(*self._answered)
+        self._scratch.drop(self._replies)
         return finished
 
 
@@ -117,58 +124,64 @@ def _wave(waves: int) -> Column:
     return F.pmod(F.xxhash64("block"), F.lit(waves))
 
 
-def _splitters(blocks: DataFrame, question: Question, size: float, bucket_records: int) -> np.ndarray:
-    """The keys at which buckets begin. They come from a sample, which decides only how even the buckets are."""
+def _splitters(blocks: DataFrame, question: Question, size: float, bucket_records: int) -> np.ndarray | None:
+    """The keys at which buckets begin, or None for one bucket. Their sample decides only how even the buckets are."""
 
     def sample(row: pa.RecordBatch) -> Columns:
         (block,) = row.to_pylist()
-        keys, random = question.records_of(block)[:-1], np.random.default_rng(block["block"])
-        drawn = random.binomial(keys.shape[1], min(_SAMPLES_PER_BUCKET / bucket_records / share, 1))
-        return {"key": _comparable(keys[:, random.integers(keys.shape[1], size=drawn)]).tolist()}
+        fields, random = question.records_of(block)[:-1], np.random.default_rng(block["block"])
+        count = random.binomial(len(fields[0]), min(_SAMPLES_PER_BUCKET / bucket_records / share, 1))
+        chosen = random.integers(len(fields[0]), size=count)
+        return {"parcel": [pack(np.array([field.take(chosen) for field in fields]))] if count else []}
 
     buckets = ceil(size / bucket_records)
     share = min(max(_SAMPLED_SHARE, _SAMPLED_BUCKETS / buckets), 1.0)
-    drawn = map_chunks(blocks.sample(share, seed=0), sample, "key binary", limit=1)
-    keys = np.sort(np.array([b"", *(drawn.toArrow()["key"].to_pylist() if buckets > 1 else [])]))
-    return np.unique(keys[np.arange(1, buckets) * len(keys) // buckets])
+    drawn = map_chunks(blocks.sample(share, seed=0), sample, "parcel binary", limit=1)
+    if buckets == 1 or not (parcels := drawn.toArrow()["parcel"].to_pylist()):
+        return None
+    records, _ = unpack_all(parcels)
+    return question.splitters(records[:, sort_rows(records)[0]], buckets)
 
 
-def _ask(row: pa.RecordBatch, question: Question, splitters: np.ndarray) -> Columns:
+def _ask(row: pa.RecordBatch, question: Question, splitters: np.ndarray | None) -> Columns:
     (block,) = row.to_pylist()
     records = question.records_of(block)
-    records = _distinct(records, *sort_rows(records[:-1]), question.combine)
-    sizes = np.diff(np.searchsorted(_comparable(records[:-1]), splitters), prepend=0, append=records.shape[1])
-    parcels = into_parcels(records, sizes)
-    return {"block": np.full(len(parcels["bucket"]), block["block"]), **parcels}
+    records = _distinct(records, *sort_rows(records[: question.keys]), question.combine)
+    starts, buckets = [0], 1
+    if splitters is not None:
+        starts = search_rows(records[: question.keys], splitters.reshape(len(splitters), -1))
+        buckets = splitters.shape[2]
+    parts, parcels = into_parcels(records, np.diff(starts, append=records.shape[1])).values()
+    return {"block": np.full(len(parts), block["block"]), "part": parts, "bucket": parts % buckets, "parcel": parcels}
 
 
 def _answer(question: Question, bucket: pa.Table) -> Columns:
     records, sizes = unpack_all(bucket["parcel"].to_pylist())
-    order, heads = sort_rows(records[:-1])
+    order, heads = sort_rows(records[: question.keys])
     answers, summary = question.answer(_distinct(records, order, heads, question.combine))
-    return {
-        "block": bucket["block"],
-        "bucket": bucket["bucket"],
-        "parcel": pack_slices(answers.take(_key_numbers(order, heads)), offsets_of(sizes).tolist()),
+    answers = question.shorten(answers.take(_key_numbers(order, heads)), records[-1])
+    return {name: bucket[name] for name in ("block", "part", "bucket")} | {
+        "parcel": pack_slices(answers, offsets_of(sizes).tolist()),
         "summary": [summary] + [None] * (len(bucket) - 1),
     }
 
 
-def _distinct(records: np.ndarray, order: np.ndarray, heads: np.ndarray, combine: np.ufunc) -> np.ndarray:
-    """The distinct keys in order, with their combined values."""
-    firsts = np.flatnonzero(heads)
-    distinct = records.take(order.take(firsts), axis=1)
-    distinct[-1] = combine.reduceat(records[-1].take(order), firsts)
+def _distinct(records: Fields | np.ndarray, order: np.ndarray, heads: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """The records with distinct keys in order, with their combined values."""
+    firsts = order.compress(heads)
+    distinct = np.empty((len(records), len(firsts)), np.int64)
+    for field, target in zip(records[:-1], distinct[:-1], strict=True):
+        field.take(firsts, out=target, mode="clip")
+    distinct[-1] = _combined(records[-1], order, heads, combine)
     return distinct
 
 
+def _combined(values: np.ndarray, order: np.ndarray, heads: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    return combine.reduceat(values.take(order), np.flatnonzero(heads), dtype=np.int64)
+
+
 def _key_numbers(order: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Which of the distinct keys each record has."""
     numbers = np.empty(len(order), np.int32)
     numbers[order] = np.cumsum(heads, dtype=np.int32) - 1
     return numbers
-
-
-def _comparable(keys: np.ndarray) -> np.ndarray:
-    """Each record's keys as one byte string that sorts like them."""
-    return np.ascontiguousarray(keys.T, ">i8").view(f"S{8 * len(keys)}")[:, 0]

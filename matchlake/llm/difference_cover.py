@@ -2,150 +2,310 @@
 
 1. The triples at the sampled positions, those not divisible by 3, are sorted and named by their rank.
 2. Unless the names are distinct, the string of names is ranked by the same method, which ranks the sample.
-3. The remaining suffixes are merged in. One or two symbols on, they and a sampled suffix both reach the sample,
-   so a few symbols and one known rank decide every comparison.
+3. The remaining suffixes are merged in. At most two symbols on, any two suffixes both reach the sample, so two
+   symbols and one known rank decide every comparison.
 
-Each block is a string, and the suffixes of all blocks are ranked together: every step is a sort across the
+Each block is a string, and the suffixes of all blocks are ranked together: every step is one sort across the
 cluster. The symbol 0 ends a string. A suffix's rank is one more than the number of smaller ones, and 0 if it is
-empty, so the ranks are the inverse of the suffix array. The order is only worked out to a given depth, which
-bounds the recursion however long the repeats are: suffixes that agree that far may tie or come in any order.
+empty, so the ranks are the inverse of the suffix array. The order is worked out to exactly a given depth, which
+bounds the recursion however long the repeats are: suffixes tie just if they agree that far.
 """
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from matchlake.llm.arrays import offsets_of, search_rows
 from matchlake.llm.batches import Columns
-from matchlake.llm.block_sort import Block, BlockSort, Question, Reply
+from matchlake.llm.block_sort import Answer, Block, BlockSort, Fields, Question, Reply, even_splitters
 from matchlake.llm.parcels import pack, unpack
 from matchlake.llm.scratch import Scratch
 
-# A symbol of a text holds this many bytes, so that the first triples already tell most suffixes apart.
-SYMBOL_BYTES = 6
+# A text's triples are of six bytes each, so that the first names already tell most suffixes apart. Their 18 bytes
+# are held in keys of these sizes, of which the later ones leave `sort_rows` room to number the ties.
+_TRIPLE_KEY_BYTES = (8, 5, 5)
+_LENGTH_BITS = 5
 
-Symbols = Callable[[Block], np.ndarray]
+# A triple of names also takes the one or two by which the depth exceeds a multiple of three.
+_MOST_NAMES = 5
 
-# A sort has records of two sides, told apart by the lowest bit of the last key. Row s says which sides' smaller
-# records are counted for a record of side s. In a merge, the unsampled suffixes are side 0.
-_OWN_SIDE = np.array([[1, 0], [0, 0]])
-_FIRST_MERGE = np.array([[1, 1], [1, 0]])
-_SECOND_MERGE = np.array([[0, 1], [1, 0]])
+# For each residue of a suffix's start, the two shifts that bring it into the sample. Any two residues share one.
+_SHIFTS = ((1, 2), (1, 0), (2, 0))
+
+# Keys use this many bits. In a merge, the two above them hold the residue.
+_KEY_BITS = 61
+
+PerPosition = Callable[[Block], np.ndarray]
+
+
+class _Strings(NamedTuple):
+    """The strings of one level: about `size` symbols of `bits` bits, of which a name can stand for `widest`.
+
+    `tuples_of` takes a block and a `_Sample`, and gives the keys of the tuples to name and which aren't empty.
+    """
+
+    symbols_of: PerPosition
+    tuples_of: Callable[[Block, "_Sample"], Fields]
+    size: float
+    bits: int
+    widest: int
+
+
+class _Sample(NamedTuple):
+    """A sampled suffix is spelt by `depth` names that lie `stride` symbols apart and stand for `width` each.
+
+    The sample is laid out so that these names follow one another, with empty ones between its strings.
+    """
+
+    stride: int
+    width: int
+    depth: int
+
+    def span(self, length: int) -> int:
+        """How many positions of a string, with the empty ones after its end, the sample is drawn from."""
+        return self.stride * (ceil(length / self.stride) + self.depth)
+
+    def draw(self, values: np.ndarray) -> np.ndarray:
+        """The sampled ones of a value for each position."""
+        sampled = values.reshape(-1, self.stride // 3, 3)[:, :, 1:]
+        return sampled.transpose(1, 2, 0).astype(np.int64, order="C").ravel()
+
+    def reached_from(self, marked: np.ndarray) -> np.ndarray:
+        """Which sampled positions are at most two symbols after a marked one."""
+        marked = np.pad(marked, (0, self.span(len(marked)) - len(marked)))
+        return self.draw(marked | np.roll(marked, 1) | np.roll(marked, 2)) > 0
+
+    def spread(self, sampled: np.ndarray) -> np.ndarray:
+        """The inverse of `draw`, with 0 at the other positions."""
+        by_position = sampled.reshape(self.stride // 3, 2, -1).transpose(2, 0, 1)
+        return np.pad(by_position, ((0, 0), (0, 0), (1, 0))).ravel()
+
+
+class Merge(NamedTuple):
+    """The last step: one sort that brings the suffixes of all three residues into the order of the suffix array.
+
+    A suffix's record has a key of `words` fields for each of its two shifts. A residue's suffixes come in the same
+    order by both, so a bucket holds three sorted lists, of which any two can be merged by the key that they share.
+    """
+
+    keys_of: Callable[[Block, list[np.ndarray]], Fields]
+    words: int
+
+    def question(
+        self, suffixes_of: Callable[[Block], tuple[list[np.ndarray], np.ndarray]], combine: np.ufunc, answer: Answer
+    ) -> Question:
+        """Ask about some of each block's suffixes, given as their starts by residue and a value for each in turn."""
+
+        def records_of(block: Block) -> Fields:
+            starts, values = suffixes_of(block)
+            return [*self.keys_of(block, starts), values]
+
+        return Question(records_of, combine, answer, self.words, self._splitters)
+
+    def smaller(self, records: np.ndarray, copies: np.ndarray | None = None) -> np.ndarray:
+        """For each of a bucket's records, how many are smaller, or how many `copies` those have."""
+        bounds = [*np.searchsorted(records[0], np.arange(3) << _KEY_BITS), records.shape[1]]
+        lists = [slice(*bounds[residue : residue + 2]) for residue in range(3)]
+        both = [records[0] & (1 << _KEY_BITS) - 1, *records[1 : self.words]], records[self.words : -1]
+        keys = [
+            {shift: [word[own] for word in key] for shift, key in zip(shifts, both, strict=True)}
+            for own, shifts in zip(lists, _SHIFTS, strict=True)
+        ]
+        counts = np.zeros(records.shape[1], np.int64)
+        for own, mine in zip(lists, keys, strict=True):
+            for other, theirs in zip(lists, keys, strict=True):
+                shift = min(mine.keys() & theirs.keys())
+                below = np.arange(own.stop - own.start) if mine is theirs else search_rows(theirs[shift], mine[shift])
+                counts[own] += below if copies is None else offsets_of(copies[other]).take(below)
+        return counts
+
+    def _splitters(self, sample: np.ndarray, buckets: int) -> np.ndarray:
+        """Cut all three lists at the same suffixes of residue 0, so that equal suffixes meet in one bucket."""
+        chosen = even_splitters(sample[:, sample[0] >> _KEY_BITS == 0], buckets)[:, 0]
+        chosen[:, 0] = 0
+        by_shift = dict(zip(_SHIFTS[0], np.split(chosen, 2), strict=True))
+        splitters = np.stack([by_shift[shift] for shift, _ in _SHIFTS], axis=1)
+        splitters[0] |= np.arange(3)[:, None] << _KEY_BITS
+        return splitters
 
 
 class SuffixSorter:
-    """Ranks the suffixes of the blocks in the result of `in_waves`. Each step replaces them with wider tables."""
+    """Sorts the suffixes of the blocks in the result of `in_waves`. Each step replaces `waves` with wider tables."""
 
     def __init__(self, waves: list[DataFrame], scratch: Scratch, bucket_records: int):
-        self._waves, self._scratch, self._bucket_records = waves, scratch, bucket_records
+        self.waves, self._scratch, self._bucket_records = waves, scratch, bucket_records
 
     def rank_texts(self, size: int, depth: int) -> list[DataFrame]:
         """Sort the suffixes of the binary column `text`, of `size` bytes in all, by their first `depth` bytes.
 
         Returns the blocks with a column for `text_ranks` to read.
         """
-        self._rank(lambda block: _text_symbols(block["text"]), size, ceil(depth / SYMBOL_BYTES), "ranks")
-        return self._waves
-
-    def _rank(self, symbols_of: Symbols, size: float, depth: int, into: str) -> None:
-        if depth <= 3:
-            self._name(lambda block: _triples(symbols_of(block)), size, into)
-            return
-        sample, merged = f"{into}_sample", f"{into}_merged"
-
-        def sampled_triples(block: Block) -> np.ndarray:
-            triples = _triples(_padded(symbols_of(block)))
-            return np.hstack([triples[:, 1::3], triples[:, 2::3]])
-
-        def comparisons(residue: int) -> Symbols:
-            return lambda block: _comparisons(_padded(symbols_of(block)), unpack(block[sample])[0], residue)
-
-        def assemble(block: Block, records: np.ndarray, second: np.ndarray) -> np.ndarray:
-            symbols, (ranks_1, ranks_2) = symbols_of(block), unpack(block[sample]).reshape(2, -1)
-            (below_0, below_2), (more_below_0, below_1) = unpack(block[merged]).reshape(2, -1), second.reshape(2, -1)
-            ranks = np.column_stack([1 + below_0 + more_below_0, ranks_1 + below_1, ranks_2 + below_2]).ravel()
-            return ranks[: len(symbols)] * (symbols > 0)
-
-        size = size * 2 / 3
-        if not self._name(sampled_triples, size, sample):
-            self._rank(lambda block: unpack(block[sample])[0], size, ceil(depth / 3), sample)
-        self._count_smaller(comparisons(2), _FIRST_MERGE, size, merged, lambda block, records, counts: counts)
-        self._count_smaller(comparisons(1), _SECOND_MERGE, size, into, assemble, used_up=(sample, merged))
-
-    def _name(self, triples_of: Symbols, size: float, into: str) -> bool:
-        """Store each triple's rank, and tell whether the triples are all different."""
-        return self._count_smaller(triples_of, _OWN_SIDE, size, into, lambda _, records, n: (n + 1) * records[-1])
-
-    def _count_smaller(
-        self,
-        records_of: Symbols,
-        counted: np.ndarray,
-        size: float,
-        into: str,
-        use: Callable[[Block, np.ndarray, np.ndarray], np.ndarray],
-        used_up: tuple[str, ...] = (),
-    ) -> bool:
-        """Count the smaller records, of all blocks, for each record, and store what `use` makes of the counts."""
+        self._rank(_texts(size), depth, "ranks")
+        return self.waves
 
-        def answer(records: np.ndarray) -> tuple[np.ndarray, list[int]]:
-            sides, copies = records[-2] & 1, records[-1]
-            by_side = copies * (1 - sides), copies * sides
-            counts = sum((np.cumsum(own) - own) * counted[:, side].take(sides) for side, own in enumerate(by_side))
-            return counts, [*(int(own.sum()) for own in by_side), int(copies.max())]
+    def merge_texts(self, size: int, depth: int, wanted: PerPosition) -> Merge:
+        """Like `rank_texts`, but leave the last sort to a caller who reads the suffix array where it lies.
+
+        Only the suffixes that are marked as `wanted` may enter that sort.
+        """
+        return self._rank_sample(_texts(size), depth, "sample", wanted)
+
+    def _rank(self, strings: _Strings, depth: int, into: str) -> None:
+        merge = self._rank_sample(strings, depth, f"{into}_sample")
 
-        sort = BlockSort(self._waves, Question(records_of, np.add, answer), size, self._bucket_records, self._scratch)
-        totals = np.zeros((sort.buckets[-1] + 1, 2), np.int64)
-        totals[sort.buckets] = sort.summaries[:, :2]
-        in_earlier_buckets = (np.cumsum(totals, axis=0) - totals) @ counted.T
-        carried = self._waves[0].drop(into, *used_up).dtypes
+        def suffixes_of(block: Block) -> tuple[list[np.ndarray], np.ndarray]:
+            symbols = strings.symbols_of(block)
+            starts = [np.arange(residue, len(symbols), 3) for residue in range(3)]
+            return starts, symbols.take(np.concatenate(starts)) > 0
+
+        def in_text_order(block: Block, ranks: np.ndarray) -> np.ndarray:
+            return ranks.take(np.argsort(np.concatenate(suffixes_of(block)[0]), kind="stable"))
+
+        def answer(records: np.ndarray) -> tuple[np.ndarray, list[int]]:
+            return merge.smaller(records, records[-1]), _sum_up(records[-1])
+
+        self._store_ranks(merge.question(suffixes_of, np.add, answer), strings.size, into, in_text_order)
+
+    def _rank_sample(self, strings: _Strings, depth: int, into: str, wanted: PerPosition | None = None) -> Merge:
+        """Rank the sampled suffixes by two symbols less than `depth`, which the merge adds."""
+        if depth <= 2:
+            return _merge(strings, depth, None, 0)
+        sample, size = _plan_sample(depth - 2, strings.widest), strings.size * 2 / 3
+        named, distinct = self._name(lambda block: strings.tuples_of(block, sample), size, into)
+        names = _names(into, size, named.bit_length())
+
+        def whole_suffixes(block: Block) -> Fields:
+            fields = _all_tuples(names.symbols_of(block), sample.depth, names.bits)
+            needed = True if wanted is None else sample.reached_from(wanted(block))
+            return [field * needed for field in fields]
+
+        if not distinct and sample.depth > _MOST_NAMES:
+            self._rank(names, sample.depth, into)
+        elif not distinct and sample.depth > 1:
+            self._name(whole_suffixes, size, into)
+        return _merge(strings, depth, lambda block: sample.spread(names.symbols_of(block)), names.bits)
+
+    def _name(self, tuples_of: Callable[[Block], Fields], size: float, into: str) -> tuple[int, bool]:
+        """Store each tuple's rank. Returns how many aren't empty, and whether those are all different."""
+        question = Question(tuples_of, np.add, lambda records: (offsets_of(records[-1])[:-1], _sum_up(records[-1])))
+        return self._store_ranks(question, size, into, lambda _, ranks: ranks)
+
+    def _store_ranks(
+        self, question: Question, size: float, into: str, arrange: Callable[[Block, np.ndarray], np.ndarray]
+    ) -> tuple[int, bool]:
+        """Run a sort whose buckets count the smaller records, and add to that the records of the earlier buckets."""
+        sort = BlockSort(self.waves, question, size, self._bucket_records, self._scratch)
+        totals = np.zeros(sort.buckets[-1] + 1, np.int64)
+        totals[sort.buckets] = sort.summaries[:, 0]
+        first_ranks = offsets_of(totals) + 1
+        carried = self.waves[0].drop(into, f"{into}_sample").dtypes
 
         def complete(reply: Reply) -> np.ndarray:
-            return reply.answers + in_earlier_buckets.take(2 * reply.buckets + (reply.last_keys & 1))
+            return reply.answers + first_ranks.take(reply.buckets)
 
-        def finish(block: Block, records: np.ndarray, counts: np.ndarray) -> Columns:
-            return {name: [block[name]] for name, _ in carried} | {into: [pack(use(block, records, counts))]}
+        def finish(block: Block, records: Fields, ranks: np.ndarray) -> Columns:
+            return {name: [block[name]] for name, _ in carried} | {into: [pack(arrange(block, ranks * records[-1]))]}
 
         columns = ", ".join(f"{name} {kind}" for name, kind in [*carried, (into, "binary")])
-        self._waves = sort.deliver(complete, finish, columns)
-        return sort.summaries[:, 2].max() <= 1
+        self.waves = sort.deliver(complete, finish, columns)
+        return int(totals.sum()), sort.summaries[:, 1].max() <= 1
 
 
 def text_ranks(block: Block) -> np.ndarray:
     """The rank of the suffix at each byte of a block that `rank_texts` has returned."""
-    return unpack(block["ranks"]).reshape(SYMBOL_BYTES, -1).T.ravel()[: len(block["text"])]
+    return unpack(block["ranks"])[0]
 
 
-def _text_symbols(text: bytes) -> np.ndarray:
-    """The text read in whole symbols from each of its first SYMBOL_BYTES bytes on, as strings that follow one another.
+def _sum_up(copies: np.ndarray) -> list[int]:
+    return [int(copies.sum()), int(copies.max())]
 
-    Together their suffixes are those of the text. A symbol's lowest bits count its real bytes, so none is 0.
-    """
-    length = SYMBOL_BYTES * (ceil(len(text) / SYMBOL_BYTES) + 1)
-    words = np.ndarray(length, ">u8", text.ljust(length + 8, b"\0"), strides=(1,))
-    real = np.clip(len(text) - np.arange(length), 0, SYMBOL_BYTES)
-    symbols = (words >> np.uint64(64 - 8 * SYMBOL_BYTES)).astype(np.int64) << 8 | real
-    return symbols.reshape(-1, SYMBOL_BYTES).T.ravel()
-
-
-def _padded(symbols: np.ndarray) -> np.ndarray:
-    """The symbols in whole triples, of which the last is empty and so ends both halves of the sample."""
-    return np.pad(symbols, (0, -len(symbols) % 3 + 3))
-
-
-def _triples(symbols: np.ndarray) -> np.ndarray:
-    """For every position a record of side 0: its three symbols, and a count of 1 unless the suffix is empty."""
-    longer = np.pad(symbols, (0, 2))
-    return np.stack([symbols, longer[1:-1], longer[2:] << 1, symbols > 0])
-
-
-def _comparisons(symbols: np.ndarray, sample_ranks: np.ndarray, residue: int) -> np.ndarray:
-    """Records that order the unsampled suffixes among those of one residue: `residue` symbols, then a known rank."""
-    ranks = np.zeros(len(symbols) + 3, np.int64)
-    ranks[1:-3:3], ranks[2:-3:3] = sample_ranks.reshape(2, -1)
-    longer, triples = np.pad(symbols, (0, 3)), len(symbols) // 3
-    sides = []
-    for side, first in enumerate((0, residue)):
-        leading = [longer[first + step :: 3][:triples] for step in range(residue)]
-        sides.append(np.stack([*leading, ranks[first + residue :: 3][:triples] << 1 | side, leading[0] > 0]))
-    return np.hstack(sides)
+
+def _plan_sample(depth: int, widest: int) -> _Sample:
+    """The longest stride at which names, overlapping where they must, cover exactly `depth` symbols."""
+    if depth <= widest:
+        return _Sample(3, depth, 1)
+    stride = max(stride for stride in range(3, widest + 1, 3) if stride + depth % stride <= widest)
+    return _Sample(stride, stride + depth % stride, depth // stride)
+
+
+def _texts(size: int) -> _Strings:
+    """The blocks' texts. A symbol is a byte plus one, so none is 0."""
+
+    def symbols_of(block: Block) -> np.ndarray:
+        return np.frombuffer(block["text"], np.uint8).astype(np.int16) + 1
+
+    def triples_of(block: Block, sample: _Sample) -> Fields:
+        length, span = len(block["text"]), sample.span(len(block["text"]))
+        padded, keys = block["text"].ljust(span + sample.width + 8, b"\0"), []
+        for offset, most in zip(offsets_of(_TRIPLE_KEY_BYTES).tolist(), _TRIPLE_KEY_BYTES, strict=False):
+            if (held := min(most, sample.width - offset)) > 0:
+                words = sample.draw(np.ndarray(span, ">i8", padded, offset, strides=(1,)))
+                keys.append(words ^ np.iinfo(np.int64).min if held == 8 else words >> 64 - 8 * held & 256**held - 1)
+        real = np.zeros(span, np.int8)
+        real[:length] = sample.width
+        real[:length][::-1][: sample.width] = np.arange(min(length, sample.width)) + 1
+        real = sample.draw(real)
+        # The number of real bytes tells a text's end from zero bytes.
+        last = [keys[-1], real] if len(keys) == 1 else [keys[-1] << _LENGTH_BITS | real]
+        return [*keys[:-1], *last, real > 0]
+
+    return _Strings(symbols_of, triples_of, size, 9, sum(_TRIPLE_KEY_BYTES))
+
+
+def _names(column: str, size: float, bits: int) -> _Strings:
+    """The strings of names that a column holds."""
+
+    def symbols_of(block: Block) -> np.ndarray:
+        return unpack(block[column])[0]
+
+    def triples_of(block: Block, sample: _Sample) -> Fields:
+        symbols = symbols_of(block)
+        padded = np.pad(symbols, (0, sample.span(len(symbols)) - len(symbols)))
+        return [sample.draw(field) for field in _all_tuples(padded, sample.width, bits)]
+
+    return _Strings(symbols_of, triples_of, size, bits, _MOST_NAMES)
+
+
+def _all_tuples(symbols: np.ndarray, width: int, bits: int) -> Fields:
+    """For every position the keys of its `width` symbols, and a count of 1 unless its suffix is empty."""
+    longer = np.pad(symbols, (0, width))
+    return [*_into_words([(longer[step:][: len(symbols)], bits) for step in range(width)]), symbols > 0]
+
+
+def _merge(strings: _Strings, depth: int, ranks_of: PerPosition | None, rank_bits: int) -> Merge:
+    """A suffix's key is the symbols before the shift, the sample's rank there, and the symbols after that rank's."""
+
+    def key(symbols: np.ndarray, ranks: np.ndarray | None, starts: np.ndarray, shift: int) -> Fields:
+        steps = range(depth) if ranks_of is None else [*range(shift), *range(shift + depth - 2, depth)]
+        fields = [(symbols[step:].take(starts), strings.bits) for step in steps]
+        if ranks_of is not None:
+            fields.insert(shift, (ranks[shift:].take(starts), rank_bits))
+        return _into_words(fields)
+
+    def keys_of(block: Block, starts: list[np.ndarray]) -> Fields:
+        key_at = partial(key, np.pad(strings.symbols_of(block), (0, depth)), ranks_of and ranks_of(block))
+        lists = [[*key_at(own, one), *key_at(own, two)] for own, (one, two) in zip(starts, _SHIFTS, strict=True)]
+        for residue, fields in enumerate(lists):
+            fields[0] |= residue << _KEY_BITS
+        return [np.concatenate(parts) for parts in zip(*lists, strict=True)]
+
+    nothing = np.zeros(0, np.int64)
+    return Merge(keys_of, len(key(nothing, nothing, nothing, 0)))
+
+
+def _into_words(fields: list[tuple[np.ndarray, int]]) -> Fields:
+    """Join fields, each given with its bits, into fewer keys that sort like them."""
+    widths = [bits for _, bits in fields]
+    per_word = len(fields) if sum(widths) <= _KEY_BITS else _KEY_BITS // max(widths)
+    words = []
+    for number, (values, bits) in enumerate(fields):
+        if number % per_word:
+            words[-1] <<= bits
+            words[-1] |= values
+        else:
+            words.append(values.astype(np.int64))
+    return words

@@ -27,8 +27,8 @@ from matchlake.llm.arrays import (
     sliding_minimum,
 )
 from matchlake.llm.batches import CHUNK_SIZE, Columns, chunk_bounds, id_and_text, map_chunks
-from matchlake.llm.block_sort import Block, BlockSort, Question, Reply, in_waves
-from matchlake.llm.difference_cover import SuffixSorter, text_ranks
+from matchlake.llm.block_sort import Block, BlockSort, Fields, Reply, in_waves
+from matchlake.llm.difference_cover import SuffixSorter
 from matchlake.llm.parcels import BUCKET_RECORDS, pack, repeated_keys, unpack
 from matchlake.llm.scratch import Scratch
 from matchlake.llm.spans import cut_spans, spans_by, variant
@@ -59,8 +59,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
         repeats = docs.sparkSession.createDataFrame([], _REPEATS)
         if size := blocks.agg(F.sum("size")).first()[0]:
             bucket = 2 * block_bytes
-            ranked = SuffixSorter(in_waves(blocks, size / bucket, scratch), scratch, bucket).rank_texts(size, min_bytes)
-            repeats = _compare_neighbours(ranked, size, min_bytes, bucket, scratch)
+            repeats = _compare_neighbours(in_waves(blocks, size / bucket, scratch), size, min_bytes, bucket, scratch)
         judged = originals.join(spans_by(repeats, "doc_id", "variant"), ["doc_id", "variant"], "left")
         judged = checkpoint(judged.select("digest", F.col("doc_id").alias("original"), "spans"))
 
@@ -145,52 +144,60 @@ def _blocks(chunk: pa.RecordBatch, block_bytes: int) -> Columns:
     }
 
 
-def _compare_neighbours(ranked: list[DataFrame], size: int, min_bytes: int, bucket: int, scratch: Scratch) -> DataFrame:
-    """Bring the suffixes into rank order, and return the spans of those whose run has an earlier document.
+def _compare_neighbours(waves: list[DataFrame], size: int, min_bytes: int, bucket: int, scratch: Scratch) -> DataFrame:
+    """Sort the suffixes, and return the spans of those whose run of equal prefixes has an earlier document.
 
-    Prefixes are compared by 64-bit fingerprints. Each meets only its two neighbours', so unlike in a hash table
-    the chance of a mistake per string doesn't grow with the corpus. They don't compress, so a large sort takes
-    two passes.
+    Each bucket of the merge is a stretch of the suffix array, and neighbours are compared right there. They tie
+    just if their first `min_bytes` are equal, so no run crosses buckets and no hash can make two strings one.
     """
 
-    def strings_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        sizes = unpack(block["segments"])[3]
-        return owners_of(sizes - min_bytes + 1), ranges(offsets_of(sizes)[:-1], sizes - min_bytes + 1)
-
-    def records_of(block: Block) -> np.ndarray:
-        segments, starts = strings_of(block)
-        prefixes = RangeHasher(np.frombuffer(block["text"], np.uint8)).windows(min_bytes).view(np.int64)
-        return np.stack([text_ranks(block)[starts], prefixes[starts], unpack(block["segments"])[0][segments]])
+    def holds_a_string(block: Block) -> np.ndarray:
+        strings = unpack(block["segments"])[3] - min_bytes + 1
+        lengths = np.column_stack([strings, np.full_like(strings, min_bytes - 1)])
+        return np.repeat(np.tile([True, False], len(strings)), lengths.ravel())
+
+    def strings_of(block: Block) -> tuple[list[np.ndarray], np.ndarray]:
+        doc_ids, _, _, sizes = unpack(block["segments"])
+        offsets, starts, holders = offsets_of(sizes), [], []
+        for residue in range(3):
+            firsts = (offsets[:-1] - residue + 2) // 3
+            counts = (offsets[1:] - min_bytes - residue) // 3 + 1 - firsts
+            starts.append(ranges(firsts, counts) * 3 + residue)
+            holders.append(np.repeat(doc_ids, counts))
+        return starts, np.concatenate(holders)
 
     def answer(records: np.ndarray) -> tuple[np.ndarray, list[int]]:
-        earliest = _earliest_in_run(records[1], records[2])
-        return earliest, np.append(records[1, [0, -1]], earliest[[0, -1]]).tolist()
-
-    sort = BlockSort(ranked, Question(records_of, np.minimum, answer), size, bucket, scratch, min(len(ranked), 2))
-    edge_prefixes, edge_earliest = np.zeros((2, sort.buckets[-1] + 1, 2), np.int64)
-    edge_prefixes[sort.buckets] = sort.summaries[:, :2]
-    across_buckets = _earliest_in_run(sort.summaries[:, :2].ravel(), sort.summaries[:, 2:].ravel())
-    edge_earliest[sort.buckets] = across_buckets.reshape(-1, 2)
+        return _earliest_in_run(merge.smaller(records), records[-1]), []
 
     def complete(reply: Reply) -> np.ndarray:
-        for edge in (0, 1):
-            on_edge = reply.last_keys == edge_prefixes[:, edge].take(reply.buckets)
-            reply.answers[on_edge] = edge_earliest[reply.buckets[on_edge], edge]
-        return reply.answers
+        """The last id that may keep a string: that of the block's first holder, unless another block's is smaller."""
+        return reply.values() - reply.answers
 
-    def finish(block: Block, records: np.ndarray, earliest: np.ndarray) -> Columns:
+    def finish(block: Block, records: Fields, last_keeper: np.ndarray) -> Columns:
         doc_ids, variants, origins, sizes = unpack(block["segments"])
-        segments, starts = (values[earliest < records[-1]] for values in strings_of(block))
-        opens = np.flatnonzero(run_heads(segments, starts - np.arange(len(starts))))
-        segments, strings = segments[opens], np.diff(opens, append=len(starts))
-        starts = starts[opens] + (origins - offsets_of(sizes)[:-1])[segments]
+        offsets, repeated = offsets_of(sizes), np.zeros(len(block["text"]), bool)
+        repeated[np.concatenate(strings_of(block)[0])] = last_keeper < records[-1]
+        heads = run_heads(repeated)
+        heads[offsets[:-1]] = True
+        starts = np.flatnonzero(heads)
+        starts, strings = (values[repeated[starts]] for values in (starts, np.diff(starts, append=len(heads))))
+        segments = np.searchsorted(offsets, starts, "right") - 1
+        starts += (origins - offsets[:-1])[segments]
         stops = starts + strings + min_bytes - 1
         return {"doc_id": doc_ids[segments], "variant": variants[segments], "start": starts, "stop": stops}
 
+    sorter = SuffixSorter(waves, scratch, bucket)
+    merge = sorter.merge_texts(size, min_bytes, holds_a_string)
+    question = merge.question(strings_of, np.minimum, answer)._replace(shorten=np.less)
+    sort = BlockSort(sorter.waves, question, size, bucket, scratch)
     return reduce(DataFrame.union, sort.deliver(complete, finish, _REPEATS))
 
 
-def _earliest_in_run(prefixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each suffix in rank order, the smallest id among the adjacent suffixes with the same prefix."""
-    heads = run_heads(prefixes)
-    return np.minimum.reduceat(doc_ids, np.flatnonzero(heads))[np.cumsum(heads) - 1]
+def _earliest_in_run(ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each suffix, the smallest id among its neighbours in the suffix array that have the same prefix."""
+    suffix_array = np.argsort(ranks, kind="stable")
+    firsts = np.flatnonzero(run_heads(ranks.take(suffix_array)))
+    smallest = np.minimum.reduceat(doc_ids.take(suffix_array), firsts)
+    earliest = np.empty_like(doc_ids)
+    earliest[suffix_array] = np.repeat(smallest, np.diff(firsts, append=len(ranks)))
+    return earliest

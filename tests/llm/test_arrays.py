@@ -5,13 +5,14 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matchlake.llm.arrays import RangeHasher, merge_intervals, mix, sliding_minimum, sort_rows
+from matchlake.llm.arrays import RangeHasher, merge_intervals, mix, search_rows, sliding_minimum, sort_rows
 from matchlake.llm.key_filter import key_filter
 from matchlake.llm.parcels import pack, repeated_keys, unpack
 from matchlake.llm.words import Words, lowercase_letters
 from tests.llm.texts import documents, in_any_order
 
 SMALL = st.integers(0, 3)
+EXTREME = st.sampled_from([-(2**63), -1, 0, 2**45, 2**63 - 1])
 
 
 @given(st.lists(st.tuples(SMALL, SMALL, SMALL), min_size=1))
@@ -21,6 +22,15 @@ def test_rows_are_sorted_by_all_keys(rows):
     assert [rows[index] for index in order[heads]] == sorted(set(rows))
 
 
+@given(st.lists(st.tuples(EXTREME, EXTREME, SMALL), min_size=1), st.tuples(EXTREME, EXTREME, SMALL))
+def test_rows_of_any_values_are_sorted_and_searched(rows, sought):
+    keys = np.array(rows).T.copy()
+    in_order = keys[:, sort_rows(keys)[0]]
+    assert list(map(tuple, in_order.T.tolist())) == sorted(rows)
+    found = search_rows(in_order, np.array([sought, *rows]).T)
+    assert found.tolist() == [sum(row < other for row in rows) for other in [sought, *rows]]
+
+
 @given(st.lists(st.integers(0, 50)), st.integers(1, 9))
 def test_the_sliding_minimum(values, width):
     expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]

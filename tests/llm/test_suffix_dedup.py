@@ -1,6 +1,7 @@
 """The suffix ranks and the removal of repeated bytes, against brute force."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -63,6 +64,16 @@ def test_other_lengths_on_texts_of_two_letters(spark, length):
     assert_like_brute_force(spark, rows, length, block_bytes=500)
 
 
+@pytest.mark.parametrize("length", [50, 131])
+def test_a_repeat_counts_from_exactly_its_length_on_at_every_pair_of_residues(spark, length):
+    rows = []
+    for case, (size, before, later) in enumerate(product((length - 1, length, length + 1), range(3), range(3))):
+        shared = "".join(random.Random(case).choices("abc\0", k=size))
+        rows += [(case, f"{'<' * before}{shared}>"), (100 + case, f"{'(' * later}{shared})")]
+    rows += [(200 + at, "z" * at + "!" + "z" * (length - at - 1)) for at in range(length)]
+    assert_like_brute_force(spark, rows, length, block_bytes=1000)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     long = prose("long", 90_000)
     assert_like_brute_force(spark, [(1, long + "."), (2, "Again: " + long), (3, long[-60:])], 50)
