@@ -39,9 +39,9 @@ def pack_slices(table: np.ndarray, offsets: Sequence[int]) -> list[bytes]:
     table = np.ascontiguousarray(np.atleast_2d(table), "<i8")
     widths = [max(ceil(largest.bit_length() / 8), 1) for largest in table.view("<u8").max(axis=1, initial=0).tolist()]
     digits = table.view(np.uint8).reshape(*table.shape, 8)
-    planes = np.stack([digits[field, :, place] for field, width in enumerate(widths) for place in range(width)])
+    planes = np.array([digits[field, :, place] for field, width in enumerate(widths) for place in range(width)])
     header, compress = bytes([len(widths), *widths]), zstandard.ZstdCompressor(level=1).compress
-    return [header + compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)]
+    return [header + compress(planes[:, start:stop].ravel()) for start, stop in pairwise(offsets)]
 
 
 def unpack_all(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,32 +66,48 @@ def into_parcels(table: np.ndarray, sizes: np.ndarray) -> Columns:
 
 
 def repeated_keys(
-    texts: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], fields: Sequence[str], expected: float
+    texts: DataFrame,
+    records_of: Callable[[pa.RecordBatch], np.ndarray],
+    fields: Sequence[str],
+    expected: float,
+    across: str | None = None,
 ) -> DataFrame:
     """As rows, exactly those records of the texts whose first field, a well-mixed hash, occurs more than once.
 
+    With `across`, a key counts as repeated only if its records differ in that field.
+
     Most keys are unique and never become rows. Records meet in buckets by key, sized for the `expected` number.
     A key that repeats within a chunk is sent to its bucket only once, and its other records are spread over all
     buckets, so a hot key doesn't fill one.
     """
     buckets = np.uint64(max(ceil(expected / BUCKET_RECORDS), 1))
 
+    def repeated(table: np.ndarray, by_key: np.ndarray, heads: np.ndarray, known: np.ndarray | bool) -> np.ndarray:
+        if across is None:
+            return _in_runs(heads) | known
+        runs = np.cumsum(heads)
+        proven = np.zeros(len(heads) + 1, bool)
+        proven[runs[run_heads(table[fields.index(across)].take(by_key)) & ~heads | known]] = True
+        return proven.take(runs)
+
     def deal(batch: pa.RecordBatch) -> Columns:
         table = np.concatenate([records_of(chunk) for chunk in chunks(batch, CHUNK_SIZE)], axis=1)
         by_key = np.argsort(table[0])
-        hashes = table[0, by_key].view(np.uint64)
+        hashes = table[0].take(by_key).view(np.uint64)
         heads = run_heads(hashes)
-        hashes[~heads] = mix(hashes[~heads] + mix(table[1:, by_key[~heads]].sum(axis=0)))
+        known = repeated(table, by_key, heads, False)
+        spare = np.flatnonzero(known & ~heads)
+        hashes[spare] = mix(hashes[spare] + mix(table[1:, by_key[spare]].sum(axis=0)))
         targets = ((hashes >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
         order = np.argsort(targets, kind="stable")
-        flagged = np.vstack([table.take(by_key[order], axis=1), _in_runs(heads)[order]])
+        flagged = np.vstack([table.take(by_key[order], axis=1), known[order]])
         return into_parcels(flagged, np.bincount(targets))
 
     def sift(bucket: pa.Table) -> Columns:
         table, _ = unpack_all(bucket["parcel"].to_pylist())
         by_key = np.argsort(table[0])
-        repeated = by_key[_in_runs(run_heads(table[0, by_key])) | (table[-1, by_key] > 0)]
-        return dict(zip(fields, table[:-1].take(repeated, axis=1), strict=True))
+        found = by_key[repeated(table, by_key, run_heads(table[0].take(by_key)), (table[-1] > 0).take(by_key))]
+        return dict(zip(fields, table[:-1].take(found, axis=1), strict=True))
 
     parcels = map_chunks(texts, deal, "bucket long, parcel binary", 12 * CHUNK_SIZE)
     return map_groups(parcels.groupBy("bucket"), sift, ", ".join(f"{field} long" for field in fields))

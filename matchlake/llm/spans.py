@@ -5,10 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import merge_intervals
-from matchlake.llm.batches import chunked_udf, struct_of
-
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+from matchlake.llm.arrays import merge_intervals_by, owners_of
+from matchlake.llm.batches import chunked_udf, lists_of, struct_of
 
 
 def variant() -> Column:
@@ -21,6 +19,12 @@ def spans_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
+def merged_spans(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and stop of the maximal runs that each row's spans cover, in order."""
+    rows = owners_of(lists.value_lengths().fill_null(0).to_numpy())
+    return merge_intervals_by(rows, *(field.to_numpy() for field in lists.flatten().flatten()))
+
+
 def cut_spans(text: Column, spans: Column, kind: str) -> Column:
     """A struct of what is `kept` of a "string" or "binary" text, and the maximal runs `removed` from it.
 
@@ -28,12 +32,13 @@ def cut_spans(text: Column, spans: Column, kind: str) -> Column:
     """
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        kept, removed = texts.to_pylist(), [[]] * len(texts)
-        for row in np.flatnonzero(lists.is_valid()):
-            starts, stops = merge_intervals(*(field.to_numpy() for field in lists[row].values.flatten()))
-            gaps = zip([0, *stops.tolist()], [*starts.tolist(), None], strict=True)
+        kept, (rows, starts, stops) = texts.to_pylist(), merged_spans(lists)
+        removed = lists_of(struct_of(start=starts, stop=stops), rows, len(texts))
+        offsets, starts, stops = removed.offsets.to_pylist(), starts.tolist(), stops.tolist()
+        for row in np.unique(rows).tolist():
+            own = slice(offsets[row], offsets[row + 1])
+            gaps = zip([0, *stops[own]], [*starts[own], None], strict=True)
             kept[row] = kept[row][:0].join([kept[row][start:stop] for start, stop in gaps])
-            removed[row] = list(zip(starts.tolist(), stops.tolist(), strict=True))
-        return struct_of(kept=pa.array(kept, texts.type), removed=pa.array(removed, _SPANS))
+        return struct_of(kept=pa.array(kept, texts.type), removed=removed)
 
     return chunked_udf(cut, f"struct<kept: {kind}, removed: array<struct<start: long, stop: long>>>")(text, spans)

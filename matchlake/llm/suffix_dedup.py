@@ -9,7 +9,7 @@ the length in question, the short piece with the smallest hash is its anchor (wi
 anchors, so a string whose anchor no other document has can't be a repeat and needs no place in the array.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import (
     RangeHasher,
-    merge_intervals,
+    merge_intervals_by,
     mix,
     offsets_of,
     owners_of,
@@ -31,7 +31,7 @@ from matchlake.llm.block_sort import Block, BlockSort, Fields, Reply, in_waves
 from matchlake.llm.difference_cover import SuffixSorter
 from matchlake.llm.parcels import BUCKET_RECORDS, pack, repeated_keys, unpack
 from matchlake.llm.scratch import Scratch
-from matchlake.llm.spans import cut_spans, spans_by, variant
+from matchlake.llm.spans import cut_spans, merged_spans, spans_by, variant
 from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import checkpoint
 
@@ -82,18 +82,16 @@ def _suspect_blocks(texts: DataFrame, min_bytes: int, block_bytes: int, scratch:
     """
     piece = max(min_bytes // 2, 1)
     expected = (texts.agg(F.sum("size")).first()[0] or 0) * 2 / (min_bytes - piece + 2)
-    fields = "key", "doc_id", "start", "size"
-    found = repeated_keys(texts.select("doc_id", "text"), lambda c: _anchors(c, piece, min_bytes), fields, expected)
-    anchors = scratch.keep(found)
-    holders = anchors.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = join_per_key(anchors, holders.where("several"), "key", "semi")
-    stretches = spans_by(shared.withColumn("stop", F.col("start") + F.col("size")), "doc_id")
-    suspects = texts.select("doc_id", "variant", "text").join(stretches, "doc_id")
+    fields, anchors_of = ("key", "doc_id", "start", "size"), partial(_anchors, piece=piece, min_bytes=min_bytes)
+    shared = repeated_keys(texts.select("doc_id", "text"), anchors_of, fields, expected, across="doc_id")
+    by_document = shared.drop("key").repartition("doc_id").sortWithinPartitions("doc_id")
+    stretches = scratch.keep(map_chunks(by_document, _stretches, "doc_id long, start long, stop long"))
+    suspects = texts.select("doc_id", "variant", "text").join(spans_by(stretches, "doc_id"), "doc_id")
     segments = scratch.keep(map_chunks(suspects, lambda c: _segments(c, piece, min_bytes, block_bytes), _SEGMENTS))
     alike = segments.orderBy("likeness", "doc_id").drop("likeness")
     blocks = map_chunks(alike, lambda chunk: _blocks(chunk, block_bytes), _BLOCKS, 32 * CHUNK_SIZE)
     blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-    scratch.drop(anchors, segments)
+    scratch.drop(stretches, segments)
     return blocks
 
 
@@ -102,7 +100,7 @@ def _anchors(chunk: pa.RecordBatch, piece: int, min_bytes: int) -> np.ndarray:
     texts = chunk["text"].to_pylist()
     sizes = np.array([len(text) for text in texts])
     origins, last_starts = offsets_of(sizes), np.cumsum(sizes) - min_bytes
-    hashes = RangeHasher(np.frombuffer(b"".join(texts), np.uint8)).windows(piece)
+    hashes = RangeHasher(np.frombuffer(b"".join(texts), np.uint8)).polynomials(piece)
     anchors = sliding_minimum(hashes, min_bytes - piece + 1)
     heads = run_heads(anchors)
     heads[origins[:-1]] = True
@@ -113,18 +111,25 @@ def _anchors(chunk: pa.RecordBatch, piece: int, min_bytes: int) -> np.ndarray:
     return np.stack([keys, ids, starts - origins[owners], lasts - starts + min_bytes]).compress(starts <= lasts, axis=1)
 
 
+def _stretches(chunk: pa.RecordBatch) -> Columns:
+    """Join the bytes of each document's shared anchors, which mostly overlap, into far fewer rows."""
+    doc_ids, starts, sizes = (column.to_numpy() for column in chunk.columns)
+    heads = run_heads(doc_ids)
+    owners, starts, stops = merge_intervals_by(np.cumsum(heads) - 1, starts, starts + sizes)
+    return {"doc_id": doc_ids[heads][owners], "start": starts, "stop": stops}
+
+
 def _segments(chunk: pa.RecordBatch, piece: int, min_bytes: int, block_bytes: int) -> Columns:
     """Each stretch, with its smallest anchor as its `likeness`. A long one is cut into parts that overlap."""
-    rows, origins, parts = [], [], []
-    for row, (text, spans) in enumerate(zip(chunk["text"].to_pylist(), chunk["spans"], strict=True)):
-        starts, stops = merge_intervals(*(field.to_numpy() for field in spans.values.flatten()))
-        for first, stop in zip(starts.tolist(), np.minimum(stops, len(text)).tolist(), strict=True):
-            for start in range(first, stop - min_bytes + 1, block_bytes):
-                rows.append(row)
-                origins.append(start)
-                parts.append(text[start : min(start + block_bytes + min_bytes - 1, stop)])
+    texts, rows, origins, parts = chunk["text"].to_pylist(), [], [], []
+    for row, first, reach in zip(*(field.tolist() for field in merged_spans(chunk["spans"])), strict=True):
+        stop = min(reach, len(texts[row]))
+        for start in range(first, stop - min_bytes + 1, block_bytes):
+            rows.append(row)
+            origins.append(start)
+            parts.append(texts[row][start : min(start + block_bytes + min_bytes - 1, stop)])
     sizes = np.array([len(part) for part in parts], np.int64)
-    hashes = RangeHasher(np.frombuffer(b"".join(parts), np.uint8)).windows(piece)
+    hashes = RangeHasher(np.frombuffer(b"".join(parts), np.uint8)).polynomials(piece)
     inside = hashes[ranges(offsets_of(sizes)[:-1], sizes - piece + 1)]
     likeness = mix(np.minimum.reduceat(inside, offsets_of(sizes - piece + 1)[:-1])).view(np.int64)
     owners = {name: chunk[name].take(np.array(rows, np.int64)) for name in ("doc_id", "variant")}
