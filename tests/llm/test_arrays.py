@@ -76,6 +76,17 @@ def test_only_repeated_keys_become_rows_even_if_one_is_hot(spark):
     assert in_any_order(found.select("doc_id")) == in_any_order((n,) for n, k in enumerate(keys) if keys.count(k) > 1)
 
 
+def test_keys_can_be_required_to_repeat_across_documents(spark):
+    def records_of(chunk):
+        pairs = np.array([(int(key), row["doc_id"]) for row in chunk.to_pylist() for key in row["text"].split()]).T
+        return np.stack([mix(pairs[0]).view(np.int64), pairs[1], pairs[0]])
+
+    docs = documents(spark, ["1 1 2 2 3", "2 4 4", "5 6", "6 6 6"])
+    for parts in (1, 4):
+        found = repeated_keys(docs.repartition(parts), records_of, ["key", "doc_id", "plain"], 5e6, across="doc_id")
+        assert sorted(row.plain for row in found.collect()) == [2, 2, 2, 6, 6, 6, 6]
+
+
 def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     keys = mix(np.arange(20_000)).view(np.int64)
     passed = key_filter(spark.createDataFrame(pa.table({"key": keys[:1000]}))).may_hold(keys)

@@ -3,8 +3,11 @@
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 
+from matchlake.llm import difference_cover
+from matchlake.llm.arrays import sort_rows
 from matchlake.llm.difference_cover import SuffixSorter, text_ranks
 from matchlake.llm.scratch import Scratch
 from matchlake.llm.suffix_dedup import remove_repeated_bytes
@@ -46,6 +49,21 @@ def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     assert all(in_order[rank - 1] == prefix for rank, prefix in suffixes)
 
 
+@pytest.mark.parametrize("rank_bits, words", [(20, 1), (47, 3)])
+def test_the_merge_orders_suffixes_however_many_bits_their_ranks_take(rank_bits, words):
+    text, depth = bytes(random.Random(0).choices(b"ab", k=600)), 7
+    shorter = [text[at:][: depth - 2] for at in range(len(text) + 2)]
+    ranks = np.array([sum(other < prefix for other in shorter) for prefix in shorter])
+    merge = difference_cover._merge(difference_cover._texts(len(text)), depth, lambda _: ranks, rank_bits)
+    starts = [np.arange(residue, len(text), 3) for residue in range(3)]
+    records = np.array([*merge.keys_of({"text": text}, starts), np.concatenate(starts)])
+    order, heads = sort_rows(records[: merge.words])
+    records = records[:, order[heads]]
+    prefixes = [text[at:][:depth] for at in records[-1]]
+    assert merge.words == words
+    assert merge.smaller(records).tolist() == [sum(other < prefix for other in prefixes) for prefix in prefixes]
+
+
 def test_repeats_are_removed_from_odd_rows_across_many_blocks_and_buckets(spark):
     story, footer = prose("story", 150), prose("footer", 9)
     rows = [(10, story), (4, edited(story, 30, 34, 99)), (11, story), (10, story), (None, story), (-3, story[400:449])]
