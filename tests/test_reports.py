@@ -213,6 +213,35 @@ def test_a_report_on_a_rematch(spark, given, name):
     assert_same_rows(all_jobs()[name](spark, given(match_files=REMATCH)), EXPECTED_OF_REMATCH[name])
 
 
+def test_the_rule_report_counts_each_fault_and_names_its_first_match(spark, given):
+    folder = given(
+        units_played_all=[
+            ("a", 1, "A", 3, ["Axe"] * 3),
+            ("b", 0, None, 4, None),
+            ("c", None, "AB10_Velmora", 1, ["Axe"] * 4),
+            ("d", 8, "A", None, []),
+        ],
+        traits_played_all=[("a", 1, ["Fog"], [4]), ("b", 9, ["Fog", None], [5])],
+        augments_played_all=[("a", 1, ["Wager", "Wager"]), ("b", 2, ["Wager", "Quiet", "Rusty", None])],
+    )
+    expected = [
+        ("units_played_all", "bad_placement", 2, 50.0, "b"),
+        ("units_played_all", "missing_name", 1, 25.0, "b"),
+        ("units_played_all", "raw_id", 1, 25.0, "c"),
+        ("units_played_all", "bad_tier", 2, 50.0, "b"),
+        ("units_played_all", "too_many_items", 1, 25.0, "c"),
+        ("traits_played_all", "bad_placement", 1, 50.0, "b"),
+        ("traits_played_all", "missing_name", 1, 50.0, "b"),
+        ("traits_played_all", "bad_style", 1, 50.0, "b"),
+        ("traits_played_all", "unequal_lists", 1, 50.0, "b"),
+        ("augments_played_all", "bad_placement", 0, 0.0, None),
+        ("augments_played_all", "missing_name", 1, 50.0, "b"),
+        ("augments_played_all", "repeated_augment", 1, 50.0, "a"),
+        ("augments_played_all", "too_many_augments", 1, 50.0, "b"),
+    ]
+    assert_same_rows(all_jobs()["warehouse_rule_report"](spark, folder), expected)
+
+
 def test_the_cube_has_every_subtotal_of_a_champion(spark, games):
     by_tier = [("2", 1, *FIRST), ("1", 1, 5.0, 0.0, 0.0), (None, 2, 3.0, 50.0, 50.0)]
     expected = [("a", patch, region, *row) for patch, region, row in product([OLD, None], ["NA1", None], by_tier)]
