@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.flatten import placed_boards
+from matchlake.operators.ridge import ridge_by_joins
 from matchlake.plans.learning.features import ASSET_FIELDS, asset_tokens
 from matchlake.sources.inputs import read_match_files
 from matchlake.sources.tables import publish
@@ -16,23 +17,33 @@ PENALTY = 0.001
 INTERCEPT = "intercept:"
 ALL_TOKENS = 2**31 - 1
 
+# MLlib holds every asset id and coefficient on one machine, and sends them to every task.
+MAX_CENTRAL_ASSETS = 100_000
 
-def placement_effects(files: DataFrame, penalty: float = PENALTY) -> DataFrame:
+
+def placement_effects(files: DataFrame, penalty: float = PENALTY, max_central: int = MAX_CENTRAL_ASSETS) -> DataFrame:
     """Ridge regression of placement on the assets of a board: one row per asset, and one for the intercept.
 
-    It minimises the mean squared error plus `penalty` times the sum of squared effects.
+    It minimises the mean squared error plus `penalty` times the sum of squared effects. With more than
+    `max_central` assets, the same model is fitted by joins.
     """
     boards = placed_boards(files).select(asset_tokens().alias("tokens"), F.col("placement").cast("double"))
     boards, seen = checkpoint_measuring(
         boards, mean=F.avg("placement"), spread=F.stddev_pop("placement"), tokens=F.sum(F.size("tokens"))
     )
-    # MLlib divides the ridge penalty by the label's standard deviation.
-    effects = _fit(boards, penalty * seen["spread"]) if seen["spread"] and seen["tokens"] else {INTERCEPT: seen["mean"]}
-    fitted = pa.table({"token": list(effects), "effect": pa.array(effects.values(), pa.float64())})
-
     counted = boards.select(F.explode(F.array_append("tokens", INTERCEPT)).alias("token")).groupBy("token").count()
+    counted, found = checkpoint_measuring(counted, assets=F.count_if(F.col("token") != INTERCEPT))
+    varied = seen["spread"] and seen["tokens"]
+    if varied and found["assets"] > max_central:
+        fitted = _fit_by_joins(boards, penalty, seen["mean"])
+    else:
+        # MLlib divides the ridge penalty by the label's standard deviation.
+        effects = _fit(boards, penalty * seen["spread"]) if varied else {INTERCEPT: seen["mean"]}
+        table = pa.table({"token": list(effects), "effect": pa.array(effects.values(), pa.float64())})
+        fitted = files.sparkSession.createDataFrame(table)
+
     parts = F.split("token", ":", 2)
-    return counted.join(files.sparkSession.createDataFrame(fitted), "token", "left").select(
+    return counted.join(fitted, "token", "left").select(
         parts[0].alias("kind"),
         parts[1].alias("asset_id"),
         F.col("count").alias("boards"),
@@ -50,6 +61,12 @@ def _fit(boards: DataFrame, regularisation: float) -> dict[str, float]:
     return dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist())) | {INTERCEPT: model.intercept}
 
 
+def _fit_by_joins(boards: DataFrame, penalty: float, mean: float) -> DataFrame:
+    effects = ridge_by_joins(boards.withColumnRenamed("placement", "label"), penalty)
+    intercept = effects.agg(F.lit(INTERCEPT), mean - F.sum(F.col("effect") * F.col("share")))
+    return effects.drop("share").union(intercept)
+
+
 def placement_effects_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store every champion's, item's, trait's and augment's own effect on placement."""
     files = read_match_files(spark, data_dir, "placement", *ASSET_FIELDS)
