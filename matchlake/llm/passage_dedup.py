@@ -8,10 +8,15 @@
 4. The passages there are verified against that source, shingle by shingle.
 
 The first holder of a min-hash may share only a part of a passage, and so hide the document that shares all of it.
-Passages whose min-hashes have all been seen before, but which step 4 didn't confirm, are therefore looked up whole.
-No verbatim repeat is lost that way; a near repeat is found unless nearly all its min-hashes are hidden.
+A passage with enough min-hashes that were seen before, and which step 4 didn't confirm, therefore goes on:
+
+5. It is looked up whole, which settles verbatim repeats, and shingle by shingle, which rules it out if earlier
+   documents lack too many of its shingles.
+6. If it may lack k shingles of a source, then every source has one of its k + 1 rarest. It is compared with all earlier
+   holders of those, equal stretches counting once, in tiles of bounded size.
 """
 
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -19,13 +24,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import GOLDEN, RangeHasher, merge_intervals, mix, offsets_of, run_heads
-from matchlake.llm.batches import Columns, id_and_text, map_chunks, with_whole_row
+from matchlake.llm.arrays import (
+    GOLDEN,
+    RangeHasher,
+    distinct_counts,
+    merge_intervals,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+)
+from matchlake.llm.batches import Columns, id_and_text, lists_of, map_chunks, map_groups, struct_of, with_whole_row
 from matchlake.llm.compact_windows import compact_windows
-from matchlake.llm.key_filter import KeyFilter, key_filter
+from matchlake.llm.key_filter import KeyFilter, key_filter, rows_with_id_in
 from matchlake.llm.parcels import repeated_keys
 from matchlake.llm.scratch import Scratch
 from matchlake.llm.spans import cut_spans, spans_by, variant
@@ -34,10 +49,18 @@ from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import checkpoint
 
 _SPANS = "doc_id long, variant long, start long, stop long"
+_PROBES = f"{_SPANS}, key long, text string, settled array<struct<first: long, last: long>>"
 
 # A low guess at the bytes per word, which only sizes the buckets of windows.
 _WORD_BYTES = 5
 
+# The size of each side of a tile, and what a stretch weighs besides its text, which bounds their number.
+_TILE_BYTES = 1 << 20
+_ROW_LOAD = 1000
+
+# The first and the last words of runs of words.
+Runs = tuple[np.ndarray, np.ndarray]
+
 
 class Passages(NamedTuple):
     """What counts as a repeat, and how it is looked for.
@@ -98,9 +121,10 @@ def _with_cut(rows: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
-    links = _links(texts, passages, scratch)
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _WORD_BYTES
+    links = _links(texts, words, passages, scratch)
     candidates = scratch.keep(_candidates(links, passages.enough))
-    familiar = scratch.keep(_familiar_starts(links, passages.hashes))
+    familiar = scratch.keep(_familiar_starts(links, passages.enough))
     scratch.drop(links)
 
     quotes = scratch.keep(_quotes(texts, candidates, familiar))
@@ -108,11 +132,16 @@ def _repeats(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFram
 
     doubtful = quotes.where(F.col("edges").isNotNull()).drop("candidate")
     doubtful = join_per_key(doubtful, spans_by(verified, "doc_id", "variant"), ["doc_id", "variant"], "left")
-    sought = scratch.keep(map_chunks(doubtful, lambda chunk: _unconfirmed(chunk, passages), f"{_SPANS}, key long"))
-    wanted = key_filter(sought)
-    holders = map_chunks(texts, lambda chunk: _whole_passages(chunk, passages, wanted), "key long, holder long")
-    found = join_per_key(sought, holders.groupBy("key").agg(F.min("holder").alias("holder")), "key")
-    return verified.union(found.where(F.col("holder") < F.col("doc_id")).select(verified.columns))
+    sought = scratch.keep(map_chunks(doubtful, lambda chunk: _sought_keys(chunk, passages), "key long"))
+    wanted, fields = key_filter(sought), ("key", "doc_id")
+    held = scratch.keep(repeated_keys(texts, lambda c: _held_keys(c, passages, wanted), fields, words, "doc_id"))
+    doubtful = join_per_key(doubtful, _seen_before(held), "doc_id")
+    probes = scratch.keep(map_chunks(doubtful, lambda chunk: _copies_and_probes(chunk, passages), _PROBES))
+    scratch.drop(quotes, sought)
+
+    copies, probes = probes.where("key IS NULL").select(verified.columns), probes.where("key IS NOT NULL")
+    tiles = _tiles(probes, scratch.keep(_targets(texts, held, probes, passages))).groupBy("key", "row", "column")
+    return verified.union(copies).union(scratch.keep(map_groups(tiles, lambda tile: _compare(tile, passages), _SPANS)))
 
 
 def _quotes(texts: DataFrame, candidates: DataFrame, familiar: DataFrame) -> DataFrame:
@@ -137,12 +166,11 @@ def _side_by_side(quotes: DataFrame) -> DataFrame:
     return together.select("doc_id", "start", F.inline("owns"), F.explode("sources").alias("source"))
 
 
-def _links(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+def _links(texts: DataFrame, words: float, passages: Passages, scratch: Scratch) -> DataFrame:
     """Each window whose min-hash an earlier document has, with the first such window as its source.
 
     A window's passages begin in the characters from `start` up to `until`, and the last one ends at `stop`.
     """
-    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _WORD_BYTES
     expected = words * passages.hashes * 2 / (passages.tokens + 1)
     fields = "key", "doc_id", "start", "until", "stop"
     repeated = scratch.keep(repeated_keys(texts, lambda chunk: _windows(chunk, passages), fields, expected))
@@ -195,10 +223,10 @@ def _candidates(links: DataFrame, enough: int) -> DataFrame:
     return stretches.where(F.col("agreeing") >= enough).drop("stretch", "agreeing")
 
 
-def _familiar_starts(links: DataFrame, hashes: int) -> DataFrame:
-    """Per document, the `edges` between which passages begin whose every min-hash has been seen before."""
+def _familiar_starts(links: DataFrame, enough: int) -> DataFrame:
+    """Per document, the `edges` between which passages begin of which `enough` min-hashes have been seen before."""
     ends = _sweep(links.select("doc_id", "start", "until"), "doc_id")
-    crossing = (F.col("open") >= hashes) != (F.col("before") >= hashes)
+    crossing = (F.col("open") >= enough) != (F.col("before") >= enough)
     return ends.where(crossing).groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("edges"))
 
 
@@ -251,28 +279,238 @@ def _numbered(bags: np.ndarray) -> np.ndarray:
     return bags
 
 
-def _unconfirmed(chunk: pa.RecordBatch, passages: Passages) -> Columns:
-    """The hash and span of every passage that begins between `edges` and doesn't lie within the verified `spans`."""
-    words = Words(chunk["text"])
-    whole = words.shingles(passages.words)
-    starts, stops = words.starts[whole.firsts], words.stops[whole.firsts + passages.words - 1]
+def _unconfirmed(chunk: pa.RecordBatch, words: Words, passages: Passages) -> tuple[np.ndarray, Runs]:
+    """The first words of the passages that begin between `edges` and lie in no verified span, and those `spans`."""
 
     def positions(lists: pa.Array, values: pa.Array) -> np.ndarray:
-        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+        rows = _rows_of(lists)
         return np.minimum(words.text_starts[rows] + values.to_numpy(), words.text_starts[rows + 1] - 1)
 
-    familiar = np.searchsorted(positions(chunk["edges"], chunk["edges"].flatten()), starts, "right") % 2 == 1
-    verified = chunk["spans"]
-    cut_from, cut_to = merge_intervals(*(positions(verified, ends) for ends in verified.flatten().flatten()))
-    sought = familiar & (np.append(0, cut_to)[np.searchsorted(cut_from, starts, "right")] < stops)
-    firsts = whole.firsts[sought]
-    return _spans(chunk, words, firsts, firsts + passages.words - 1) | {"key": whole.hashes[sought].view(np.int64)}
+    edges = np.searchsorted(words.starts, positions(chunk["edges"], chunk["edges"].flatten()))
+    limits = words.first_words[_rows_of(chunk["edges"])[::2] + 1] - passages.words + 1
+    starts = ranges(edges[::2], np.maximum(np.minimum(edges[1::2], limits) - edges[::2], 0))
+    spans = chunk["spans"]
+    cut_from, cut_to = merge_intervals(*(positions(spans, ends) for ends in spans.flatten().flatten()))
+    verified = np.searchsorted(words.starts, cut_from), np.searchsorted(words.stops, cut_to, "right") - 1
+    return starts[~_within((starts, starts + passages.words - 1), verified)], verified
+
+
+def _sought_keys(chunk: pa.RecordBatch, passages: Passages) -> Columns:
+    """The hashes of the unconfirmed passages and of their shingles."""
+    words = Words(chunk["text"])
+    starts, hasher = _unconfirmed(chunk, words, passages)[0], RangeHasher(words.hashes)
+    places = _token_places(starts, passages)
+    keys = np.append(hasher(starts, starts + passages.words), hasher(places, places + passages.shingle_words))
+    return {"key": pc.unique(keys.view(np.int64))}
+
+
+def _held_keys(chunk: pa.RecordBatch, passages: Passages, wanted: KeyFilter) -> np.ndarray:
+    """A record of hash and id for each distinct passage and shingle of a text that may be wanted."""
+    words, tables = Words(chunk["text"]), []
+    hasher = RangeHasher(words.hashes)
+    for width in (passages.words, passages.shingle_words):
+        hashes = hasher.windows(width)
+        hits = np.flatnonzero(wanted.may_hold(hashes.view(np.int64)))
+        hits = hits[words.owners[hits] == words.owners[hits + width - 1]]
+        hits = hits[distinct_counts(words.owners[hits], hashes[hits])[0]]
+        tables.append(np.stack([hashes[hits].view(np.int64), chunk["doc_id"].to_numpy()[words.owners[hits]]]))
+    return np.hstack(tables)
+
+
+def _seen_before(held: DataFrame) -> DataFrame:
+    """Per document, its keys that an earlier one has, each with its number of holders."""
+    keys = held.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+    seen = join_per_key(held, keys, "key").where(F.col("first") < F.col("doc_id"))
+    return seen.groupBy("doc_id").agg(F.collect_list(F.struct("key", "holders")).alias("seen"))
+
+
+def _copies_and_probes(chunk: pa.RecordBatch, passages: Passages) -> Columns:
+    """The spans of verbatim repeats, without a `key`, and the stretches around the rarest shingles of open passages.
+
+    A passage is open if a source with all its `seen` shingles would add to the runs that are `settled` so far.
+    """
+    words = Words(chunk["text"])
+    (starts, settled), hasher = _unconfirmed(chunk, words, passages), RangeHasher(words.hashes)
+    keys, counts = (field.to_numpy() for field in chunk["seen"].flatten().flatten())
+    seen = pa.array(_in_row(keys, _rows_of(chunk["seen"])))
+
+    def holders_of(firsts: np.ndarray, width: int) -> np.ndarray:
+        found = pc.index_in(_in_row(hasher(firsts, firsts + width), words.owners[firsts]), value_set=seen)
+        return np.append(counts, 0)[found.fill_null(-1).to_numpy()]
+
+    copied = starts[holders_of(starts, passages.words) > 0]
+    copies = merge_intervals(copied, copied + passages.words - 1)
+    settled, places, holders = _joined(settled, copies), _token_places(starts, passages), np.zeros_like(words.starts)
+    holders[places] = holders_of(places, passages.shingle_words)
+    starts, reach = _hopeful(holders > 0, starts, passages)
+    starts = starts[_within(reach, _long_runs(_joined(reach, settled), passages)) & ~_within(reach, settled)]
+
+    inside = starts[:, None] + np.arange(passages.tokens)
+    ranked = np.sort(holders[inside] * len(holders) + inside, axis=1)
+    rarest = np.unique(ranked[:, : passages.tokens - passages.min_common + 1] % len(holders))
+    (firsts, lasts), probes = _stretches(chunk, words, rarest[holders[rarest] > 0], passages)
+    low, high = np.searchsorted(settled[1], firsts), np.searchsorted(settled[0], lasts, "right")
+    near, rows = ranges(low, high - low), owners_of(high - low)
+    runs = struct_of(first=settled[0][near] - firsts[rows], last=settled[1][near] - firsts[rows])
+    tables = pa.table(probes | {"settled": lists_of(runs, rows, len(firsts))}), pa.table(_spans(chunk, words, *copies))
+    table = pa.concat_tables(tables, promote_options="default")
+    return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def _stretches(chunk: pa.RecordBatch, words: Words, places: np.ndarray, passages: Passages) -> tuple[Runs, dict]:
+    """Around each of these shingles, the passages that hold it and those that overlap them: words, span and `text`.
+
+    Copies of a shingle that lie close together share one stretch, of bounded length.
+    """
+    keys, margin = RangeHasher(words.hashes)(places, places + passages.shingle_words).view(np.int64), 2 * passages.words
+    order = np.argsort(keys, kind="stable")
+    keys, places, rows = keys[order], places[order], words.owners[places[order]]
+    heads = run_heads(keys, rows, (places - words.first_words[rows]) // margin)
+    firsts = np.maximum(places - margin, words.first_words[rows])[heads]
+    lasts = np.minimum(places + margin, words.first_words[rows + 1] - 1)[np.roll(heads, -1)]
+    bounds = zip(words.starts[firsts], words.stops[lasts], strict=True)
+    texts = pa.array((words.codes[start:stop].tobytes().decode("utf-32-le") for start, stop in bounds), pa.string())
+    return (firsts, lasts), _spans(chunk, words, firsts, lasts) | {"key": keys[heads], "text": texts}
+
+
+def _targets(texts: DataFrame, held: DataFrame, probes: DataFrame, passages: Passages) -> DataFrame:
+    """Every distinct stretch around a probe's `key` in a document before its last probe, under its smallest id."""
+    holders = join_per_key(held, probes.groupBy("key").agg(F.max("doc_id").alias("last")), "key")
+    holders = holders.where(F.col("doc_id") < F.col("last")).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+
+    def around_keys(chunk: pa.RecordBatch) -> Columns:
+        words = Words(chunk["text"])
+        tokens = words.shingles(passages.shingle_words)
+        keys = pa.array(_in_row(chunk["keys"].flatten().to_numpy(), _rows_of(chunk["keys"])))
+        hits = np.asarray(pc.is_in(_in_row(tokens.hashes, tokens.owners), value_set=keys))
+        return _stretches(chunk, words, tokens.firsts[hits], passages)[1]
+
+    holding = rows_with_id_in(texts, holders).join(holders, "doc_id").select("*", variant())
+    stretches = map_chunks(holding, around_keys, "key long, text string, doc_id long")
+    return stretches.groupBy("key", "text").agg(F.min("doc_id").alias("doc_id"))
+
+
+def _tiles(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Deal each key's probes into rows and its targets into columns, so that every pair meets in one tile."""
+    sides = probes.unionByName(targets, allowMissingColumns=True).withColumn("probing", F.col("start").isNotNull())
+    probing, load = F.col("probing"), F.octet_length("text") + _ROW_LOAD
+    parts = (F.ceil(F.sum(F.when(side, load)) / _TILE_BYTES) for side in (probing, ~probing))
+    sized = join_per_key(sides, sides.groupBy("key").agg(*parts).toDF("key", "probes", "targets").dropna(), "key")
+
+    def dealt(own_side: Column, count: str) -> Column:
+        one = F.array(F.pmod(F.xxhash64("doc_id", "start", "text"), F.col(count)))
+        return F.explode(F.when(own_side, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    return sized.withColumn("row", dealt(probing, "probes")).withColumn("column", dealt(~probing, "targets"))
+
+
+def _compare(tile: pa.Table, passages: Passages) -> Columns:
+    """The spans that a tile's earlier targets add to what its probes have settled."""
+    probes, targets = tile.filter(tile["probing"]), tile.filter(pc.invert(tile["probing"])).sort_by("doc_id")
+    words = Words(probes["text"])
+    own, other = (side.shingles(passages.shingle_words) for side in (words, Words(targets["text"])))
+    shared = pa.array(np.intersect1d(own.hashes, other.hashes))
+    own_codes, codes = (pc.index_in(side.hashes, value_set=shared).fill_null(-1).to_numpy() for side in (own, other))
+    sources = np.split(other.hashes, np.searchsorted(other.owners, np.arange(1, len(targets))))
+    holds = np.zeros((len(shared) + 1, len(targets)), np.min_scalar_type(max(map(len, sources))))
+    np.add.at(holds, (codes, other.owners), codes >= 0)
+    offsets, found = np.searchsorted(own.owners, np.arange(len(probes) + 1)), [np.zeros((2, 0), np.int64)]
+    for row, earlier in enumerate(np.searchsorted(targets["doc_id"].to_numpy(), probes["doc_id"].to_numpy())):
+        tokens = slice(offsets[row], offsets[row + 1])
+        settled = tuple(ends.to_numpy() for ends in probes["settled"][row].values.flatten())
+        runs = _new_runs(own.hashes[tokens], settled, sources, holds[own_codes[tokens], :earlier].T, passages)
+        found += [np.stack(run) + words.first_words[row] for run in runs]
+    firsts, lasts = merge_intervals(*np.hstack(found))
+    spans, origins = _spans(probes, words, firsts, lasts), probes["start"].to_numpy()[words.owners[firsts]]
+    return spans | {"start": spans["start"] + origins, "stop": spans["stop"] + origins}
+
+
+def _new_runs(
+    own: np.ndarray, settled: Runs, sources: list[np.ndarray], held: np.ndarray, passages: Passages
+) -> Iterator[Runs]:
+    """The runs of a stretch that repeat a source. `held` has a row per source, with how often it has each token.
+
+    That bounds the runs which a source can give, and it is passed over only if they are all settled.
+    """
+    size, done = len(own) + passages.shingle_words, 0
+
+    def possible(counts: np.ndarray) -> tuple[np.ndarray, Runs]:
+        rows, starts = np.nonzero(_common_with_bags(own, counts, passages.tokens) >= passages.min_common)
+        padded = np.hstack([counts > 0, np.zeros((len(counts), passages.shingle_words), bool)]).ravel()
+        firsts, lasts = _long_runs(_hopeful(padded, rows * size + starts, passages)[1], passages)
+        return firsts // size, (firsts % size, lasts % size)
+
+    while done < len(held):
+        if done and _within(possible(held[done:].max(axis=0, keepdims=True))[1], settled).all():
+            return
+        block = held[done : 8 * (done + 1)]
+        (rows, bounds), untried = possible(block), np.ones(len(block), bool)
+        while (promising := untried[rows] & ~_within(bounds, settled)).any():
+            best = rows[np.argmax(promising * (bounds[1] - bounds[0] + 1))]
+            runs = _alike_runs(own, sources[done + best], passages)
+            settled, untried[best] = _joined(settled, runs), False
+            yield runs
+        done += len(block)
+
+
+def _alike_runs(own: np.ndarray, source: np.ndarray, passages: Passages) -> Runs:
+    """The runs of one stretch whose passages are alike to one of another, at any alignment."""
+    equal, length = source[:, None] == own, passages.tokens
+    before = np.zeros((len(source) + 1, len(own)), np.int32)
+    np.cumsum(equal, axis=0, out=before[1:])
+    there = _hopeful(equal.any(axis=1), np.arange(len(source) - length + 1), passages)[0]
+    common = _common_with_bags(own, before[there + length] - before[there], length)
+    alike = np.flatnonzero((common >= passages.min_common).any(axis=0))
+    return _long_runs(_hopeful(equal.any(axis=0), alike, passages)[1], passages)
+
+
+def _common_with_bags(own: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """How many tokens each bag and each passage have in common. A row of `counts` says how often a bag has each token.
+
+    A token counts for the passages that hold it and fewer of its earlier copies than the bag has.
+    """
+    order, places, size = np.argsort(own, kind="stable"), np.arange(len(own)), len(own) + 1
+    earlier = np.argsort(order) - counts
+    used_up = np.where(earlier >= np.searchsorted(own[order], own), order.take(earlier, mode="clip"), -1)
+    opens = np.maximum(used_up, places - length) + (np.arange(len(counts))[:, None] * size + 1)
+    starts = places[: max(size - length, 0)]
+    opened = np.bincount(opens.ravel(), minlength=len(counts) * size).reshape(-1, size)
+    return opened[:, : len(starts)].cumsum(axis=1) - starts
+
+
+def _hopeful(held: np.ndarray, starts: np.ndarray, passages: Passages) -> tuple[np.ndarray, Runs]:
+    """The passages with enough `held` shingles to be alike, and their words from the first to the last of these."""
+    places, before = np.flatnonzero(held), offsets_of(held)
+    starts = starts[before[starts + passages.tokens] - before[starts] >= passages.min_common]
+    return starts, (places[before[starts]], places[before[starts + passages.tokens] - 1] + passages.shingle_words - 1)
+
+
+def _token_places(starts: np.ndarray, passages: Passages) -> np.ndarray:
+    firsts, stops = merge_intervals(starts, starts + passages.tokens)
+    return ranges(firsts, stops - firsts)
+
+
+def _long_runs(runs: Runs, passages: Passages) -> Runs:
+    firsts, lasts = merge_intervals(*runs)
+    long_enough = lasts - firsts + 1 >= passages.words
+    return firsts[long_enough], lasts[long_enough]
+
+
+def _joined(runs: Runs, more: Runs) -> Runs:
+    return merge_intervals(np.append(runs[0], more[0]), np.append(runs[1], more[1]))
+
+
+def _within(runs: Runs, merged: Runs) -> np.ndarray:
+    return np.append(-1, merged[1])[np.searchsorted(merged[0], runs[0], "right")] >= runs[1]
+
+
+def _rows_of(lists: pa.Array) -> np.ndarray:
+    return owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def _whole_passages(chunk: pa.RecordBatch, passages: Passages, wanted: KeyFilter) -> Columns:
-    whole = Words(chunk["text"]).shingles(passages.words)
-    hits = wanted.may_hold(whole.hashes.view(np.int64))
-    return {"key": whole.hashes[hits].view(np.int64), "holder": chunk["doc_id"].take(whole.owners[hits])}
+def _in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within a row."""
+    return hashes.view(np.uint64) + GOLDEN * rows.view(np.uint64)
 
 
 def _spans(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> dict[str, object]:

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from matchlake.llm import passage_dedup
 from matchlake.llm.arrays import mix, offsets_of
 from matchlake.llm.compact_windows import compact_windows
 from matchlake.llm.passage_dedup import drop_repeated_passages, remove_repeated_passages
@@ -26,6 +28,13 @@ def test_every_long_subsequence_is_in_one_window_that_has_its_minimum(sequences,
     assert sorted(covered) == [(a, b) for lo, hi in bounds for a in range(lo, hi) for b in range(a + length, hi + 1)]
 
 
+@given(st.lists(st.integers(0, 3), min_size=6, max_size=20), st.lists(st.integers(0, 4), max_size=9), st.integers(1, 6))
+def test_a_repeated_token_counts_as_often_as_both_sides_have_it(own, bag, length):
+    common = passage_dedup._common_with_bags(np.array(own), np.array([[bag.count(token) for token in own]]), length)
+    passages = (Counter(own[at : at + length]) for at in range(len(own) - length + 1))
+    assert common.tolist() == [[(passage & Counter(bag)).total() for passage in passages]]
+
+
 def test_exact_near_and_hidden_repeats_go_and_the_rest_stays(spark):
     passage, hidden, long = prose("passage", 80), words("hidden", 60), prose("long", 40_000)
     before, after = prose("before", 30), prose("after", 30)
@@ -51,6 +60,31 @@ def test_exact_near_and_hidden_repeats_go_and_the_rest_stays(spark):
     assert [tuple(span) for span in result[1].removed] == [(len(before) + 1, len(before) + 1 + len(passage))]
 
 
+@pytest.mark.parametrize("tile_bytes", [1 << 20, 2000])
+def test_edited_repeats_go_although_earlier_documents_quote_every_phrase(spark, monkeypatch, tile_bytes):
+    # The quotes and the edited copies are made up for the test.
+    monkeypatch.setattr(passage_dedup, "_TILE_BYTES", tile_bytes)
+    passage = words("quoted", 70)
+    quotes = [" ".join([*words(at, 50), *passage[at : at + 20], *words(-at - 1, 50)]) for at in range(0, 51, 5)]
+    kept = [*(" ".join(passage[at : at + 6] * 10) for at in range(65)), *quotes, " ".join(passage)]
+    copies = [f"mine{at} {edited(kept[-1], at)} too{at}" for at in range(24, 46, 3)]
+    result = remove_repeated_passages(documents(spark, [*kept, *copies])).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*kept, *(f"mine{at}  too{at}" for at in range(24, 46, 3))]
+
+
+def nearly_repeated(own: list[str], source: list[str]) -> set[int]:
+    """By brute force, the words in runs of 50 or more whose passages share 41 of 46 shingles with one of the source."""
+    mine, theirs = (list(zip(*(text[at:] for at in range(5)))) for text in (own, source))
+    known, runs = set(theirs), []
+    for start in range(len(mine) - 45):
+        shared, bag = [at for at in range(start, start + 46) if mine[at] in known], Counter(mine[start : start + 46])
+        common = ((bag & Counter(theirs[at : at + 46])).total() for at in range(len(theirs) - 45))
+        if len(shared) >= 41 and any(count >= 41 for count in common):
+            run = set(range(shared[0], shared[-1] + 5))
+            runs.append(run | runs.pop() if runs and run & runs[-1] else run)
+    return {at for run in runs if len(run) >= 50 for at in run}
+
+
 def test_against_brute_force_on_texts_pieced_together_from_common_parts(spark):
     draw, stock = random.Random(3), words("stock", 400)
     texts = []
@@ -66,7 +100,8 @@ def test_against_brute_force_on_texts_pieced_together_from_common_parts(spark):
         alike = (at for at, bag in enumerate(own_bags) if any(len(bag - other) <= 5 for other in bags))
         may = {at + n for at in alike for n in range(50)}
         removed = {n for a, b in row.removed for n in range(text[:a].count(" "), text[:b].count(" ") + 1)}
-        assert must <= removed <= may
+        near = {at for source in texts[: row.doc_id] for at in nearly_repeated(own, source.split())}
+        assert must | near <= removed <= may
         verbatim.update(passages)
         bags += own_bags
         removed_in_all += len(removed)
