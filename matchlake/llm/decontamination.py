@@ -107,34 +107,51 @@ def _union(lists: Column) -> Column:
 
 
 def _item_windows(chunk: pa.RecordBatch, overlap: Overlap) -> Columns:
-    """All windows of the items but those that are mostly placeholders, which any table of figures would match."""
     tables = []
     for templated, tokens in enumerate(literal_and_template(chunk["text"])):
         sizes = np.bincount(tokens.owners, minlength=len(chunk))
         starts, stops = _window_bounds(sizes, np.clip(sizes, min(overlap.shortest, overlap.window), overlap.window))
-        slots_before = offsets_of(tokens.is_slot)
-        worded = 3 * (slots_before[stops] - slots_before[starts]) <= 2 * (stops - starts)
-        tables.append(_describe(chunk, tokens, templated, starts[worded], stops[worded]))
+        tables.append(_describe(chunk, tokens, templated, *_keyed(tokens, starts, stops)))
     return _stacked(tables)
 
 
 def _text_windows(chunk: pa.RecordBatch, widths: Iterable[int], wanted: KeyFilter) -> Columns:
     tables = []
     for templated, tokens in enumerate(literal_and_template(chunk["text"])):
+        sizes = np.bincount(tokens.owners, minlength=len(chunk))
         for width in widths:
-            starts = np.flatnonzero(wanted.may_hold(RangeHasher(tokens.forms).windows(width).view(np.int64)))
-            starts = starts[tokens.owners[starts] == tokens.owners[starts + width - 1]]
-            tables.append(_describe(chunk, tokens, templated, starts, starts + width))
+            starts, stops, keys = _keyed(tokens, *_window_bounds(sizes, np.full(len(sizes), width)))
+            hits = wanted.may_hold(keys)
+            tables.append(_describe(chunk, tokens, templated, starts[hits], stops[hits], keys[hits]))
     return _stacked(tables)
 
 
+def _keyed(tokens: Tokens, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows with the keys that they are joined by.
+
+    A window that is mostly placeholders would match any table of figures. It therefore gets a key for each side on
+    which its text has a worded window, and that key covers all tokens as far as the nearest such window's far end.
+    """
+    slots_before, hasher = offsets_of(tokens.is_slot), RangeHasher(tokens.forms)
+    is_worded = 3 * (slots_before[stops] - slots_before[starts]) <= 2 * (stops - starts)
+    worded, bare = np.flatnonzero(is_worded), np.flatnonzero(~is_worded)
+    following = np.searchsorted(worded, bare)
+    bare, anchors = np.tile(bare, 2), np.append(worded, -1)[np.append(following - 1, following)]
+    anchored = (anchors >= 0) & (tokens.owners[starts[bare]] == tokens.owners[starts[anchors]])
+    windows, anchors = np.append(worded, bare[anchored]), np.append(worded, anchors[anchored])
+    keys = hasher(starts[np.minimum(windows, anchors)], stops[np.maximum(windows, anchors)])
+    return starts[windows], stops[windows], keys.view(np.int64)
+
+
 def _window_bounds(sizes: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(sizes - widths + 1, 0)
     starts = ranges(offsets_of(sizes)[:-1], counts)
     return starts, starts + np.repeat(widths, counts)
 
 
-def _describe(chunk: pa.RecordBatch, tokens: Tokens, templated: int, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+def _describe(
+    chunk: pa.RecordBatch, tokens: Tokens, templated: int, starts: np.ndarray, stops: np.ndarray, keys: np.ndarray
+) -> pa.Table:
     rows, sizes = tokens.owners[starts], np.bincount(tokens.owners, minlength=len(chunk))
     inside, windows = ranges(starts, stops - starts), owners_of(stops - starts)
     filled = tokens.is_slot[inside]
@@ -143,7 +160,7 @@ def _describe(chunk: pa.RecordBatch, tokens: Tokens, templated: int, starts: np.
         "size": sizes[rows],
         "start": starts - offsets_of(sizes)[rows],
         "width": stops - starts,
-        "key": RangeHasher(tokens.forms)(starts, stops).view(np.int64),
+        "key": keys,
         "slots": lists_of(tokens.values[inside[filled]].view(np.int64), windows[filled], len(rows)),
     }
     return pa.table({name: chunk[name].take(rows) for name in ("id", "variant")} | columns)

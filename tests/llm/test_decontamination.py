@@ -48,6 +48,19 @@ def test_what_counts_as_a_leak(report, case):
     assert (row.item_id, row.reparameterised) == (item_id, changed)
 
 
+def test_questions_that_are_mostly_numbers_are_found_with_other_numbers(spark):
+    items = ["What is the mean of 3, 7, 12, 15, 22 and 31?", "2, 4, 8, 16, 32, 64, 128, 256: what comes next?"]
+    leaks = {
+        "so what is the mean of 4, 9, 11, 18, 25 and 40? think": (0, 1.0, True),
+        "try 1, 3, 9, 27, 81, 243, 729, 2187: what comes next?": (1, 1.0, True),
+        "what is the mean of 4, 9, 11, 18, 25 and so on": (None, None, None),
+        "we counted 1, 2, 3, 4, 9, 11, 18, 25 and 40": (None, None, None),
+    }
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    rows = contamination_report(documents(spark, leaks), benchmark).orderBy("doc_id").collect()
+    assert [(row.item_id, row.coverage, row.reparameterised) for row in rows] == list(leaks.values())
+
+
 def test_numbers_names_and_units_become_placeholders():
     texts = ["Mia ran 3.5km", "John Smith ran twenty-two miles", "Mia ran 3 laps", "She ran 3 km"]
     forms = literal_and_template(pa.array(texts))[1].forms.reshape(4, 4)
