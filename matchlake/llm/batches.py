@@ -1,7 +1,7 @@
 """Running array code inside tasks, on chunks small enough to keep a Python worker's memory flat."""
 
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from matchlake.llm.arrays import run_heads
 from matchlake.sources.workspace import setting
 
 CHUNK_SIZE = 1 << 19
@@ -93,6 +94,28 @@ def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], returns
     return groups.applyInArrow(run, returns)
 
 
+def map_bundles(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], returns: str) -> DataFrame:
+    """Like `map_groups` for very many small groups: `work` gets about a chunk of whole ones, sorted by numeric keys."""
+    _let_local_workers_import()
+    schema = to_arrow_schema(DataType.fromDDL(returns))
+
+    def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        pending = []
+        for chunk in (chunk for batch in batches for chunk in chunks(batch, CHUNK_SIZE)):
+            table = pa.Table.from_batches([*pending, chunk])
+            if last_group := np.flatnonzero(run_heads(*(table[key].to_numpy() for key in keys)))[-1]:
+                yield table[:last_group]
+            pending = table[last_group:].to_batches()
+        if pending:
+            yield pa.Table.from_batches(pending)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundles(batches):
+            yield from pa.Table.from_pydict(work(bundle), schema).to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, returns)
+
+
 def map_cogroups(groups: PandasCogroupedOps, work: Callable[[pa.Table, pa.Table], Columns], returns: str) -> DataFrame:
     """Like `map_groups`, for the rows of two tables that share a key."""
     _let_local_workers_import()

@@ -28,6 +28,10 @@ class KeyFilter(NamedTuple):
         bits = sum((words >> (keys >> shift & 63)) & 1 for shift in _BIT_SHIFTS)
         return bits == len(_BIT_SHIFTS)
 
+    def false_share(self) -> float:
+        """The share of all other keys for which `may_hold` is true."""
+        return float(np.mean((np.bitwise_count(self.words.view(np.uint64)) / 64) ** len(_BIT_SHIFTS)))
+
 
 def key_filter(rows: DataFrame) -> KeyFilter:
     """Build the filter of the column `key` as an aggregation. Only the filter's words are collected."""

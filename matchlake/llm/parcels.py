@@ -13,9 +13,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from matchlake.llm.arrays import mix, offsets_of, run_heads
+from matchlake.llm.arrays import mix, offsets_of, run_heads, sort_rows
 from matchlake.llm.batches import CHUNK_SIZE, Columns, chunks, map_chunks, map_groups
 
 BUCKET_RECORDS = 1 << 19
@@ -52,7 +53,7 @@ def unpack_all(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(content) // len(layout) for content, layout in zip(contents, layouts, strict=True)])
     planes = np.zeros((8 * fields, sizes.sum()), np.uint8)
     for content, layout, (start, stop) in zip(contents, layouts, pairwise(offsets_of(sizes).tolist()), strict=True):
-        planes[layout, start:stop] = content.reshape(len(layout), -1)
+        planes[layout, start:stop] = content.reshape(len(layout), stop - start)
     digits = np.zeros((fields, planes.shape[1], 8), np.uint8)
     for plane in np.unique(np.concatenate(layouts)).tolist():
         digits[plane // 8, :, plane % 8] = planes[plane]
@@ -113,6 +114,59 @@ def repeated_keys(
     return map_groups(parcels.groupBy("bucket"), sift, ", ".join(f"{field} long" for field in fields))
 
 
+def map_with_firsts(
+    texts: DataFrame,
+    records_of: Callable[[pa.RecordBatch], np.ndarray],
+    expected: float,
+    work: Callable[[np.ndarray, np.ndarray, np.ndarray], Columns],
+    returns: str,
+) -> DataFrame:
+    """Turn the records whose key, a well-mixed hash in the first field, occurs more than once into any rows.
+
+    For a batch of whole texts at a time, `work` gets those records, the smallest record of the corpus with the key of
+    each, and the number of records with that key. No record becomes a row on the way. A batch asks a key's bucket
+    only once and its other records wait for the answer, so a hot key fills neither a bucket nor a call of `work`.
+    """
+    buckets = max(ceil(expected / BUCKET_RECORDS), 1)
+
+    def ask(batch: pa.RecordBatch) -> Columns:
+        table = np.concatenate([records_of(chunk) for chunk in chunks(batch, CHUNK_SIZE)], axis=1)
+        order = sort_rows(table)[0]
+        heads = run_heads(table[0].take(order))
+        asking = np.vstack([table.take(order[heads], axis=1), np.diff(np.flatnonzero(heads), append=len(heads))])
+        sent = into_parcels(asking, np.bincount(((asking[0] >> 32) + (1 << 31)) * buckets >> 32))
+        sender = abs(hash((TaskContext.get().partitionId(), *table.sum(axis=1).tolist()))) >> 1
+        parcels = [*sent["parcel"], pack(table.take(order[~heads], axis=1))]
+        return {"bucket": np.append(sent["bucket"], ~sender), "sender": [sender] * len(parcels), "parcel": parcels}
+
+    def answer(bucket: pa.Table) -> Columns:
+        if bucket["bucket"][0].as_py() < 0:
+            return {"sender": bucket["sender"], "waiting": [True] * len(bucket), "parcel": bucket["parcel"]}
+        table, sizes = unpack_all(bucket["parcel"].to_pylist())
+        order = sort_rows(table[:-1])[0]
+        order = order[_in_runs(run_heads(table[0].take(order))) | (table[-1] > 1).take(order)]
+        heads = run_heads(table[0].take(order))
+        totals, back = np.add.reduceat(table[-1].take(order), np.flatnonzero(heads)), np.argsort(order)
+        asked, runs = order[back], np.cumsum(heads)[back] - 1
+        answers = np.vstack([table[:-1, asked], table[1:-1, order[heads][runs]], totals[runs]])
+        parcels = pack_slices(answers, np.searchsorted(asked, offsets_of(sizes)).tolist())
+        return {"sender": bucket["sender"], "waiting": [False] * len(bucket), "parcel": parcels}
+
+    def receive(mail: pa.Table) -> Columns:
+        waits = mail["waiting"].to_numpy()
+        waiting = unpack_all(mail["parcel"].filter(waits).to_pylist())[0]
+        fields = len(waiting)
+        answers = unpack_all([pack(np.zeros((2 * fields, 0))), *mail["parcel"].filter(~waits).to_pylist()])[0]
+        by_key = np.argsort(answers[0])
+        theirs = by_key[np.searchsorted(answers[0].take(by_key), waiting[0])]
+        table = np.hstack([answers, np.vstack([waiting, answers[fields:].take(theirs, axis=1)])])
+        return work(table[:fields], np.vstack([table[0], table[fields:-1]]), table[-1])
+
+    asked = map_chunks(texts, ask, "bucket long, sender long, parcel binary", 12 * CHUNK_SIZE)
+    answered = map_groups(asked.groupBy("bucket"), answer, "sender long, waiting boolean, parcel binary")
+    return map_groups(answered.groupBy("sender"), receive, returns)
+
+
 def _in_runs(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.roll(heads, -1))
 

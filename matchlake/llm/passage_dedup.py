@@ -17,6 +17,7 @@ A passage with enough min-hashes that were seen before, and which step 4 didn't
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import (
@@ -32,24 +33,32 @@ from matchlake.llm.arrays import (
     RangeHasher,
     distinct_counts,
     merge_intervals,
+    merge_intervals_by,
     mix,
     offsets_of,
     owners_of,
     ranges,
     run_heads,
+    sort_rows,
 )
-from matchlake.llm.batches import Columns, id_and_text, lists_of, map_chunks, map_groups, struct_of, with_whole_row
+from matchlake.llm.batches import Columns, id_and_text, lists_of, map_bundles, map_chunks, struct_of, with_whole_row
 from matchlake.llm.compact_windows import compact_windows
 from matchlake.llm.key_filter import KeyFilter, key_filter, rows_with_id_in
-from matchlake.llm.parcels import repeated_keys
+from matchlake.llm.parcels import map_with_firsts
 from matchlake.llm.scratch import Scratch
 from matchlake.llm.spans import cut_spans, spans_by, variant
-from matchlake.llm.words import Words
+from matchlake.llm.words import Shingles, Words
 from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import checkpoint
 
 _SPANS = "doc_id long, variant long, start long, stop long"
 _PROBES = f"{_SPANS}, key long, text string, settled array<struct<first: long, last: long>>"
+_DOUBTS = "doc_id long, variant long, text string, edges array<long>, spans array<struct<start: long, stop: long>>"
+_HELD = "doc_id long, keys array<long>, holders array<long>"
+_LEADS = "doc_id long, source long, start long, stop long, source_start long, source_stop long, edges array<long>"
+
+# The most passes in which shingles are looked up. Each pass frees its shuffle files before the next begins.
+_MAX_WAVES = 4
 
 # A low guess at the bytes per word, which only sizes the buckets of windows.
 _WORD_BYTES = 5
@@ -58,6 +67,10 @@ _WORD_BYTES = 5
 _TILE_BYTES = 1 << 20
 _ROW_LOAD = 1000
 
+# The columns that name a tile. With few targets, trying all of them at once is faster than choosing among them.
+_TILE = "key", "row", "column"
+_FEW_TARGETS = 16
+
 # The first and the last words of runs of words.
 Runs = tuple[np.ndarray, np.ndarray]
 
@@ -122,26 +135,24 @@ def _with_cut(rows: DataFrame, passages: Passages) -> DataFrame:
 
 def _repeats(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _WORD_BYTES
-    links = _links(texts, words, passages, scratch)
-    candidates = scratch.keep(_candidates(links, passages.enough))
-    familiar = scratch.keep(_familiar_starts(links, passages.enough))
-    scratch.drop(links)
-
+    leads = scratch.keep(_leads(texts, words, passages))
+    candidates, familiar = leads.where("edges IS NULL"), leads.where("edges IS NOT NULL").select("doc_id", "edges")
     quotes = scratch.keep(_quotes(texts, candidates, familiar))
     verified = scratch.keep(map_chunks(_side_by_side(quotes), lambda chunk: _verify(chunk, passages), _SPANS))
 
     doubtful = quotes.where(F.col("edges").isNotNull()).drop("candidate")
     doubtful = join_per_key(doubtful, spans_by(verified, "doc_id", "variant"), ["doc_id", "variant"], "left")
-    sought = scratch.keep(map_chunks(doubtful, lambda chunk: _sought_keys(chunk, passages), "key long"))
-    wanted, fields = key_filter(sought), ("key", "doc_id")
-    held = scratch.keep(repeated_keys(texts, lambda c: _held_keys(c, passages, wanted), fields, words, "doc_id"))
-    doubtful = join_per_key(doubtful, _seen_before(held), "doc_id")
-    probes = scratch.keep(map_chunks(doubtful, lambda chunk: _copies_and_probes(chunk, passages), _PROBES))
-    scratch.drop(quotes, sought)
+    doubtful = scratch.keep(map_chunks(doubtful, lambda c: _with_sought(c, passages), f"{_DOUBTS}, sought array<long>"))
+    scratch.drop(leads, quotes)
+    held = _held(texts, words, passages, key_filter(doubtful.select(F.explode("sought").alias("key"))), scratch)
+    informed = doubtful.drop("sought").join(_seen_before(held), "doc_id")
+    probes = scratch.keep(map_chunks(informed, lambda chunk: _copies_and_probes(chunk, passages), _PROBES))
+    scratch.drop(doubtful)
 
     copies, probes = probes.where("key IS NULL").select(verified.columns), probes.where("key IS NOT NULL")
-    tiles = _tiles(probes, scratch.keep(_targets(texts, held, probes, passages))).groupBy("key", "row", "column")
-    return verified.union(copies).union(scratch.keep(map_groups(tiles, lambda tile: _compare(tile, passages), _SPANS)))
+    tiles = _tiles(probes, scratch.keep(_targets(texts, held, probes, passages)))
+    compared = scratch.keep(map_bundles(tiles, _TILE, lambda bundle: _compare_tiles(bundle, passages), _SPANS))
+    return verified.union(copies).union(compared)
 
 
 def _quotes(texts: DataFrame, candidates: DataFrame, familiar: DataFrame) -> DataFrame:
@@ -166,20 +177,23 @@ def _side_by_side(quotes: DataFrame) -> DataFrame:
     return together.select("doc_id", "start", F.inline("owns"), F.explode("sources").alias("source"))
 
 
-def _links(texts: DataFrame, words: float, passages: Passages, scratch: Scratch) -> DataFrame:
-    """Each window whose min-hash an earlier document has, with the first such window as its source.
+def _leads(texts: DataFrame, words: float, passages: Passages) -> DataFrame:
+    """The candidates to verify, and in rows of their own the documents' `edges`.
 
-    A window's passages begin in the characters from `start` up to `until`, and the last one ends at `stop`.
+    Each window whose min-hash an earlier document has is linked to the first such window as its source. A window's
+    passages begin in the characters from `start` up to `until`, and the last one ends at `stop`.
     """
+
+    def link(windows: np.ndarray, firsts: np.ndarray, _: np.ndarray) -> Columns:
+        (_, doc_id, start, length, until), (_, source, source_start, source_length, _) = windows, firsts
+        links = {"doc_id": doc_id, "start": start, "until": start + until, "stop": start + length, "source": source}
+        links |= {"source_start": source_start, "source_stop": source_start + source_length}
+        earlier = np.flatnonzero(source < doc_id)
+        links = {name: values.take(earlier) for name, values in links.items()}
+        return _stacked(_candidates(links, passages.enough), _familiar_starts(links, passages.enough))
+
     expected = words * passages.hashes * 2 / (passages.tokens + 1)
-    fields = "key", "doc_id", "start", "until", "stop"
-    repeated = scratch.keep(repeated_keys(texts, lambda chunk: _windows(chunk, passages), fields, expected))
-    windows = repeated.withColumns({name: F.col("start") + F.col(name) for name in ("until", "stop")})
-    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"))
-    firsts = firsts.select("key", "first.*").toDF("key", "source", "source_start", "source_stop")
-    links = scratch.keep(join_per_key(windows, firsts, "key").where(F.col("source") < F.col("doc_id")).drop("key"))
-    scratch.drop(repeated)
-    return links
+    return map_with_firsts(texts, lambda chunk: _windows(chunk, passages), expected, link, _LEADS)
 
 
 def _windows(chunk: pa.RecordBatch, passages: Passages) -> np.ndarray:
@@ -196,42 +210,60 @@ def _windows(chunk: pa.RecordBatch, passages: Passages) -> np.ndarray:
         start, stop = words.span(firsts, lasts + passages.words - 1)
         until = words.starts[lasts + 1] - words.starts[firsts]
         keys = mix(hashes[centres[heads]]).view(np.int64)
-        tables.append(np.stack([keys, doc_ids[words.owners[firsts]], start, until, stop - start]))
+        tables.append(np.stack([keys, doc_ids[words.owners[firsts]], start, stop - start, until]))
     return np.hstack(tables)
 
 
-def _sweep(links: DataFrame, *keys: str) -> DataFrame:
-    """Both ends of every window, `at`, with the number of windows that are open there, and were just `before`."""
-    ends = F.array(*(F.struct(F.col(end).alias("at"), F.lit(step).alias("step")) for end, step in _STEPS))
-    along = Window.partitionBy(*keys).orderBy("at")
-    counted = links.select("*", F.inline(ends)).withColumn("open", F.sum("step").over(along))
-    return counted.withColumn("before", F.lag("open", default=0).over(along))
+def _sweep(links: Columns, *keys: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both ends of every window in order: its link, its place, and the number of windows that are open there."""
+    places, count = np.append(links["start"], links["until"]), len(links["start"])
+    order, heads = sort_rows([*(np.tile(links[key], 2) for key in keys), places])
+    opened = np.cumsum(np.where(order < count, 1, -1))[np.roll(heads, -1)]
+    return np.where(order < count, order, order - count), places[order], opened[np.cumsum(heads) - 1]
 
 
-_STEPS = ("start", 1), ("until", -1)
-
-
-def _candidates(links: DataFrame, enough: int) -> DataFrame:
+def _candidates(links: Columns, enough: int) -> Columns:
     """The stretches of overlapping windows with one source in which `enough` hash functions agree on a passage."""
-    along = Window.partitionBy("doc_id", "source").orderBy("at")
-    ends = _sweep(links, "doc_id", "source").withColumn("stretch", F.count_if(F.col("before") == 0).over(along))
-    stretches = ends.groupBy("doc_id", "source", "stretch").agg(
-        F.max("open").alias("agreeing"),
-        *(F.min(name).alias(name) for name in ("start", "source_start")),
-        *(F.max(name).alias(name) for name in ("stop", "source_stop")),
-    )
-    return stretches.where(F.col("agreeing") >= enough).drop("stretch", "agreeing")
+    owners, _, opened = _sweep(links, "doc_id", "source")
+    stretches = np.flatnonzero(np.roll(opened, 1) == 0)
+    agreed = np.maximum.reduceat(opened, stretches) >= enough
+    bounds = dict.fromkeys(("doc_id", "source", "start", "source_start"), np.minimum)
+    bounds |= dict.fromkeys(("stop", "source_stop"), np.maximum)
+    return {name: bound.reduceat(links[name].take(owners), stretches)[agreed] for name, bound in bounds.items()}
 
 
-def _familiar_starts(links: DataFrame, enough: int) -> DataFrame:
+def _familiar_starts(links: Columns, enough: int) -> Columns:
     """Per document, the `edges` between which passages begin of which `enough` min-hashes have been seen before."""
-    ends = _sweep(links.select("doc_id", "start", "until"), "doc_id")
-    crossing = (F.col("open") >= enough) != (F.col("before") >= enough)
-    return ends.where(crossing).groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("edges"))
+    owners, places, opened = _sweep(links, "doc_id")
+    crossing = (opened >= enough) != (np.roll(opened, 1) >= enough)
+    return _per_document(links["doc_id"][owners[crossing]], edges=places[crossing])
+
+
+def _per_document(doc_ids: np.ndarray, **values: np.ndarray) -> Columns:
+    """A row for each of the sorted ids, with its values as lists."""
+    heads = run_heads(doc_ids)
+    rows = np.cumsum(heads) - 1
+    return {"doc_id": doc_ids[heads]} | {name: lists_of(own, rows, heads.sum()) for name, own in values.items()}
+
+
+def _stacked(*parts: Columns) -> Columns:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    table = pa.concat_tables(map(pa.table, parts), promote_options="default")
+    return {name: table[name].combine_chunks() for name in table.column_names}
 
 
 def _verify(chunk: pa.RecordBatch, passages: Passages) -> Columns:
     """The runs of each `own` stretch whose passages are alike to one in its `source` stretch."""
+    equal = pc.equal(chunk["own"], chunk["source"])
+    copies = chunk.filter(equal)
+    words = Words(copies["own"])
+    long_enough = words.counts >= passages.words
+    whole = words.first_words[:-1][long_enough], words.first_words[1:][long_enough] - 1
+    return _stacked(_spans_in_stretches(copies, words, *whole), _align(chunk.filter(pc.invert(equal)), passages))
+
+
+def _align(chunk: pa.RecordBatch, passages: Passages) -> Columns:
+    """Verify stretches that differ from their source, with each passage aligned at three of its shared shingles."""
     words, length = Words(chunk["own"]), passages.tokens
     own, source = words.shingles(passages.shingle_words), Words(chunk["source"]).shingles(passages.shingle_words)
     own_keys, source_keys = (tokens.hashes + GOLDEN * tokens.owners.view(np.uint64) for tokens in (own, source))
@@ -250,11 +282,7 @@ def _verify(chunk: pa.RecordBatch, passages: Passages) -> Columns:
         alike[~alike] = common >= passages.min_common
 
     reach = own.firsts[matched[firsts[alike]]], own.firsts[matched[lasts[alike]]] + passages.shingle_words - 1
-    first_words, last_words = merge_intervals(*reach)
-    long_enough = last_words - first_words + 1 >= passages.words
-    found = _spans(chunk, words, first_words[long_enough], last_words[long_enough])
-    origins = chunk["start"].to_numpy()[words.owners[first_words[long_enough]]]
-    return found | {"start": found["start"] + origins, "stop": found["stop"] + origins}
+    return _spans_in_stretches(chunk, words, *_long_runs(reach, passages))
 
 
 def _common_tokens(own: np.ndarray, here: np.ndarray, other: np.ndarray, there: np.ndarray, length: int) -> np.ndarray:
@@ -295,44 +323,64 @@ def _unconfirmed(chunk: pa.RecordBatch, words: Words, passages: Passages) -> tup
     return starts[~_within((starts, starts + passages.words - 1), verified)], verified
 
 
-def _sought_keys(chunk: pa.RecordBatch, passages: Passages) -> Columns:
-    """The hashes of the unconfirmed passages and of their shingles."""
+def _with_sought(chunk: pa.RecordBatch, passages: Passages) -> Columns:
+    """The rows that have unconfirmed passages, with the hashes of their shingles as `sought`."""
     words = Words(chunk["text"])
-    starts, hasher = _unconfirmed(chunk, words, passages)[0], RangeHasher(words.hashes)
-    places = _token_places(starts, passages)
-    keys = np.append(hasher(starts, starts + passages.words), hasher(places, places + passages.shingle_words))
-    return {"key": pc.unique(keys.view(np.int64))}
+    places = _token_places(_unconfirmed(chunk, words, passages)[0], passages)
+    keys = RangeHasher(words.hashes)(places, places + passages.shingle_words).view(np.int64)
+    rows, sought = _per_document(words.owners[places], sought=keys).values()
+    return {name: chunk[name].take(rows) for name in chunk.column_names} | {"sought": sought}
+
+
+def _held(texts: DataFrame, words: float, passages: Passages, wanted: KeyFilter, scratch: Scratch) -> DataFrame:
+    """A document's wanted `keys` that occur more than once, with their `holders`, or 0 if no earlier one has them.
+
+    A fuller filter lets more keys through, so they are then shuffled in several waves.
+    """
+    waves = max(ceil(wanted.false_share() * _MAX_WAVES), 1)
+
+    def gather(records: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Columns:
+        (keys, doc_ids), order = records, np.argsort(records[1])
+        return _per_document(doc_ids[order], keys=keys[order], holders=(counts * (firsts[1] < doc_ids))[order])
+
+    def in_wave(wave: int, chunk: pa.RecordBatch) -> np.ndarray:
+        records = _held_keys(chunk, passages, wanted)
+        return records.compress(records[0] % waves == wave, axis=1)
+
+    parts = (map_with_firsts(texts, partial(in_wave, wave), words / 2, gather, _HELD) for wave in range(waves))
+    return reduce(DataFrame.union, map(scratch.keep, parts))
 
 
 def _held_keys(chunk: pa.RecordBatch, passages: Passages, wanted: KeyFilter) -> np.ndarray:
-    """A record of hash and id for each distinct passage and shingle of a text that may be wanted."""
+    """A record of hash and id for each distinct shingle of a text that may be wanted, and each passage of only such."""
     words, tables = Words(chunk["text"]), []
     hasher = RangeHasher(words.hashes)
-    for width in (passages.words, passages.shingle_words):
-        hashes = hasher.windows(width)
-        hits = np.flatnonzero(wanted.may_hold(hashes.view(np.int64)))
+    shingles = np.flatnonzero(wanted.may_hold(hasher.windows(passages.shingle_words).view(np.int64)))
+    lasts = shingles[passages.tokens - 1 :]
+    whole = lasts[lasts - shingles[: len(lasts)] == passages.tokens - 1] - (passages.tokens - 1)
+    for hits, width in ((whole, passages.words), (shingles, passages.shingle_words)):
         hits = hits[words.owners[hits] == words.owners[hits + width - 1]]
-        hits = hits[distinct_counts(words.owners[hits], hashes[hits])[0]]
-        tables.append(np.stack([hashes[hits].view(np.int64), chunk["doc_id"].to_numpy()[words.owners[hits]]]))
+        rows, hashes = words.owners[hits], hasher(hits, hits + width)
+        once = distinct_counts(rows, hashes)[0]
+        tables.append(np.stack([hashes[once].view(np.int64), chunk["doc_id"].to_numpy()[rows[once]]]))
     return np.hstack(tables)
 
 
 def _seen_before(held: DataFrame) -> DataFrame:
-    """Per document, its keys that an earlier one has, each with its number of holders."""
-    keys = held.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-    seen = join_per_key(held, keys, "key").where(F.col("first") < F.col("doc_id"))
-    return seen.groupBy("doc_id").agg(F.collect_list(F.struct("key", "holders")).alias("seen"))
+    """One row per document, with the `keys` and `holders` of all waves."""
+    parts = held.groupBy("doc_id").agg(F.collect_list(F.struct("keys", "holders")).alias("parts"))
+    return parts.select("doc_id", *(F.flatten(f"parts.{name}").alias(name) for name in ("keys", "holders")))
 
 
 def _copies_and_probes(chunk: pa.RecordBatch, passages: Passages) -> Columns:
     """The spans of verbatim repeats, without a `key`, and the stretches around the rarest shingles of open passages.
 
-    A passage is open if a source with all its `seen` shingles would add to the runs that are `settled` so far.
+    A passage is open if a source with all its shingles that have `holders` would add to the runs `settled` so far.
     """
     words = Words(chunk["text"])
     (starts, settled), hasher = _unconfirmed(chunk, words, passages), RangeHasher(words.hashes)
-    keys, counts = (field.to_numpy() for field in chunk["seen"].flatten().flatten())
-    seen = pa.array(_in_row(keys, _rows_of(chunk["seen"])))
+    keys, counts = (chunk[name].flatten().to_numpy() for name in ("keys", "holders"))
+    seen = pa.array(_in_row(keys, _rows_of(chunk["keys"])))
 
     def holders_of(firsts: np.ndarray, width: int) -> np.ndarray:
         found = pc.index_in(_in_row(hasher(firsts, firsts + width), words.owners[firsts]), value_set=seen)
@@ -352,9 +400,7 @@ def _copies_and_probes(chunk: pa.RecordBatch, passages: Passages) -> Columns:
     low, high = np.searchsorted(settled[1], firsts), np.searchsorted(settled[0], lasts, "right")
     near, rows = ranges(low, high - low), owners_of(high - low)
     runs = struct_of(first=settled[0][near] - firsts[rows], last=settled[1][near] - firsts[rows])
-    tables = pa.table(probes | {"settled": lists_of(runs, rows, len(firsts))}), pa.table(_spans(chunk, words, *copies))
-    table = pa.concat_tables(tables, promote_options="default")
-    return {name: table[name].combine_chunks() for name in table.column_names}
+    return _stacked(probes | {"settled": lists_of(runs, rows, len(firsts))}, _spans(chunk, words, *copies))
 
 
 def _stretches(chunk: pa.RecordBatch, words: Words, places: np.ndarray, passages: Passages) -> tuple[Runs, dict]:
@@ -375,7 +421,15 @@ def _stretches(chunk: pa.RecordBatch, words: Words, places: np.ndarray, passages
 
 def _targets(texts: DataFrame, held: DataFrame, probes: DataFrame, passages: Passages) -> DataFrame:
     """Every distinct stretch around a probe's `key` in a document before its last probe, under its smallest id."""
-    holders = join_per_key(held, probes.groupBy("key").agg(F.max("doc_id").alias("last")), "key")
+    probed = key_filter(probes)
+
+    def probed_keys(chunk: pa.RecordBatch) -> Columns:
+        keys = chunk["keys"].flatten().to_numpy()
+        hits = probed.may_hold(keys)
+        return {"key": keys[hits], "doc_id": chunk["doc_id"].take(_rows_of(chunk["keys"])[hits])}
+
+    holders = map_chunks(held.select("doc_id", "keys"), probed_keys, "key long, doc_id long")
+    holders = join_per_key(holders, probes.groupBy("key").agg(F.max("doc_id").alias("last")), "key")
     holders = holders.where(F.col("doc_id") < F.col("last")).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
     def around_keys(chunk: pa.RecordBatch) -> Columns:
@@ -404,6 +458,48 @@ def _tiles(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return sized.withColumn("row", dealt(probing, "probes")).withColumn("column", dealt(~probing, "targets"))
 
 
+def _compare_tiles(tiles: pa.Table, passages: Passages) -> Columns:
+    """The spans of many tiles. Those with few targets, and no stretch that repeats a shingle, are compared together."""
+    heads, words = run_heads(*(tiles[name].to_numpy() for name in _TILE)), Words(tiles["text"])
+    numbers, tokens = np.cumsum(heads) - 1, words.shingles(passages.shingle_words)
+    probing, doc_ids = tiles["probing"].to_numpy(), tiles["doc_id"].to_numpy()
+    targets, (once, counts) = np.flatnonzero(~probing), distinct_counts(tokens.owners, tokens.hashes)
+    widths = np.bincount(numbers[targets], minlength=numbers[-1] + 1)
+    plain = widths <= _FEW_TARGETS
+    plain[numbers[tokens.owners[once[counts > 1]]]] = False
+
+    probes = np.flatnonzero(probing & plain[numbers])
+    theirs = ranges(offsets_of(widths)[numbers[probes]], widths[numbers[probes]])
+    pairs = np.stack([probes.repeat(widths[numbers[probes]]), targets[theirs]])
+    pairs = pairs[:, (doc_ids[pairs[1]] < doc_ids[pairs[0]]) & (words.counts[pairs[1]] >= passages.words)]
+    blocks = np.array_split(pairs, pairs.shape[1] // 512 + 1, axis=1)
+    runs = merge_intervals(*np.hstack([_runs_of_pairs(tokens, *block, passages) for block in blocks]))
+    bounds = np.append(np.flatnonzero(heads), len(heads))
+    others = (_compare(tiles[bounds[tile] : bounds[tile + 1]], passages) for tile in np.flatnonzero(~plain))
+    return _stacked(_spans_in_stretches(tiles, words, *runs), *others)
+
+
+def _runs_of_pairs(tokens: Shingles, owns: np.ndarray, sources: np.ndarray, passages: Passages) -> np.ndarray:
+    """`_alike_runs` for many pairs of stretches, none of which repeats a shingle.
+
+    A shingle then has one place in the source at most, and a passage is alike if enough of its places lie close.
+    """
+    length, needed = passages.tokens, passages.min_common
+    begins = np.searchsorted(tokens.owners, owns)
+    sizes = np.searchsorted(tokens.owners, owns, "right") - begins
+    own, pairs = ranges(begins, sizes), owners_of(sizes)
+    known = pa.array(_in_row(tokens.hashes, tokens.owners))
+    places = pc.index_in(_in_row(tokens.hashes[own], sources[pairs]), value_set=known).fill_null(-1).to_numpy()
+    starts, reach = _hopeful(places >= 0, ranges(offsets_of(sizes)[:-1], np.maximum(sizes - length + 1, 0)), passages)
+    there = np.sort(places[starts[:, None] + np.arange(length)], axis=1)
+    lowest, highest = there[:, : length - needed + 1], there[:, needed - 1 :]
+    alike = ((lowest >= 0) & (highest - lowest < length)).any(axis=1)
+    firsts, lasts = (ends[alike] for ends in reach)
+    first_words = tokens.firsts[own[firsts]]
+    runs = np.stack(merge_intervals_by(pairs[firsts], first_words, first_words + lasts - firsts)[1:])
+    return runs[:, runs[1] - runs[0] + 1 >= passages.words]
+
+
 def _compare(tile: pa.Table, passages: Passages) -> Columns:
     """The spans that a tile's earlier targets add to what its probes have settled."""
     probes, targets = tile.filter(tile["probing"]), tile.filter(pc.invert(tile["probing"])).sort_by("doc_id")
@@ -420,9 +516,7 @@ def _compare(tile: pa.Table, passages: Passages) -> Columns:
         settled = tuple(ends.to_numpy() for ends in probes["settled"][row].values.flatten())
         runs = _new_runs(own.hashes[tokens], settled, sources, holds[own_codes[tokens], :earlier].T, passages)
         found += [np.stack(run) + words.first_words[row] for run in runs]
-    firsts, lasts = merge_intervals(*np.hstack(found))
-    spans, origins = _spans(probes, words, firsts, lasts), probes["start"].to_numpy()[words.owners[firsts]]
-    return spans | {"start": spans["start"] + origins, "stop": spans["stop"] + origins}
+    return _spans_in_stretches(probes, words, *merge_intervals(*np.hstack(found)))
 
 
 def _new_runs(
@@ -516,3 +610,9 @@ def _in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _spans(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> dict[str, object]:
     rows, (starts, stops) = words.owners[firsts], words.span(firsts, lasts)
     return {name: chunk[name].take(rows) for name in ("doc_id", "variant")} | {"start": starts, "stop": stops}
+
+
+def _spans_in_stretches(stretches: pa.Table, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> dict[str, object]:
+    """`_spans` within whole texts, for the words of stretches that begin at `start`."""
+    spans, origins = _spans(stretches, words, firsts, lasts), stretches["start"].take(words.owners[firsts]).to_numpy()
+    return spans | {"start": spans["start"] + origins, "stop": spans["stop"] + origins}

@@ -6,8 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matchlake.llm.arrays import RangeHasher, merge_intervals, mix, search_rows, sliding_minimum, sort_rows
+from matchlake.llm.batches import map_bundles
 from matchlake.llm.key_filter import key_filter
-from matchlake.llm.parcels import pack, repeated_keys, unpack
+from matchlake.llm.parcels import map_with_firsts, pack, repeated_keys, unpack
 from matchlake.llm.words import Words, lowercase_letters
 from tests.llm.texts import documents, in_any_order
 
@@ -91,3 +92,29 @@ def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     keys = mix(np.arange(20_000)).view(np.int64)
     passed = key_filter(spark.createDataFrame(pa.table({"key": keys[:1000]}))).may_hold(keys)
     assert passed[:1000].all() and passed.sum() < 1100
+
+
+def test_repeated_records_learn_their_first_holder_across_batches_even_if_a_key_is_hot(spark):
+    def records_of(chunk):
+        keys = mix(np.array([int(text) for text in chunk["text"].to_pylist()]))
+        return np.stack([keys.view(np.int64), chunk["doc_id"].to_numpy()])
+
+    def as_rows(records, firsts, counts):
+        return {"doc_id": records[1], "first": firsts[1], "holders": counts}
+
+    keys = [0 if number % 3 == 0 else number % 2500 for number in range(3000)]
+    docs = documents(spark, map(str, keys)).repartition(5)
+    found = map_with_firsts(docs, records_of, 5e6, as_rows, "doc_id long, first long, holders long")
+    expected = [(number, keys.index(key), keys.count(key)) for number, key in enumerate(keys) if keys.count(key) > 1]
+    assert sorted(found.collect()) == expected
+
+
+def test_bundles_hold_many_groups_and_split_none(spark):
+    def sizes(bundle):
+        keys, counts = np.unique(bundle["key"].to_numpy(), return_counts=True)
+        return {"key": keys, "size": counts, "groups": np.full(len(keys), len(keys))}
+
+    rows = spark.range(3000).selectExpr("greatest(id div 3, 500) AS key", "repeat('x', 1000) AS text")
+    found = sorted(map_bundles(rows, ["key"], sizes, "key long, size long, groups long").collect())
+    assert [row[:2] for row in found] == [(500, 1503), *((key, 3) for key in range(501, 1000))]
+    assert 10 < max(row.groups for row in found) < 200

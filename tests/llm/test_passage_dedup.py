@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchlake.llm import passage_dedup
+from matchlake.llm import key_filter, passage_dedup
 from matchlake.llm.arrays import mix, offsets_of
 from matchlake.llm.compact_windows import compact_windows
 from matchlake.llm.passage_dedup import drop_repeated_passages, remove_repeated_passages
@@ -72,6 +73,19 @@ def test_edited_repeats_go_although_earlier_documents_quote_every_phrase(spark,
     assert [row.text for row in result] == [*kept, *(f"mine{at}  too{at}" for at in range(24, 46, 3))]
 
 
+def test_a_full_key_filter_splits_the_lookup_into_waves_and_loses_no_repeat(spark, monkeypatch):
+    # The quotes and the copies are made up for the test.
+    passes = mock.Mock(wraps=passage_dedup.map_with_firsts)
+    monkeypatch.setattr(passage_dedup, "map_with_firsts", passes)
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+    passage = words("quoted", 70)
+    kept = [*(" ".join(passage[at : at + 6] * 10) for at in range(65)), " ".join(passage)]
+    copies = [f"exact {kept[-1]}", f"near {edited(kept[-1], 35)}"]
+    result = remove_repeated_passages(documents(spark, [*kept, *copies])).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*kept, "exact ", "near "]
+    assert passes.call_count == 1 + passage_dedup._MAX_WAVES
+
+
 def nearly_repeated(own: list[str], source: list[str]) -> set[int]:
     """By brute force, the words in runs of 50 or more whose passages share 41 of 46 shingles with one of the source."""
     mine, theirs = (list(zip(*(text[at:] for at in range(5)))) for text in (own, source))
