@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.skew import join_per_key
-from matchlake.sources.workspace import LoopState
+from matchlake.sources.workspace import LoopState, stage, staged
+
+# The largest sets, which have about this share of the open pairs, are the front: only they compete.
+FRONT_SHARE = 1 / 8
+
+# All pairs are brought up to date, and a new front is chosen, when the old one has shrunk to this share of its pairs.
+SPENT_SHARE = 1 / 16
+
+# Up to this many pairs, a step costs less than choosing a front.
+FEW_PAIRS = 20_000
 
 
 def greedy_cover(pairs: DataFrame) -> DataFrame:
@@ -12,19 +21,58 @@ def greedy_cover(pairs: DataFrame) -> DataFrame:
 
     That method always takes the set with the most uncovered elements, the smallest on a tie. A set that leads on
     every one of its uncovered elements will be taken whatever happens elsewhere, so each step takes all such sets.
-    A chosen set stays in the loop's rows without an element.
+    The steps work on numbers, which sort as the sets do.
+    """
+    number = F.monotonically_increasing_id()
+    sets = stage(pairs.select("set").distinct().orderBy("set").withColumn("set_number", number), "cover")
+    with staged(pairs.select("element").distinct().withColumn("element_number", number), "cover") as elements:
+        numbered = join_per_key(join_per_key(pairs, elements, "element", "left"), sets, "set")
+        chosen = _chosen_sets(numbered.select("set_number", "element_number").toDF("set", "element"))
+    return sets.join(chosen.toDF("set_number"), "set_number").select("set")
+
+
+def _chosen_sets(pairs: DataFrame) -> DataFrame:
+    """Cover the elements front by front. A chosen set stays in the loop's rows without an element.
+
+    A larger table takes more steps, but no more fronts, so the passes over all pairs don't grow in number.
     """
     state, uncovered = LoopState("cover"), F.count("element")
     rows, seen = state.save_measuring(pairs, uncovered=uncovered)
+    front = LoopState("cover")
     while seen["uncovered"]:
         open_pairs, chosen = rows.where(F.col("element").isNotNull()), rows.where(F.col("element").isNull())
-        taken = _of_leading_sets(open_pairs, open_pairs.groupBy("set").agg((-F.count("*")).alias("order")))
+        if seen["uncovered"] > FEW_PAIRS:
+            taken = _taken_from_front(open_pairs, front)
+        else:
+            taken = _of_leading_sets(open_pairs, _largest_first(open_pairs))
         left = join_per_key(open_pairs, taken, "element", "anti").unionByName(chosen)
         left = left.unionByName(taken.select("set").distinct(), allowMissingColumns=True)
-        rows, seen = state.save_measuring(left.hint("rebalance"), uncovered=uncovered)
+        rows, seen = state.save_measuring(left.hint("rebalance", "set"), uncovered=uncovered)
     return rows.select("set")
 
 
+def _taken_from_front(pairs: DataFrame, state: LoopState) -> DataFrame:
+    """The pairs that the largest sets cover in several steps.
+
+    Sets only shrink, so one below the front's least size can't beat one within it, and one that falls below it leaves.
+    """
+    (last_order,) = _largest_first(pairs).select(F.percentile("order", FRONT_SHARE, -F.col("order"))).first()
+    rows, is_taken, counts = pairs.withColumn("taken", F.lit(False)), F.col("taken"), []
+    while not counts or counts[-1] > counts[0] * SPENT_SHARE:
+        open_pairs = rows.where(~is_taken)
+        competing = _largest_first(open_pairs).where(F.col("order") <= last_order)
+        taken = _of_leading_sets(open_pairs, competing).withColumn("taken", F.lit(True))
+        left = join_per_key(join_per_key(open_pairs, competing, "set", "semi"), taken, "element", "anti")
+        left = left.unionByName(taken).unionByName(rows.where(is_taken))
+        rows, seen = state.save_measuring(left.hint("rebalance", "set"), open=F.count_if(~is_taken))
+        counts.append(seen["open"])
+    return rows.where(is_taken).select("set", "element")
+
+
+def _largest_first(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("set").agg((-F.count("*")).alias("order"))
+
+
 def without_redundant_sets(pairs: DataFrame) -> DataFrame:
     """Drop sets, small ones first, until each has an element of its own; return its `size` and `sole` elements.
 

@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+from matchlake.operators import cover
 from matchlake.operators.cover import greedy_cover
 from matchlake.plans.collection.roster import polling_roster
 from matchlake.sources.inputs import read_input
+from matchlake.sources.workspace import LoopState
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import at
 
@@ -39,3 +41,20 @@ def test_a_first_pick_that_later_ones_make_redundant_is_dropped(spark, given):
     listed = {"busy": "bcde", "left": "abc", "right": "def"}
     folder = given(match_listings=[(puuid, match, None, at(0)) for puuid in listed for match in listed[puuid] * 2])
     assert_same_rows(polling_roster(spark, folder), [("left", 3, 3), ("right", 3, 3)])
+
+
+def test_a_chain_of_large_sets_is_settled_without_rewriting_the_small_ones_in_each_step(spark, monkeypatch):
+    listed = {f"large{n}": {f"m{match}" for match in range(19 * n, 19 * n + 20)} for n in range(8)}
+    listed |= {f"small{n}": {f"m{n}"} for n in range(1500)}
+    saved, save = [], LoopState.save
+
+    def counting(state, rows):
+        rows = save(state, rows)
+        saved.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(LoopState, "save", counting)
+    monkeypatch.setattr(cover, "FEW_PAIRS", 1400)
+    pairs = spark.createDataFrame([(puuid, match) for puuid in listed for match in listed[puuid]], ["set", "element"])
+    assert_same_rows(greedy_cover(pairs), list(zip(one_by_one(listed))))
+    assert sum(rows > 1000 for rows in saved) <= 4
