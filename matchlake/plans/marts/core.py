@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake import game
 from matchlake.functions.labels import is_equipment
+from matchlake.operators.partitions import dealt_by
 from matchlake.operators.placement import measures, totals
 from matchlake.plans.marts.intermediate import BOARD_CHAMPION, fielded_champions, trait_styles
 from matchlake.plans.marts.staging import augments_played, champ_costs, champs_played
@@ -20,7 +21,7 @@ def champion_mart(units: DataFrame, costs: DataFrame) -> DataFrame:
     Costs are joined after the aggregation, roster to roster. A cost that is listed twice counts every
     play twice, which changes `times_played` and no mean.
     """
-    plays = fielded_champions(units).select(*BOARD_CHAMPION).distinct()
+    plays = dealt_by(fielded_champions(units).select(*BOARD_CHAMPION), *BOARD_CHAMPION).distinct()
     results = plays.groupBy("champ_name").agg(*totals(), F.avg("champ_tier").alias("tier"))
     listings = costs.groupBy("champ_name", "champ_cost").agg(F.count("*").alias("listings"))
     return results.join(listings, "champ_name").select(
