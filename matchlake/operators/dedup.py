@@ -1,11 +1,13 @@
 """Choosing one row among copies."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources.workspace import stage
+from matchlake.sources.sizes import fits_a_broadcast, hashed
+from matchlake.sources.workspace import stage, staged
 
 # Files of one match are ordered by upload time, then by name.
 FILE_ORDER = ("uploaded_at", "file_name")
@@ -31,3 +33,19 @@ def latest_files(files: DataFrame, *columns: Column | str) -> DataFrame:
     latest = files.groupBy("match_id").agg(F.max(F.struct(*FILE_ORDER)).alias("file")).select("file.*")
     superseded = stage(files.select(*FILE_ORDER).join(latest, list(FILE_ORDER), "anti"), "superseded_files")
     return files.join(superseded, list(FILE_ORDER), "anti").select("match_id", *columns)
+
+
+@contextmanager
+def chosen_files(files: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
+    """The files that `wanted` names by match, time and name, for a block that reads them several times.
+
+    Most files are usually wanted, so the names of the others are broadcast and no document is shuffled. If they are
+    too many for that, the documents pass through one hash join and are staged.
+    """
+    keys = ["match_id", *FILE_ORDER]
+    with staged(files.select(keys).join(wanted, keys, "anti"), "unwanted_files") as unwanted:
+        if fits_a_broadcast(unwanted):
+            yield files.dropna(subset=keys).join(unwanted, keys, "anti")
+        else:
+            with staged(files.join(hashed(wanted), keys, "semi"), "chosen_files") as chosen:
+                yield chosen

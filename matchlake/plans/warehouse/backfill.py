@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.dates import midnight, on_dates, utc_date
 from matchlake.operators.days import days_in
-from matchlake.operators.dedup import FILE_ORDER
+from matchlake.operators.dedup import FILE_ORDER, chosen_files
 from matchlake.plans.lake.layout import read_lake
-from matchlake.plans.warehouse.store import FILE, STORED_FIELDS, Warehouse, sighted_rarities
+from matchlake.plans.warehouse.store import STORED_FIELDS, Warehouse, sighted_rarities
 from matchlake.sources import schemas
 from matchlake.sources.workspace import job_folder, run_together, staged
 
@@ -50,9 +50,9 @@ def backfill(
 
 
 def _load_step(seen: DataFrame, earliest: DataFrame, warehouse: Warehouse, dates: tuple[date, ...]) -> None:
-    chosen = seen.join(earliest, FILE, "semi")
-    add_rarities = partial(warehouse.add_rarities, sighted_rarities(chosen))
-    run_together(warehouse.spark, partial(warehouse.append_files, chosen), add_rarities)
+    with chosen_files(seen, earliest) as chosen:
+        add_rarities = partial(warehouse.add_rarities, sighted_rarities(chosen))
+        run_together(warehouse.spark, partial(warehouse.append_files, chosen), add_rarities)
 
     loaded = earliest.select(utc_date("uploaded_at").alias("ingest_date"))
     stored = (table.read().where(F.col("ingest_date").isin(*dates)) for table in warehouse.facts)

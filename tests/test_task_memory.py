@@ -7,6 +7,9 @@ from pyspark.sql import DataFrameWriter
 
 from matchlake.operators import partitions
 from matchlake.plans.marts.core import champ_stats
+from matchlake.plans.warehouse.backfill import backfill_with_resume
+from tests.comparing import assert_same_rows
+from tests.made_up import board, match_file
 
 
 @pytest.fixture
@@ -41,3 +44,19 @@ def test_the_champion_mart_gets_more_tasks_for_more_units(spark, given, writes,
     champ_stats(spark, given(units_played_all=[("m", 1, "c", 1, [])], unit_rarity=[("c", 1)]))
     ((plan, _),) = writes()
     assert_dealt_out_before_grouping(plan)
+
+
+@pytest.fixture
+def two_copies(given):
+    return given(match_files=[match_file("m", board(1, "old")), match_file("m", board(1, "new", "new"), day=1)])
+
+
+def joins_of_documents(writes) -> list[str]:
+    return [plan for plan, _ in writes() if "LeftSemi" in plan and "participants" in plan]
+
+
+def test_a_backfill_joins_its_documents_once_for_all_tables(spark_without_broadcasts, two_copies, writes):
+    log = backfill_with_resume(spark_without_broadcasts, two_copies)
+    assert_same_rows(log.select("matches_loaded", "unit_rows"), [(1, 1), (0, 0)])
+    (plan,) = joins_of_documents(writes)
+    assert "Sort" not in plan
