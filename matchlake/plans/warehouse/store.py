@@ -5,6 +5,7 @@ of that file's upload date. A ledger with one narrow row per loaded file lets ea
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from matchlake.functions.dates import midnight, utc_date
 from matchlake.functions.identifiers import file_day
 from matchlake.operators import flatten
 from matchlake.operators.days import days_in
-from matchlake.operators.dedup import FILE_ORDER
+from matchlake.operators.dedup import FILE_ORDER, chosen_files
 from matchlake.sources import schemas
 from matchlake.sources.revisions import RevisedTable
 from matchlake.sources.tables import Table
@@ -113,11 +114,11 @@ class Warehouse:
         is set. A merge counts once all four tables have noted it, so a stopped one is completed by running it again.
         """
         self.create()
-        with staged(self._winners(files, again), "winning_files") as winners:
+        with staged(self._winners(files, again), "winning_files") as winners, ExitStack() as stack:
             copies, any_known = winners.select(F.max("copies"), F.bool_or("known")).first()
             if not copies:
                 return
-            chosen = files.join(winners, FILE, "semi")
+            chosen = stack.enter_context(chosen_files(files, winners))
             chosen = chosen.dropDuplicates(FILE) if copies > 1 else chosen
             merge, outdated = self.ledger.version(), winners.where("known")
             self.ledger.append(_entries(winners, merge), merge=merge, unfinished=self._unfinished_merges())

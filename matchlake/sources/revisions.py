@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.sources import schemas
+from matchlake.sources.sizes import hashed
 from matchlake.sources.storage import Storage
 from matchlake.sources.tables import Table
 
@@ -39,7 +40,7 @@ class RevisedTable:
         keys = self.log.notes().get("marked_keys")
         if keys and (paths := self._marker_paths()):
             markers = self.log.spark.read.schema(self.log.schema()).parquet(*paths, recursiveFileLookup=True)
-            markers = markers.select(F.struct(*keys, "revision").alias("_marker"))
+            markers = hashed(markers.select(F.struct(*keys, "revision").alias("_marker")))
             same_key = [F.col(key) == F.col("_marker")[key] for key in keys]
             logged = logged.join(markers, [*same_key, F.col("revision") <= F.col("_marker.revision")], "anti")
         return logged.drop(*BOOKKEEPING.names)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from matchlake.operators import partitions
 from matchlake.plans.marts.core import champ_stats
 from matchlake.plans.warehouse.backfill import backfill_with_resume
+from matchlake.plans.warehouse.store import Warehouse
+from matchlake.sources.inputs import read_input
 from tests.comparing import assert_same_rows
 from tests.made_up import board, match_file
 
@@ -60,3 +62,14 @@ def test_a_backfill_joins_its_documents_once_for_all_tables(spark_without_broadc
     assert_same_rows(log.select("matches_loaded", "unit_rows"), [(1, 1), (0, 0)])
     (plan,) = joins_of_documents(writes)
     assert "Sort" not in plan
+
+
+def test_a_merge_joins_its_documents_once_and_no_reader_sorts(spark_without_broadcasts, two_copies, out_dir, writes):
+    warehouse = Warehouse(spark_without_broadcasts, out_dir)
+    warehouse.adopt({"units_played_all": warehouse.spark.sql("SELECT 'm' AS match_id, 'stored' AS unit_name")})
+    warehouse.merge_files(read_input(warehouse.spark, two_copies, "match_files"))
+    units = warehouse.units.read().select("unit_name")
+    assert_same_rows(units, [("new",), ("new",)])
+    assert len(joins_of_documents(writes)) == 1
+    units.write.parquet(f"{out_dir}/copy")
+    assert "Sort" not in list(writes())[-1][0]
