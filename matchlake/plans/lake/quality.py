@@ -15,13 +15,26 @@ from matchlake.sources.workspace import stage
 
 
 def distinct_matches(files: DataFrame) -> DataFrame:
-    """Each match's latest file, whole, with its number of `copies` and its `first_uploaded_at`."""
-    matches = files.groupBy("match_id").agg(
-        F.max_by(F.struct(*files.columns), F.struct(*FILE_ORDER)).alias("kept"),
-        F.count("*").alias("copies"),
+    """Each match's latest file, whole, with its number of `copies` and its `first_uploaded_at`.
+
+    The files are chosen on three narrow columns and fetched by a hash join, so no task holds or sorts documents,
+    except those of a latest file that is itself stored more than once.
+    """
+    rows_per_file = files.groupBy("match_id", *FILE_ORDER).count()
+    matches = rows_per_file.groupBy("match_id").agg(
+        F.max(F.struct(*FILE_ORDER, "count")).alias("latest"),
+        F.sum("count").alias("copies"),
         F.min("uploaded_at").alias("first_uploaded_at"),
     )
-    return matches.select("kept.*", "copies", "first_uploaded_at")
+    file, history = F.struct("match_id", *FILE_ORDER), ("copies", "first_uploaded_at")
+    latest = matches.select("*", "latest.*").select(file.alias("_file"), (F.col("count") > 1).alias("_twice"), *history)
+    latest = stage(latest, "latest_files")
+
+    def whole(chosen: DataFrame) -> DataFrame:
+        return files.join(chosen.hint("shuffle_hash"), file == F.col("_file")).select(*files.columns, *history)
+
+    kept, repeated = whole(latest.where(~F.col("_twice"))), latest.where("_twice")
+    return kept if repeated.isEmpty() else kept.union(whole(repeated).dropDuplicates(["match_id"]))
 
 
 def disagreeing_copies(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matchlake.operators import partitions
+from matchlake.plans.lake import quality
 from matchlake.plans.marts.core import champ_stats
 from matchlake.plans.warehouse.backfill import backfill_with_resume
 from matchlake.plans.warehouse.store import Warehouse
@@ -73,3 +74,16 @@ def test_a_merge_joins_its_documents_once_and_no_reader_sorts(spark_without_broa
     assert len(joins_of_documents(writes)) == 1
     units.write.parquet(f"{out_dir}/copy")
     assert "Sort" not in list(writes())[-1][0]
+
+
+def test_the_latest_file_is_kept_without_sorting_documents(spark_without_broadcasts, two_copies, writes):
+    kept = quality.dedup_matches(spark_without_broadcasts, two_copies)
+    assert_same_rows(kept.select("participant_count", "copies"), [(1, 2)])
+    (plan,) = [plan for plan, _ in writes() if "participants" in plan]
+    assert "Sort" not in plan
+
+
+def test_a_latest_file_that_is_stored_twice_is_kept_once(spark, two_copies):
+    files = read_input(spark, two_copies, "match_files")
+    kept = quality.distinct_matches(files.union(files))
+    assert_same_rows(kept.select("file_name", "copies"), [("m-240331.parquet", 4)])
