@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from matchlake.sources.schemas import narrowed
 from matchlake.sources.storage import Storage, new_folder
-from matchlake.sources.workspace import job_folder
+from matchlake.sources.workspace import job_folder, unsorted_writes
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -211,7 +211,8 @@ class Table:
 
     def _write(self, rows: DataFrame, state: Commit) -> str:
         folder = new_folder(f"{self.data_folder}/write=w")
-        rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(folder)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.options(**self._options).partitionBy(*state.partition_by).parquet(folder)
         return folder.rpartition("/")[2]
 
     def _commit_file(self, version: int) -> str:

@@ -4,12 +4,22 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from matchlake.sources.storage import Storage, new_folder
 
+# A task keeps a file open in this many partition folders. Only if it meets more does it sort the rest of its rows.
+OPEN_FILES = 64
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# For each session, how many unsorted writes are running, and its setting before the first of them.
+_unsorted: dict[SparkSession, tuple[int, str]] = {}
+_unsorted_lock = Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session. Only a local session may fall back to a temporary folder."""
@@ -59,7 +69,8 @@ def staged(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Iter
 
 
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    with unsorted_writes(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).parquet(folder)
     Storage(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -111,6 +122,27 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, rows go straight to their partition folders. By default each task sorts all its rows first.
+
+    Blocks of several threads may overlap; the last one to end restores the session's setting.
+    """
+    with _unsorted_lock:
+        running, before = _unsorted.get(spark) or (0, spark.conf.get(_OPEN_FILES_SETTING))
+        _unsorted[spark] = running + 1, before
+        spark.conf.set(_OPEN_FILES_SETTING, max(int(before), OPEN_FILES))
+    try:
+        yield
+    finally:
+        with _unsorted_lock:
+            running, before = _unsorted.pop(spark)
+            if running > 1:
+                _unsorted[spark] = running - 1, before
+            else:
+                spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent writes side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

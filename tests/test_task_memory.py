@@ -87,3 +87,9 @@ def test_a_latest_file_that_is_stored_twice_is_kept_once(spark, two_copies):
     files = read_input(spark, two_copies, "match_files")
     kept = quality.distinct_matches(files.union(files))
     assert_same_rows(kept.select("file_name", "copies"), [("m-240331.parquet", 4)])
+
+
+def test_checked_files_go_to_their_folders_unsorted_and_the_session_stays_as_it_was(spark, two_copies, writes):
+    quality.match_validation(spark, two_copies)
+    ((_, open_files),) = writes()
+    assert open_files > 2 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
