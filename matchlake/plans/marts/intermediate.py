@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake import game
 from matchlake.functions.arrays import zip_shortest
 from matchlake.functions.labels import champion_name, is_equipment, style_label, trait_with_style
+from matchlake.operators.partitions import dealt_by
 from matchlake.operators.placement import measures, totals
 from matchlake.operators.ranking import most_counted
 from matchlake.plans.marts.staging import champs_played
@@ -33,7 +34,8 @@ def nest_champions(units: DataFrame) -> DataFrame:
     """
     held = F.flatten(F.collect_list(F.when(F.size("unit_items") > 0, F.col("unit_items"))))
     items = F.sort_array(F.array_compact(F.array_remove(held, game.EMPTY_BAG))).alias("items")
-    pooled = fielded_champions(units).groupBy(*BOARD_CHAMPION).agg(items)
+    fielded = fielded_champions(units).select(*BOARD_CHAMPION, "unit_items")
+    pooled = dealt_by(fielded, *BOARD_CHAMPION).groupBy(*BOARD_CHAMPION).agg(items)
     champion = F.struct(F.col("champ_name").alias("name"), F.col("champ_tier").alias("tier"), "items")
     return pooled.select("match_id", "placement", champion.alias("champion"))
 

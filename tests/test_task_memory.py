@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from matchlake.operators import partitions
 from matchlake.plans.lake import quality
 from matchlake.plans.marts.core import champ_stats
+from matchlake.plans.marts.intermediate import board_champions
 from matchlake.plans.warehouse.backfill import backfill_with_resume
 from matchlake.plans.warehouse.store import Warehouse
 from matchlake.sources.inputs import read_input
@@ -93,3 +94,9 @@ def test_checked_files_go_to_their_folders_unsorted_and_the_session_stays_as_it_
     quality.match_validation(spark, two_copies)
     ((_, open_files),) = writes()
     assert open_files > 2 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_items_are_pooled_in_more_tasks_for_more_units(spark, given, capsys, monkeypatch):
+    monkeypatch.setattr(partitions, "STORED_BYTES_PER_TASK", 50)
+    board_champions(spark, given(units_played_all=[("m", 1, "c", 1, [])])).explain()
+    assert_dealt_out_before_grouping(capsys.readouterr().out)
