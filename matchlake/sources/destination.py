@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.sources.workspace import job_folder, run_together, setting
+from matchlake.sources.workspace import job_folder, run_together, setting, unsorted_writes
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Destination:
                 statement = f"INSERT OVERWRITE {self.database}.{table} PARTITION ({column} = {{value}}) TABLE {{none}}"
                 spark.sql(statement, value=emptied, none=rows.drop(column).limit(0))
 
-        with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), unsorted_writes(spark):
             run_together(spark, *(partial(replace, rows, table) for table, rows in tables.items()))
 
     def _overwrite(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:

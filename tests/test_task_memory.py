@@ -11,6 +11,7 @@ from matchlake.plans.marts.core import champ_stats
 from matchlake.plans.marts.intermediate import board_champions
 from matchlake.plans.warehouse.backfill import backfill_with_resume
 from matchlake.plans.warehouse.store import Warehouse
+from matchlake.sources.destination import Destination
 from matchlake.sources.inputs import read_input
 from tests.comparing import assert_same_rows
 from tests.made_up import board, match_file
@@ -100,3 +101,11 @@ def test_items_are_pooled_in_more_tasks_for_more_units(spark, given, capsys, mon
     monkeypatch.setattr(partitions, "STORED_BYTES_PER_TASK", 50)
     board_champions(spark, given(units_played_all=[("m", 1, "c", 1, [])])).explain()
     assert_dealt_out_before_grouping(capsys.readouterr().out)
+
+
+def test_rows_reach_the_partitions_of_a_destination_unsorted(spark, writes):
+    destination, rows = Destination.fresh(spark, "unsorted"), spark.range(4).selectExpr("id", "string(id % 2) AS day")
+    destination.replace_partitions(spark, {"numbers": rows}, "day", ["0", "1"])
+    assert_same_rows(destination.read(spark, "numbers"), [(0, "0"), (1, "1"), (2, "0"), (3, "1")])
+    ((_, open_files),) = writes()
+    assert open_files > 2
