@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.skew import join_per_key
 from matchlake.sources.workspace import LoopState, stage, staged
 
-# The largest sets, which have about this share of the open pairs, are the front: only they compete.
+# The largest sets, which have up to this share of the open pairs, are the front: only they compete.
 FRONT_SHARE = 1 / 8
 
 # All pairs are brought up to date, and a new front is chosen, when the old one has shrunk to this share of its pairs.
@@ -55,8 +55,10 @@ def _taken_from_front(pairs: DataFrame, state: LoopState) -> DataFrame:
     """The pairs that the largest sets cover in several steps.
 
     Sets only shrink, so one below the front's least size can't beat one within it, and one that falls below it leaves.
+    Any number of sets may have the size at which the share is reached, so they wait unless they are the largest.
     """
-    (last_order,) = _largest_first(pairs).select(F.percentile("order", FRONT_SHARE, -F.col("order"))).first()
+    borderline = F.ceil(F.percentile("order", FRONT_SHARE, -F.col("order")))
+    (last_order,) = _largest_first(pairs).select(F.greatest(borderline - 1, F.min("order"))).first()
     rows, is_taken, counts = pairs.withColumn("taken", F.lit(False)), F.col("taken"), []
     while not counts or counts[-1] > counts[0] * SPENT_SHARE:
         open_pairs = rows.where(~is_taken)
